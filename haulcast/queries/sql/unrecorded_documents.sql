@@ -1,0 +1,2 @@
+-- uses: feed_documents
+SELECT * FROM feed_documents ANTI JOIN delivery_ledger USING (feed, natural_key)
