@@ -32,13 +32,16 @@ class LiveReceiver:
     policy: PostingPolicy = PostingPolicy()
 
     def answer(self, documents: DataFrame, feed: str, run_started: datetime) -> DataFrame:
-        columns = TABLES["delivery_attempts"]
         folder = self.attempt_log / f"{run_started:%Y%m%dT%H%M%S}-{feed}-{uuid4().hex[:12]}"
         attempts = post_documents(documents, self.transport, self.policy).withColumns(
             {"feed": F.lit(feed), "run_started_utc": instant(run_started)}
         )
-        attempts.select(*columns).write.parquet(folder.uri)
-        return folder.spark.read.schema(ddl(columns)).parquet(folder.uri)
+        attempts.write.parquet(folder.uri)
+        return _read_attempts(folder)
+
+    def attempts(self) -> DataFrame:
+        """The attempts of all runs, as the reports on deliveries expect them."""
+        return _read_attempts(self.attempt_log)
 
 
 @dataclass(frozen=True)
@@ -56,3 +59,8 @@ class RecordedAnswers:
         if self.any_run:
             return attempts
         return attempts.where(F.col("run_started_utc") == instant(run_started))
+
+
+def _read_attempts(folder: Location) -> DataFrame:
+    reader = folder.spark.read.schema(ddl(TABLES["delivery_attempts"]))
+    return reader.parquet(folder.uri, recursiveFileLookup=True)

@@ -23,6 +23,7 @@ class AssignmentFeed(Feed):
     endpoint = "/loads/assignment-requests"
     source_table = "driver_assignments"
     source_id = "driver_assignment_id"
+    payload_columns = ("load_number", "tractor_identifier", "driver1_name")
 
     def extract(
         self, warehouse: Warehouse, customers: Sequence[str], window: TimeWindow | None = None

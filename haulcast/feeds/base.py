@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from haulcast.operators.filters import TimeWindow
 from haulcast.operators.zones import is_zone_name
+from haulcast.sources.scratch import Scratch
 from haulcast.sources.warehouse import Warehouse
 
 
@@ -22,6 +23,8 @@ class Feed(ABC):
         endpoint: the receiver's path for the documents.
         source_table: the table whose rows become documents.
         source_id: the extract column that identifies a row of that table.
+        payload_columns: the extract columns, besides `ship_id`, that `with_payload` reads. Only
+            these are carried through deduplication.
         event_time: the extract column that says when the reported thing happened, if any.
         tie_breakers: extract columns that, after update time, source id and order, decide which
             row of a key becomes its document.
@@ -32,6 +35,7 @@ class Feed(ABC):
     endpoint: str
     source_table: str
     source_id: str
+    payload_columns: Sequence[str]
     event_time: str | None = None
     tie_breakers: Sequence[str] = ()
     file_order: Sequence[str] = ("source_id",)
@@ -60,6 +64,12 @@ class Feed(ABC):
         """The source rows, with `route_id`, before orders are matched; None if not applicable."""
         return None
 
+    def narrow(
+        self, warehouse: Warehouse, window: TimeWindow | None, scratch: Scratch
+    ) -> Warehouse:
+        """A warehouse that gives the same extract for a small increment, at less cost."""
+        return warehouse
+
 
 def shipment_skip_reason(time: str, zone: str) -> Column:
     """The first thing missing from a report about a shipment at a local time."""

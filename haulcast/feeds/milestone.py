@@ -1,6 +1,7 @@
 """The milestone feed: what happened to a shipment at its stops."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,9 @@ from haulcast.functions.text import optional_text
 from haulcast.functions.times import iso_text
 from haulcast.operators.extracts import events_at_stops, milestone_extract
 from haulcast.operators.filters import TimeWindow, in_window
+from haulcast.operators.narrowing import narrow_to_events
 from haulcast.operators.zones import time_member, with_local_clock
+from haulcast.sources.scratch import Scratch
 from haulcast.sources.warehouse import Warehouse
 
 
@@ -25,6 +28,15 @@ class MilestoneFeed(Feed):
     event_time = "actual_event_at_utc"
     zone = "actual_timezone"
     file_order = ("updated_at_utc", "source_id")
+    payload_columns = (
+        event_time,
+        zone,
+        "event_type",
+        "late_arrival_reason_code",
+        "locality",
+        "administrative_area1_code",
+        "stop_sequence",
+    )
 
     def extract(
         self, warehouse: Warehouse, customers: Sequence[str], window: TimeWindow | None = None
@@ -35,6 +47,11 @@ class MilestoneFeed(Feed):
         events = in_window(warehouse[self.source_table], window)
         return events_at_stops(events, warehouse["route_stops"])
 
+    def narrow(
+        self, warehouse: Warehouse, window: TimeWindow | None, scratch: Scratch
+    ) -> Warehouse:
+        return narrow_to_events(warehouse, window, scratch)
+
     def skip_reason(self) -> Column:
         return shipment_skip_reason(self.event_time, self.zone)
 
@@ -42,7 +59,12 @@ class MilestoneFeed(Feed):
         return F.col("ship_id"), F.col("event_type"), iso_text(F.col(self.event_time))
 
     def with_payload(self, rows: DataFrame) -> DataFrame:
-        payload = F.struct(
+        clocked = with_local_clock(rows, self.event_time, self.zone)
+        return clocked.withColumn("payload", self._payload)
+
+    @cached_property
+    def _payload(self) -> Column:
+        return F.struct(
             event_code(F.col("event_type")).alias("eventCode"),
             reason_code(F.col("late_arrival_reason_code")).alias("reasonCode"),
             F.col("ship_id").alias("loadNumber"),
@@ -52,4 +74,3 @@ class MilestoneFeed(Feed):
             optional_text(F.col("administrative_area1_code")).alias("eventState"),
             stop_number(F.col("stop_sequence")).alias("stopsequenceNumber"),
         )
-        return with_local_clock(rows, self.event_time, self.zone).withColumn("payload", payload)

@@ -1,6 +1,7 @@
 """The trace feed: where a shipment is, from GPS pings."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,24 +9,16 @@ from pyspark.sql import functions as F
 from haulcast.feeds.base import Feed, shipment_skip_reason
 from haulcast.functions.codes import stop_number
 from haulcast.functions.keys import number_text
-from haulcast.functions.resources import resource
 from haulcast.functions.text import optional_text
 from haulcast.functions.times import iso_text
 from haulcast.operators.extracts import trace_extract
 from haulcast.operators.filters import TimeWindow, in_window, positioned
+from haulcast.operators.narrowing import narrow_to_pings
 from haulcast.operators.zones import time_member, with_local_clock
+from haulcast.sources.scratch import Scratch
 from haulcast.sources.warehouse import Warehouse
 
 
-def ping_resource() -> Column:
-    """The resource of an extract row. What the ping or crew names wins over the route's."""
-    return resource(
-        trailers=[F.col("trailer_number"), F.col("first_trailer")],
-        tractors=[F.col("tractor_identifier"), F.col("tractor_number")],
-        driver=F.col("driver1_name"),
-    )
-
-
 class TraceFeed(Feed):
     """One document per shipment, resource and instant."""
 
@@ -37,6 +30,16 @@ class TraceFeed(Feed):
     zone = "source_created_at_timezone"
     tie_breakers = ("driver_assignment_id",)
     file_order = ("event_time", "source_id")
+    payload_columns = (
+        event_time,
+        zone,
+        "current_location_latitude",
+        "current_location_longitude",
+        "current_location_city",
+        "current_location_state",
+        "resource",
+        "stop_sequence",
+    )
 
     def extract(
         self, warehouse: Warehouse, customers: Sequence[str], window: TimeWindow | None = None
@@ -46,6 +49,11 @@ class TraceFeed(Feed):
     def candidates(self, warehouse: Warehouse, window: TimeWindow | None = None) -> DataFrame:
         return positioned(in_window(warehouse[self.source_table], window))
 
+    def narrow(
+        self, warehouse: Warehouse, window: TimeWindow | None, scratch: Scratch
+    ) -> Warehouse:
+        return narrow_to_pings(warehouse, window, scratch)
+
     def skip_reason(self) -> Column:
         latitude, longitude = _position()
         return shipment_skip_reason(self.event_time, self.zone).when(
@@ -54,27 +62,30 @@ class TraceFeed(Feed):
 
     def key_parts(self) -> Sequence[Column]:
         coordinates = F.concat_ws(",", *map(number_text, _position()))
-        subject = F.coalesce(ping_resource()["id"], coordinates)
+        subject = F.coalesce("resource.id", coordinates)
         return F.col("ship_id"), subject, iso_text(F.col(self.event_time))
 
     def with_payload(self, rows: DataFrame) -> DataFrame:
+        clocked = with_local_clock(rows, self.event_time, self.zone)
+        return clocked.withColumn("payload", self._payload)
+
+    @cached_property
+    def _payload(self) -> Column:
         latitude, longitude = _position()
-        reported_for = ping_resource()
         trace = F.struct(
             time_member(self.event_time),
             F.struct(latitude.alias("latitude"), longitude.alias("longitude")).alias("coordinate"),
-            reported_for["id"].alias("resourceId"),
-            reported_for["type"].alias("resourceType"),
+            F.col("resource.id").alias("resourceId"),
+            F.col("resource.type").alias("resourceType"),
             stop_number(F.col("stop_sequence")).alias("stopsequenceNumber"),
         )
-        payload = F.struct(
+        return F.struct(
             F.col("ship_id").alias("loadNumber"),
             F.lit("carrier").alias("source"),
             F.array(trace).alias("traces"),
             optional_text(F.col("current_location_city")).alias("eventCity"),
             optional_text(F.col("current_location_state")).alias("eventState"),
         )
-        return with_local_clock(rows, self.event_time, self.zone).withColumn("payload", payload)
 
 
 def _position() -> tuple[Column, Column]:

@@ -3,6 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# From Spark's text of a very small, very large or non-finite double to Python's.
+_NOTATION = (
+    (r"(\.0)?E(?=\d)", "e+"),
+    (r"(\.0)?E-(?=\d\z)", "e-0"),
+    (r"(\.0)?E", "e"),
+    ("Infinity", "inf"),
+    ("NaN", "nan"),
+)
+
 
 def natural_key(*parts: Column) -> Column:
     """Hex SHA-256 of the parts joined by '|'. A null part is empty and keeps its separator."""
@@ -16,24 +25,9 @@ def number_text(number: Column) -> Column:
 
     Spark writes 4.0E-4 and 1.0E-5, which would give pings near zero a key the ledger lacks.
     """
-    text = number.cast("string")
-    sign = F.when(number < 0, "-").otherwise("")
-    digits = F.regexp_replace(text, r"\A-|(\.0)?E.*|\.", "")
-    exponent = F.substring_index(text, "E", -1).cast("int")
-    return (
-        F.when(F.isnan(number), "nan")
-        .when(~text.contains("E"), F.replace(text, F.lit("Infinity"), F.lit("inf")))
-        .when(exponent == -4, F.concat(sign, F.lit("0.000"), digits))
-        .when(exponent.between(0, 15), F.concat(sign, _positional(digits, exponent)))
-        .when(number.isNotNull(), F.concat(sign, _scientific(digits, exponent)))
-    )
-
-
-def _positional(digits: Column, exponent: Column) -> Column:
-    padded = F.rpad(digits, F.greatest(F.length(digits), exponent + 2), "0")
-    return F.overlay(padded, F.lit("."), exponent + 2, 0)
-
-
-def _scientific(digits: Column, exponent: Column) -> Column:
-    mantissa = F.regexp_replace(digits, r"\A(\d)(?=\d)", "$1.")
-    return F.format_string("%se%+03d", mantissa, exponent)
+    digits = number.try_cast("decimal(38,21)").cast("string")
+    other = number.cast("string")
+    for pattern, replacement in _NOTATION:
+        other = F.regexp_replace(other, pattern, replacement)
+    is_positional = (F.abs(number) >= 1e-4) & (F.abs(number) < 1e16)
+    return F.when(is_positional, F.regexp_replace(digits, r"(?<=\d)0++\z", "")).otherwise(other)

@@ -1,26 +1,20 @@
 """The trailer, truck or driver that a position is reported for."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from haulcast.functions.text import names_equipment, strip
 
 
-def resource(trailers: Sequence[Column], tractors: Sequence[Column], driver: Column) -> Column:
-    """The first usable value as a struct of `id` (trimmed) and `type`, or null without one.
+def equipment(identifier: Column, kind: str) -> Column:
+    """A struct of `id` (trimmed) and `type`, or null if the identifier is blank or unknown."""
+    return F.when(names_equipment(strip(identifier)), _resource(identifier, kind))
+
 
-    Trailers come before tractors and those before the driver. The placeholder for unknown
-    equipment disqualifies a trailer or tractor but is a possible name.
-    """
-    choices = [
-        F.when(names_equipment(strip(value)), _choice(value, kind))
-        for kind, values in (("Trailer", trailers), ("Truck", tractors))
-        for value in values
-    ]
-    return F.coalesce(*choices, F.when(strip(driver) != "", _choice(driver, "Driver")))
+def person(name: Column) -> Column:
+    """The same for a driver, whose name is taken as it is unless it is blank."""
+    return F.when(strip(name) != "", _resource(name, "Driver"))
 
 
-def _choice(value: Column, kind: str) -> Column:
+def _resource(value: Column, kind: str) -> Column:
     return F.struct(strip(value).alias("id"), F.lit(kind).alias("type"))

@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1)
 
-_ISO_WITH_OFFSET = (
-    r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
-)
+_ISO_WITH_OFFSET = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -63,18 +61,17 @@ def time_slot(time: Column, width: timedelta) -> Column:
 
 def utc_text(time: Column) -> Column:
     """Like 2026-03-08T07:05:09Z. The fraction is cut, never rounded."""
-    return F.concat(_to_the_second(time.cast("string")), F.lit("Z"))
+    return F.concat(F.substring_index(_text(time), ".", 1), F.lit("Z"))
 
 
 def iso_text(time: Column) -> Column:
     """Like 2026-03-08T07:05:09.120000, without the fraction if it is zero."""
-    text = time.cast("string")
-    fraction = F.when(text.contains("."), F.rpad(F.substring_index(text, ".", -1), 6, "0"))
-    return F.when(text.isNotNull(), F.concat_ws(".", _to_the_second(text), fraction))
+    # Padding completes a fraction to six digits, and adds seven zeros where there is none.
+    return F.regexp_replace(F.rpad(_text(time), 26, "0"), r"0000000\z", "")
 
 
-def _to_the_second(text: Column) -> Column:
-    return F.replace(F.substring_index(text, ".", 1), F.lit(" "), F.lit("T"))
+def _text(time: Column) -> Column:
+    return F.replace(time.cast("string"), F.lit(" "), F.lit("T"))
 
 
 def _exact_seconds(start: Column, end: Column) -> Column:

@@ -49,7 +49,7 @@ def predict_risk(
         numFeatures=_FEATURES, inputCols=columns, categoricalCols=columns, outputCol="features"
     )
     model = LogisticRegression(
-        weightCol="count", regParam=_PRIOR_STRENGTH / examples, standardization=False, tol=1e-4
+        weightCol="count", regParam=_PRIOR_STRENGTH / examples, standardization=False, maxIter=20
     ).fit(hasher.transform(cases))
     scored = model.transform(hasher.transform(rows))
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias(into))

@@ -5,13 +5,12 @@ parameter if many different words appear between the same two neighbours. Being
 make a word a parameter, so a failure seen only once still keeps its own wording.
 """
 
-from datetime import datetime
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.functions.responses import REJECTED, is_accepted
-from haulcast.functions.times import instant
 from haulcast.operators.joins import join_skewed
 from haulcast.operators.ledger import terminal_time
 from haulcast.sources.scratch import materialize
@@ -38,8 +37,8 @@ def failures(ledger: DataFrame, attempts: DataFrame) -> DataFrame:
     )
 
 
-def learn_templates(failure_rows: DataFrame, new_since: datetime) -> DataFrame:
-    """One row per response code and template; `is_new` if it was not seen before `new_since`."""
+def learn_templates(failure_rows: DataFrame, recent: timedelta = timedelta(days=1)) -> DataFrame:
+    """One row per response code and template; `is_new` if only the `recent` failures have it."""
     body = F.col("response_body")
     shapes = materialize(
         failure_rows.groupBy("response_code", _masked(F.coalesce(body, F.lit(""))).alias("shape"))
@@ -51,17 +50,17 @@ def learn_templates(failure_rows: DataFrame, new_since: datetime) -> DataFrame:
         )
         .withColumn("shape_id", F.sha2("shape", 256))
     )
-    first_seen = F.min("first_seen_utc")
+    new_since = shapes.agg(F.max("last_seen_utc") - recent).scalar()
     return (
         shapes.join(_generalized(shapes.select("shape_id", "shape").distinct()), "shape_id", "left")
         .groupBy("response_code", F.coalesce("template", "shape").alias("template"))
         .agg(
             F.sum("occurrences").alias("occurrences"),
-            first_seen.alias("first_seen_utc"),
+            F.min("first_seen_utc").alias("first_seen_utc"),
             F.max("last_seen_utc").alias("last_seen_utc"),
-            (first_seen >= instant(new_since)).eqNullSafe(True).alias("is_new"),
             F.min("example")["response_body"].alias("example"),
         )
+        .withColumn("is_new", (F.col("first_seen_utc") > new_since).eqNullSafe(True))
     )
 
 

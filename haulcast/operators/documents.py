@@ -5,6 +5,7 @@ payloads are built only for the rows that remain.
 """
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,17 +18,9 @@ IDENTITY = ("source_id", "order_id", "ship_id", "event_time")
 
 # Columns that the shared steps refer to, and that are null where an extract lacks them.
 _OPTIONAL = {"order_id": "bigint", "ship_id": "string", "updated_at_utc": "timestamp_ntz"}
-_DERIVED = {
-    "feed",
-    "natural_key",
-    "source_id",
-    "event_time",
-    "skip_reason",
-    "copies",
-    "last_updated_utc",
-}
 
 
+@lru_cache
 def document_key(feed: Feed) -> Column:
     """The natural key of an extract row."""
     return natural_key(F.lit(feed.name), *feed.key_parts())
@@ -54,9 +47,14 @@ def document_index(feed: Feed, rows: DataFrame, carry: Sequence[str] = ()) -> Da
     return _first_rows(feed, valid_rows(feed, rows), ["natural_key"], [*IDENTITY, *carry])
 
 
+def drafts(feed: Feed, rows: DataFrame) -> DataFrame:
+    """The `document_index` with what `render` needs, so that it can be thinned out first."""
+    return document_index(feed, rows, carry=[*feed.payload_columns, *feed.file_order])
+
+
 def documents(feed: Feed, rows: DataFrame) -> DataFrame:
     """One row per key, with the `payload` of its first row."""
-    return render(feed, document_index(feed, rows, carry=rows.columns))
+    return render(feed, drafts(feed, rows))
 
 
 def render(feed: Feed, rows: DataFrame) -> DataFrame:
@@ -72,8 +70,10 @@ def triage(feed: Feed, rows: DataFrame) -> DataFrame:
         F.when(invalid, F.col("source_id")),
         F.when(invalid, F.col("order_id")),
     ]
-    carry = [*IDENTITY, "skip_reason", *rows.columns]
-    return _first_rows(feed, keyed_rows(feed, rows), groups, carry)
+    source_values = F.when(invalid, F.expr(f"struct({', '.join(rows.columns)})"))
+    keyed = keyed_rows(feed, rows).withColumn("source_values", json_text(source_values))
+    carry = [*IDENTITY, *feed.payload_columns, *feed.file_order, "skip_reason", "source_values"]
+    return _first_rows(feed, keyed, groups, carry)
 
 
 def deliverable(triaged: DataFrame) -> DataFrame:
@@ -83,14 +83,8 @@ def deliverable(triaged: DataFrame) -> DataFrame:
 
 def quarantine_entries(triaged: DataFrame) -> DataFrame:
     """The invalid part of `triage`, each row with its reason and its extract values as JSON."""
-    values = F.struct(*(name for name in triaged.columns if name not in _DERIVED))
-    return triaged.where("skip_reason IS NOT NULL").select(
-        "feed",
-        "source_id",
-        "order_id",
-        "skip_reason",
-        F.col("copies").alias("row_count"),
-        json_text(values).alias("source_values"),
+    return triaged.where("skip_reason IS NOT NULL").selectExpr(
+        "feed", "source_id", "order_id", "skip_reason", "copies AS row_count", "source_values"
     )
 
 

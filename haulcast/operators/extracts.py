@@ -1,15 +1,17 @@
 """The joins that give a ping or stop event everything its document needs.
 
-What depends only on the route is joined first, among the smaller tables. The large table then
-passes through two joins, one on its route and one on its stop, and both tolerate hot keys.
+What depends only on the route or the stop is joined first, among the smaller tables. Events then
+pass through one join and pings through two, each salted where a route or stop is hot.
 Several orders on a load and several crews on a route multiply rows on purpose.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulcast.functions.resources import equipment, person
 from haulcast.functions.text import first_item
 from haulcast.operators.filters import (
     TimeWindow,
@@ -20,7 +22,7 @@ from haulcast.operators.filters import (
     live,
     positioned,
 )
-from haulcast.operators.joins import join_skewed
+from haulcast.operators.joins import hot_keys, join_salted, join_skewed, union_all
 from haulcast.operators.references import latest_ship_ids
 from haulcast.sources.warehouse import Warehouse
 
@@ -89,20 +91,47 @@ def route_shipments(warehouse: Warehouse, customers: Sequence[str]) -> DataFrame
     )
 
 
-def attach_resources(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Each row once per live crew of its route, with the route's fallback equipment.
+def attach_crews(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Each row once per live crew of its route, with the route's equipment and `route_resource`.
 
-    A row whose route has no live crew, or no stop events, stays and has nulls instead.
+    That is what a ping without a trailer of its own is reported for: the route's trailer, else
+    the crew's or the route's tractor, else the driver. A row without a crew stays, with nulls.
     """
     crews = live(warehouse["driver_assignments"]).drop("is_deleted")
-    equipment = equipment_by_route(warehouse["stop_events"]).drop("trailer_numbers")
-    return join_skewed(join_skewed(rows, equipment, "route_id", "left"), crews, "route_id", "left")
+    equipped = join_skewed(rows, equipment_by_route(warehouse["stop_events"]), "route_id", "left")
+    crewed = join_skewed(equipped, crews, "route_id", "left")
+    return crewed.withColumn("route_resource", _route_resource())
+
+
+@cache
+def _route_resource() -> Column:
+    return F.coalesce(
+        equipment(F.col("first_trailer"), "Trailer"),
+        equipment(F.col("tractor_identifier"), "Truck"),
+        equipment(F.col("tractor_number"), "Truck"),
+        person(F.col("driver1_name")),
+    )
+
+
+@cache
+def _ping_resource() -> Column:
+    own_trailer = equipment(F.col("trailer_number"), "Trailer")
+    return F.coalesce(own_trailer, "route_resource").alias("resource")
 
 
-def attach_stop_sequence(pings: DataFrame, stops: DataFrame) -> DataFrame:
-    """The pings with the `stop_sequence` of the stop they are at or headed for."""
-    sequences = stops.selectExpr("route_stop_id AS stop_id", "stop_sequence")
-    return join_skewed(pings, sequences, "stop_id", "left")
+def resources_by_ping(warehouse: Warehouse) -> DataFrame:
+    """Every ping, once per live crew, with the `resource_id` and `resource_type` it stands for."""
+    named = [warehouse[name].select("route_id") for name in ("stop_events", "driver_assignments")]
+    routes = attach_crews(union_all(named).distinct(), warehouse)
+    pings = warehouse["tracking_updates"]
+    (hot_routes,) = hot_keys(pings, "route_id")
+    return (
+        join_salted(pings, routes, "route_id", hot_routes, "tracking_update_id", "left")
+        .select("tracking_update_id", "driver_assignment_id", _ping_resource())
+        .selectExpr(
+            "* EXCEPT (resource)", "resource.id AS resource_id", "resource.type AS resource_type"
+        )
+    )
 
 
 def events_at_stops(stop_events: DataFrame, stops: DataFrame) -> DataFrame:
@@ -114,16 +143,21 @@ def trace_extract(
     warehouse: Warehouse, customers: Sequence[str], window: TimeWindow | None = None
 ) -> DataFrame:
     """One row per positioned ping, order of the customers and live crew; repeats are kept."""
-    routes = attach_resources(route_shipments(warehouse, customers), warehouse)
-    pings = positioned(in_window(warehouse["tracking_updates"], window))
-    rows = attach_stop_sequence(join_skewed(pings, routes, "route_id"), warehouse["route_stops"])
-    return rows.select(*TRACE_COLUMNS, "customer_code")
+    routes = attach_crews(route_shipments(warehouse, customers), warehouse)
+    stops = warehouse["route_stops"].selectExpr("route_stop_id AS stop_id", "stop_sequence")
+    pings = in_window(warehouse["tracking_updates"], window)
+    hot_routes, hot_stops = hot_keys(pings, "route_id", "stop_id")
+    rows = join_salted(positioned(pings), routes, "route_id", hot_routes, "tracking_update_id")
+    rows = join_salted(rows, stops, "stop_id", hot_stops, "tracking_update_id", "left")
+    return rows.select(*TRACE_COLUMNS, "customer_code", _ping_resource())
 
 
 def milestone_extract(
     warehouse: Warehouse, customers: Sequence[str], window: TimeWindow | None = None
 ) -> DataFrame:
     """One row per stop event that has happened and order of the customers; repeats are kept."""
-    events = events_at_stops(in_window(warehouse["stop_events"], window), warehouse["route_stops"])
-    rows = join_skewed(events, route_shipments(warehouse, customers), "route_id")
+    stops = join_skewed(warehouse["route_stops"], route_shipments(warehouse, customers), "route_id")
+    events = in_window(warehouse["stop_events"], window).drop("route_id")
+    (hot_stops,) = hot_keys(events, "route_stop_id")
+    rows = join_salted(happened(events), stops, "route_stop_id", hot_stops, "stop_event_id")
     return rows.select(*MILESTONE_COLUMNS, "customer_code")

@@ -6,6 +6,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A key is hot, and is spread over SALTS tasks, if it has this share of the rows and this many.
+HOT_SHARE = 0.02
+HOT_ROWS = 10_000
+SALTS = 64
+
 
 def join_skewed(
     left: DataFrame,
@@ -31,6 +36,30 @@ def join_skewed(
     return left.join(right.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
+def hot_keys(rows: DataFrame, *columns: str) -> list[list[int]]:
+    """The hot values of each id column, at most 1 / HOT_SHARE, from one pass with a sketch."""
+    most = round(1 / HOT_SHARE)
+    sketches = (f"approx_top_k({column}, {most}, {8 * most})" for column in columns)
+    total, *heaviest = rows.selectExpr("count(*)", *sketches).first()
+    least = max(HOT_ROWS, HOT_SHARE * total)
+    return [[key for key, count in top if count >= least and key is not None] for top in heaviest]
+
+
+def join_salted(
+    facts: DataFrame, lookup: DataFrame, on: str, hot: Sequence[int], row_id: str, how: str = "inner"
+) -> DataFrame:
+    """`join_skewed` with the facts of the `hot` keys, and those without a key, spread by salt.
+
+    Adaptive execution judges a partition by its bytes, and so leaves one alone that is costly
+    because of the work that follows each row. Only the lookup rows of hot keys are replicated.
+    """
+    is_hot = f"{on} IN ({', '.join(f'{key:d}' for key in hot)})" if hot else "false"
+    salt = f"if({on} IS NULL OR {is_hot}, pmod(hash({row_id}), {SALTS}), 0) AS _salt"
+    salts = f"explode(sequence(0, if({is_hot}, {SALTS - 1}, 0))) AS _salt"
+    salted, replicated = facts.selectExpr("*", salt), lookup.selectExpr("*", salts)
+    return join_skewed(salted, replicated, [on, "_salt"], how).drop("_salt")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name; a column that a part lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

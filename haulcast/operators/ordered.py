@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from haulcast.sources.scratch import materialize
 
-MIN_SLICE_ROWS = 10_000
-SLICES_PER_PARTITION = 8
+# A key is cut once it would fill half of a shuffle partition's fair share of the rows.
+SLICES_PER_PARTITION = 32
+MIN_SLICE_ROWS = 2_000
 # Bounds both broadcasts: the cuts, and the summaries, of which there are at most two per cut.
 MAX_CUTS = 100_000
 
@@ -71,7 +72,8 @@ def as_of(
     `history` has one row per key and time, and `row_id` tells `rows` apart. Both are sorted
     together instead of joined, so the cost is their sum and not their product.
     """
-    known = history.select(key, time, F.struct(*history.columns).alias(into))
+    values = [name for name in history.columns if name != key]
+    known = history.select(key, time, F.struct(*values).alias(into))
     merged = rows.unionByName(known, allowMissingColumns=True)
     scanned = scan_in_order(
         merged.withColumn("_asks", F.col(into).isNull()),

@@ -7,9 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.functions.times import epoch_seconds, utc_text
-from haulcast.sources.zone_database import REPEATING_YEARS, zone_names, zone_table
-
-_SEARCH_STEPS = "array(512, 256, 128, 64, 32, 16, 8, 4, 2, 1)"
+from haulcast.sources.zone_database import (
+    REPEATING_YEARS,
+    YEARS,
+    most_changes_in_a_year,
+    zone_names,
+    zone_table,
+)
 
 
 def is_zone_name(column: str) -> Column:
@@ -26,25 +30,22 @@ def with_local_clock(rows: DataFrame, time: str, zone: str) -> DataFrame:
     """
     table = zone_table()
     zones = F.broadcast(rows.sparkSession.createDataFrame(table))
-    changes_passed = F.aggregate(
-        F.expr(_SEARCH_STEPS),
-        F.lit(0),
-        lambda passed, step: F.when(
-            F.get("changes", passed + step - 1) <= F.col("_moment"), passed + step
-        ).otherwise(passed),
+    earlier = f"get(changes_before, greatest(year(_at) - {YEARS.start}, 0))"
+    this_year = (
+        f"if(get(changes, {earlier} + {n}) <= _second, 1, 0)"
+        for n in range(most_changes_in_a_year())
     )
-    is_utc = F.col(zone).isNull()
+    clock = f"get(clocks, get(periods, {' + '.join([earlier, *this_year])}))"
+    at = _within_table(time)
     return (
-        rows.withColumn("_moment", _table_moment(F.col(time)))
-        .join(zones, F.col(zone) == F.col("zone_name"), "left")
-        .withColumn("_clock", F.get("clocks", F.get("periods", changes_passed)))
-        .withColumns(
-            {
-                "zone_code": F.when(is_utc, "UTC").otherwise(F.col("_clock.code")),
-                "zone_offset": F.when(is_utc, "UTC+0").otherwise(F.col("_clock.offset")),
-            }
+        rows.withColumns({"_at": at, "_second": epoch_seconds(at)})
+        .join(zones, F.expr(f"{zone} = zone_name"), "left")
+        .selectExpr(f"* EXCEPT (_at, _second, {', '.join(table.column_names)})", f"{clock} _clock")
+        .selectExpr(
+            "* EXCEPT (_clock)",
+            f"if({zone} IS NULL, 'UTC', _clock.code) AS zone_code",
+            f"if({zone} IS NULL, 'UTC+0', _clock.offset) AS zone_offset",
         )
-        .drop("_moment", "_clock", *table.column_names)
     )
 
 
@@ -57,13 +58,11 @@ def time_member(time: str) -> Column:
     ).alias("time")
 
 
-def _table_moment(time: Column) -> Column:
-    """Epoch seconds, with a time beyond the table moved to a year that has the same calendar."""
+def _within_table(time: str) -> Column:
+    """The time, moved to a year with the same calendar if it lies beyond the zone table."""
     twins = {(calendar.isleap(year), date(year, 1, 1).weekday()): year for year in REPEATING_YEARS}
-    twin_years = F.expr(f"array{tuple(year for _, year in sorted(twins.items()))}")
-    day = time.cast("date")
-    new_year = F.trunc(day, "year")
-    leap_days = F.dayofyear(F.add_months(new_year, 2)) - 60
-    twin = F.make_date(twin_years[7 * leap_days + F.weekday(new_year)], F.lit(1), F.lit(1))
-    days_moved = F.when(F.year(day) >= REPEATING_YEARS.stop, F.datediff(new_year, twin))
-    return epoch_seconds(time) - days_moved.otherwise(0).cast("long") * 86_400
+    twin_years = tuple(year for _, year in sorted(twins.items()))
+    new_year = f"trunc({time}, 'year')"
+    leap_days = f"(dayofyear(add_months({new_year}, 2)) - 60)"
+    twin = f"make_date(array{twin_years}[7 * {leap_days} + weekday({new_year})], 1, 1)"
+    return F.expr(f"if(year({time}) < {YEARS.stop}, {time}, {time} - ({new_year} - {twin}))")

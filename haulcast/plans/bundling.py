@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from haulcast.feeds import TRACE
 from haulcast.functions.keys import natural_key
-from haulcast.operators.documents import document_index, render
+from haulcast.operators.documents import drafts, render
 from haulcast.operators.ledger import unrecorded
 from haulcast.operators.ordered import scan_in_order
 from haulcast.plans.dispatch import run_label
@@ -64,6 +64,6 @@ def queue_trace_batches(
     """Write the unrecorded documents of a trace extract in batches, and read those back."""
     envelope = {"natural_key": "string", "endpoint": "string", **BATCH_COLUMNS}
     outbox, label = Outbox(location, envelope=envelope), run_label(started)
-    pending = unrecorded(document_index(TRACE, rows, carry=rows.columns), ledger)
+    pending = unrecorded(drafts(TRACE, rows), ledger)
     outbox.replace(bundle(render(TRACE, pending)), TRACE.name, label, ["ship_id", "batch_no"])
     return outbox.read(TRACE.name, label)

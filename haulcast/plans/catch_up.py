@@ -12,13 +12,7 @@ from haulcast.concurrency import side_by_side
 from haulcast.feeds import Feed
 from haulcast.functions.responses import REJECTED
 from haulcast.functions.times import seconds_between, utc_day
-from haulcast.operators.documents import (
-    deliverable,
-    document_index,
-    quarantine_entries,
-    render,
-    triage,
-)
+from haulcast.operators.documents import deliverable, drafts, quarantine_entries, render, triage
 from haulcast.operators.joins import join_skewed
 from haulcast.operators.ledger import unrecorded, with_entries
 from haulcast.operators.references import latest_ship_ids
@@ -36,7 +30,7 @@ def write_pending(
     Writing the run again replaces its files and leaves those of other runs alone.
     """
     label = run_label(started)
-    pending = unrecorded(document_index(feed, rows, carry=rows.columns), ledger)
+    pending = unrecorded(drafts(feed, rows), ledger)
     outbox.replace(render(feed, pending), feed.name, label, feed.file_order)
     return outbox.read(feed.name, label)
 
@@ -45,19 +39,18 @@ def backfill(feed: Feed, rows: DataFrame, ledger: DataFrame, state: FeedState) -
     """Queue every unrecorded document in one folder per event day, and account for each day."""
     outbox = Outbox(state.location / "backfill", division="event_day")
     day = utc_day(F.col("event_time")).alias("event_day")
-    triaged = materialize(triage(feed, rows))
+    recorded = ledger.where(F.col("feed") == feed.name).select("natural_key", "delivery_status")
+    triaged = materialize(join_skewed(triage(feed, rows), recorded, "natural_key", "left"))
     documents = deliverable(triaged)
-    pending = render(feed, unrecorded(documents, ledger))
+    pending = render(feed, documents.where("delivery_status IS NULL"))
     side_by_side(
         state.spark,
         lambda: outbox.add_divided(pending, feed.name, day.cast("string"), feed.file_order),
         lambda: state.quarantine.upsert(quarantine_entries(triaged)),
     )
 
-    found = (
-        with_entries(documents, ledger, "left")
-        .groupBy("feed", day)
-        .agg(F.count("*").alias("documents"), F.count("delivery_status").alias("already_recorded"))
+    found = documents.groupBy("feed", day).agg(
+        F.count("*").alias("documents"), F.count("delivery_status").alias("already_recorded")
     )
     queued = (
         outbox.read(feed.name)
@@ -82,7 +75,7 @@ def recover_late_references(
     waiting = {"order_id": "bigint", "first_ship_id_at": "timestamp_ntz", "waited_seconds": "double"}
     outbox = Outbox(state.location / "recovered", envelope=ENVELOPE | waiting)
     first_set = latest_ship_ids(references).select("order_id", "first_ship_id_at")
-    pending = unrecorded(document_index(feed, rows, carry=rows.columns), ledger)
+    pending = unrecorded(drafts(feed, rows), ledger)
     waited = seconds_between(F.col("last_updated_utc"), F.col("first_ship_id_at"))
     late = (
         join_skewed(pending, first_set, "order_id")
@@ -106,7 +99,7 @@ def redrive(feed: Feed, rows: DataFrame, state: FeedState, started: datetime) ->
     is_rejected = (F.col("feed") == feed.name) & (F.col("delivery_status") == REJECTED)
     rejected = state.ledger.read().where(is_rejected).select(*LEDGER_KEY, "response_code")
 
-    rebuilt = with_entries(document_index(feed, rows, carry=rows.columns), rejected)
+    rebuilt = with_entries(drafts(feed, rows), rejected)
     outbox.add(render(feed, rebuilt), feed.name, label, feed.file_order)
     requeued = outbox.read(feed.name, label)
     state.ledger.remove(rejected.join(requeued, "natural_key", "left_semi"))

@@ -65,9 +65,9 @@ def queue(
 def deliver(
     feed: Feed, documents: DataFrame, receiver: Receiver, started: datetime, max_attempts: int
 ) -> DataFrame:
-    """One result per document, in the ledger's columns; transient without a final answer."""
+    """The documents with their result in the ledger's columns; transient without a final one."""
     entries = first_outcomes(receiver.answer(documents, feed.name, started), max_attempts)
-    results = documents.select("natural_key").join(entries, "natural_key", "left")
+    results = documents.drop("feed").join(entries, "natural_key", "left")
     return results.fillna({"feed": feed.name, "delivery_status": TRANSIENT})
 
 

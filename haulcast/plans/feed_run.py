@@ -1,7 +1,7 @@
 """One scheduled run of a feed."""
 
 import logging
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -20,9 +20,12 @@ from haulcast.plans import dispatch
 from haulcast.settings import Settings
 from haulcast.sources.literals import one_row
 from haulcast.sources.scratch import Scratch
-from haulcast.sources.state import CANDIDATE_COUNTS, RUN_SUMMARY, FeedState
+from haulcast.sources.state import CANDIDATE_COUNTS, LEDGER, RUN_SUMMARY, FeedState
 from haulcast.sources.warehouse import Warehouse
 
+# A longer window, as after an outage, touches too many routes for narrowing to pay.
+SHORT_WINDOW = timedelta(hours=6)
+
 
 class Deployment(NamedTuple):
     """Where the jobs read, what they remember, whom they deliver to, and by which settings."""
@@ -54,25 +57,30 @@ class FeedRun:
         """Pull the window that follows the watermark and write quarantine and outbox."""
         feed, state, settings = self._feed, self._state, self._settings
         state.create()
-        cursor = read_cursor(state.watermarks.read(), feed.name, self._started, settings)
-        self._summary.update(cursor_start=cursor.window.opens, watermark_after=cursor.watermark)
-        self._log("run_start", cursor_start=cursor.window.opens)
+        watermark, window = read_cursor(state.watermarks.read(), feed.name, self._started, settings)
+        self._summary.update(cursor_start=window.opens, watermark_after=watermark)
+        self._log("run_start", cursor_start=window.opens)
+        warehouse = self._warehouse
+        if window.closes - window.opens <= SHORT_WINDOW:
+            warehouse = feed.narrow(warehouse, window, self._scratch)
 
         def pull() -> dispatch.Queued:
-            rows = feed.extract(self._warehouse, settings.customers, cursor.window)
+            rows = feed.extract(warehouse, settings.customers, window)
             label = dispatch.run_label(self._started)
             return dispatch.queue(feed, rows, state, label, self._scratch)
 
-        queued, candidates = side_by_side(state.spark, pull, lambda: self._diagnose(cursor.window))
+        queued, candidates = side_by_side(
+            state.spark, pull, lambda: self._diagnose(warehouse, window)
+        )
         self._summary.update(candidates)
         return queued
 
     def deliver(self, queued: dispatch.Queued) -> DataFrame:
         """Deliver the due documents, write the ledger, and return the `tally` of all rows."""
-        attempts = self._settings.max_attempts
-        results = self._scratch.keep(
-            dispatch.deliver(self._feed, queued.documents, self._receiver, self._started, attempts)
+        delivered = dispatch.deliver(
+            self._feed, queued.documents, self._receiver, self._started, self._settings.max_attempts
         )
+        results = self._scratch.keep(delivered.select(*LEDGER))
         bookings = tally(queued.triaged, results)
         _, counts = side_by_side(
             self._state.spark,
@@ -93,12 +101,12 @@ class FeedRun:
         self._log("run_complete", logging.INFO if complete else logging.WARNING, **summary)
         return dict(summary)
 
-    def _diagnose(self, window: TimeWindow) -> dict[str, int | None]:
+    def _diagnose(self, warehouse: Warehouse, window: TimeWindow) -> dict[str, int | None]:
         """The candidate counts. They only inform, so a failure is logged and the run goes on."""
         try:
-            rows = self._feed.candidates(self._warehouse, window)
+            rows = self._feed.candidates(warehouse, window)
             if self._settings.diagnostics and rows is not None:
-                counts = count_candidates(rows, self._warehouse, self._settings.customers).first()
+                counts = count_candidates(rows, warehouse, self._settings.customers).first()
                 self._log("candidates", **counts.asDict())
                 return counts.asDict()
         except Exception as error:

@@ -16,6 +16,7 @@ from haulcast.operators.documents import (
     valid_rows,
 )
 from haulcast.operators.filters import TimeWindow
+from haulcast.operators.ledger import unrecorded
 from haulcast.queries.scenario import (
     CUSTOMERS,
     RESUME_AT,
@@ -69,6 +70,17 @@ def invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read().drop("source_values")
 
 
+def undelivered_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backlog: every document, of any age, that the ledger does not hold."""
+    warehouse = Warehouse.from_folder(spark, data_dir)
+
+    def backlog(feed: Feed) -> DataFrame:
+        index = document_index(feed, feed.extract(warehouse, CUSTOMERS))
+        return unrecorded(index, warehouse["delivery_ledger"]).select(*index.columns)
+
+    return both_feeds(spark, backlog)
+
+
 def ledger_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that a full replay would skip, with their earlier outcome."""
     warehouse = Warehouse.from_folder(spark, data_dir)

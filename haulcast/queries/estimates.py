@@ -77,7 +77,7 @@ def zone_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def error_templates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The templates of the receiver's error bodies, flagged if new since the feeds resumed."""
+    """The templates of the receiver's error bodies, flagged if new in the last day."""
     warehouse = Warehouse.from_folder(spark, data_dir)
     failures = templates.failures(warehouse["delivery_ledger"], warehouse["delivery_attempts"])
-    return templates.learn_templates(failures, RESUME_AT)
+    return templates.learn_templates(failures)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulcast.feeds import MILESTONE, TRACE, Feed
-from haulcast.feeds.trace import ping_resource
 from haulcast.functions.times import iso_text, utc_text
 from haulcast.operators import candidates, extracts
 from haulcast.operators.filters import filled
@@ -17,13 +16,28 @@ from haulcast.sources.warehouse import Warehouse
 
 def trace_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ping with its orders' Ship IDs, its stop, crews and the route's equipment."""
-    return TRACE.extract(Warehouse.from_folder(spark, data_dir), CUSTOMERS).drop("customer_code")
+    warehouse = Warehouse.from_folder(spark, data_dir)
+    return TRACE.extract(warehouse, CUSTOMERS).select(*extracts.TRACE_COLUMNS)
 
 
 def milestone_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stop event with its stop and its orders' Ship IDs."""
     warehouse = Warehouse.from_folder(spark, data_dir)
-    return MILESTONE.extract(warehouse, CUSTOMERS).drop("customer_code")
+    return MILESTONE.extract(warehouse, CUSTOMERS).select(*extracts.MILESTONE_COLUMNS)
+
+
+def trace_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The part of the trace extract that the next run pulls, in order of source time."""
+    warehouse = Warehouse.from_folder(spark, data_dir)
+    rows = TRACE.extract(warehouse, CUSTOMERS, next_cursor(warehouse, TRACE).window)
+    return rows.select(*extracts.TRACE_COLUMNS).orderBy(F.asc_nulls_last(TRACE.event_time))
+
+
+def milestone_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The part of the milestone extract that the next run pulls, in order of update."""
+    warehouse = Warehouse.from_folder(spark, data_dir)
+    rows = MILESTONE.extract(warehouse, CUSTOMERS, next_cursor(warehouse, MILESTONE).window)
+    return rows.select(*extracts.MILESTONE_COLUMNS).orderBy("updated_at_utc")
 
 
 def route_equipment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,14 +47,7 @@ def route_equipment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trace_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trailer, truck or driver that each ping is reported for, per live crew."""
-    warehouse = Warehouse.from_folder(spark, data_dir)
-    pings = extracts.attach_resources(warehouse["tracking_updates"], warehouse)
-    return pings.withColumn("resource", ping_resource()).selectExpr(
-        "tracking_update_id",
-        "driver_assignment_id",
-        "resource.id AS resource_id",
-        "resource.type AS resource_type",
-    )
+    return extracts.resources_by_ping(Warehouse.from_folder(spark, data_dir))
 
 
 def local_time_fields(spark: SparkSession, data_dir: str) -> DataFrame:

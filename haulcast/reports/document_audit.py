@@ -48,7 +48,10 @@ def missed(
 
 def collisions(feed: Feed, rows: DataFrame) -> DataFrame:
     """The keys that extract rows with different payloads share; only one of those is sent."""
-    payloads = feed.with_payload(valid_rows(feed, rows))
+    inputs = ["natural_key", "source_id", "order_id", "ship_id", *feed.payload_columns]
+    variants = valid_rows(feed, rows).select(*inputs).distinct()
+    shared = variants.groupBy("natural_key").count().where("count > 1")
+    payloads = feed.with_payload(join_skewed(variants, shared, "natural_key", "left_semi"))
     return (
         payloads.groupBy("natural_key")
         .agg(

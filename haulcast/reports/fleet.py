@@ -11,7 +11,7 @@ from haulcast.functions.codes import is_late
 from haulcast.functions.text import names_equipment
 from haulcast.functions.times import seconds_between, utc_day
 from haulcast.operators.filters import filled, happened, live, positioned
-from haulcast.operators.joins import join_skewed
+from haulcast.operators.joins import hot_keys, join_salted
 from haulcast.reports.deliveries import CADENCE
 from haulcast.settings import LOOKBACK
 
@@ -113,12 +113,13 @@ def estimate_ingest_lag(pings: DataFrame, routes: DataFrame) -> DataFrame:
     """Per carrier, how long pings take from the device to the warehouse."""
     sent, stored = F.col("source_created_at_utc"), F.col("updated_at_utc")
     lags = filled(live(pings), "source_created_at_utc", "updated_at_utc").select(
-        "route_id", seconds_between(sent, stored).alias("lag")
+        "route_id", "tracking_update_id", seconds_between(sent, stored).alias("lag")
     )
+    (hot_routes,) = hot_keys(pings, "route_id")
     percents = (50, 95, 99)
     quantiles = F.percentile_approx("lag", [p / 100 for p in percents], _QUANTILE_ACCURACY)
     return (
-        join_skewed(lags, routes, "route_id", "left")
+        join_salted(lags, routes, "route_id", hot_routes, "tracking_update_id", "left")
         .groupBy("carrier_id")
         .agg(
             F.count("*").alias("ping_rows"),

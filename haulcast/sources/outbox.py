@@ -64,9 +64,10 @@ class Outbox:
         self, documents: DataFrame, feed: str, label: Column, order: Sequence[str]
     ) -> None:
         """Queue the documents that the feed lacks, each in the folder that `label` gives it."""
+        resumed = self._folder(feed).exists()
+        missing = _without(documents, self.read(feed)) if resumed else documents
         lines = (
-            _without(documents, self.read(feed))
-            .withColumn(self._division, label)
+            missing.withColumn(self._division, label)
             .sortWithinPartitions(self._division, *order)
             .select(self._division, *self._envelope, "payload")
         )

@@ -41,7 +41,8 @@ class StoredTable:
 
     Args:
         key: the columns that identify a row; a table without any can only be replaced.
-        divide_by: the columns by which each write is divided into folders.
+        divide_by: the columns by which each write is divided into folders. Spark gives null and
+            empty text the same folder, so null text in these columns is read back as empty.
         compact_after: the number of changes after which they are folded into a new snapshot.
     """
 
@@ -147,11 +148,12 @@ class StoredTable:
         reader = self.spark.read.schema(schema)
         if commits:
             reader = reader.option("basePath", self.location.uri)
-        folder = F.col("commit")
-        in_snapshot = folder.isin([commit.folder for commit in commits if commit.is_snapshot])
-        version = F.when(in_snapshot, 0).otherwise(F.substring_index(folder, "-", 1).cast("long"))
+        snapshot = next((commit.folder for commit in commits if commit.is_snapshot), "")
+        version = f"if(commit = '{snapshot}', 0, bigint(substring_index(commit, '-', 1)))"
+        texts = {name for name in self._divide_by if self.columns[name] == "string"}
+        values = [f"coalesce({name}, '') {name}" if name in texts else name for name in self.columns]
         stored = reader.parquet(*(self._uri(commit.folder) for commit in commits))
-        return stored.withColumn("_version", version)
+        return stored.selectExpr(*values, "_removed", f"{version} AS _version")
 
     def _resolve(self, live: Sequence[_Commit]) -> DataFrame:
         snapshot = self._scan([c for c in live if c.is_snapshot]).select(*self.columns)

@@ -17,8 +17,10 @@ import pyarrow as pa
 
 # From 2101 on, every zone only repeats its yearly rule, and 28 years hold every calendar.
 REPEATING_YEARS = range(2101, 2129)
+# No clock was changed before these years.
+YEARS = range(1840, REPEATING_YEARS.stop)
 
-_BEFORE_ALL_CHANGES = int(datetime(1800, 1, 1, tzinfo=UTC).timestamp())
+_NEW_YEARS = [int(datetime(year, 1, 1, tzinfo=UTC).timestamp()) for year in YEARS]
 _TZIF_HEADER = struct.Struct(">20x6i")
 
 
@@ -30,10 +32,11 @@ def zone_names() -> tuple[str, ...]:
 
 @cache
 def zone_table() -> pa.Table:
-    """About 600 rows and under 1 MB, whatever the size of the data.
+    """About 600 rows and 1 MB, whatever the size of the data.
 
-    `changes` holds the epoch seconds at which a zone's clock changes, through REPEATING_YEARS.
-    After n of them, the abbreviation and offset in force are `clocks[periods[n]]`.
+    `changes` holds the epoch seconds at which a zone's clock changes, and `changes_before` how
+    many of them precede each of the YEARS. After n changes, the abbreviation and offset in force
+    are `clocks[periods[n]]`.
     """
     rows, by_rule = [], {}
     for name in zone_names():
@@ -44,12 +47,13 @@ def zone_table() -> pa.Table:
             if (rule, last) not in by_rule:
                 by_rule[rule, last] = _yearly_changes(zone, last)
             changes += by_rule[rule, last]
-        history = [_clock(zone, moment) for moment in (_BEFORE_ALL_CHANGES, *changes)]
+        history = [_clock(zone, moment) for moment in (_NEW_YEARS[0], *changes)]
         clocks = {clock: index for index, clock in enumerate(dict.fromkeys(history))}
         rows.append(
             {
                 "zone_name": name,
                 "changes": changes,
+                "changes_before": [bisect_left(changes, new_year) for new_year in _NEW_YEARS],
                 "periods": [clocks[clock] for clock in history],
                 "clocks": [(code, offset_text(offset)) for code, offset in clocks],
             }
@@ -57,12 +61,20 @@ def zone_table() -> pa.Table:
     schema = {
         "zone_name": pa.string(),
         "changes": pa.list_(pa.int64()),
+        "changes_before": pa.list_(pa.int16()),
         "periods": pa.list_(pa.int8()),
         "clocks": pa.list_(pa.struct({"code": pa.string(), "offset": pa.string()})),
     }
     return pa.Table.from_pylist(rows, pa.schema(schema))
 
 
+@cache
+def most_changes_in_a_year() -> int:
+    """How often any zone has changed its clock within one year."""
+    counts = zone_table()["changes_before"].to_pylist()
+    return max(after - before for zone in counts for before, after in pairwise(zone))
+
+
 def offset_text(offset: timedelta) -> str:
     """Like UTC-5, UTC+0, UTC+5:30 or UTC-3:30."""
     hours, minutes = divmod(abs(offset) // timedelta(minutes=1), 60)
@@ -82,7 +94,7 @@ def _listed_changes(name: str) -> tuple[list[int], bytes]:
     legacy_block = 5 * times + 6 * types + letters + 8 * leaps + std_flags + ut_flags
     times = _TZIF_HEADER.unpack_from(data, _TZIF_HEADER.size + legacy_block)[3]
     listed = struct.unpack_from(f">{times}q", data, 2 * _TZIF_HEADER.size + legacy_block)
-    return [time for time in listed if time > _BEFORE_ALL_CHANGES], data.split(b"\n")[-2]
+    return [time for time in listed if time > _NEW_YEARS[0]], data.split(b"\n")[-2]
 
 
 def _zone_file(name: str) -> bytes:

@@ -1,14 +1,18 @@
 """What the streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from haulcast.feeds import Feed
 from haulcast.operators.joins import union_all
 from haulcast.sources.files import Location
 from haulcast.sources.schemas import TABLES, ddl
+from haulcast.sources.scratch import Scratch
+from haulcast.sources.warehouse import Warehouse
 
 
 class StreamJob(ABC):
@@ -45,6 +49,14 @@ def table_stream(folder: Location, name: str) -> DataFrame:
     return reader.parquet(folder.uri, recursiveFileLookup=True)
 
 
+def extract_batch(
+    feed: Feed, batch: DataFrame, warehouse: Warehouse, customers: Sequence[str], scratch: Scratch
+) -> DataFrame:
+    """The feed's extract of one micro-batch, against the lookup tables as they are now."""
+    warehouse = warehouse.with_table(feed.source_table, batch)
+    return feed.extract(feed.narrow(warehouse, None, scratch), customers)
+
+
 def interleave(**streams: DataFrame) -> DataFrame:
     """Several streams as one, so that they share batches and saved progress."""
     return union_all(rows.select(F.struct("*").alias(name)) for name, rows in streams.items())

@@ -11,8 +11,9 @@ from haulcast.operators.filters import filled
 from haulcast.settings import Settings
 from haulcast.sources.files import Location
 from haulcast.sources.schemas import ddl
+from haulcast.sources.scratch import Scratch
 from haulcast.sources.warehouse import Warehouse
-from haulcast.streaming.base import StreamJob
+from haulcast.streaming.base import StreamJob, extract_batch
 
 _KEYED = {
     "natural_key": "string",
@@ -46,10 +47,11 @@ class RepeatFilter(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # A repeated batch appends its keys again, and the second query drops them.
-        warehouse = self._warehouse.with_table(self._feed.source_table, batch)
-        rows = self._feed.extract(warehouse, self._settings.customers)
-        keyed = document_index(self._feed, rows, carry=["updated_at_utc"])
-        keyed.select(*_KEYED).write.mode("append").parquet(self._keyed.uri)
+        feed, customers = self._feed, self._settings.customers
+        with Scratch(self.spark) as scratch:
+            rows = extract_batch(feed, batch, self._warehouse, customers, scratch)
+            keyed = document_index(feed, rows, carry=["updated_at_utc"])
+            keyed.select(*_KEYED).write.mode("append").parquet(self._keyed.uri)
 
     def filter_writer(self) -> DataStreamWriter:
         horizon = f"{self._settings.lookback.total_seconds():.0f} seconds"

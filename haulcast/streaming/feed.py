@@ -17,7 +17,7 @@ from haulcast.sources.outbox import ENVELOPE
 from haulcast.sources.scratch import Scratch
 from haulcast.sources.state import RUN_COUNTS
 from haulcast.sources.stored_table import StoredTable
-from haulcast.streaming.base import StreamJob
+from haulcast.streaming.base import StreamJob, extract_batch
 
 
 class FeedStream(StreamJob):
@@ -45,19 +45,20 @@ class FeedStream(StreamJob):
             return
         feed = self._feed
         warehouse, state, receiver, settings = self._deployment
-        rows = feed.extract(warehouse.with_table(feed.source_table, batch), settings.customers)
         waiting, now = self.pending.read(), as_utc(datetime.now(UTC))
         with Scratch(self.spark) as scratch:
+            rows = extract_batch(feed, batch, warehouse, settings.customers, scratch)
             queued = dispatch.queue(feed, rows, state, f"batch-{batch_id:08d}", scratch, waiting)
-            retried = dispatch.not_in_ledger(waiting, feed, state)
+            retried = dispatch.not_in_ledger(waiting, feed, state).selectExpr("*", "true AS retried")
             due = union_all([queued.documents, retried])
-            results = scratch.keep(dispatch.deliver(feed, due, receiver, now, settings.max_attempts))
+            delivered = dispatch.deliver(feed, due, receiver, now, settings.max_attempts)
+            results = scratch.keep(delivered)
 
             dispatch.record(results, state)
-            failed = results.where(F.col("delivery_status") == TRANSIENT)
-            self.pending.replace(due.join(failed, "natural_key", "left_semi"))
+            self.pending.replace(results.where(F.col("delivery_status") == TRANSIENT))
 
-            seen = union_all([queued.triaged, retried.withColumn("copies", F.lit(1))])
+            retries = results.where("retried").selectExpr("natural_key", "1 AS copies")
+            seen = union_all([queued.triaged, retries])
             summary = summarize(tally(seen, results))
             self.summaries.upsert(summary.withColumn("batch_id", F.lit(batch_id)))
 
