@@ -17,4 +17,4 @@ def person(name: Column) -> Column:
 
 
 def _resource(value: Column, kind: str) -> Column:
-    return F.struct(strip(value).alias("id"), F.lit(kind).alias("type"))
+    return F.struct(strip(value), F.lit(kind)).cast("struct<id: string, type: string>")

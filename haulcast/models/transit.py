@@ -10,7 +10,7 @@ import math
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.functions.geo import distance_km
@@ -38,8 +38,8 @@ def locate_places(pings: DataFrame) -> DataFrame:
             place_name(F.col("current_location_state")).alias("state"),
         )
         .agg(
-            F.percentile_approx("current_location_latitude", 0.5, 100).alias("latitude"),
-            F.percentile_approx("current_location_longitude", 0.5, 100).alias("longitude"),
+            _median(F.col("current_location_latitude")).alias("latitude"),
+            _median(F.col("current_location_longitude")).alias("longitude"),
         )
     )
 
@@ -69,7 +69,7 @@ def predict_transit_times(
         )
     )
 
-    pace = legs.agg(F.expr("percentile_approx(observed - estimate, 0.5)")).first()[0]
+    pace = legs.agg(_median(F.expr("observed - estimate"))).first()[0]
     pace = math.log(_SECONDS_PER_KM) if pace is None else pace
     legs = legs.withColumn("estimate", F.col("estimate") + pace)
     for keys in (["length_band"], ["carrier_id"], LANE):
@@ -84,11 +84,15 @@ def predict_transit_times(
 
 def _correct(legs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Move each logarithmic estimate by the shrunken median error of its group's past legs."""
-    shift = "percentile_approx(observed - estimate, 0.5, 1000) * (count(*) - 1) / (count(*) + 1)"
-    past = legs.where("observed IS NOT NULL")
-    shifts = past.groupBy(*keys).agg(F.expr(shift).alias("shift"))
+    shift = _median(F.expr("observed - estimate")) * F.expr("(count(*) - 1) / (count(*) + 1)")
+    shifts = legs.where("observed IS NOT NULL").groupBy(*keys).agg(shift.alias("shift"))
     return (
         join_skewed(legs, shifts, keys, "left")
         .withColumn("estimate", F.col("estimate") + F.zeroifnull("shift"))
         .drop("shift")
     )
+
+
+def _median(value: Column) -> Column:
+    """The median to two decimals. Rounding bounds the different values that a group can hold."""
+    return F.median(F.rint(100 * value)) / 100

@@ -42,8 +42,7 @@ def parse_logs(logs: DataFrame) -> DataFrame:
     # Exploding one element keeps later filters from being pushed down as further parses.
     parsed = F.explode(F.array(parse_object(F.col("log_line"), members)))
     return (
-        logs.distinct()
-        .withColumn("line", parsed)
+        logs.withColumn("line", parsed)
         .select(
             "log_id",
             "collected_at_utc",
@@ -51,6 +50,7 @@ def parse_logs(logs: DataFrame) -> DataFrame:
             F.when(line.isNull(), F.col("log_line")).alias("log_line"),
             *(value.alias(column) for column, value in typed.items()),
         )
+        .distinct()
     )
 
 

@@ -38,6 +38,7 @@ def clean_ledger(
         F.count_if("kept").alias("rows_kept"),
         F.min("ended").alias("oldest_kept_utc"),
     )
+    # One row per feed is left, so the window needs no partitioning.
     total = F.sum("rows_deleted").over(Window.partitionBy())
     state.cleanups.upsert(
         per_feed.withColumns({"total_deleted": total, "cleaned_at_utc": instant(now)})

@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulcast import cli
@@ -51,7 +51,7 @@ def first_run(spark: SparkSession, data_dir: str) -> DataFrame:
             "cursor_start",
             *RUN_COUNTS,
             _of_feed(state.ledger.read(), feed).groupBy().count().scalar().alias("ledger_rows"),
-            "watermark_after",
+            _stored_watermark(state, feed),
         )
 
     return both_feeds(spark, start)
@@ -95,9 +95,9 @@ def milestone_crash_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     with Scratch(spark) as scratch:
         second = FeedRun(MILESTONE, deployment, RESUME_AT, scratch)
         second.deliver(second.queue())
-    summary = run_feed(MILESTONE, deployment, RESUME_AT)
+    run_feed(MILESTONE, deployment, RESUME_AT)
     entries = _of_feed(deployment.state.ledger.read(), MILESTONE).drop("feed", *LEDGER_ORIGIN)
-    return entries.withColumn("watermark_after", instant(summary["watermark_after"]))
+    return entries.select("*", _stored_watermark(deployment.state, MILESTONE))
 
 
 def ledger_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +114,9 @@ def job_entry_point(spark: SparkSession, data_dir: str) -> DataFrame:
         "tables": data_dir,
         "receiver": "recorded",
         "customers": CUSTOMER_SETTING,
+        "overlap-minutes": 5,
+        "lookback-hours": 72,
+        "retention-days": 180,
         "now": RESUME_AT.isoformat(),
     }
     reports = []
@@ -137,5 +140,10 @@ def _single_run(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return outcomes_per_key(bookings).withColumn("watermark_after", instant(watermark))
 
 
+def _stored_watermark(state: FeedState, feed: Feed) -> Column:
+    watermark = _of_feed(state.watermarks.read(), feed).select("last_synced_at_utc")
+    return watermark.scalar().alias("watermark_after")
+
+
 def _of_feed(rows: DataFrame, feed: Feed) -> DataFrame:
     return rows.where(F.col("feed") == feed.name)

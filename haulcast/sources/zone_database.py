@@ -18,7 +18,7 @@ import pyarrow as pa
 # From 2101 on, every zone only repeats its yearly rule, and 28 years hold every calendar.
 REPEATING_YEARS = range(2101, 2129)
 # No clock was changed before these years.
-YEARS = range(1840, REPEATING_YEARS.stop)
+YEARS = range(1800, REPEATING_YEARS.stop)
 
 _NEW_YEARS = [int(datetime(year, 1, 1, tzinfo=UTC).timestamp()) for year in YEARS]
 _TZIF_HEADER = struct.Struct(">20x6i")

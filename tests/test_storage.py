@@ -14,7 +14,7 @@ from haulcast.sources.scratch import Scratch
 from haulcast.sources.stored_table import StoredTable
 from haulcast.sources.warehouse import Warehouse
 from tests.builders import frame, table, warehouse
-from tests.support import configured, rows_of
+from tests.support import rows_of
 
 
 @pytest.fixture
@@ -118,12 +118,14 @@ def test_adding_resumes_after_a_killed_write(outbox, letters, location):
     assert rows_of(outbox.read(), "natural_key") == [("a",), ("b",), ("c",)]
 
 
-def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark, tmp_path):
-    (tmp_path / "other").touch()
-    with configured(spark, {"spark.checkpoint.dir": str(tmp_path)}), Scratch(spark) as scratch:
+def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    (shared / "other").touch()
+    before = set(shared.iterdir())
+    with Scratch(spark) as scratch:
         kept = scratch.keep(spark.range(3))
-        assert kept.count() == 3 and all(str(tmp_path) in file for file in kept.inputFiles())
-    assert [path.name for path in tmp_path.iterdir()] == ["other"]
+        assert kept.count() == 3 and all(str(shared) in file for file in kept.inputFiles())
+    assert set(shared.iterdir()) == before
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

@@ -1,7 +1,5 @@
 """The streaming jobs with late rows, repeated rows, restarts and repeated batches."""
 
-import json
-
 import pytest
 
 from haulcast.feeds import TRACE
@@ -165,12 +163,14 @@ def test_a_streamed_feed_ends_with_the_documents_of_the_batch_form(spark, data_r
 
 def test_the_repeat_filter_loses_no_key(spark, data_root):
     tables = f"{data_root}/sf0.001"
-    spread = "max(updated_at_utc) - min(updated_at_utc) >= INTERVAL 72 HOUR"
     expected = stated(
         tables,
         "checked_rows",
-        f"natural_key, ship_id, event_time, if({spread}, count(DISTINCT updated_at_utc), 1) AS most",
-        "WHERE natural_key IS NOT NULL AND updated_at_utc IS NOT NULL GROUP BY ALL ORDER BY 1",
+        """natural_key, ship_id, event_time,
+           if(max(updated_at_utc) - min(updated_at_utc) < INTERVAL 72 HOUR, 1,
+              count(DISTINCT updated_at_utc)) AS most""",
+        """WHERE feed = 'trace' AND natural_key IS NOT NULL AND updated_at_utc IS NOT NULL
+           GROUP BY ALL ORDER BY natural_key""",
     )
     result = streams.stream_dedup(spark, tables)
     assert_same_table(result.drop("times_passed"), expected.drop_columns("most"))
