@@ -35,7 +35,8 @@ def _sample(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
 
 def _find(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     references = warehouse["order_references"]
-    wanted = text_rows(references.sparkSession, ["ship_id"], [(value,) for value in options.ship_id])
+    values = [(value,) for value in options.ship_id]
+    wanted = text_rows(references.sparkSession, ["ship_id"], values)
     return lookup_ship_ids(wanted, references, warehouse["freight_orders"], warehouse["routes"])
 
 

@@ -26,6 +26,7 @@ class Feed(ABC):
         payload_columns: the extract columns, besides `ship_id`, that `with_payload` reads. Only
             these are carried through deduplication.
         event_time: the extract column that says when the reported thing happened, if any.
+            It must be among the `key_parts`, because the ledger is searched by its day.
         tie_breakers: extract columns that, after update time, source id and order, decide which
             row of a key becomes its document.
         file_order: the columns by which an outbox file is sorted.

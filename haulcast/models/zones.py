@@ -16,11 +16,13 @@ from haulcast.operators.joins import join_skewed
 from haulcast.operators.zones import is_zone_name
 from haulcast.reports.tracks import plausible
 
-_CELLS_PER_DEGREE = 2
+# Zones run north to south, so cells are tall and narrow.
+_ROWS_PER_DEGREE = 0.5
+_COLUMNS_PER_DEGREE = 2
 # Each level doubles the side of a cell; a cell of the last level covers the globe.
 _LAST_LEVEL = 10
 # A device set to a wrong zone reports it all along its way, so routes vote rather than pings.
-_ENOUGH_ROUTES = 4
+_ENOUGH_ROUTES = 2
 
 _CELL = ["cell_y", "cell_x"]
 _AREA = ["level", "area_y", "area_x"]
@@ -34,8 +36,8 @@ def propose_zones(pings: DataFrame, split: datetime) -> DataFrame:
         "route_id",
         (F.col("updated_at_utc") < instant(split)).alias("is_past"),
         F.when(is_zone_name(zone), F.col(zone)).alias("reported_zone"),
-        grid_cell(F.col("current_location_latitude") + 90, _CELLS_PER_DEGREE).alias("cell_y"),
-        grid_cell(F.col("current_location_longitude") + 180, _CELLS_PER_DEGREE).alias("cell_x"),
+        grid_cell(F.col("current_location_latitude") + 90, _ROWS_PER_DEGREE).alias("cell_y"),
+        grid_cell(F.col("current_location_longitude") + 180, _COLUMNS_PER_DEGREE).alias("cell_x"),
     )
     votes = (
         filled(points.where("is_past"), "reported_zone")

@@ -46,7 +46,12 @@ def hot_keys(rows: DataFrame, *columns: str) -> list[list[int]]:
 
 
 def join_salted(
-    facts: DataFrame, lookup: DataFrame, on: str, hot: Sequence[int], row_id: str, how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: str,
+    hot: Sequence[int],
+    row_id: str,
+    how: str = "inner",
 ) -> DataFrame:
     """`join_skewed` with the facts of the `hot` keys, and those without a key, spread by salt.
 

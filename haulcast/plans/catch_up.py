@@ -1,6 +1,7 @@
 """Jobs that queue documents outside the scheduled runs. None of them moves a watermark.
 
 Each can be stopped and started again: documents that are already queued are not queued twice.
+`deliver_queued` then sends what they queued.
 """
 
 from datetime import datetime
@@ -16,10 +17,25 @@ from haulcast.operators.documents import deliverable, drafts, quarantine_entries
 from haulcast.operators.joins import join_skewed
 from haulcast.operators.ledger import unrecorded, with_entries
 from haulcast.operators.references import latest_ship_ids
-from haulcast.plans.dispatch import run_label
-from haulcast.sources.outbox import ENVELOPE, Outbox
-from haulcast.sources.scratch import materialize
-from haulcast.sources.state import LEDGER_KEY, FeedState
+from haulcast.plans.dispatch import deliver, not_in_ledger, record, run_label
+from haulcast.plans.feed_run import Deployment
+from haulcast.sources.outbox import Outbox
+from haulcast.sources.scratch import Scratch, materialize
+from haulcast.sources.state import LEDGER, LEDGER_KEY, FeedState
+
+
+def deliver_queued(
+    feed: Feed, outbox: Outbox, deployment: Deployment, started: datetime
+) -> dict[str, int]:
+    """Deliver and record an outbox's unrecorded documents, and count them by their status."""
+    _, state, receiver, settings = deployment
+    with Scratch(state.spark) as scratch:
+        queued = scratch.keep(outbox.read(feed.name).dropDuplicates(["natural_key"]))
+        due = not_in_ledger(queued, feed, state)
+        delivered = deliver(feed, due, receiver, started, settings.max_attempts)
+        results = scratch.keep(delivered.select(*LEDGER))
+        record(results, state)
+        return dict(results.groupBy("delivery_status").count().collect())
 
 
 def write_pending(
@@ -37,7 +53,7 @@ def write_pending(
 
 def backfill(feed: Feed, rows: DataFrame, ledger: DataFrame, state: FeedState) -> DataFrame:
     """Queue every unrecorded document in one folder per event day, and account for each day."""
-    outbox = Outbox(state.location / "backfill", division="event_day")
+    outbox = state.backfilled
     day = utc_day(F.col("event_time")).alias("event_day")
     recorded = ledger.where(F.col("feed") == feed.name).select("natural_key", "delivery_status")
     triaged = materialize(join_skewed(triage(feed, rows), recorded, "natural_key", "left"))
@@ -72,8 +88,7 @@ def recover_late_references(
 
     When a run pulled those rows they matched no Ship ID, and no later window holds them again.
     """
-    waiting = {"order_id": "bigint", "first_ship_id_at": "timestamp_ntz", "waited_seconds": "double"}
-    outbox = Outbox(state.location / "recovered", envelope=ENVELOPE | waiting)
+    outbox = state.recovered
     first_set = latest_ship_ids(references).select("order_id", "first_ship_id_at")
     pending = unrecorded(drafts(feed, rows), ledger)
     waited = seconds_between(F.col("last_updated_utc"), F.col("first_ship_id_at"))
@@ -94,8 +109,7 @@ def redrive(feed: Feed, rows: DataFrame, state: FeedState, started: datetime) ->
     no longer yield its key. The outbox, not the sources, says which entries are taken out, so a
     rerun with the same `started` completes a stopped one.
     """
-    outbox = Outbox(state.location / "redriven", envelope=ENVELOPE | {"response_code": "int"})
-    label = run_label(started)
+    outbox, label = state.redriven, run_label(started)
     is_rejected = (F.col("feed") == feed.name) & (F.col("delivery_status") == REJECTED)
     rejected = state.ledger.read().where(is_rejected).select(*LEDGER_KEY, "response_code")
 

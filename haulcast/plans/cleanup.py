@@ -43,6 +43,7 @@ def clean_ledger(
     state.cleanups.upsert(
         per_feed.withColumns({"total_deleted": total, "cleaned_at_utc": instant(now)})
     )
-    log_event("cleanup_complete", cutoff=cutoff)
     report = state.cleanups.read().where(F.col("cleaned_at_utc") == instant(now))
+    deleted = dict(report.where("rows_deleted > 0").select("feed", "rows_deleted").collect())
+    log_event("cleanup_complete", cutoff=cutoff, deleted=deleted)
     return report.drop("cleaned_at_utc")

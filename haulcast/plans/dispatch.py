@@ -10,6 +10,7 @@ from haulcast.concurrency import side_by_side
 from haulcast.delivery.receivers import Receiver
 from haulcast.feeds import Feed
 from haulcast.functions.responses import TRANSIENT
+from haulcast.functions.times import utc_day
 from haulcast.operators.documents import deliverable, quarantine_entries, render, triage
 from haulcast.operators.ledger import first_outcomes
 from haulcast.sources.scratch import Scratch
@@ -29,8 +30,14 @@ def run_label(started: datetime) -> str:
 
 
 def not_in_ledger(rows: DataFrame, feed: Feed, state: FeedState) -> DataFrame:
-    """The rows whose key the stored ledger does not hold for the feed."""
-    recorded = state.ledger.lookup(rows.select("natural_key"), F.col("feed") == feed.name)
+    """The rows whose key the stored ledger does not hold for the feed.
+
+    Only the rows' own event days are read, a few out of the months that the ledger keeps.
+    """
+    days = rows.agg(F.collect_set(utc_day(F.col("event_time")).cast("string"))).first()[0]
+    day = F.col("event_day")
+    relevant = (F.col("feed") == feed.name) & (day.isNull() | day.cast("string").isin(days))
+    recorded = state.ledger.lookup(rows.select("natural_key"), relevant)
     return rows.join(recorded, "natural_key", "left_anti")
 
 
@@ -68,7 +75,13 @@ def deliver(
     """The documents with their result in the ledger's columns; transient without a final one."""
     entries = first_outcomes(receiver.answer(documents, feed.name, started), max_attempts)
     results = documents.drop("feed").join(entries, "natural_key", "left")
-    return results.fillna({"feed": feed.name, "delivery_status": TRANSIENT})
+    return results.withColumns(
+        {
+            "feed": F.lit(feed.name),
+            "delivery_status": F.coalesce("delivery_status", F.lit(TRANSIENT)),
+            "event_day": utc_day(F.col("event_time")),
+        }
+    )
 
 
 def record(results: DataFrame, state: FeedState) -> None:

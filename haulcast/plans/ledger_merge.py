@@ -16,7 +16,8 @@ def merge_attempts(state: FeedState, attempts: DataFrame, max_attempts: int = MA
     An entry remembers the run and attempt that decided it, so the attempts may be merged in any
     order, in parts, and more than once.
     """
-    merge_newer(state.ledger, latest_outcomes(attempts, max_attempts), precedence("attempts"))
+    entries = latest_outcomes(attempts, max_attempts).selectExpr("*", "date(NULL) AS event_day")
+    merge_newer(state.ledger, entries, precedence("attempts"))
 
 
 def ledger_changes(before: DataFrame, after: DataFrame) -> DataFrame:

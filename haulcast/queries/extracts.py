@@ -51,7 +51,7 @@ def trace_resources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def local_time_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every ping and event time as text, with its zone's abbreviation and offset at that instant."""
+    """Every ping and event time as text, with the abbreviation and offset then in force."""
     warehouse = Warehouse.from_folder(spark, data_dir)
     times = union_all(
         warehouse[feed.source_table]

@@ -22,8 +22,9 @@ from haulcast.queries.scenario import (
     new_location,
     resumed_deployment,
 )
+from haulcast.sources.schemas import TABLES
 from haulcast.sources.scratch import Scratch
-from haulcast.sources.state import LEDGER_ORIGIN, RUN_COUNTS, RUN_KEY, FeedState
+from haulcast.sources.state import RUN_COUNTS, RUN_KEY, FeedState
 from haulcast.sources.warehouse import Warehouse
 
 CLEANUP_AT = datetime(2026, 4, 1)
@@ -58,7 +59,7 @@ def first_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trace_replay_after_stall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three trace runs in a row: a transient failure holds the watermark until a replay succeeds."""
+    """Three trace runs in a row: a transient failure holds the watermark until a replay works."""
     deployment = resumed_deployment(spark, data_dir)
     for minutes in (0, 15, 30):
         run_feed(TRACE, deployment, RESUME_AT + timedelta(minutes=minutes))
@@ -96,8 +97,9 @@ def milestone_crash_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         second = FeedRun(MILESTONE, deployment, RESUME_AT, scratch)
         second.deliver(second.queue())
     run_feed(MILESTONE, deployment, RESUME_AT)
-    entries = _of_feed(deployment.state.ledger.read(), MILESTONE).drop("feed", *LEDGER_ORIGIN)
-    return entries.select("*", _stored_watermark(deployment.state, MILESTONE))
+    entries = _of_feed(deployment.state.ledger.read(), MILESTONE)
+    watermark = _stored_watermark(deployment.state, MILESTONE)
+    return entries.select(*TABLES["delivery_ledger"], watermark).drop("feed")
 
 
 def ledger_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:

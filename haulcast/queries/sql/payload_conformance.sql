@@ -1,7 +1,7 @@
 -- uses: feed_documents
 SELECT feed, natural_key, ship_id,
        [name FOR name IN [
-           if(feed = 'trace' AND NOT regexp_full_match(payload_json ->> 'eventState', '[A-Za-z]{2}'),
+           if(feed = 'trace' AND (payload_json ->> 'eventState') NOT SIMILAR TO '[A-Za-z]{2}',
               'bad_state', NULL),
            if(feed = 'trace' AND NOT json_exists(payload_json, 'eventCity'), 'missing_city', NULL),
            if(feed = 'trace' AND NOT json_exists(payload_json, '$.traces[0].resourceId'),

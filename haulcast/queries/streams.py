@@ -7,8 +7,8 @@ from haulcast.delivery.receivers import RecordedAnswers
 from haulcast.feeds import MILESTONE, TRACE, Feed
 from haulcast.plans.feed_run import Deployment
 from haulcast.queries.scenario import CUSTOMERS, SETTINGS, ledger_copy, new_location
+from haulcast.sources.schemas import TABLES
 from haulcast.sources.scratch import Scratch
-from haulcast.sources.state import LEDGER_ORIGIN
 from haulcast.sources.warehouse import Warehouse
 from haulcast.streaming.answers import DeliveryHealth, LedgerStream
 from haulcast.streaming.base import StreamJob
@@ -60,7 +60,7 @@ def stream_ledger_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.from_folder(spark, data_dir)
     state = ledger_copy(spark, warehouse)
     _replay(LedgerStream(state), warehouse, "delivery_attempts")
-    return state.ledger.read().drop("response_body", *LEDGER_ORIGIN)
+    return state.ledger.read().select(*TABLES["delivery_ledger"]).drop("response_body")
 
 
 def stream_delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:

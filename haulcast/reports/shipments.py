@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.operators.components import label_components
-from haulcast.operators.filters import filled
 from haulcast.operators.joins import join_skewed
 from haulcast.operators.ledger import with_entries
 from haulcast.operators.ordered import scan_in_order
@@ -74,7 +73,7 @@ def order_groups(orders: DataFrame, references: DataFrame) -> DataFrame:
     A load's orders are first merged into one node, and each Ship ID links its nodes to the least
     of them. So the graph holds only what joins different loads, and never all pairs of a value.
     """
-    loads = filled(orders, "load_number").groupBy("load_number").agg(F.min("order_id").alias("node"))
+    loads = orders.groupBy("load_number").agg(F.min("order_id").alias("node"))
     nodes = materialize(
         join_skewed(orders, loads, "load_number", "left").selectExpr(
             "order_id", "coalesce(node, order_id) AS node"

@@ -68,6 +68,7 @@ class Outbox:
         missing = _without(documents, self.read(feed)) if resumed else documents
         lines = (
             missing.withColumn(self._division, label)
+            .hint("rebalance", self._division)
             .sortWithinPartitions(self._division, *order)
             .select(self._division, *self._envelope, "payload")
         )

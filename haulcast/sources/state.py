@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from haulcast.concurrency import side_by_side
 from haulcast.sources.files import Location
 from haulcast.sources.literals import one_row
-from haulcast.sources.outbox import Outbox
+from haulcast.sources.outbox import ENVELOPE, Outbox
 from haulcast.sources.schemas import TABLES
 from haulcast.sources.stored_table import StoredTable
 
@@ -17,7 +17,9 @@ RUN_KEY = ["feed", "run_started_utc"]
 
 # The run and attempt that decided an entry; null in entries taken over from another ledger.
 LEDGER_ORIGIN = {"run_started_utc": "timestamp_ntz", "attempts": "int"}
-LEDGER = {**TABLES["delivery_ledger"], **LEDGER_ORIGIN}
+# A key fixes its event's day, so a lookup reads only the days it asks for and the entries whose
+# day is unknown, which are those that were not made from a document.
+LEDGER = {**TABLES["delivery_ledger"], **LEDGER_ORIGIN, "event_day": "date"}
 
 QUARANTINE = {
     "feed": "string",
@@ -60,6 +62,12 @@ CLEANUP_SUMMARY = {
     "total_deleted": "bigint",
 }
 
+LATE_SHIP_ID = {
+    "order_id": "bigint",
+    "first_ship_id_at": "timestamp_ntz",
+    "waited_seconds": "double",
+}
+
 
 class FeedState:
     """The stored tables of one deployment, all under one location."""
@@ -69,7 +77,11 @@ class FeedState:
         self.location = location
         # The large tables are compacted about weekly; the cleanup job also rewrites the ledger.
         self.ledger = StoredTable(
-            location / "ledger", LEDGER, LEDGER_KEY, divide_by=["feed"], compact_after=1000
+            location / "ledger",
+            LEDGER,
+            LEDGER_KEY,
+            divide_by=["feed", "event_day"],
+            compact_after=1000,
         )
         self.quarantine = StoredTable(
             location / "quarantine",
@@ -83,6 +95,9 @@ class FeedState:
             location / "cleanups", CLEANUP_SUMMARY, ["cleaned_at_utc", "feed"]
         )
         self.outbox = Outbox(location / "outbox")
+        self.backfilled = Outbox(location / "backfilled", division="event_day")
+        self.recovered = Outbox(location / "recovered", envelope=ENVELOPE | LATE_SHIP_ID)
+        self.redriven = Outbox(location / "redriven", envelope=ENVELOPE | {"response_code": "int"})
 
     def create(self) -> None:
         """Create the ledger and the watermark table where they are missing."""
@@ -90,7 +105,7 @@ class FeedState:
 
     def take_over(self, ledger: DataFrame, watermarks: DataFrame | None = None) -> None:
         """Start from the ledger, and if given the watermarks, of an earlier deployment."""
-        entries = ledger.withColumns({name: F.lit(None) for name in LEDGER_ORIGIN})
+        entries = ledger.withColumns(dict.fromkeys(LEDGER.keys() - ledger.columns, F.lit(None)))
         writes = [lambda: self.ledger.replace(entries)]
         if watermarks is not None:
             writes.append(lambda: self.watermarks.replace(watermarks))

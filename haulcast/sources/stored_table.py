@@ -151,7 +151,7 @@ class StoredTable:
         snapshot = next((commit.folder for commit in commits if commit.is_snapshot), "")
         version = f"if(commit = '{snapshot}', 0, bigint(substring_index(commit, '-', 1)))"
         texts = {name for name in self._divide_by if self.columns[name] == "string"}
-        values = [f"coalesce({name}, '') {name}" if name in texts else name for name in self.columns]
+        values = [f"nvl({name}, '') AS {name}" if name in texts else name for name in self.columns]
         stored = reader.parquet(*(self._uri(commit.folder) for commit in commits))
         return stored.selectExpr(*values, "_removed", f"{version} AS _version")
 

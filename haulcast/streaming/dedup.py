@@ -25,7 +25,7 @@ _KEYED = {
 
 
 class RepeatFilter(StreamJob):
-    """Lets a key pass once per lookback period of update time, with bounded state.
+    """Remembers a key for one to two lookback periods of update time, and drops its repeats.
 
     It takes two queries. `writer` joins each batch with the lookup tables and reduces it to one
     row per key; `filter_writer` remembers keys across batches. They are apart because Spark

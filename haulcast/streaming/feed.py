@@ -49,8 +49,8 @@ class FeedStream(StreamJob):
         with Scratch(self.spark) as scratch:
             rows = extract_batch(feed, batch, warehouse, settings.customers, scratch)
             queued = dispatch.queue(feed, rows, state, f"batch-{batch_id:08d}", scratch, waiting)
-            retried = dispatch.not_in_ledger(waiting, feed, state).selectExpr("*", "true AS retried")
-            due = union_all([queued.documents, retried])
+            retried = dispatch.not_in_ledger(waiting, feed, state)
+            due = union_all([queued.documents, retried.withColumn("retried", F.lit(True))])
             delivered = dispatch.deliver(feed, due, receiver, now, settings.max_attempts)
             results = scratch.keep(delivered)
 

@@ -59,8 +59,8 @@ class Replay:
         arrived = F.col(ARRIVAL_TIME[name])
         shares = [number / self._instalments for number in range(1, self._instalments + 1)]
         ends = rows.agg(F.percentile_approx(arrived, shares, 100)).first()[0] or []
-        number = sum((F.when(arrived > instant(end), 1).otherwise(0) for end in ends[:-1]), F.lit(0))
-        staged = rows.withColumn("instalment", number)
+        passed = [F.when(arrived > instant(end), 1).otherwise(0) for end in ends[:-1]]
+        staged = rows.withColumn("instalment", sum(passed, F.lit(0)))
         staged.write.partitionBy("instalment").parquet(self._staging(name).uri)
         self._landing(name).make_folder()
 

@@ -47,7 +47,7 @@ def test_exploring_prints_answers(spark, data_root, capsys):
         explore.main([f"--tables={tables}", *question], spark)
         return capsys.readouterr().out
 
-    known = stated(tables, "ship_id_lookup", rest="WHERE trim(ship_id) <> '' LIMIT 1").to_pylist()[0]
+    (known,) = stated(tables, "ship_id_lookup", rest="ORDER BY ship_id DESC LIMIT 1").to_pylist()
     assert known["order_number"] in ask("find", known["ship_id"])
     assert "Ship ID" in ask("labels") and "Ship ID" in ask("search", "SHIP")
     customers = "--customers=ALVOQ,BRUNTIX,CEVARO"

@@ -2,7 +2,6 @@
 
 import http.client
 import time
-from datetime import timedelta
 from unittest.mock import Mock
 
 import pytest
@@ -85,7 +84,7 @@ def test_a_run_posts_from_the_executors_within_the_limit_in_flight(spark, locati
     tables = warehouse(spark, tracking_updates=[{"trailer_number": f"T{n}"} for n in range(40)])
     policy = PostingPolicy(in_flight=3, first_wait=0.001)
     receiver, state = LiveReceiver(Transport(), location / "attempts", policy), FeedState(location)
-    summary = run_feed(TRACE, Deployment(tables, state, receiver, SETTINGS), NOW + timedelta(hours=1))
+    summary = run_feed(TRACE, Deployment(tables, state, receiver, SETTINGS), NOW)
 
     assert (summary["rows_sent"], summary["rows_transient_failed"]) == (39, 1)
     posts = [tuple(map(float, line.split())) for line in journal.read_text().splitlines()]

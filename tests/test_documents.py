@@ -64,7 +64,8 @@ def test_milestone_documents_hold_what_is_known_and_nothing_else(spark):
     )
     shipment = {"loadNumber": "S1", "source": "carrier", "time": NOON}
     stop = {"eventCity": "Springfield", "eventState": "IL", "stopsequenceNumber": 1}
-    arrival, untyped = (key_of("milestone", "S1", t, NOW.isoformat()) for t in ("Driver Arrival", ""))
+    arrival = key_of("milestone", "S1", "Driver Arrival", NOW.isoformat())
+    untyped = key_of("milestone", "S1", "", NOW.isoformat())
     assert payloads(MILESTONE, tables) == {
         arrival: shipment | stop | {"eventCode": "X3", "reasonCode": "WX"},
         untyped: shipment | {"eventCode": "A9", "reasonCode": "NS"},
@@ -138,7 +139,8 @@ def test_the_latest_usable_reference_is_the_ship_id(spark):
         {"order_id": 2, "updated_at_utc": None},
     ]
     latest = latest_ship_ids(table(spark, "order_references", references))
-    assert rows_of(latest, "order_id", "ship_id", "distinct_values") == [(1, " b ", 4), (2, None, 1)]
+    found = rows_of(latest, "order_id", "ship_id", "distinct_values")
+    assert found == [(1, " b ", 4), (2, None, 1)]
 
 
 def test_a_ship_id_that_returns_starts_a_new_period(spark):

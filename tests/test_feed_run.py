@@ -119,7 +119,8 @@ def test_failing_diagnostics_do_not_stop_the_run(spark, state, monkeypatch, capl
 def test_a_further_feed_runs_on_the_shared_code(spark, state):
     crews = [{"driver1_name": "Lee"}, {"driver1_name": "Lee"}, {"route_id": 9}]
     tables = warehouse(spark, driver_assignments=crews)
-    summary = run_feed(AssignmentFeed(), Deployment(tables, state, ScriptedReceiver(), SETTINGS), NOW)
+    deployment = Deployment(tables, state, ScriptedReceiver(), SETTINGS)
+    summary = run_feed(AssignmentFeed(), deployment, NOW)
     assert counts(summary) == ["success", 3, 1, 1, 0, 1, 0]
     assert rows_of(state.outbox.read(), "payload_json") == [('{"loadNumber":"L1","driver":"Lee"}',)]
     assert rows_of(state.quarantine.read(), "skip_reason") == [("missing_load_number",)]

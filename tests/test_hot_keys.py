@@ -132,7 +132,8 @@ def test_percentiles_are_exact(spark, slicing):
 def test_overlaps_equal_those_of_all_pairs(spark, slicing):
     rng = random.Random(6)
     starts = [rng.randrange(500) for _ in range(450)]
-    spans = [(rng.choice("aab"), n, s, s + rng.choice([0, 1, 5, 400])) for n, s in enumerate(starts)]
+    lengths = [0, 1, 5, 400]
+    spans = [(rng.choice("aab"), n, s, s + rng.choice(lengths)) for n, s in enumerate(starts)]
     pairs = [
         (a[0], a[1], b[1], max(a[2], b[2]), min(a[3], b[3]))
         for a, b in combinations(spans, 2)

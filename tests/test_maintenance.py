@@ -10,11 +10,21 @@ from haulcast.operators.attempts import roll_up
 from haulcast.plans import catch_up
 from haulcast.plans.bundling import queue_trace_batches
 from haulcast.plans.cleanup import clean_ledger
+from haulcast.plans.feed_run import Deployment
 from haulcast.plans.ledger_merge import merge_attempts
 from haulcast.plans.log_load import LogStore
 from haulcast.plans.ship_id_table import merge_references, ship_id_table
 from haulcast.sources.state import FeedState
-from tests.builders import CUSTOMERS, NOW, at, table, trace_key, warehouse
+from tests.builders import (
+    CUSTOMERS,
+    NOW,
+    SETTINGS,
+    ScriptedReceiver,
+    at,
+    table,
+    trace_key,
+    warehouse,
+)
 from tests.support import rows_of
 
 
@@ -73,7 +83,7 @@ def test_attempts_merge_into_the_ledger_in_any_order(spark, state):
         deciding,
     ):
         merge_attempts(state, table(spark, "delivery_attempts", [attempt]))
-    entry = ("trace", "k", "failed_permanently", 400, "é" * 8000, None, NOW, NOW, 2)
+    entry = ("trace", "k", "failed_permanently", 400, "é" * 8000, None, NOW, NOW, 2, None)
     assert rows_of(state.ledger.read()) == [entry]
 
 
@@ -96,6 +106,11 @@ def test_a_resumed_backfill_queues_each_key_once(spark, state):
     assert rows_of(state.quarantine.read(), "skip_reason") == [("missing_time",)]
     assert not state.ledger.exists() and not state.watermarks.exists()
 
+    receiver = ScriptedReceiver({trace_key(time=at(1)): 503})
+    deployment = Deployment(warehouse(spark), state, receiver, SETTINGS)
+    results = [catch_up.deliver_queued(TRACE, state.backfilled, deployment, at(n)) for n in (0, 1)]
+    assert results == [{"sent": 2, "failed_transient": 1}, {"failed_transient": 1}]
+
 
 def test_a_stopped_redrive_is_completed_by_its_rerun(spark, state, monkeypatch):
     def stop(_):
@@ -122,7 +137,7 @@ def test_batches_hold_every_trace_in_order(spark, location):
     batches = queue_trace_batches(rows, table(spark, "delivery_ledger", []), location, NOW)
     payloads = [json.loads(text) for _, text in rows_of(batches, "batch_no", "payload_json")]
     assert [len(payload["traces"]) for payload in payloads] == [100, 100, 5]
-    assert {(payload["loadNumber"], payload["source"]) for payload in payloads} == {("S1", "carrier")}
+    assert {(each["loadNumber"], each["source"]) for each in payloads} == {("S1", "carrier")}
     sent = [trace["time"]["dateTime"] for payload in payloads for trace in payload["traces"]]
     assert sent == [f"{time.isoformat()}Z" for time in times]
 

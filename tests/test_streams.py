@@ -116,7 +116,10 @@ def test_a_key_is_remembered_for_the_lookback_and_then_forgotten(spark, location
     job = RepeatFilter(TRACE, warehouse(spark), SETTINGS, location)
     arrive = Arrivals(job, "tracking_updates")
     for batch in ({0: "T1"}, {71: "T1", 200: "T2"}, {201: "T1"}):
-        pings = [ping(h, -9e6, trailer_number=t, updated_at_utc=at(60 * h)) for h, t in batch.items()]
+        pings = [
+            ping(hour, -9e6, trailer_number=trailer, updated_at_utc=at(60 * hour))
+            for hour, trailer in batch.items()
+        ]
         arrive(tracking_updates=pings * 2)
         job.filter_writer().trigger(availableNow=True).start().awaitTermination()
     assert rows_of(job.passed(), "source_id") == [(0,), (200,), (201,)]
