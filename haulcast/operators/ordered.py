@@ -124,11 +124,12 @@ def _cuts(
 
 def _number_slices(rows: DataFrame, order: Sequence[str], limit: int) -> DataFrame:
     """Count the cuts up to each row by a binary search, unrolled to stay in generated code."""
-    rows = rows.withColumns({"_slice": F.lit(0), "_is_cut": F.col("_cuts").isNotNull()})
-    for power in reversed(range(limit.bit_length())):
-        reached = F.get("_cuts", F.col("_slice") + (2**power - 1)) <= F.struct(*order)
-        rows = rows.withColumn("_slice", F.col("_slice") + F.when(reached, 2**power).otherwise(0))
-    return rows.drop("_cuts")
+    position = f"struct({', '.join(order)}) AS _position"
+    rows = rows.selectExpr("*", position, "0 AS _slice", "_cuts IS NOT NULL AS _is_cut")
+    for step in (2**power for power in reversed(range(limit.bit_length()))):
+        reached = f"get(_cuts, _slice + {step - 1}) <= _position"
+        rows = rows.withColumn("_slice", F.expr(f"_slice + if({reached}, {step}, 0)"))
+    return rows.drop("_cuts", "_position")
 
 
 def _scan_slices(

@@ -4,6 +4,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Fixed at launch. A run compiles more pieces of code than Spark's default cache of 100 holds, and
+# noting the Python call site of every expression costs several round trips to the JVM.
+LAUNCH_OPTIONS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Set only where the cluster or spark-submit has not set them.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -16,8 +25,8 @@ SESSION_DEFAULTS = {
 
 
 def build_session(name: str = "haulcast", config: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. `config` and what spark-submit was given win over the defaults."""
-    options = {"spark.ui.enabled": "false", **(config or {})}
+    """Start or join a session; `config` overrides any of the options above."""
+    options = {**LAUNCH_OPTIONS, **(config or {})}
     spark = SparkSession.builder.appName(name).config(map=options).getOrCreate()
     for key, value in SESSION_DEFAULTS.items():
         if spark.conf.get(key, None) is None:

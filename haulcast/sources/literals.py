@@ -10,6 +10,12 @@ from haulcast.functions.times import instant
 from haulcast.sources.schemas import Columns
 
 
+def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
+    return spark.sql(f"SELECT {nulls} LIMIT 0")
+
+
 def one_row(spark: SparkSession, columns: Columns, values: Mapping[str, object]) -> DataFrame:
     """One row with the given columns."""
     return spark.range(1, numPartitions=1).select(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from haulcast.functions.json_text import JSON_OPTIONS
 from haulcast.sources.files import Location
+from haulcast.sources.literals import no_rows
 from haulcast.sources.schemas import Columns, ddl
 
 # What each line says about its document, next to the `payload` object.
@@ -38,12 +39,11 @@ class Outbox:
         """All documents, those of a feed, or those in one of the feed's folders."""
         folder = self._folder(feed, label)
         columns = {"feed": "string", self._division: "string", **self._envelope}
-        reader = self.location.spark.read.schema(ddl({**columns, "payload": "string"}))
-        reader = reader.options(**JSON_OPTIONS, mode="FAILFAST")
-        if folder.exists():
-            lines = reader.option("basePath", self.location.uri).json(folder.uri)
-        else:
-            lines = reader.json([])
+        if not folder.exists():
+            return no_rows(folder.spark, {**columns, "payload_json": "string"})
+        reader = folder.spark.read.schema(ddl({**columns, "payload": "string"}))
+        reader = reader.options(**JSON_OPTIONS, mode="FAILFAST", basePath=self.location.uri)
+        lines = reader.json(folder.uri)
         return lines.select(*columns, F.col("payload").alias("payload_json"))
 
     def replace(self, documents: DataFrame, feed: str, label: str, order: Sequence[str]) -> None:

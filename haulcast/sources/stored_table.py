@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.sources.files import Location
+from haulcast.sources.literals import no_rows
 from haulcast.sources.schemas import Columns, ddl
 
 
@@ -144,10 +145,11 @@ class StoredTable:
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         """The stored rows with a `_version` that is 0 in a snapshot and grows with each change."""
-        schema = ddl({**self.columns, "_removed": "boolean", "commit": "string"})
-        reader = self.spark.read.schema(schema)
-        if commits:
-            reader = reader.option("basePath", self.location.uri)
+        columns = {**self.columns, "_removed": "boolean"}
+        if not commits:
+            return no_rows(self.spark, {**columns, "_version": "bigint"})
+        reader = self.spark.read.schema(ddl({**columns, "commit": "string"}))
+        reader = reader.option("basePath", self.location.uri)
         snapshot = next((commit.folder for commit in commits if commit.is_snapshot), "")
         version = f"if(commit = '{snapshot}', 0, bigint(substring_index(commit, '-', 1)))"
         texts = {name for name in self._divide_by if self.columns[name] == "string"}

@@ -5,32 +5,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from haulcast.feeds import Feed
-from haulcast.functions.times import to_zoned
+from haulcast.functions.times import EPOCH, instant, to_zoned
 from haulcast.operators.documents import document_index
 from haulcast.operators.filters import filled
 from haulcast.settings import Settings
 from haulcast.sources.files import Location
 from haulcast.sources.schemas import ddl
 from haulcast.sources.scratch import Scratch
+from haulcast.sources.stored_table import StoredTable
 from haulcast.sources.warehouse import Warehouse
 from haulcast.streaming.base import StreamJob, extract_batch
 
+_CLOCK = {"stream_time": "timestamp_ntz"}
 _KEYED = {
     "natural_key": "string",
     "source_id": "bigint",
     "ship_id": "string",
     "event_time": "timestamp_ntz",
-    "updated_at_utc": "timestamp_ntz",
 }
 
 
 class RepeatFilter(StreamJob):
-    """Remembers a key for one to two lookback periods of update time, and drops its repeats.
+    """Drops the repeats of a key for at least the lookback, in update time, and later forgets it.
 
     It takes two queries. `writer` joins each batch with the lookup tables and reduces it to one
     row per key; `filter_writer` remembers keys across batches. They are apart because Spark
     turns adaptive execution off in a query with state, and the joins need it for hot routes.
-    As in a scheduled run, a row updated more than the lookback before the newest is not seen.
+
+    Spark discards rows behind the watermark, which would lose keys. So the watermark follows the
+    latest update time seen so far, which every row of a batch carries, and no row is ever late.
     """
 
     def __init__(
@@ -38,6 +41,7 @@ class RepeatFilter(StreamJob):
     ) -> None:
         super().__init__(location)
         self._feed, self._warehouse, self._settings = feed, warehouse, settings
+        self._clock = StoredTable(location / "clock", _CLOCK)
         self._keyed, self._passed = location / "keyed", location / "passed"
         self._keyed.make_folder()
         self._passed.make_folder()
@@ -48,20 +52,23 @@ class RepeatFilter(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # A repeated batch appends its keys again, and the second query drops them.
         feed, customers = self._feed, self._settings.customers
+        self._advance_clock(batch)
+        stream_time = self._clock.read().scalar().alias("stream_time")
         with Scratch(self.spark) as scratch:
             rows = extract_batch(feed, batch, self._warehouse, customers, scratch)
-            keyed = document_index(feed, rows, carry=["updated_at_utc"])
-            keyed.select(*_KEYED).write.mode("append").parquet(self._keyed.uri)
+            keyed = document_index(feed, rows).select(*_KEYED, stream_time)
+            keyed.write.mode("append").parquet(self._keyed.uri)
 
     def filter_writer(self) -> DataStreamWriter:
+        """The writer of the second query, which reads what `writer` produces."""
         horizon = f"{self._settings.lookback.total_seconds():.0f} seconds"
         return (
-            self.spark.readStream.schema(ddl(_KEYED))
+            self.spark.readStream.schema(ddl(_KEYED | _CLOCK))
             .parquet(self._keyed.uri)
-            .withColumn("arrived", to_zoned(F.col("updated_at_utc")))
-            .withWatermark("arrived", horizon)
+            .withColumn("stream_time", to_zoned(F.col("stream_time")))
+            .withWatermark("stream_time", horizon)
             .dropDuplicatesWithinWatermark(["natural_key"])
-            .drop("arrived")
+            .select(*_KEYED)
             .writeStream.format("parquet")
             .option("path", self._passed.uri)
             .option("checkpointLocation", (self.location / "filter_progress").uri)
@@ -70,3 +77,9 @@ class RepeatFilter(StreamJob):
     def passed(self) -> DataFrame:
         """The rows that have passed."""
         return self.spark.read.schema(ddl(_KEYED)).parquet(self._passed.uri)
+
+    def _advance_clock(self, batch: DataFrame) -> None:
+        """The clock starts after 1970, where Spark's watermark does."""
+        times = batch.selectExpr("updated_at_utc AS stream_time").union(self._clock.read())
+        latest = F.greatest(F.max("stream_time"), instant(EPOCH + self._settings.lookback))
+        self._clock.replace(times.agg(latest.alias("stream_time")))

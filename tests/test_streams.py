@@ -112,17 +112,17 @@ def test_health_windows_count_late_answers_and_not_repeated_ones(location):
     ]
 
 
-def test_a_key_is_remembered_for_the_lookback_and_then_forgotten(spark, location):
+def test_keys_are_remembered_then_forgotten_and_none_is_too_late(spark, location):
     job = RepeatFilter(TRACE, warehouse(spark), SETTINGS, location)
     arrive = Arrivals(job, "tracking_updates")
-    for batch in ({0: "T1"}, {71: "T1", 200: "T2"}, {201: "T1"}):
+    for batch in ({-600_000: "T0"}, {0: "T1"}, {71: "T1", 200: "T2"}, {201: "T1", 1: "T3"}):
         pings = [
             ping(hour, -9e6, trailer_number=trailer, updated_at_utc=at(60 * hour))
             for hour, trailer in batch.items()
         ]
         arrive(tracking_updates=pings * 2)
         job.filter_writer().trigger(availableNow=True).start().awaitTermination()
-    assert rows_of(job.passed(), "source_id") == [(0,), (200,), (201,)]
+    assert rows_of(job.passed(), "source_id") == [(-600_000,), (0,), (1,), (200,), (201,)]
 
 
 def test_the_feed_stream_queues_once_retries_and_sees_new_lookups(spark, location):
