@@ -1,4 +1,7 @@
-"""The command that a scheduler calls: `python -m haulcast trace|milestone|cleanup`."""
+"""The command that a scheduler calls: `python -m haulcast trace|milestone|cleanup`.
+
+With `--catch-up`, a feed delivers documents that its scheduled runs no longer reach instead.
+"""
 
 import argparse
 import json
@@ -15,6 +18,7 @@ from haulcast.delivery.receivers import LiveReceiver, Receiver, RecordedAnswers
 from haulcast.events import log_event
 from haulcast.feeds import FEEDS
 from haulcast.functions.times import as_utc
+from haulcast.plans.catch_up import CATCH_UPS, run_catch_up
 from haulcast.plans.cleanup import clean_ledger
 from haulcast.plans.feed_run import Deployment, run_feed
 from haulcast.session import build_session
@@ -65,8 +69,11 @@ def _run(options: argparse.Namespace, spark: SparkSession) -> None:
         clean_ledger(state, now, settings.retention)
         return
     warehouse = _warehouse(options, spark)
-    receiver = _receiver(options, warehouse, state)
-    run_feed(FEEDS[options.job], Deployment(warehouse, state, receiver, settings), now)
+    deployment = Deployment(warehouse, state, _receiver(options, warehouse, state), settings)
+    if options.catch_up:
+        run_catch_up(options.catch_up, FEEDS[options.job], deployment, now)
+    else:
+        run_feed(FEEDS[options.job], deployment, now)
 
 
 def _warehouse(options: argparse.Namespace, spark: SparkSession) -> Warehouse:
@@ -112,6 +119,7 @@ def _parser() -> argparse.ArgumentParser:
     option("tables", "folder holding the source tables as <name>.parquet")
     option("catalog", "catalog namespace holding the source tables")
     option("receiver", "the receiver's base URL, or 'recorded' to read delivery_attempts")
+    option("catch-up", "queue and deliver older documents instead of a window", choices=CATCH_UPS)
     option("now", "ISO time to run as of, instead of the clock", type=datetime.fromisoformat)
     option(
         "overlap-minutes",

@@ -43,9 +43,13 @@ class Feed(ABC):
 
     @abstractmethod
     def extract(
-        self, warehouse: Warehouse, customers: Sequence[str], window: TimeWindow | None = None
+        self,
+        warehouse: Warehouse,
+        customers: Sequence[str],
+        window: TimeWindow | None = None,
+        scratch: Scratch | None = None,
     ) -> DataFrame:
-        """The rows to report."""
+        """The rows to report. Intermediate tables go into `scratch`, if one is given."""
 
     @abstractmethod
     def skip_reason(self) -> Column:

@@ -39,9 +39,13 @@ class MilestoneFeed(Feed):
     )
 
     def extract(
-        self, warehouse: Warehouse, customers: Sequence[str], window: TimeWindow | None = None
+        self,
+        warehouse: Warehouse,
+        customers: Sequence[str],
+        window: TimeWindow | None = None,
+        scratch: Scratch | None = None,
     ) -> DataFrame:
-        return milestone_extract(warehouse, customers, window)
+        return milestone_extract(warehouse, customers, window, scratch)
 
     def candidates(self, warehouse: Warehouse, window: TimeWindow | None = None) -> DataFrame:
         events = in_window(warehouse[self.source_table], window)

@@ -42,9 +42,13 @@ class TraceFeed(Feed):
     )
 
     def extract(
-        self, warehouse: Warehouse, customers: Sequence[str], window: TimeWindow | None = None
+        self,
+        warehouse: Warehouse,
+        customers: Sequence[str],
+        window: TimeWindow | None = None,
+        scratch: Scratch | None = None,
     ) -> DataFrame:
-        return trace_extract(warehouse, customers, window)
+        return trace_extract(warehouse, customers, window, scratch)
 
     def candidates(self, warehouse: Warehouse, window: TimeWindow | None = None) -> DataFrame:
         return positioned(in_window(warehouse[self.source_table], window))

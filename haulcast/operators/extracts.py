@@ -22,10 +22,14 @@ from haulcast.operators.filters import (
     live,
     positioned,
 )
-from haulcast.operators.joins import hot_keys, join_salted, join_skewed, union_all
+from haulcast.operators.joins import KeyProfile, join_salted, join_skewed, profile_keys, union_all
 from haulcast.operators.references import latest_ship_ids
+from haulcast.sources.scratch import Scratch, materialize
 from haulcast.sources.warehouse import Warehouse
 
+# From this many source rows on, shuffling them costs more than writing their lookup out.
+MANY_ROWS = 1_000_000
+
 TRACE_COLUMNS = (
     "tracking_update_id",
     "order_id",
@@ -124,9 +128,9 @@ def resources_by_ping(warehouse: Warehouse) -> DataFrame:
     named = [warehouse[name].select("route_id") for name in ("stop_events", "driver_assignments")]
     routes = attach_crews(union_all(named).distinct(), warehouse)
     pings = warehouse["tracking_updates"]
-    (hot_routes,) = hot_keys(pings, "route_id")
+    profile = profile_keys(pings, "route_id")
     return (
-        join_salted(pings, routes, "route_id", hot_routes, "tracking_update_id", "left")
+        join_salted(pings, routes, "route_id", profile, "tracking_update_id", "left")
         .select("tracking_update_id", "driver_assignment_id", _ping_resource())
         .selectExpr(
             "* EXCEPT (resource)", "resource.id AS resource_id", "resource.type AS resource_type"
@@ -140,24 +144,43 @@ def events_at_stops(stop_events: DataFrame, stops: DataFrame) -> DataFrame:
 
 
 def trace_extract(
-    warehouse: Warehouse, customers: Sequence[str], window: TimeWindow | None = None
+    warehouse: Warehouse,
+    customers: Sequence[str],
+    window: TimeWindow | None = None,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """One row per positioned ping, order of the customers and live crew; repeats are kept."""
+    pings = in_window(warehouse["tracking_updates"], window)
+    profile = profile_keys(pings, "route_id", "stop_id")
     routes = attach_crews(route_shipments(warehouse, customers), warehouse)
+    routes = _measured(routes.drop("trailer_numbers"), profile, scratch)
     stops = warehouse["route_stops"].selectExpr("route_stop_id AS stop_id", "stop_sequence")
-    pings = in_window(warehouse["tracking_updates"], window)
-    hot_routes, hot_stops = hot_keys(pings, "route_id", "stop_id")
-    rows = join_salted(positioned(pings), routes, "route_id", hot_routes, "tracking_update_id")
-    rows = join_salted(rows, stops, "stop_id", hot_stops, "tracking_update_id", "left")
+    rows = join_salted(positioned(pings), routes, "route_id", profile, "tracking_update_id")
+    rows = join_salted(rows, stops, "stop_id", profile, "tracking_update_id", "left")
     return rows.select(*TRACE_COLUMNS, "customer_code", _ping_resource())
 
 
 def milestone_extract(
-    warehouse: Warehouse, customers: Sequence[str], window: TimeWindow | None = None
+    warehouse: Warehouse,
+    customers: Sequence[str],
+    window: TimeWindow | None = None,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """One row per stop event that has happened and order of the customers; repeats are kept."""
-    stops = join_skewed(warehouse["route_stops"], route_shipments(warehouse, customers), "route_id")
     events = in_window(warehouse["stop_events"], window).drop("route_id")
-    (hot_stops,) = hot_keys(events, "route_stop_id")
-    rows = join_salted(happened(events), stops, "route_stop_id", hot_stops, "stop_event_id")
+    profile = profile_keys(events, "route_stop_id")
+    stops = join_skewed(warehouse["route_stops"], route_shipments(warehouse, customers), "route_id")
+    stops = _measured(stops, profile, scratch)
+    rows = join_salted(happened(events), stops, "route_stop_id", profile, "stop_event_id")
     return rows.select(*MILESTONE_COLUMNS, "customer_code")
+
+
+def _measured(lookup: DataFrame, source: KeyProfile, scratch: Scratch | None) -> DataFrame:
+    """The lookup of a large source as a written table, whose true size Spark can check.
+
+    Spark estimates a join as the product of its inputs, and would have shuffled the whole source
+    before it found the lookup small enough to broadcast. A large lookup is shuffled either way.
+    """
+    if source.rows < MANY_ROWS:
+        return lookup
+    return scratch.keep(lookup) if scratch else materialize(lookup)

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,13 @@ HOT_ROWS = 10_000
 SALTS = 64
 
 
+class KeyProfile(NamedTuple):
+    """A table's number of rows, and per column its hot keys, at most 1 / HOT_SHARE of them."""
+
+    rows: int
+    hot: dict[str, list[int]]
+
+
 def join_skewed(
     left: DataFrame,
     right: DataFrame,
@@ -36,28 +44,30 @@ def join_skewed(
     return left.join(right.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
-def hot_keys(rows: DataFrame, *columns: str) -> list[list[int]]:
-    """The hot values of each id column, at most 1 / HOT_SHARE, from one pass with a sketch."""
+def profile_keys(rows: DataFrame, *columns: str) -> KeyProfile:
+    """Count the rows and find the hot values of id columns, in one pass with a sketch."""
     most = round(1 / HOT_SHARE)
     sketches = (f"approx_top_k({column}, {most}, {8 * most})" for column in columns)
     total, *heaviest = rows.selectExpr("count(*)", *sketches).first()
     least = max(HOT_ROWS, HOT_SHARE * total)
-    return [[key for key, count in top if count >= least and key is not None] for top in heaviest]
+    hot = ([key for key, count in top if count >= least and key is not None] for top in heaviest)
+    return KeyProfile(total, dict(zip(columns, hot, strict=True)))
 
 
 def join_salted(
     facts: DataFrame,
     lookup: DataFrame,
     on: str,
-    hot: Sequence[int],
+    profile: KeyProfile,
     row_id: str,
     how: str = "inner",
 ) -> DataFrame:
-    """`join_skewed` with the facts of the `hot` keys, and those without a key, spread by salt.
+    """`join_skewed` with the facts of hot keys, and those without a key, spread by salt.
 
     Adaptive execution judges a partition by its bytes, and so leaves one alone that is costly
     because of the work that follows each row. Only the lookup rows of hot keys are replicated.
     """
+    hot = profile.hot[on]
     is_hot = f"{on} IN ({', '.join(f'{key:d}' for key in hot)})" if hot else "false"
     salt = f"if({on} IS NULL OR {is_hot}, pmod(hash({row_id}), {SALTS}), 0) AS _salt"
     salts = f"explode(sequence(0, if({is_hot}, {SALTS - 1}, 0))) AS _salt"

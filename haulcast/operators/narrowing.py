@@ -3,7 +3,7 @@
 An extract aggregates and shuffles its lookup tables whole, and Spark does not push a join below
 an aggregate. For a quarter of an hour of pings against years of routes, that would be nearly all
 of the work. Filtered by the increment's keys first, the tables are scanned but hardly shuffled.
-The extract is the same either way.
+The increment is written out first, so that no row can turn up later and find its lookups gone.
 """
 
 from pyspark.sql import DataFrame
@@ -13,16 +13,17 @@ from haulcast.operators.filters import TimeWindow, in_window
 from haulcast.sources.scratch import Scratch
 from haulcast.sources.warehouse import Warehouse
 
-# The most keys that are broadcast. Beyond it the tables are left whole and joined by shuffling.
-MAX_KEYS = 2_000_000
+# The most source rows whose keys are broadcast. Beyond it the tables are left whole and shuffled.
+MAX_ROWS = 2_000_000
 
 
 def narrow_to_pings(warehouse: Warehouse, window: TimeWindow | None, scratch: Scratch) -> Warehouse:
-    """The warehouse with only the lookup rows of the pings in the window."""
-    pings = in_window(warehouse["tracking_updates"], window)
-    keys = scratch.keep(pings.selectExpr("route_id", "stop_id AS route_stop_id").distinct())
-    if keys.count() > MAX_KEYS:
+    """The warehouse with only the pings in the window and their lookup rows."""
+    pings = scratch.keep(in_window(warehouse["tracking_updates"], window))
+    warehouse = warehouse.with_table("tracking_updates", pings)
+    if pings.count() > MAX_ROWS:
         return warehouse
+    keys = pings.withColumnRenamed("stop_id", "route_stop_id")
     warehouse = _matching(warehouse, keys, "route_stop_id", "route_stops")
     warehouse = _matching(warehouse, keys, "route_id", "stop_events", "driver_assignments")
     return _routes_and_orders(warehouse, keys)
@@ -31,12 +32,12 @@ def narrow_to_pings(warehouse: Warehouse, window: TimeWindow | None, scratch: Sc
 def narrow_to_events(
     warehouse: Warehouse, window: TimeWindow | None, scratch: Scratch
 ) -> Warehouse:
-    """The warehouse with only the lookup rows of the stop events in the window."""
-    events = in_window(warehouse["stop_events"], window)
-    keys = scratch.keep(events.select("route_stop_id").distinct())
-    if keys.count() > MAX_KEYS:
+    """The warehouse with only the stop events in the window and their lookup rows."""
+    events = scratch.keep(in_window(warehouse["stop_events"], window))
+    warehouse = warehouse.with_table("stop_events", events)
+    if events.count() > MAX_ROWS:
         return warehouse
-    warehouse = _matching(warehouse, keys, "route_stop_id", "route_stops")
+    warehouse = _matching(warehouse, events, "route_stop_id", "route_stops")
     return _routes_and_orders(warehouse, warehouse["route_stops"])
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.concurrency import side_by_side
+from haulcast.events import log_event
 from haulcast.feeds import Feed
 from haulcast.functions.responses import REJECTED
 from haulcast.functions.times import seconds_between, utc_day
@@ -19,10 +20,33 @@ from haulcast.operators.ledger import unrecorded, with_entries
 from haulcast.operators.references import latest_ship_ids
 from haulcast.plans.dispatch import deliver, not_in_ledger, record, run_label
 from haulcast.plans.feed_run import Deployment
-from haulcast.sources.outbox import Outbox
+from haulcast.sources.outbox import ENVELOPE, Outbox
 from haulcast.sources.scratch import Scratch, materialize
 from haulcast.sources.state import LEDGER, LEDGER_KEY, FeedState
 
+CATCH_UPS = ("backfill", "late-ship-ids", "rejected")
+
+
+def run_catch_up(kind: str, feed: Feed, deployment: Deployment, started: datetime) -> None:
+    """Queue the documents of one of the CATCH_UPS from the feed's whole history, and send them."""
+    warehouse, state, _, settings = deployment
+    rows, ledger = feed.extract(warehouse, settings.customers), state.ledger.read()
+    match kind:
+        case "backfill":
+            backfill(feed, rows, ledger, state)
+            outbox = state.backfilled
+        case "late-ship-ids":
+            references = warehouse["order_references"]
+            recover_late_references(feed, rows, references, ledger, state, started)
+            outbox = state.recovered
+        case "rejected":
+            redrive(feed, rows, state, started)
+            outbox = state.redriven
+        case _:
+            raise ValueError(f"{kind!r} is not one of {CATCH_UPS}")
+    results = deliver_queued(feed, outbox, deployment, started)
+    log_event("catch_up_complete", feed=feed.name, run_started=started, kind=kind, **results)
+
 
 def deliver_queued(
     feed: Feed, outbox: Outbox, deployment: Deployment, started: datetime
@@ -30,7 +54,7 @@ def deliver_queued(
     """Deliver and record an outbox's unrecorded documents, and count them by their status."""
     _, state, receiver, settings = deployment
     with Scratch(state.spark) as scratch:
-        queued = scratch.keep(outbox.read(feed.name).dropDuplicates(["natural_key"]))
+        queued = scratch.keep(outbox.newest(feed.name).select(*ENVELOPE, "payload_json"))
         due = not_in_ledger(queued, feed, state)
         delivered = deliver(feed, due, receiver, started, settings.max_attempts)
         results = scratch.keep(delivered.select(*LEDGER))

@@ -65,7 +65,7 @@ class FeedRun:
             warehouse = feed.narrow(warehouse, window, self._scratch)
 
         def pull() -> dispatch.Queued:
-            rows = feed.extract(warehouse, settings.customers, window)
+            rows = feed.extract(warehouse, settings.customers, window, self._scratch)
             label = dispatch.run_label(self._started)
             return dispatch.queue(feed, rows, state, label, self._scratch)
 

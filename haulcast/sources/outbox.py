@@ -46,6 +46,11 @@ class Outbox:
         lines = reader.json(folder.uri)
         return lines.select(*columns, F.col("payload").alias("payload_json"))
 
+    def newest(self, feed: str) -> DataFrame:
+        """Each of the feed's documents once, from the last folder that holds it."""
+        latest = F.max_by(F.struct("*"), self._division).alias("document")
+        return self.read(feed).groupBy("natural_key").agg(latest).select("document.*")
+
     def replace(self, documents: DataFrame, feed: str, label: str, order: Sequence[str]) -> None:
         """Make `documents` the contents of one run's own folder; no other folder is touched."""
         lines = documents.sortWithinPartitions(*order).select(*self._envelope, "payload")

@@ -4,7 +4,7 @@ import pytest
 
 from haulcast import cli, explore
 from haulcast.sources.state import FeedState
-from tests.builders import at, table
+from tests.builders import ScriptedReceiver, at, table, trace_key, warehouse
 from tests.support import rows_of, stated
 
 
@@ -40,6 +40,29 @@ def test_settings_come_from_the_environment_unless_given(spark, location, monkey
     assert rows_of(state.ledger.read(), "natural_key") == [("9",)]
 
 
+def test_catching_up_delivers_what_scheduled_runs_cannot_reach(spark, location, monkeypatch):
+    def ping(trailer, days_ago):
+        return {"trailer_number": trailer, "updated_at_utc": at(-1440 * days_ago)}
+
+    tables = warehouse(
+        spark,
+        tracking_updates=[ping("early", 30), ping("old", 10), ping("refused", 10)],
+        order_references=[{"updated_at_utc": at(-1440 * 20)}],
+    )
+    state, receiver = FeedState(location), ScriptedReceiver()
+    refused = {"natural_key": trace_key("refused"), "delivery_status": "failed_permanently"}
+    state.take_over(table(spark, "delivery_ledger", [refused]))
+    monkeypatch.setattr(cli, "_warehouse", lambda *_: tables)
+    monkeypatch.setattr(cli, "_receiver", lambda *_: receiver)
+
+    for kind in ("late-ship-ids", "backfill", "rejected"):
+        options = [f"--catch-up={kind}", f"--state={location.uri}", "--customers=ACME"]
+        assert cli.main(["trace", *options], spark) == 0
+    assert receiver.received == [trace_key(trailer) for trailer in ("early", "old", "refused")]
+    assert rows_of(state.ledger.read(), "delivery_status") == [("sent",)] * 3
+    assert not state.watermarks.exists()
+
+
 def test_exploring_prints_answers(spark, data_root, capsys):
     tables = f"{data_root}/sf0.001"
 

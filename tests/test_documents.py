@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from haulcast.feeds import MILESTONE, TRACE
 from haulcast.functions.json_text import json_text
-from haulcast.operators import narrowing
+from haulcast.operators import extracts, narrowing
 from haulcast.operators.candidates import count_candidates
 from haulcast.operators.documents import documents, invalid_entries, preview
 from haulcast.operators.extracts import resources_by_ping
@@ -17,7 +17,7 @@ from haulcast.queries import scenario
 from haulcast.sources.scratch import Scratch
 from haulcast.sources.warehouse import Warehouse
 from tests.builders import CUSTOMERS, NOW, at, key_of, table, trace_key, warehouse
-from tests.support import assert_same_table, rows_of
+from tests.support import assert_same_table, plan_of, rows_of
 
 NOON = {"dateTime": "2026-04-02T12:00:00Z", "timeZoneCode": "CDT", "timeZoneOffset": "UTC-5"}
 
@@ -189,5 +189,15 @@ def test_narrowed_lookups_give_the_same_extract(spark, data_root, feed, monkeypa
         assert whole.num_rows > 0 and narrowed["routes"].count() < tables["routes"].count()
         assert_same_table(feed.extract(narrowed, scenario.CUSTOMERS, window), whole)
 
-        monkeypatch.setattr(narrowing, "MAX_KEYS", 10)
-        assert feed.narrow(tables, window, scratch) is tables
+        monkeypatch.setattr(narrowing, "MAX_ROWS", 10)
+        assert feed.narrow(tables, window, scratch)["routes"].count() == tables["routes"].count()
+
+
+@pytest.mark.parametrize("feed", [TRACE, MILESTONE], ids=lambda feed: feed.name)
+def test_a_large_source_is_not_shuffled_for_a_small_lookup(spark, data_root, feed, monkeypatch):
+    tables = Warehouse.from_folder(spark, f"{data_root}/sf0.01")
+    expected = feed.extract(tables, scenario.CUSTOMERS).toArrow()
+    monkeypatch.setattr(extracts, "MANY_ROWS", 10)
+    rows = feed.extract(tables, scenario.CUSTOMERS)
+    assert "hashpartitioning" not in plan_of(rows)
+    assert_same_table(rows, expected)

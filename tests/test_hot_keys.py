@@ -77,10 +77,10 @@ def test_scan_spreads_a_hot_key_over_the_tasks(spark, skewed, monkeypatch):
 
 def test_salt_spreads_a_hot_key_over_the_tasks(spark, skewed):
     lookup = spark.range(2000).selectExpr("id AS key", "-id AS value")
-    (hot,) = joins.hot_keys(skewed, "key")
-    assert hot == [0]
+    profile = joins.profile_keys(skewed, "key")
+    assert profile == (90_000, {"key": [0]})
     with configured(spark, ALWAYS_SHUFFLE):
-        joined = joins.join_salted(skewed, lookup, "key", hot, "id", "left")
+        joined = joins.join_salted(skewed, lookup, "key", profile, "id", "left")
         assert largest_task_share(joined, "value") < 0.22
         plain = skewed.join(lookup, "key", "left").select(*joined.columns)
         assert joined.count() == plain.count() and joined.exceptAll(plain).isEmpty()
