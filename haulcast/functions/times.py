@@ -71,7 +71,7 @@ def iso_text(time: Column) -> Column:
 
 
 def _text(time: Column) -> Column:
-    return F.replace(time.cast("string"), F.lit(" "), F.lit("T"))
+    return F.overlay(time.cast("string"), F.lit("T"), len("yyyy-mm-dd") + 1)
 
 
 def _exact_seconds(start: Column, end: Column) -> Column:

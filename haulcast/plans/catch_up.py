@@ -135,9 +135,11 @@ def redrive(feed: Feed, rows: DataFrame, state: FeedState, started: datetime) ->
     """
     outbox, label = state.redriven, run_label(started)
     is_rejected = (F.col("feed") == feed.name) & (F.col("delivery_status") == REJECTED)
-    rejected = state.ledger.read().where(is_rejected).select(*LEDGER_KEY, "response_code")
+    entries = state.ledger.read().where(is_rejected)
+    rejected = materialize(entries.select(*LEDGER_KEY, "response_code"))
 
-    rebuilt = with_entries(drafts(feed, rows), rejected)
+    # Spark moves the semi-join below the deduplication when there are few rejected keys.
+    rebuilt = with_entries(drafts(feed, rows).join(rejected, "natural_key", "left_semi"), rejected)
     outbox.add(render(feed, rebuilt), feed.name, label, feed.file_order)
     requeued = outbox.read(feed.name, label)
     state.ledger.remove(rejected.join(requeued, "natural_key", "left_semi"))

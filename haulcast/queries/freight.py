@@ -15,8 +15,7 @@ def shipment_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shipment's last milestone and last position."""
     warehouse = Warehouse.from_folder(spark, data_dir)
     return shipments.last_known(
-        documents(TRACE, TRACE.extract(warehouse, CUSTOMERS)),
-        documents(MILESTONE, MILESTONE.extract(warehouse, CUSTOMERS)),
+        TRACE.extract(warehouse, CUSTOMERS), MILESTONE.extract(warehouse, CUSTOMERS)
     )
 
 

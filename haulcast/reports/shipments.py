@@ -3,7 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulcast.feeds import MILESTONE, TRACE
+from haulcast.functions.codes import event_code
 from haulcast.operators.components import label_components
+from haulcast.operators.documents import document_index
 from haulcast.operators.joins import join_skewed
 from haulcast.operators.ledger import with_entries
 from haulcast.operators.ordered import scan_in_order
@@ -11,19 +14,22 @@ from haulcast.operators.references import usable_ship_ids
 from haulcast.sources.scratch import materialize
 
 
-def last_known(traces: DataFrame, milestones: DataFrame) -> DataFrame:
-    """Per shipment, the last milestone and the last position among the feeds' documents."""
+def last_known(trace_rows: DataFrame, milestone_rows: DataFrame) -> DataFrame:
+    """Per shipment, the last position and the last milestone among the extracts' documents."""
     recency = F.struct("event_time", "natural_key")
-    coordinate = F.max_by(F.col("payload.traces")[0]["coordinate"], recency)
+    latitude, longitude = "current_location_latitude", "current_location_longitude"
+    traces = document_index(TRACE, trace_rows, carry=[latitude, longitude])
+    milestones = document_index(MILESTONE, milestone_rows, carry=["event_type"])
+    position = F.max_by(F.struct(latitude, longitude), recency)
     positions = traces.groupBy("ship_id").agg(
         F.count("*").alias("trace_documents"),
-        coordinate["latitude"].alias("last_latitude"),
-        coordinate["longitude"].alias("last_longitude"),
+        position[latitude].alias("last_latitude"),
+        position[longitude].alias("last_longitude"),
         F.max("event_time").alias("last_position_time"),
     )
     events = milestones.groupBy("ship_id").agg(
         F.count("*").alias("milestone_documents"),
-        F.max_by("payload.eventCode", recency).alias("last_event_code"),
+        event_code(F.max_by("event_type", recency)).alias("last_event_code"),
         F.max("event_time").alias("last_event_time"),
     )
     return positions.join(events, "ship_id", "full").select(

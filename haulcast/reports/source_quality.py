@@ -35,6 +35,15 @@ TEXT_LINKS = (
     Link("freight_orders", "load_number", "routes", "load_number"),
 )
 
+# A cell fills one of three slots by its type: ids and times are cheaper to group than their text.
+# Adding zero turns -0.0 into 0.0, which it equals.
+_TEXT_CELL = "string({}), bigint(NULL), NULL::timestamp_ntz"
+_CELL = {
+    "double": "string({} + 0), bigint(NULL), NULL::timestamp_ntz",
+    "bigint": "string(NULL), bigint({}), NULL::timestamp_ntz",
+    "timestamp_ntz": "string(NULL), bigint(NULL), {}::timestamp_ntz",
+}
+
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column, the exact numbers of rows, nulls, blank texts and different values.
@@ -100,19 +109,12 @@ def code_usage(stop_events: DataFrame) -> DataFrame:
 
 
 def _cells(table: DataFrame, first_position: int) -> DataFrame:
-    """One row per cell. Ids and times keep their type, which is cheaper to group than text."""
-    cells = []
-    for position, (name, kind) in enumerate(table.dtypes, first_position):
-        slots = {"text": "NULL", "whole": "NULL", "time": "NULL"}
-        slot = {"bigint": "whole", "int": "whole", "timestamp_ntz": "time"}.get(kind, "text")
-        slots[slot] = f"{name} + 0" if kind == "double" else name  # -0.0 + 0 is 0.0
-        cells.append(
-            "{}, string({text}), bigint({whole}), CAST({time} AS timestamp_ntz)".format(
-                position, **slots
-            )
-        )
-    rows = ", ".join(f"struct({cell})" for cell in cells)
-    return table.selectExpr(f"inline(array({rows})) AS (position, text, whole, time)")
+    """One row per cell, with the `position` of its column among all that are profiled."""
+    cells = ", ".join(
+        f"struct({position}, {_CELL.get(kind, _TEXT_CELL).format(name)})"
+        for position, (name, kind) in enumerate(table.dtypes, first_position)
+    )
+    return table.selectExpr(f"inline(array({cells})) AS (position, text, whole, time)")
 
 
 def _orphans(warehouse: Warehouse, links: Sequence[Link]) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 # Fixed at launch. A run compiles more pieces of code than Spark's default cache of 100 holds, and
-# noting the Python call site of every expression costs several round trips to the JVM.
+# noting the Python call site of every expression costs several calls into the JVM.
 LAUNCH_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
