@@ -1,6 +1,7 @@
 """The command that a scheduler calls: `python -m haulcast trace|milestone|cleanup`.
 
-With `--catch-up`, a feed delivers documents that its scheduled runs no longer reach instead.
+A feed normally pulls the window after its watermark. With `--arrivals` it reads new files as a
+stream instead, and with `--catch-up` it delivers what its scheduled runs no longer reach.
 """
 
 import argparse
@@ -33,6 +34,8 @@ from haulcast.settings import (
 from haulcast.sources.files import Location
 from haulcast.sources.state import FeedState
 from haulcast.sources.warehouse import Warehouse
+from haulcast.streaming.base import run_available, table_stream
+from haulcast.streaming.feed import FeedStream
 
 HEADERS_VARIABLE = "HAULCAST_RECEIVER_HEADERS"
 
@@ -70,10 +73,14 @@ def _run(options: argparse.Namespace, spark: SparkSession) -> None:
         return
     warehouse = _warehouse(options, spark)
     deployment = Deployment(warehouse, state, _receiver(options, warehouse, state), settings)
+    feed = FEEDS[options.job]
     if options.catch_up:
-        run_catch_up(options.catch_up, FEEDS[options.job], deployment, now)
+        run_catch_up(options.catch_up, feed, deployment, now)
+    elif options.arrivals:
+        rows = table_stream(Location(spark, options.arrivals), feed.source_table)
+        run_available(FeedStream(feed, deployment).writer(rows))
     else:
-        run_feed(FEEDS[options.job], deployment, now)
+        run_feed(feed, deployment, now)
 
 
 def _warehouse(options: argparse.Namespace, spark: SparkSession) -> Warehouse:
@@ -88,7 +95,7 @@ def _receiver(options: argparse.Namespace, warehouse: Warehouse, state: FeedStat
     if not options.receiver:
         raise ValueError("give --receiver")
     if options.receiver == "recorded":
-        return RecordedAnswers(warehouse["delivery_attempts"])
+        return RecordedAnswers(warehouse["delivery_attempts"], any_run=bool(options.arrivals))
     headers = json.loads(os.environ.get(HEADERS_VARIABLE, "{}"))
     return LiveReceiver(
         HttpTransport(options.receiver, headers, options.timeout_seconds),
@@ -119,6 +126,7 @@ def _parser() -> argparse.ArgumentParser:
     option("tables", "folder holding the source tables as <name>.parquet")
     option("catalog", "catalog namespace holding the source tables")
     option("receiver", "the receiver's base URL, or 'recorded' to read delivery_attempts")
+    option("arrivals", "folder whose new Parquet files are processed instead of a window")
     option("catch-up", "queue and deliver older documents instead of a window", choices=CATCH_UPS)
     option("now", "ISO time to run as of, instead of the clock", type=datetime.fromisoformat)
     option(

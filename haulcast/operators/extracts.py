@@ -29,6 +29,7 @@ from haulcast.sources.warehouse import Warehouse
 
 # From this many source rows on, shuffling them costs more than writing their lookup out.
 MANY_ROWS = 1_000_000
+ROWS_PER_TASK = 20_000
 
 TRACE_COLUMNS = (
     "tracking_update_id",
@@ -153,7 +154,7 @@ def trace_extract(
     pings = in_window(warehouse["tracking_updates"], window)
     profile = profile_keys(pings, "route_id", "stop_id")
     routes = attach_crews(route_shipments(warehouse, customers), warehouse)
-    routes = _measured(routes.drop("trailer_numbers"), profile, scratch)
+    routes = _sized_for(routes.drop("trailer_numbers"), profile, scratch)
     stops = warehouse["route_stops"].selectExpr("route_stop_id AS stop_id", "stop_sequence")
     rows = join_salted(positioned(pings), routes, "route_id", profile, "tracking_update_id")
     rows = join_salted(rows, stops, "stop_id", profile, "tracking_update_id", "left")
@@ -170,17 +171,21 @@ def milestone_extract(
     events = in_window(warehouse["stop_events"], window).drop("route_id")
     profile = profile_keys(events, "route_stop_id")
     stops = join_skewed(warehouse["route_stops"], route_shipments(warehouse, customers), "route_id")
-    stops = _measured(stops, profile, scratch)
+    stops = _sized_for(stops, profile, scratch)
     rows = join_salted(happened(events), stops, "route_stop_id", profile, "stop_event_id")
     return rows.select(*MILESTONE_COLUMNS, "customer_code")
 
 
-def _measured(lookup: DataFrame, source: KeyProfile, scratch: Scratch | None) -> DataFrame:
-    """The lookup of a large source as a written table, whose true size Spark can check.
+def _sized_for(lookup: DataFrame, source: KeyProfile, scratch: Scratch | None) -> DataFrame:
+    """The lookup, prepared for a source of that size, since Spark's estimate of it is no guide.
 
-    Spark estimates a join as the product of its inputs, and would have shuffled the whole source
-    before it found the lookup small enough to broadcast. A large lookup is shuffled either way.
+    Spark would shuffle a large source whole before it found the lookup small enough to broadcast.
+    Written out, the lookup has a true size that Spark checks first; a large one is still shuffled.
+
+    A small source is itself broadcast, and the lookup's few rows would then carry all of it
+    through one task. They are spread according to the rows they will become.
     """
-    if source.rows < MANY_ROWS:
-        return lookup
-    return scratch.keep(lookup) if scratch else materialize(lookup)
+    if source.rows >= MANY_ROWS:
+        return scratch.keep(lookup) if scratch else materialize(lookup)
+    tasks = source.rows // ROWS_PER_TASK
+    return lookup.repartition(tasks) if tasks > 1 else lookup

@@ -43,6 +43,11 @@ class StreamJob(ABC):
         )
 
 
+def run_available(writer: DataStreamWriter) -> None:
+    """Start from saved progress, process what has arrived since, and stop."""
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
 def table_stream(folder: Location, name: str) -> DataFrame:
     """The Parquet files that arrive anywhere under a folder, with a table's declared schema."""
     reader = folder.spark.readStream.schema(ddl(TABLES[name]))

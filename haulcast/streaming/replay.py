@@ -1,8 +1,10 @@
 """Stored tables played back as streams, to try a streaming job on history."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,7 +13,7 @@ from haulcast.functions.times import instant
 from haulcast.sources.files import Location
 from haulcast.sources.scratch import Scratch
 from haulcast.sources.warehouse import Warehouse
-from haulcast.streaming.base import table_stream
+from haulcast.streaming.base import run_available, table_stream
 
 # The column that says when a row of each table arrived.
 ARRIVAL_TIME = {
@@ -52,8 +54,9 @@ class Replay:
                 instalment = self._staging(name) / f"instalment={number}"
                 if instalment.exists():
                     instalment.move_to(self._landing(name) / str(number))
-            for writer in writers:
-                writer.trigger(availableNow=True).start().awaitTermination()
+            with _partitions_for_state(self._folder.spark):
+                for writer in writers:
+                    run_available(writer)
 
     def _stage(self, name: str, rows: DataFrame) -> None:
         arrived = F.col(ARRIVAL_TIME[name])
@@ -69,3 +72,17 @@ class Replay:
 
     def _landing(self, name: str) -> Location:
         return self._folder / "landing" / name
+
+
+@contextmanager
+def _partitions_for_state(spark: SparkSession) -> Iterator[None]:
+    """One state store per core instead of 200, unless the session has chosen a number."""
+    setting = "spark.sql.shuffle.partitions"
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)

@@ -63,6 +63,16 @@ def test_catching_up_delivers_what_scheduled_runs_cannot_reach(spark, location,
     assert not state.watermarks.exists()
 
 
+def test_arrived_files_are_processed_once(spark, location, monkeypatch):
+    receiver, arrivals = ScriptedReceiver(), (location / "arrivals").uri
+    monkeypatch.setattr(cli, "_warehouse", lambda *_: warehouse(spark))
+    monkeypatch.setattr(cli, "_receiver", lambda *_: receiver)
+    table(spark, "tracking_updates", [{}]).write.parquet(arrivals)
+    options = [f"--arrivals={arrivals}", f"--state={location.uri}", "--customers=ACME"]
+    assert [cli.main(["trace", *options], spark) for _ in range(2)] == [0, 0]
+    assert receiver.received == [trace_key()]
+
+
 def test_exploring_prints_answers(spark, data_root, capsys):
     tables = f"{data_root}/sf0.001"
 

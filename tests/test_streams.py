@@ -7,7 +7,7 @@ from haulcast.plans.feed_run import Deployment
 from haulcast.queries import streams
 from haulcast.sources.state import FeedState
 from haulcast.streaming.answers import DeliveryHealth
-from haulcast.streaming.base import table_stream
+from haulcast.streaming.base import run_available, table_stream
 from haulcast.streaming.dedup import RepeatFilter
 from haulcast.streaming.feed import FeedStream
 from haulcast.streaming.held_events import HeldEvents
@@ -36,7 +36,7 @@ class Arrivals:
             arrived = table(self.job.spark, name, rows).coalesce(1)
             arrived.write.mode("append").parquet(self.folders[name].uri)
         inputs = [table_stream(folder, name) for name, folder in self.folders.items()]
-        self.job.writer(*inputs).trigger(availableNow=True).start().awaitTermination()
+        run_available(self.job.writer(*inputs))
 
     def stopping_after(self, owner, method, **tables):
         """The same, but the job dies once `method` has done its work, and is started again."""
@@ -121,7 +121,7 @@ def test_keys_are_remembered_then_forgotten_and_none_is_too_late(spark, location
             for hour, trailer in batch.items()
         ]
         arrive(tracking_updates=pings * 2)
-        job.filter_writer().trigger(availableNow=True).start().awaitTermination()
+        run_available(job.filter_writer())
     assert rows_of(job.passed(), "source_id") == [(-600_000,), (0,), (1,), (200,), (201,)]
 
 
