@@ -21,8 +21,8 @@ _ROWS_PER_DEGREE = 0.5
 _COLUMNS_PER_DEGREE = 2
 # Each level doubles the side of a cell; a cell of the last level covers the globe.
 _LAST_LEVEL = 10
-# A device set to a wrong zone reports it all along its way, so routes vote rather than pings.
-_ENOUGH_ROUTES = 2
+# Fewer reports than this may come from one device set to a wrong zone.
+_ENOUGH_REPORTS = 5
 
 _CELL = ["cell_y", "cell_x"]
 _AREA = ["level", "area_y", "area_x"]
@@ -33,7 +33,6 @@ def propose_zones(pings: DataFrame, split: datetime) -> DataFrame:
     zone = "source_created_at_timezone"
     points = plausible(live(pings)).select(
         "tracking_update_id",
-        "route_id",
         (F.col("updated_at_utc") < instant(split)).alias("is_past"),
         F.when(is_zone_name(zone), F.col(zone)).alias("reported_zone"),
         grid_cell(F.col("current_location_latitude") + 90, _ROWS_PER_DEGREE).alias("cell_y"),
@@ -42,18 +41,18 @@ def propose_zones(pings: DataFrame, split: datetime) -> DataFrame:
     votes = (
         filled(points.where("is_past"), "reported_zone")
         .groupBy(*_CELL, "reported_zone")
-        .agg(F.count_distinct(F.struct("route_id")).alias("votes"))
+        .agg(F.approx_count_distinct("tracking_update_id", 0.1).alias("votes"))
     )
     winners = (
         _areas(votes)
         .groupBy(*_AREA, "reported_zone")
-        .agg(F.sum("votes").alias("votes"), F.max("votes").alias("routes"))
+        .agg(F.sum("votes").alias("votes"))
         .groupBy(*_AREA)
-        .agg(F.max(F.struct("votes", "routes", "reported_zone")).alias("winner"))
+        .agg(F.max(F.struct("votes", "reported_zone")).alias("winner"))
     )
 
     wanted = points.where("NOT is_past").select("tracking_update_id", "reported_zone", *_CELL)
-    preference = F.struct(F.col("winner.routes") < _ENOUGH_ROUTES, "level")
+    preference = F.struct(F.col("winner.votes") < _ENOUGH_REPORTS, "level")
     proposals = (
         join_skewed(_areas(wanted.select(*_CELL).distinct()), winners, _AREA)
         .groupBy(*_CELL)

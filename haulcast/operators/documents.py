@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from haulcast.feeds.base import Feed
 from haulcast.functions.json_text import json_text
 from haulcast.functions.keys import natural_key
+from haulcast.operators.joins import join_skewed
 
 IDENTITY = ("source_id", "order_id", "ship_id", "event_time")
 
@@ -47,9 +48,12 @@ def document_index(feed: Feed, rows: DataFrame, carry: Sequence[str] = ()) -> Da
     return _first_rows(feed, valid_rows(feed, rows), ["natural_key"], [*IDENTITY, *carry])
 
 
-def drafts(feed: Feed, rows: DataFrame) -> DataFrame:
-    """The `document_index` with what `render` needs, so that it can be thinned out first."""
-    return document_index(feed, rows, carry=[*feed.payload_columns, *feed.file_order])
+def drafts(feed: Feed, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """The `document_index` with what `render` needs, of all keys or only of those in `keys`."""
+    valid = valid_rows(feed, rows)
+    if keys is not None:
+        valid = join_skewed(valid, keys, "natural_key", "left_semi")
+    return _first_rows(feed, valid, ["natural_key"], _draft_columns(feed))
 
 
 def documents(feed: Feed, rows: DataFrame) -> DataFrame:
@@ -72,8 +76,7 @@ def triage(feed: Feed, rows: DataFrame) -> DataFrame:
     ]
     source_values = F.when(invalid, F.expr(f"struct({', '.join(rows.columns)})"))
     keyed = keyed_rows(feed, rows).withColumn("source_values", json_text(source_values))
-    carry = [*IDENTITY, *feed.payload_columns, *feed.file_order, "skip_reason", "source_values"]
-    return _first_rows(feed, keyed, groups, carry)
+    return _first_rows(feed, keyed, groups, [*_draft_columns(feed), "skip_reason", "source_values"])
 
 
 def deliverable(triaged: DataFrame) -> DataFrame:
@@ -108,6 +111,10 @@ def preview(feed: Feed, rows: DataFrame, count: int = 1) -> DataFrame:
     )
 
 
+def _draft_columns(feed: Feed) -> list[str]:
+    return [*IDENTITY, *feed.payload_columns, *feed.file_order]
+
+
 def _checked(feed: Feed, rows: DataFrame) -> DataFrame:
     present = rows.columns
     absent = {n: F.lit(None).cast(kind) for n, kind in _OPTIONAL.items() if n not in present}

@@ -156,7 +156,8 @@ def trace_extract(
     routes = attach_crews(route_shipments(warehouse, customers), warehouse)
     routes = _sized_for(routes.drop("trailer_numbers"), profile, scratch)
     stops = warehouse["route_stops"].selectExpr("route_stop_id AS stop_id", "stop_sequence")
-    rows = join_salted(positioned(pings), routes, "route_id", profile, "tracking_update_id")
+    pings = _evenly(positioned(pings), profile)
+    rows = join_salted(pings, routes, "route_id", profile, "tracking_update_id")
     rows = join_salted(rows, stops, "stop_id", profile, "tracking_update_id", "left")
     return rows.select(*TRACE_COLUMNS, "customer_code", _ping_resource())
 
@@ -172,10 +173,18 @@ def milestone_extract(
     profile = profile_keys(events, "route_stop_id")
     stops = join_skewed(warehouse["route_stops"], route_shipments(warehouse, customers), "route_id")
     stops = _sized_for(stops, profile, scratch)
-    rows = join_salted(happened(events), stops, "route_stop_id", profile, "stop_event_id")
+    events = _evenly(happened(events), profile)
+    rows = join_salted(events, stops, "route_stop_id", profile, "stop_event_id")
     return rows.select(*MILESTONE_COLUMNS, "customer_code")
 
 
+def _evenly(rows: DataFrame, source: KeyProfile) -> DataFrame:
+    """Spread a large source that few tasks read, as with a window of a table in time order."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_uneven = source.rows >= MANY_ROWS and source.largest_task > 2 * source.rows / cores
+    return rows.repartition(cores) if is_uneven else rows
+
+
 def _sized_for(lookup: DataFrame, source: KeyProfile, scratch: Scratch | None) -> DataFrame:
     """The lookup, prepared for a source of that size, since Spark's estimate of it is no guide.
 

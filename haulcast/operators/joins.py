@@ -14,9 +14,16 @@ SALTS = 64
 
 
 class KeyProfile(NamedTuple):
-    """A table's number of rows, and per column its hot keys, at most 1 / HOT_SHARE of them."""
+    """How a table's rows are distributed.
+
+    Attributes:
+        rows: their number.
+        largest_task: the most that one task reads.
+        hot: per column its hot keys, at most 1 / HOT_SHARE of them.
+    """
 
     rows: int
+    largest_task: int
     hot: dict[str, list[int]]
 
 
@@ -47,11 +54,13 @@ def join_skewed(
 def profile_keys(rows: DataFrame, *columns: str) -> KeyProfile:
     """Count the rows and find the hot values of id columns, in one pass with a sketch."""
     most = round(1 / HOT_SHARE)
-    sketches = (f"approx_top_k({column}, {most}, {8 * most})" for column in columns)
-    total, *heaviest = rows.selectExpr("count(*)", *sketches).first()
+    sketches = (f"approx_top_k({column}, {most}, {8 * most})" for column in ("_task", *columns))
+    keys = rows.selectExpr(*columns, "spark_partition_id() AS _task")
+    total, tasks, *heaviest = keys.selectExpr("count(*)", *sketches).first()
     least = max(HOT_ROWS, HOT_SHARE * total)
     hot = ([key for key, count in top if count >= least and key is not None] for top in heaviest)
-    return KeyProfile(total, dict(zip(columns, hot, strict=True)))
+    largest_task = max((count for _, count in tasks), default=0)
+    return KeyProfile(total, largest_task, dict(zip(columns, hot, strict=True)))
 
 
 def join_salted(

@@ -138,8 +138,7 @@ def redrive(feed: Feed, rows: DataFrame, state: FeedState, started: datetime) ->
     entries = state.ledger.read().where(is_rejected)
     rejected = materialize(entries.select(*LEDGER_KEY, "response_code"))
 
-    # Spark moves the semi-join below the deduplication when there are few rejected keys.
-    rebuilt = with_entries(drafts(feed, rows).join(rejected, "natural_key", "left_semi"), rejected)
+    rebuilt = with_entries(drafts(feed, rows, keys=rejected), rejected)
     outbox.add(render(feed, rebuilt), feed.name, label, feed.file_order)
     requeued = outbox.read(feed.name, label)
     state.ledger.remove(rejected.join(requeued, "natural_key", "left_semi"))

@@ -194,7 +194,7 @@ def test_narrowed_lookups_give_the_same_extract(spark, data_root, feed, monkeypa
 
 
 @pytest.mark.parametrize("feed", [TRACE, MILESTONE], ids=lambda feed: feed.name)
-def test_a_large_source_is_not_shuffled_for_a_small_lookup(spark, data_root, feed, monkeypatch):
+def test_a_small_lookup_needs_no_shuffle_by_key(spark, data_root, feed, monkeypatch):
     tables = Warehouse.from_folder(spark, f"{data_root}/sf0.01")
     expected = feed.extract(tables, scenario.CUSTOMERS).toArrow()
     monkeypatch.setattr(extracts, "MANY_ROWS", 10)

@@ -78,7 +78,8 @@ def test_scan_spreads_a_hot_key_over_the_tasks(spark, skewed, monkeypatch):
 def test_salt_spreads_a_hot_key_over_the_tasks(spark, skewed):
     lookup = spark.range(2000).selectExpr("id AS key", "-id AS value")
     profile = joins.profile_keys(skewed, "key")
-    assert profile == (90_000, {"key": [0]})
+    assert (profile.rows, profile.hot) == (90_000, {"key": [0]})
+    assert joins.profile_keys(skewed.coalesce(1), "key").largest_task == 90_000
     with configured(spark, ALWAYS_SHUFFLE):
         joined = joins.join_salted(skewed, lookup, "key", profile, "id", "left")
         assert largest_task_share(joined, "value") < 0.22
