@@ -64,7 +64,7 @@ def _run(options: argparse.Namespace, spark: SparkSession) -> None:
         lookback=timedelta(hours=options.lookback_hours),
         retention=timedelta(days=options.retention_days),
         max_attempts=options.max_attempts,
-        diagnostics=options.diagnostics == "on",
+        diagnostics=options.diagnostics,
     )
     now = as_utc(options.now or datetime.now(UTC))
     state = FeedState(Location(spark, options.state))
@@ -88,7 +88,7 @@ def _warehouse(options: argparse.Namespace, spark: SparkSession) -> Warehouse:
         raise ValueError("give either --tables or --catalog")
     if options.catalog:
         return Warehouse.from_catalog(spark, options.catalog)
-    return Warehouse.from_folder(spark, options.tables)
+    return Warehouse.from_folder(spark, options.tables, check=True)
 
 
 def _receiver(options: argparse.Namespace, warehouse: Warehouse, state: FeedState) -> Receiver:
@@ -104,6 +104,12 @@ def _receiver(options: argparse.Namespace, warehouse: Warehouse, state: FeedStat
     )
 
 
+def _switch(text: str) -> bool:
+    if text not in ("on", "off"):
+        raise argparse.ArgumentTypeError(f"{text!r} is neither on nor off")
+    return text == "on"
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="haulcast",
@@ -142,5 +148,5 @@ def _parser() -> argparse.ArgumentParser:
     option("max-attempts", "attempts per document and run", MAX_ATTEMPTS, type=int)
     option("in-flight", "requests open at once", PostingPolicy.in_flight, type=int)
     option("timeout-seconds", "how long to wait for an answer", 30, type=float)
-    option("diagnostics", "count rows lost for lack of a Ship ID", "on", choices=["on", "off"])
+    option("diagnostics", "on or off: count rows lost for lack of a Ship ID", "on", type=_switch)
     return parser

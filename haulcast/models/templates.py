@@ -18,6 +18,7 @@ from haulcast.sources.scratch import materialize
 # More different words than this in one place are values rather than a fixed set of codes.
 MOST_ALTERNATIVES = 12
 
+# In order: long unpunctuated prose, UUIDs, words with a digit or of hex letters only, white space.
 _MASKS = (
     (r"(?<![\p{L}\p{M}' -])[\p{L}\p{M}' -]{100,}+", "<text>"),
     (r"(?U)\b\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}\b", "<id>"),

@@ -12,7 +12,7 @@ from haulcast.operators.ledger import unrecorded
 from haulcast.operators.ordered import scan_in_order
 from haulcast.plans.dispatch import run_label
 from haulcast.sources.files import Location
-from haulcast.sources.outbox import Outbox
+from haulcast.sources.outbox import ReplacingOutbox
 
 BATCH_SIZE = 100
 
@@ -63,7 +63,7 @@ def queue_trace_batches(
 ) -> DataFrame:
     """Write the unrecorded documents of a trace extract in batches, and read those back."""
     envelope = {"natural_key": "string", "endpoint": "string", **BATCH_COLUMNS}
-    outbox, label = Outbox(location, envelope=envelope), run_label(started)
+    outbox, label = ReplacingOutbox(location, envelope=envelope), run_label(started)
     pending = unrecorded(drafts(TRACE, rows), ledger)
     outbox.replace(bundle(render(TRACE, pending)), TRACE.name, label, ["ship_id", "batch_no"])
     return outbox.read(TRACE.name, label)

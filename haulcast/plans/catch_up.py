@@ -1,6 +1,6 @@
 """Jobs that queue documents outside the scheduled runs. None of them moves a watermark.
 
-Each can be stopped and started again: documents that are already queued are not queued twice.
+Each can be stopped and begun again with the same start, and then queues nothing twice.
 `deliver_queued` then sends what they queued.
 """
 
@@ -20,7 +20,7 @@ from haulcast.operators.ledger import unrecorded, with_entries
 from haulcast.operators.references import latest_ship_ids
 from haulcast.plans.dispatch import deliver, not_in_ledger, record, run_label
 from haulcast.plans.feed_run import Deployment
-from haulcast.sources.outbox import ENVELOPE, Outbox
+from haulcast.sources.outbox import ENVELOPE, Outbox, ReplacingOutbox
 from haulcast.sources.scratch import Scratch, materialize
 from haulcast.sources.state import LEDGER, LEDGER_KEY, FeedState
 
@@ -63,7 +63,7 @@ def deliver_queued(
 
 
 def write_pending(
-    feed: Feed, rows: DataFrame, ledger: DataFrame, outbox: Outbox, started: datetime
+    feed: Feed, rows: DataFrame, ledger: DataFrame, outbox: ReplacingOutbox, started: datetime
 ) -> DataFrame:
     """Write a run's unrecorded documents without delivering them, and read them back.
 

@@ -15,7 +15,7 @@ from haulcast.queries.scenario import (
     new_location,
     next_cursor,
 )
-from haulcast.sources.outbox import Outbox
+from haulcast.sources.outbox import ReplacingOutbox
 from haulcast.sources.scratch import Scratch
 from haulcast.sources.state import FeedState
 from haulcast.sources.warehouse import Warehouse
@@ -26,7 +26,7 @@ _HEADLINE = f"loadNumber STRING, eventCity STRING, {_TIME}, traces ARRAY<STRUCT<
 
 def outbox_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents due in both feeds' next runs as JSON files, and read them back."""
-    warehouse, outbox = Warehouse.from_folder(spark, data_dir), Outbox(new_location(spark))
+    warehouse, outbox = Warehouse.from_folder(spark, data_dir), ReplacingOutbox(new_location(spark))
 
     def write(feed: Feed) -> DataFrame:
         rows = feed.extract(warehouse, CUSTOMERS, next_cursor(warehouse, feed).window)

@@ -1,7 +1,9 @@
 """Documents as JSON files, ready for delivery."""
 
 import secrets
-from collections.abc import Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -20,8 +22,10 @@ ENVELOPE = {
     "event_time": "timestamp_ntz",
 }
 
+_COMPLETE = "_COMPLETE"
 
-class Outbox:
+
+class Outbox(ABC):
     """One JSON line per document, in folders `feed=<feed>/<division>=<label>`.
 
     Documents are given with the envelope's columns and a `payload` struct. They are read back
@@ -35,33 +39,43 @@ class Outbox:
         self._division = division
         self._envelope = envelope
 
-    def read(self, feed: str | None = None, label: str | None = None) -> DataFrame:
-        """All documents, those of a feed, or those in one of the feed's folders."""
-        folder = self._folder(feed, label)
+    def read(self, feed: str, label: str | None = None) -> DataFrame:
+        """The documents of a feed, or those in one of its folders."""
+        spark, paths = self.location.spark, self._paths(feed, label)
         columns = {"feed": "string", self._division: "string", **self._envelope}
-        if not folder.exists():
-            return no_rows(folder.spark, {**columns, "payload_json": "string"})
-        reader = folder.spark.read.schema(ddl({**columns, "payload": "string"}))
+        if not paths:
+            return no_rows(spark, {**columns, "payload_json": "string"})
+        reader = spark.read.schema(ddl({**columns, "payload": "string"}))
         reader = reader.options(**JSON_OPTIONS, mode="FAILFAST", basePath=self.location.uri)
-        lines = reader.json(folder.uri)
-        return lines.select(*columns, F.col("payload").alias("payload_json"))
+        return reader.json(paths).select(*columns, F.col("payload").alias("payload_json"))
 
     def newest(self, feed: str) -> DataFrame:
         """Each of the feed's documents once, from the last folder that holds it."""
         latest = F.max_by(F.struct("*"), self._division).alias("document")
         return self.read(feed).groupBy("natural_key").agg(latest).select("document.*")
 
-    def replace(self, documents: DataFrame, feed: str, label: str, order: Sequence[str]) -> None:
-        """Make `documents` the contents of one run's own folder; no other folder is touched."""
-        lines = documents.sortWithinPartitions(*order).select(*self._envelope, "payload")
-        _writer(lines).mode("overwrite").json(self._folder(feed, label).uri)
+    @abstractmethod
+    def _paths(self, feed: str, label: str | None) -> list[str]:
+        """The folders whose files count."""
+
+    def _folder(self, feed: str, label: str | None = None) -> Location:
+        folder = self.location / f"feed={_plain(feed)}"
+        return folder if label is None else folder / f"{self._division}={_plain(label)}"
+
+    def _lines(self, documents: DataFrame, order: Sequence[str], *divide_by: str) -> DataFrame:
+        ordered = documents.sortWithinPartitions(*divide_by, *order)
+        return ordered.select(*divide_by, *self._envelope, "payload")
+
+
+class GrowingOutbox(Outbox):
+    """Only ever gains documents, so that a job that is started again continues where it was."""
 
     def add(self, documents: DataFrame, feed: str, label: str, order: Sequence[str]) -> DataFrame:
         """Queue the documents that one folder lacks, and return all given ones as stored."""
-        resumed = self._folder(feed, label).exists()
-        missing = _without(documents, self.read(feed, label)) if resumed else documents
-        lines = missing.sortWithinPartitions(*order).select(*self._envelope, "payload")
-        _writer(lines).mode("append").json(self._folder(feed, label).uri)
+        folder = self._folder(feed, label)
+        resumed = folder.exists()
+        missing = documents.join(self.read(feed, label), "natural_key", "left_anti")
+        _appender(self._lines(missing, order)).json(folder.uri)
         stored = self.read(feed, label)
         return stored.join(documents, "natural_key", "left_semi") if resumed else stored
 
@@ -69,21 +83,40 @@ class Outbox:
         self, documents: DataFrame, feed: str, label: Column, order: Sequence[str]
     ) -> None:
         """Queue the documents that the feed lacks, each in the folder that `label` gives it."""
-        resumed = self._folder(feed).exists()
-        missing = _without(documents, self.read(feed)) if resumed else documents
-        lines = (
-            missing.withColumn(self._division, label)
-            .hint("rebalance", self._division)
-            .sortWithinPartitions(self._division, *order)
-            .select(self._division, *self._envelope, "payload")
-        )
-        _writer(lines).mode("append").partitionBy(self._division).json(self._folder(feed).uri)
-
-    def _folder(self, feed: str | None = None, label: str | None = None) -> Location:
-        if feed is None:
-            return self.location
-        folder = self.location / f"feed={_plain(feed)}"
-        return folder if label is None else folder / f"{self._division}={_plain(label)}"
+        missing = documents.join(self.read(feed), "natural_key", "left_anti")
+        grouped = missing.withColumn(self._division, label).hint("rebalance", self._division)
+        lines = self._lines(grouped, order, self._division)
+        _appender(lines).partitionBy(self._division).json(self._folder(feed).uri)
+
+    def _paths(self, feed: str, label: str | None) -> list[str]:
+        folder = self._folder(feed, label)
+        return [folder.uri] if folder.exists() else []
+
+
+class ReplacingOutbox(Outbox):
+    """Holds what was last written for each run.
+
+    Each write is a new edition in the run's folder and takes the place of the one before once
+    its marker exists. A failed write therefore leaves the run as it was.
+    """
+
+    def replace(self, documents: DataFrame, feed: str, label: str, order: Sequence[str]) -> None:
+        """Make `documents` the contents of one run; no other run is touched."""
+        folder = self._folder(feed, label)
+        last = next(folder.names_descending(), "edition=0").removeprefix("edition=")
+        edition = folder / f"edition={int(last) + 1:06d}"
+        self._lines(documents, order).write.options(**JSON_OPTIONS).json(edition.uri)
+        (edition / _COMPLETE).make_empty_file()
+
+    def _paths(self, feed: str, label: str | None) -> list[str]:
+        folder = self._folder(feed, label)
+        runs = [folder] if label else [folder / name for name in folder.names_descending()]
+        return [edition.uri for run in runs for edition in islice(_complete_editions(run), 1)]
+
+
+def _complete_editions(run: Location) -> Iterator[Location]:
+    editions = (run / name for name in run.names_descending())
+    return (edition for edition in editions if (edition / _COMPLETE).exists())
 
 
 def _plain(name: str) -> str:
@@ -92,12 +125,8 @@ def _plain(name: str) -> str:
     return name
 
 
-def _without(documents: DataFrame, queued: DataFrame) -> DataFrame:
-    return documents.join(queued, "natural_key", "left_anti")
-
-
-def _writer(lines: DataFrame) -> DataFrameWriter:
+def _appender(lines: DataFrame) -> DataFrameWriter:
     # Under a shared attempt id, Hadoop's committer would also publish the task files that a
     # killed job left in the folder, and documents would be queued twice.
     attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
-    return lines.write.options(**JSON_OPTIONS, **attempt)
+    return lines.write.mode("append").options(**JSON_OPTIONS, **attempt)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from haulcast.concurrency import side_by_side
 from haulcast.sources.files import Location
 from haulcast.sources.literals import one_row
-from haulcast.sources.outbox import ENVELOPE, Outbox
+from haulcast.sources.outbox import ENVELOPE, GrowingOutbox
 from haulcast.sources.schemas import TABLES
 from haulcast.sources.stored_table import StoredTable
 
@@ -62,6 +62,8 @@ CLEANUP_SUMMARY = {
     "total_deleted": "bigint",
 }
 
+# What the outboxes of the catch-up jobs note about why a document is in them.
+REJECTION = {"response_code": "int"}
 LATE_SHIP_ID = {
     "order_id": "bigint",
     "first_ship_id_at": "timestamp_ntz",
@@ -94,10 +96,10 @@ class FeedState:
         self.cleanups = StoredTable(
             location / "cleanups", CLEANUP_SUMMARY, ["cleaned_at_utc", "feed"]
         )
-        self.outbox = Outbox(location / "outbox")
-        self.backfilled = Outbox(location / "backfilled", division="event_day")
-        self.recovered = Outbox(location / "recovered", envelope=ENVELOPE | LATE_SHIP_ID)
-        self.redriven = Outbox(location / "redriven", envelope=ENVELOPE | {"response_code": "int"})
+        self.outbox = GrowingOutbox(location / "outbox")
+        self.backfilled = GrowingOutbox(location / "backfilled", division="event_day")
+        self.recovered = GrowingOutbox(location / "recovered", envelope=ENVELOPE | LATE_SHIP_ID)
+        self.redriven = GrowingOutbox(location / "redriven", envelope=ENVELOPE | REJECTION)
 
     def create(self) -> None:
         """Create the ledger and the watermark table where they are missing."""

@@ -21,13 +21,16 @@ class Warehouse:
     def from_folder(cls, spark: SparkSession, root: str, check: bool = False) -> Self:
         """Parquet files or folders named `<root>/<table>.parquet`.
 
-        With `check`, a file footer is read first and a missing or mistyped column is refused.
+        With `check`, a table's first use reads a file footer and refuses a missing or mistyped
+        column, which would otherwise be read as null or fail in the middle of a job.
         """
+        unchecked = set(TABLES if check else ())
 
         def read(name: str) -> DataFrame:
             path = f"{root}/{name}.parquet"
-            if check:
+            if name in unchecked:
                 conform(spark.read.parquet(path), name)
+                unchecked.discard(name)
             return spark.read.schema(ddl(TABLES[name])).parquet(path)
 
         return cls(read)

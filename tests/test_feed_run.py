@@ -88,7 +88,7 @@ def test_a_run_stopped_between_its_writes_delivers_nothing_twice(spark, state):
 
     with Scratch(spark) as scratch:
         FeedRun(TRACE, deployment, NOW, scratch).queue()
-        assert state.outbox.read().count() == 8 and state.ledger.read().isEmpty()
+        assert state.outbox.read("trace").count() == 8 and state.ledger.read().isEmpty()
         second = FeedRun(TRACE, deployment, NOW, scratch)
         second.deliver(second.queue())
         assert state.ledger.read().count() == 8 and state.watermarks.read().count() == 1
@@ -96,7 +96,7 @@ def test_a_run_stopped_between_its_writes_delivers_nothing_twice(spark, state):
 
     keys = sorted(trace_key(time=at(-n)) for n in range(8))
     assert receiver.received == keys
-    assert rows_of(state.outbox.read(), "natural_key") == [(key,) for key in keys]
+    assert rows_of(state.outbox.read("trace"), "natural_key") == [(key,) for key in keys]
     synced = rows_of(state.watermarks.read(), "feed", "last_synced_at_utc")
     assert synced == [("milestone", at(-60)), ("trace", NOW)]
     for file in Path(state.outbox.location.uri).rglob("*.json"):
@@ -122,7 +122,8 @@ def test_a_further_feed_runs_on_the_shared_code(spark, state):
     deployment = Deployment(tables, state, ScriptedReceiver(), SETTINGS)
     summary = run_feed(AssignmentFeed(), deployment, NOW)
     assert counts(summary) == ["success", 3, 1, 1, 0, 1, 0]
-    assert rows_of(state.outbox.read(), "payload_json") == [('{"loadNumber":"L1","driver":"Lee"}',)]
+    queued = rows_of(state.outbox.read("assignment"), "payload_json")
+    assert queued == [('{"loadNumber":"L1","driver":"Lee"}',)]
     assert rows_of(state.quarantine.read(), "skip_reason") == [("missing_load_number",)]
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulcast.plans.source_load import load_sources, stored_sources
-from haulcast.sources.outbox import Outbox
+from haulcast.sources.outbox import GrowingOutbox, ReplacingOutbox
 from haulcast.sources.schemas import SchemaMismatch
 from haulcast.sources.scratch import Scratch
 from haulcast.sources.stored_table import StoredTable
@@ -29,7 +29,7 @@ def stored(location):
 
 @pytest.fixture
 def outbox(location):
-    return Outbox(location, envelope={"natural_key": "string"})
+    return GrowingOutbox(location, envelope={"natural_key": "string"})
 
 
 @pytest.fixture
@@ -91,16 +91,20 @@ def test_any_text_survives_the_outbox(outbox, letters):
     assert {(row.feed, row.run) for row in stored} == {("trace", "007")}
 
 
-def test_replacing_a_run_touches_no_other(outbox, letters):
-    assert outbox.read().isEmpty()
+def test_replacing_a_run_touches_no_other_and_fails_as_a_whole(location, letters):
+    outbox = ReplacingOutbox(location, envelope={"natural_key": "string"})
+    assert outbox.read("trace").isEmpty()
     for feed, run in [("trace", "1"), ("trace", "2"), ("milestone", "1")]:
         outbox.replace(letters("old"), feed, run, ["natural_key"])
+
+    failing = letters("lost").withColumn("natural_key", F.raise_error("disk full").cast("string"))
+    with pytest.raises(Exception, match="disk full"):
+        outbox.replace(failing, "trace", "1", ["natural_key"])
+    assert rows_of(outbox.read("trace", "1"), "natural_key") == [("old",)]
+
     outbox.replace(letters("new"), "trace", "1", ["natural_key"])
-    assert rows_of(outbox.read(), "feed", "run", "natural_key") == [
-        ("milestone", "1", "old"),
-        ("trace", "1", "new"),
-        ("trace", "2", "old"),
-    ]
+    assert rows_of(outbox.read("trace"), "run", "natural_key") == [("1", "new"), ("2", "old")]
+    assert rows_of(outbox.read("milestone"), "run", "natural_key") == [("1", "old")]
     with pytest.raises(ValueError, match="cannot name a folder"):
         outbox.replace(letters("new"), "trace", "1/../..", ["natural_key"])
 
@@ -115,7 +119,7 @@ def test_adding_resumes_after_a_killed_write(outbox, letters, location):
     returned = outbox.add(letters("b", "c"), "trace", "1", ["natural_key"])
     assert rows_of(returned, "natural_key") == [("b",), ("c",)]
     outbox.add(letters("a", "b", "c"), "trace", "1", ["natural_key"])
-    assert rows_of(outbox.read(), "natural_key") == [("a",), ("b",), ("c",)]
+    assert rows_of(outbox.read("trace"), "natural_key") == [("a",), ("b",), ("c",)]
 
 
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
