@@ -2,10 +2,11 @@
 
 import json
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
-from haulcast.feeds import TRACE
+from haulcast.feeds import MILESTONE, TRACE
 from haulcast.operators.attempts import roll_up
 from haulcast.plans import catch_up
 from haulcast.plans.bundling import queue_trace_batches
@@ -14,6 +15,7 @@ from haulcast.plans.feed_run import Deployment
 from haulcast.plans.ledger_merge import merge_attempts
 from haulcast.plans.log_load import LogStore
 from haulcast.plans.ship_id_table import merge_references, ship_id_table
+from haulcast.sources.outbox import ReplacingOutbox
 from haulcast.sources.state import FeedState
 from tests.builders import (
     CUSTOMERS,
@@ -95,6 +97,16 @@ def test_an_older_or_repeated_reference_does_not_replace_a_ship_id(spark, locati
     assert rows_of(ship_ids.read()) == [(1, "b", at(1))]
 
 
+def test_a_milestone_file_is_in_order_of_update(spark, location):
+    events = [{"actual_event_at_utc": at(n), "updated_at_utc": at(-n)} for n in range(20)]
+    rows = MILESTONE.extract(warehouse(spark, stop_events=events), CUSTOMERS)
+    ledger = table(spark, "delivery_ledger", [])
+    catch_up.write_pending(MILESTONE, rows, ledger, ReplacingOutbox(location), NOW)
+    (file,) = Path(location.uri, "feed=milestone/run=20260402T120000").rglob("*.json")
+    written = [json.loads(line)["source_id"] for line in file.read_text().splitlines()]
+    assert written == list(range(20, 0, -1))
+
+
 def test_a_resumed_backfill_queues_each_key_once(spark, state):
     pings = [{"source_created_at_utc": time} for time in (at(-1440), at(-1), at(0), at(1), None)]
     ledger = table(spark, "delivery_ledger", [{"natural_key": trace_key()}])

@@ -53,6 +53,15 @@ def test_documents_are_hashed_once_and_broadcast_only_the_zone_table(plan):
     assert not [name for name in used if re.search("Python|Arrow|Cartesian|NestedLoop", name)]
 
 
+@pytest.mark.parametrize(
+    ("name", "column"),
+    [("trace_window", "source_created_at_utc"), ("milestone_window", "updated_at_utc")],
+)
+def test_a_window_is_returned_in_order(spark, data_root, name, column):
+    times = [row[column] for row in QUERIES[name](spark, f"{data_root}/sf0.01").collect()]
+    assert times and times == sorted(times, key=lambda time: (time is None, time))
+
+
 def test_a_ledger_lookup_reads_only_the_days_it_asks_for(spark, location):
     state = FeedState(location)
     days = {"today": NOW.date(), "long ago": at(-99_999).date(), "undated": None}
