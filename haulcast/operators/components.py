@@ -32,7 +32,11 @@ def _stars(edges: DataFrame) -> DataFrame:
     downward = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     edges = scratch.keep(downward.where("high > low").distinct())
     while not _are_stars(edges):
-        edges = scratch.keep(_small_star(_large_star(edges)))
+        # Each step's table is dropped as soon as the next one is written.
+        with scratch:
+            following = Scratch(edges.sparkSession)
+            edges = following.keep(_small_star(_large_star(edges)))
+        scratch = following
     return edges
 
 

@@ -13,16 +13,18 @@ from haulcast.operators.filters import TimeWindow, in_window
 from haulcast.sources.scratch import Scratch
 from haulcast.sources.warehouse import Warehouse
 
+# With fewer routes than this, joining the lookup tables whole is quicker than narrowing them.
+MIN_ROUTES = 1_000_000
 # The most source rows whose keys are broadcast. Beyond it the tables are left whole and shuffled.
 MAX_ROWS = 2_000_000
 
 
 def narrow_to_pings(warehouse: Warehouse, window: TimeWindow | None, scratch: Scratch) -> Warehouse:
-    """The warehouse with only the pings in the window and their lookup rows."""
-    pings = scratch.keep(in_window(warehouse["tracking_updates"], window))
-    warehouse = warehouse.with_table("tracking_updates", pings)
-    if pings.count() > MAX_ROWS:
+    """The warehouse with only the pings in the window and their lookup rows, where that pays."""
+    pings = _small_increment(warehouse, "tracking_updates", window, scratch)
+    if pings is None:
         return warehouse
+    warehouse = warehouse.with_table("tracking_updates", pings)
     keys = pings.withColumnRenamed("stop_id", "route_stop_id")
     warehouse = _matching(warehouse, keys, "route_stop_id", "route_stops")
     warehouse = _matching(warehouse, keys, "route_id", "stop_events", "driver_assignments")
@@ -32,15 +34,24 @@ def narrow_to_pings(warehouse: Warehouse, window: TimeWindow | None, scratch: Sc
 def narrow_to_events(
     warehouse: Warehouse, window: TimeWindow | None, scratch: Scratch
 ) -> Warehouse:
-    """The warehouse with only the stop events in the window and their lookup rows."""
-    events = scratch.keep(in_window(warehouse["stop_events"], window))
-    warehouse = warehouse.with_table("stop_events", events)
-    if events.count() > MAX_ROWS:
+    """The warehouse with only the events in the window and their lookup rows, where that pays."""
+    events = _small_increment(warehouse, "stop_events", window, scratch)
+    if events is None:
         return warehouse
+    warehouse = warehouse.with_table("stop_events", events)
     warehouse = _matching(warehouse, events, "route_stop_id", "route_stops")
     return _routes_and_orders(warehouse, warehouse["route_stops"])
 
 
+def _small_increment(
+    warehouse: Warehouse, table: str, window: TimeWindow | None, scratch: Scratch
+) -> DataFrame | None:
+    """The window's rows, written out; None if they are too many or the lookups too small."""
+    rows = in_window(warehouse[table], window)
+    pays = warehouse["routes"].count() >= MIN_ROUTES and rows.count() <= MAX_ROWS
+    return scratch.keep(rows) if pays else None
+
+
 def _routes_and_orders(warehouse: Warehouse, keys: DataFrame) -> Warehouse:
     """A stop has one route and a route one load, so neither step exceeds the checked size."""
     warehouse = _matching(warehouse, keys, "route_id", "routes")

@@ -57,7 +57,8 @@ class FeedRun:
         """Pull the window that follows the watermark and write quarantine and outbox."""
         feed, state, settings = self._feed, self._state, self._settings
         state.create()
-        watermark, window = read_cursor(state.watermarks.read(), feed.name, self._started, settings)
+        stored = state.watermark_of(feed.name)
+        watermark, window = read_cursor(stored, feed.name, self._started, settings)
         self._summary.update(cursor_start=window.opens, watermark_after=watermark)
         self._log("run_start", cursor_start=window.opens)
         warehouse = self._warehouse

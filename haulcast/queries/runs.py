@@ -143,7 +143,7 @@ def _single_run(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 
 
 def _stored_watermark(state: FeedState, feed: Feed) -> Column:
-    watermark = _of_feed(state.watermarks.read(), feed).select("last_synced_at_utc")
+    watermark = state.watermark_of(feed.name).select("last_synced_at_utc")
     return watermark.scalar().alias("watermark_after")
 
 

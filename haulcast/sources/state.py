@@ -113,6 +113,10 @@ class FeedState:
             writes.append(lambda: self.watermarks.replace(watermarks))
         side_by_side(self.spark, *writes)
 
+    def watermark_of(self, feed: str) -> DataFrame:
+        """The feed's row of the watermark table, if it has one."""
+        return self.watermarks.lookup(where=F.col("feed") == feed)
+
     def advance_watermark(self, feed: str, run_started: datetime) -> None:
         """Note that everything the feed had up to `run_started` is accounted for."""
         record = {

@@ -75,15 +75,18 @@ class StoredTable:
         """The current rows. Later writes do not change the returned DataFrame."""
         return self._resolve(self._live())
 
-    def lookup(self, keys: DataFrame, where: Column | None = None) -> DataFrame:
-        """The current rows that match `keys`, which has some or all of the key columns.
+    def lookup(self, keys: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        """The current rows that match `keys`, a table of some key columns, and meet `where`.
 
-        The table is cut down to those keys before versions are resolved, so a few keys cost a
-        scan of it but no shuffle. `where` is a further condition on the key.
+        The table is cut down before versions are resolved, so a few keys cost a scan of it but no
+        shuffle. For the same reason, `where` must let through all versions of a wanted row.
         """
         live = self._live()
-        stored = self._scan(live) if where is None else self._scan(live).where(where)
-        found = stored.join(keys, keys.columns, "left_semi")
+        found = self._scan(live)
+        if where is not None:
+            found = found.where(where)
+        if keys is not None:
+            found = found.join(keys, keys.columns, "left_semi")
         return self._present(self._latest(found) if len(live) > 1 else found)
 
     def upsert(self, rows: DataFrame, remove: DataFrame | None = None) -> None:

@@ -185,12 +185,15 @@ def test_narrowed_lookups_give_the_same_extract(spark, data_root, feed, monkeypa
     window = scenario.next_cursor(tables, feed).window
     whole = feed.extract(tables, scenario.CUSTOMERS, window).toArrow()
     with Scratch(spark) as scratch:
+        assert feed.narrow(tables, window, scratch) is tables
+
+        monkeypatch.setattr(narrowing, "MIN_ROUTES", 0)
         narrowed = feed.narrow(tables, window, scratch)
         assert whole.num_rows > 0 and narrowed["routes"].count() < tables["routes"].count()
         assert_same_table(feed.extract(narrowed, scenario.CUSTOMERS, window), whole)
 
         monkeypatch.setattr(narrowing, "MAX_ROWS", 10)
-        assert feed.narrow(tables, window, scratch)["routes"].count() == tables["routes"].count()
+        assert feed.narrow(tables, window, scratch) is tables
 
 
 @pytest.mark.parametrize("feed", [TRACE, MILESTONE], ids=lambda feed: feed.name)

@@ -3,6 +3,7 @@
 import pytest
 
 from haulcast.feeds import TRACE
+from haulcast.operators import narrowing
 from haulcast.plans.feed_run import Deployment
 from haulcast.queries import streams
 from haulcast.sources.state import FeedState
@@ -125,7 +126,8 @@ def test_keys_are_remembered_then_forgotten_and_none_is_too_late(spark, location
     assert rows_of(job.passed(), "source_id") == [(-600_000,), (0,), (1,), (200,), (201,)]
 
 
-def test_the_feed_stream_queues_once_retries_and_sees_new_lookups(spark, location):
+def test_the_feed_stream_queues_once_retries_and_sees_new_lookups(spark, location, monkeypatch):
+    monkeypatch.setattr(narrowing, "MIN_ROUTES", 0)
     references = [{}]
     tables = warehouse(spark, order_references=references)
     state, receiver = FeedState(location), ScriptedReceiver({trace_key("busy"): 503})
