@@ -69,7 +69,7 @@ class StoredTable:
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
         if not self.exists():
-            self._commit(self._rows(self._scan([])), covers=0)
+            self._publish(self._write(self._rows(self._scan([]))), covers=0)
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned DataFrame."""
@@ -95,7 +95,7 @@ class StoredTable:
         if remove is not None:
             removals = remove.select(*self.key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._commit(changes, covers=None)
+        self._publish(self._write(changes), covers=None)
         if len(self._live()) > self._compact_after:
             self.rewrite(lambda current: current)
 
@@ -104,13 +104,19 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._commit(self._rows(rows), covers=self._last_number())
+        covers = self._last_number()
+        self._publish(self._write(self._rows(rows)), covers)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the table by a function of its rows. Upserts made meanwhile are kept."""
-        live = self._live()
-        covers = max((commit.number for commit in live), default=0)
-        self._commit(self._rows(change(self._resolve(live))), covers)
+        while True:
+            live = self._live()
+            covers = max((commit.number for commit in live), default=0)
+            folder = self._write(self._rows(change(self._resolve(live))))
+            # Two jobs can pick the same number. If a marker came late, its rows are missing here.
+            if all(c in live for c in self._live() if c.number <= covers):
+                break
+        self._publish(folder, covers)
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer use and that housekeeping may expire."""
@@ -134,9 +140,12 @@ class StoredTable:
         marker = next(self._markers.names_descending(), None)
         return _Commit.parse(marker).number if marker else 0
 
-    def _commit(self, rows: DataFrame, covers: int | None) -> None:
+    def _write(self, rows: DataFrame) -> str:
         folder = f"{self._last_number() + 1:010d}-{uuid4().hex[:12]}"
         rows.write.partitionBy(*self._divide_by).parquet(self._uri(folder))
+        return folder
+
+    def _publish(self, folder: str, covers: int | None) -> None:
         (self._markers / _Commit(self._last_number() + 1, covers, folder).marker).make_empty_file()
 
     def _uri(self, folder: str) -> str:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulcast.plans.source_load import load_sources, stored_sources
+from haulcast.sources.files import Location
 from haulcast.sources.outbox import GrowingOutbox, ReplacingOutbox
 from haulcast.sources.schemas import SchemaMismatch
 from haulcast.sources.scratch import Scratch
@@ -82,6 +83,22 @@ def test_an_upsert_made_during_a_rewrite_is_kept(stored, pairs):
     assert rows_of(stored.lookup(pairs(("b", 0)).select("key"))) == [("b", 2)]
 
 
+def test_a_write_whose_marker_comes_late_is_not_covered_by_a_rewrite(stored, pairs, monkeypatch):
+    delayed = []
+    with monkeypatch.context() as patch:
+        patch.setattr(Location, "make_empty_file", lambda marker: delayed.append(marker))
+        stored.upsert(pairs(("slow job", 1)))
+    stored.upsert(pairs(("quick job", 1)))
+
+    def while_the_marker_arrives(rows):
+        while delayed:
+            delayed.pop().make_empty_file()
+        return rows
+
+    stored.rewrite(while_the_marker_arrives)
+    assert rows_of(stored.read(), "key") == [("quick job",), ("slow job",)]
+
+
 def test_any_text_survives_the_outbox(outbox, letters):
     texts = [' padded "quoted" \\ ', "two\r\nlines ", "Zürich 🚚", "\x00", "é" * 70_000]
     stored = outbox.add(letters(*texts), "trace", "007", ["natural_key"]).collect()
