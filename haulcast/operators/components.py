@@ -17,7 +17,7 @@ def label_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
 
     `edges` has two columns of nodes; direction, repeats and loops do not matter.
     """
-    roots = _stars(edges).toDF(node, "component")
+    roots = component_roots(edges).toDF(node, "component")
     labelled = join_skewed(rows, roots, node, "left").withColumn(
         "component", F.coalesce("component", node)
     )
@@ -25,8 +25,8 @@ def label_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     return join_skewed(labelled, sizes, "component")
 
 
-def _stars(edges: DataFrame) -> DataFrame:
-    """One edge from every node to the least node of its component."""
+def component_roots(edges: DataFrame) -> DataFrame:
+    """Every node that is not the least of its component (`high`), with that least node (`low`)."""
     scratch = Scratch(edges.sparkSession)
     ends = edges.columns
     downward = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))

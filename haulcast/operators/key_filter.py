@@ -5,6 +5,7 @@ is an aggregate per block and asking is an equi-join on it. At 16 keys per block
 two bytes per key and wrongly passes about 0.15% of unknown keys.
 """
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,9 +19,12 @@ _WORDS = ("word_0", "word_1", "word_2", "word_3")
 FILTER_COLUMNS = dict.fromkeys(("block_count", "block", *_WORDS), "bigint")
 
 
-def build_filter(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The filter of the rows' keys, sized to their number. Empty blocks have no row."""
-    block_count = rows.count() // KEYS_PER_BLOCK + 1
+def build_filter(rows: DataFrame, key: Sequence[str], max_blocks: int = sys.maxsize) -> DataFrame:
+    """The filter of the rows' keys, sized to their number. Empty blocks have no row.
+
+    A filter held to `max_blocks` wrongly passes more keys, but still passes all of its own.
+    """
+    block_count = min(rows.count() // KEYS_PER_BLOCK + 1, max_blocks)
     return (
         _hashed(rows, key, block_count)
         .groupBy("block")

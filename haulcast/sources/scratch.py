@@ -1,6 +1,7 @@
 """Working storage that outlives executors, in the folder named by `spark.checkpoint.dir`."""
 
 import tempfile
+from collections.abc import Mapping
 from typing import Self
 from uuid import uuid4
 
@@ -18,10 +19,13 @@ class Scratch:
         self._file_system.mkdirs(self._path)
         self._file_system.deleteOnExit(self._path)
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Compute `rows` once and return them as a table, which cuts their lineage."""
+    def keep(self, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+        """Compute `rows` once and return them as a table, which cuts their lineage.
+
+        `options` are those of Spark's Parquet writer.
+        """
         target = (self.folder / uuid4().hex).uri
-        rows.write.parquet(target)
+        rows.write.options(**(options or {})).parquet(target)
         return self.folder.spark.read.schema(rows.schema).parquet(target)
 
     def __enter__(self) -> Self:
@@ -32,9 +36,9 @@ class Scratch:
         self._file_system.delete(self._path, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """`rows` as a written table that lasts until the application ends."""
-    return Scratch(rows.sparkSession).keep(rows)
+    return Scratch(rows.sparkSession).keep(rows, options)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -44,5 +48,8 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="haulcast-"))
+    own = Location(spark, tempfile.mkdtemp(prefix="haulcast-"))
+    file_system, path = own.hadoop_handle()
+    file_system.deleteOnExit(path)
+    context.setCheckpointDir(own.uri)
     return context.getCheckpointDir()
