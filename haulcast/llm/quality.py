@@ -250,7 +250,7 @@ def _fit_scorer(sample: pa.Table, bits: int, steps: int = 80, penalty: float = 0
     )
     labels, weights = sample["label"].to_numpy(), np.zeros(2**bits + 1)
     optimizer = Adam(weights)
-    for step in range(steps):
+    for step in range(steps if len(labels) else 0):
         errors = _sigmoid(features.dot(weights) + weights[-1]) - labels
         gradient = np.append(features.column_sums(errors, 2**bits), errors.sum())
         optimizer.descend(gradient + penalty * weights, 1.0 - step / steps)
