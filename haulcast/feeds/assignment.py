@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from haulcast.feeds.base import Feed
 from haulcast.functions.text import optional_text
-from haulcast.operators.filters import TimeWindow, live
+from haulcast.operators.filters import live
 from haulcast.operators.joins import join_skewed
-from haulcast.sources.scratch import Scratch
 from haulcast.sources.warehouse import Warehouse
 
 
@@ -26,13 +25,7 @@ class AssignmentFeed(Feed):
     source_id = "driver_assignment_id"
     payload_columns = ("load_number", "tractor_identifier", "driver1_name")
 
-    def extract(
-        self,
-        warehouse: Warehouse,
-        customers: Sequence[str],
-        window: TimeWindow | None = None,
-        scratch: Scratch | None = None,
-    ) -> DataFrame:
+    def enrich(self, warehouse: Warehouse, customers: Sequence[str]) -> DataFrame:
         loads = warehouse["routes"].select("route_id", "load_number")
         return join_skewed(live(warehouse[self.source_table]), loads, "route_id", "left")
 

@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulcast.operators.filters import TimeWindow
@@ -41,15 +41,16 @@ class Feed(ABC):
     tie_breakers: Sequence[str] = ()
     file_order: Sequence[str] = ("source_id",)
 
-    @abstractmethod
     def extract(
-        self,
-        warehouse: Warehouse,
-        customers: Sequence[str],
-        window: TimeWindow | None = None,
-        scratch: Scratch | None = None,
+        self, warehouse: Warehouse, customers: Sequence[str], window: TimeWindow | None = None
     ) -> DataFrame:
-        """The rows to report. Intermediate tables go into `scratch`, if one is given."""
+        """The rows to report for the source rows in the window, or for all of them."""
+        scratch = Scratch(SparkSession.active())
+        return self.enrich(self.narrow(warehouse, customers, window, scratch), customers)
+
+    @abstractmethod
+    def enrich(self, warehouse: Warehouse, customers: Sequence[str]) -> DataFrame:
+        """The source rows of a narrowed warehouse, joined with all that their documents need."""
 
     @abstractmethod
     def skip_reason(self) -> Column:
@@ -70,9 +71,13 @@ class Feed(ABC):
         return None
 
     def narrow(
-        self, warehouse: Warehouse, window: TimeWindow | None, scratch: Scratch
+        self,
+        warehouse: Warehouse,
+        customers: Sequence[str],
+        window: TimeWindow | None,
+        scratch: Scratch,
     ) -> Warehouse:
-        """A warehouse that gives the same extract for a small increment, at less cost."""
+        """The warehouse cut down to the source rows in the window and the rows they refer to."""
         return warehouse
 
 

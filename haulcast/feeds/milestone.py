@@ -38,23 +38,21 @@ class MilestoneFeed(Feed):
         "stop_sequence",
     )
 
-    def extract(
-        self,
-        warehouse: Warehouse,
-        customers: Sequence[str],
-        window: TimeWindow | None = None,
-        scratch: Scratch | None = None,
-    ) -> DataFrame:
-        return milestone_extract(warehouse, customers, window, scratch)
+    def enrich(self, warehouse: Warehouse, customers: Sequence[str]) -> DataFrame:
+        return milestone_extract(warehouse, customers)
 
     def candidates(self, warehouse: Warehouse, window: TimeWindow | None = None) -> DataFrame:
         events = in_window(warehouse[self.source_table], window)
         return events_at_stops(events, warehouse["route_stops"])
 
     def narrow(
-        self, warehouse: Warehouse, window: TimeWindow | None, scratch: Scratch
+        self,
+        warehouse: Warehouse,
+        customers: Sequence[str],
+        window: TimeWindow | None,
+        scratch: Scratch,
     ) -> Warehouse:
-        return narrow_to_events(warehouse, window, scratch)
+        return narrow_to_events(warehouse, customers, window, scratch)
 
     def skip_reason(self) -> Column:
         return shipment_skip_reason(self.event_time, self.zone)

@@ -41,22 +41,20 @@ class TraceFeed(Feed):
         "stop_sequence",
     )
 
-    def extract(
-        self,
-        warehouse: Warehouse,
-        customers: Sequence[str],
-        window: TimeWindow | None = None,
-        scratch: Scratch | None = None,
-    ) -> DataFrame:
-        return trace_extract(warehouse, customers, window, scratch)
+    def enrich(self, warehouse: Warehouse, customers: Sequence[str]) -> DataFrame:
+        return trace_extract(warehouse, customers)
 
     def candidates(self, warehouse: Warehouse, window: TimeWindow | None = None) -> DataFrame:
         return positioned(in_window(warehouse[self.source_table], window))
 
     def narrow(
-        self, warehouse: Warehouse, window: TimeWindow | None, scratch: Scratch
+        self,
+        warehouse: Warehouse,
+        customers: Sequence[str],
+        window: TimeWindow | None,
+        scratch: Scratch,
     ) -> Warehouse:
-        return narrow_to_pings(warehouse, window, scratch)
+        return narrow_to_pings(warehouse, customers, window, scratch)
 
     def skip_reason(self) -> Column:
         latitude, longitude = _position()

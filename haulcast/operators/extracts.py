@@ -13,24 +13,11 @@ from pyspark.sql import functions as F
 
 from haulcast.functions.resources import equipment, person
 from haulcast.functions.text import first_item
-from haulcast.operators.filters import (
-    TimeWindow,
-    filled,
-    for_customers,
-    happened,
-    in_window,
-    live,
-    positioned,
-)
-from haulcast.operators.joins import KeyProfile, join_salted, join_skewed, profile_keys, union_all
+from haulcast.operators.filters import filled, for_customers, happened, live, positioned
+from haulcast.operators.joins import find_hot_keys, join_salted, join_skewed, union_all
 from haulcast.operators.references import latest_ship_ids
-from haulcast.sources.scratch import Scratch, materialize
 from haulcast.sources.warehouse import Warehouse
 
-# From this many source rows on, shuffling them costs more than writing their lookup out.
-MANY_ROWS = 1_000_000
-ROWS_PER_TASK = 20_000
-
 TRACE_COLUMNS = (
     "tracking_update_id",
     "order_id",
@@ -129,9 +116,9 @@ def resources_by_ping(warehouse: Warehouse) -> DataFrame:
     named = [warehouse[name].select("route_id") for name in ("stop_events", "driver_assignments")]
     routes = attach_crews(union_all(named).distinct(), warehouse)
     pings = warehouse["tracking_updates"]
-    profile = profile_keys(pings, "route_id")
+    hot = find_hot_keys(pings, "route_id")
     return (
-        join_salted(pings, routes, "route_id", profile, "tracking_update_id", "left")
+        join_salted(pings, routes, "route_id", hot, "tracking_update_id", "left")
         .select("tracking_update_id", "driver_assignment_id", _ping_resource())
         .selectExpr(
             "* EXCEPT (resource)", "resource.id AS resource_id", "resource.type AS resource_type"
@@ -144,57 +131,21 @@ def events_at_stops(stop_events: DataFrame, stops: DataFrame) -> DataFrame:
     return join_skewed(happened(stop_events).drop("route_id"), stops, "route_stop_id")
 
 
-def trace_extract(
-    warehouse: Warehouse,
-    customers: Sequence[str],
-    window: TimeWindow | None = None,
-    scratch: Scratch | None = None,
-) -> DataFrame:
+def trace_extract(warehouse: Warehouse, customers: Sequence[str]) -> DataFrame:
     """One row per positioned ping, order of the customers and live crew; repeats are kept."""
-    pings = in_window(warehouse["tracking_updates"], window)
-    profile = profile_keys(pings, "route_id", "stop_id")
+    pings = positioned(warehouse["tracking_updates"])
+    hot = find_hot_keys(pings, "route_id", "stop_id")
     routes = attach_crews(route_shipments(warehouse, customers), warehouse)
-    routes = _sized_for(routes.drop("trailer_numbers"), profile, scratch)
     stops = warehouse["route_stops"].selectExpr("route_stop_id AS stop_id", "stop_sequence")
-    pings = _evenly(positioned(pings), profile)
-    rows = join_salted(pings, routes, "route_id", profile, "tracking_update_id")
-    rows = join_salted(rows, stops, "stop_id", profile, "tracking_update_id", "left")
+    rows = join_salted(pings, routes, "route_id", hot, "tracking_update_id")
+    rows = join_salted(rows, stops, "stop_id", hot, "tracking_update_id", "left")
     return rows.select(*TRACE_COLUMNS, "customer_code", _ping_resource())
 
 
-def milestone_extract(
-    warehouse: Warehouse,
-    customers: Sequence[str],
-    window: TimeWindow | None = None,
-    scratch: Scratch | None = None,
-) -> DataFrame:
+def milestone_extract(warehouse: Warehouse, customers: Sequence[str]) -> DataFrame:
     """One row per stop event that has happened and order of the customers; repeats are kept."""
-    events = in_window(warehouse["stop_events"], window).drop("route_id")
-    profile = profile_keys(events, "route_stop_id")
+    events = happened(warehouse["stop_events"]).drop("route_id")
+    hot = find_hot_keys(events, "route_stop_id")
     stops = join_skewed(warehouse["route_stops"], route_shipments(warehouse, customers), "route_id")
-    stops = _sized_for(stops, profile, scratch)
-    events = _evenly(happened(events), profile)
-    rows = join_salted(events, stops, "route_stop_id", profile, "stop_event_id")
+    rows = join_salted(events, stops, "route_stop_id", hot, "stop_event_id")
     return rows.select(*MILESTONE_COLUMNS, "customer_code")
-
-
-def _evenly(rows: DataFrame, source: KeyProfile) -> DataFrame:
-    """Spread a large source that few tasks read, as with a window of a table in time order."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_uneven = source.rows >= MANY_ROWS and source.largest_task > 2 * source.rows / cores
-    return rows.repartition(cores) if is_uneven else rows
-
-
-def _sized_for(lookup: DataFrame, source: KeyProfile, scratch: Scratch | None) -> DataFrame:
-    """The lookup, prepared for a source of that size, since Spark's estimate of it is no guide.
-
-    Spark would shuffle a large source whole before it found the lookup small enough to broadcast.
-    Written out, the lookup has a true size that Spark checks first; a large one is still shuffled.
-
-    A small source is itself broadcast, and the lookup's few rows would then carry all of it
-    through one task. They are spread according to the rows they will become.
-    """
-    if source.rows >= MANY_ROWS:
-        return scratch.keep(lookup) if scratch else materialize(lookup)
-    tasks = source.rows // ROWS_PER_TASK
-    return lookup.repartition(tasks) if tasks > 1 else lookup

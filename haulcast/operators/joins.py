@@ -1,8 +1,7 @@
 """Joins and unions that hold up when one key has a large share of the rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,20 +12,6 @@ HOT_ROWS = 10_000
 SALTS = 64
 
 
-class KeyProfile(NamedTuple):
-    """How a table's rows are distributed.
-
-    Attributes:
-        rows: their number.
-        largest_task: the most that one task reads.
-        hot: per column its hot keys, at most 1 / HOT_SHARE of them.
-    """
-
-    rows: int
-    largest_task: int
-    hot: dict[str, list[int]]
-
-
 def join_skewed(
     left: DataFrame,
     right: DataFrame,
@@ -41,8 +26,15 @@ def join_skewed(
     the join key breaks the first condition, and grouping by the key afterwards the second.
     Joining on a hash of the key as well gives the join a partitioning of its own. Nothing is
     forced: Spark still broadcasts a side that it measures to be small.
+
+    Raises:
+        TypeError: if a key has another type on each side, since equal values would hash apart.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    for key in keys:
+        ours, other = (side.schema[key].dataType.simpleString() for side in (left, right))
+        if ours != other:
+            raise TypeError(f"{key} is {ours} on the left and {other} on the right; cast one side")
     theirs = {key: f"_right_{key}" for key in keys}
     hashes = f"hash({', '.join(keys)}) = hash({', '.join(theirs.values())})"
     matches = F.expr(" AND ".join([*(f"{key} = {theirs[key]}" for key in keys), hashes]))
@@ -51,23 +43,21 @@ def join_skewed(
     return left.join(right.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
-def profile_keys(rows: DataFrame, *columns: str) -> KeyProfile:
-    """Count the rows and find the hot values of id columns, in one pass with a sketch."""
+def find_hot_keys(rows: DataFrame, *columns: str) -> dict[str, list[int]]:
+    """The hot values of id columns, at most 1 / HOT_SHARE of each, in one pass with a sketch."""
     most = round(1 / HOT_SHARE)
-    sketches = (f"approx_top_k({column}, {most}, {8 * most})" for column in ("_task", *columns))
-    keys = rows.selectExpr(*columns, "spark_partition_id() AS _task")
-    total, tasks, *heaviest = keys.selectExpr("count(*)", *sketches).first()
+    sketches = (f"approx_top_k({column}, {most}, {8 * most})" for column in columns)
+    total, *heaviest = rows.selectExpr("count(*)", *sketches).first()
     least = max(HOT_ROWS, HOT_SHARE * total)
     hot = ([key for key, count in top if count >= least and key is not None] for top in heaviest)
-    largest_task = max((count for _, count in tasks), default=0)
-    return KeyProfile(total, largest_task, dict(zip(columns, hot, strict=True)))
+    return dict(zip(columns, hot, strict=True))
 
 
 def join_salted(
     facts: DataFrame,
     lookup: DataFrame,
     on: str,
-    profile: KeyProfile,
+    hot_keys: Mapping[str, Sequence[int]],
     row_id: str,
     how: str = "inner",
 ) -> DataFrame:
@@ -76,7 +66,7 @@ def join_salted(
     Adaptive execution judges a partition by its bytes, and so leaves one alone that is costly
     because of the work that follows each row. Only the lookup rows of hot keys are replicated.
     """
-    hot = profile.hot[on]
+    hot = hot_keys[on]
     is_hot = f"{on} IN ({', '.join(f'{key:d}' for key in hot)})" if hot else "false"
     salt = f"if({on} IS NULL OR {is_hot}, pmod(hash({row_id}), {SALTS}), 0) AS _salt"
     salts = f"explode(sequence(0, if({is_hot}, {SALTS - 1}, 0))) AS _salt"

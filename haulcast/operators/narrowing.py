@@ -1,65 +1,64 @@
-"""Cutting the lookup tables down to what a small increment of source rows can reach.
+"""Cutting the lookup tables down to what the pulled source rows can reach.
 
-An extract aggregates and shuffles its lookup tables whole, and Spark does not push a join below
-an aggregate. For a quarter of an hour of pings against years of routes, that would be nearly all
-of the work. Filtered by the increment's keys first, the tables are scanned but hardly shuffled.
-The increment is written out first, so that no row can turn up later and find its lookups gone.
+Spark does not push a join below an aggregate, so for a quarter of an hour of pings it would
+aggregate years of references and stop events. Every lookup is therefore semi-joined to the keys
+that matter first. The keys are written out, which gives them a true size: Spark broadcasts them
+if they are few, and the lookup tables are then scanned but never shuffled.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from haulcast.operators.filters import TimeWindow, in_window
+from haulcast.concurrency import side_by_side
+from haulcast.operators.extracts import route_orders
+from haulcast.operators.filters import TimeWindow, for_customers, happened, in_window, positioned
+from haulcast.operators.joins import join_skewed
 from haulcast.sources.scratch import Scratch
 from haulcast.sources.warehouse import Warehouse
 
-# With fewer routes than this, joining the lookup tables whole is quicker than narrowing them.
-MIN_ROUTES = 1_000_000
-# The most source rows whose keys are broadcast. Beyond it the tables are left whole and shuffled.
-MAX_ROWS = 2_000_000
-
 
-def narrow_to_pings(warehouse: Warehouse, window: TimeWindow | None, scratch: Scratch) -> Warehouse:
-    """The warehouse with only the pings in the window and their lookup rows, where that pays."""
-    pings = _small_increment(warehouse, "tracking_updates", window, scratch)
-    if pings is None:
-        return warehouse
-    warehouse = warehouse.with_table("tracking_updates", pings)
-    keys = pings.withColumnRenamed("stop_id", "route_stop_id")
-    warehouse = _matching(warehouse, keys, "route_stop_id", "route_stops")
-    warehouse = _matching(warehouse, keys, "route_id", "stop_events", "driver_assignments")
-    return _routes_and_orders(warehouse, keys)
+def narrow_to_pings(
+    warehouse: Warehouse, customers: Sequence[str], window: TimeWindow | None, scratch: Scratch
+) -> Warehouse:
+    """The warehouse with only the positioned pings in the window and their lookup rows."""
+    pings = warehouse.pinned(positioned(in_window(warehouse["tracking_updates"], window)), scratch)
+    orders, stops = side_by_side(
+        pings.sparkSession,
+        lambda: scratch.keep(_reached_orders(pings, warehouse, customers)),
+        lambda: scratch.keep(pings.selectExpr("stop_id AS route_stop_id").distinct()),
+    )
+    warehouse = _matching(warehouse, stops, "route_stop_id", "route_stops")
+    warehouse = _matching(warehouse, orders, "route_id", "stop_events", "driver_assignments")
+    return _routes_and_orders(warehouse, orders).with_table("tracking_updates", pings)
 
 
 def narrow_to_events(
-    warehouse: Warehouse, window: TimeWindow | None, scratch: Scratch
+    warehouse: Warehouse, customers: Sequence[str], window: TimeWindow | None, scratch: Scratch
 ) -> Warehouse:
-    """The warehouse with only the events in the window and their lookup rows, where that pays."""
-    events = _small_increment(warehouse, "stop_events", window, scratch)
-    if events is None:
-        return warehouse
-    warehouse = warehouse.with_table("stop_events", events)
-    warehouse = _matching(warehouse, events, "route_stop_id", "route_stops")
-    return _routes_and_orders(warehouse, warehouse["route_stops"])
+    """The warehouse with only the window's events that have happened, and their lookup rows."""
+    events = warehouse.pinned(happened(in_window(warehouse["stop_events"], window)), scratch)
+    stops = scratch.keep(events.select("route_stop_id").distinct())
+    warehouse = _matching(warehouse, stops, "route_stop_id", "route_stops")
+    orders = scratch.keep(_reached_orders(warehouse["route_stops"], warehouse, customers))
+    return _routes_and_orders(warehouse, orders).with_table("stop_events", events)
 
 
-def _small_increment(
-    warehouse: Warehouse, table: str, window: TimeWindow | None, scratch: Scratch
-) -> DataFrame | None:
-    """The window's rows, written out; None if they are too many or the lookups too small."""
-    rows = in_window(warehouse[table], window)
-    pays = warehouse["routes"].count() >= MIN_ROUTES and rows.count() <= MAX_ROWS
-    return scratch.keep(rows) if pays else None
+def _reached_orders(rows: DataFrame, warehouse: Warehouse, customers: Sequence[str]) -> DataFrame:
+    """The `route_id` and `order_id` of the customers' orders on the routes of `rows`."""
+    routes = warehouse["routes"].join(rows.select("route_id").distinct(), "route_id", "left_semi")
+    orders = for_customers(warehouse["freight_orders"], customers)
+    return route_orders(routes, orders).select("route_id", "order_id")
 
 
-def _routes_and_orders(warehouse: Warehouse, keys: DataFrame) -> Warehouse:
-    """A stop has one route and a route one load, so neither step exceeds the checked size."""
-    warehouse = _matching(warehouse, keys, "route_id", "routes")
-    return _matching(warehouse, warehouse["routes"], "load_number", "freight_orders")
+def _routes_and_orders(warehouse: Warehouse, orders: DataFrame) -> Warehouse:
+    warehouse = _matching(warehouse, orders, "route_id", "routes")
+    return _matching(warehouse, orders, "order_id", "freight_orders", "order_references")
 
 
 def _matching(warehouse: Warehouse, keys: DataFrame, column: str, *tables: str) -> Warehouse:
-    wanted = F.broadcast(keys.select(column))
+    wanted = keys.select(column)
     for name in tables:
-        warehouse = warehouse.with_table(name, warehouse[name].join(wanted, column, "left_semi"))
+        matching = join_skewed(warehouse[name], wanted, column, "left_semi")
+        warehouse = warehouse.with_table(name, matching)
     return warehouse

@@ -1,7 +1,7 @@
 """One scheduled run of a feed."""
 
 import logging
-from datetime import datetime, timedelta
+from datetime import datetime
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -23,9 +23,6 @@ from haulcast.sources.scratch import Scratch
 from haulcast.sources.state import CANDIDATE_COUNTS, LEDGER, RUN_SUMMARY, FeedState
 from haulcast.sources.warehouse import Warehouse
 
-# A longer window, as after an outage, touches too many routes for narrowing to pay.
-SHORT_WINDOW = timedelta(hours=6)
-
 
 class Deployment(NamedTuple):
     """Where the jobs read, what they remember, whom they deliver to, and by which settings."""
@@ -61,12 +58,10 @@ class FeedRun:
         watermark, window = read_cursor(stored, feed.name, self._started, settings)
         self._summary.update(cursor_start=window.opens, watermark_after=watermark)
         self._log("run_start", cursor_start=window.opens)
-        warehouse = self._warehouse
-        if window.closes - window.opens <= SHORT_WINDOW:
-            warehouse = feed.narrow(warehouse, window, self._scratch)
+        warehouse = feed.narrow(self._warehouse, settings.customers, window, self._scratch)
 
         def pull() -> dispatch.Queued:
-            rows = feed.extract(warehouse, settings.customers, window, self._scratch)
+            rows = feed.enrich(warehouse, settings.customers)
             label = dispatch.run_label(self._started)
             return dispatch.queue(feed, rows, state, label, self._scratch)
 

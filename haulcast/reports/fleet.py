@@ -11,7 +11,7 @@ from haulcast.functions.codes import is_late
 from haulcast.functions.text import names_equipment
 from haulcast.functions.times import seconds_between, utc_day
 from haulcast.operators.filters import filled, happened, live, positioned
-from haulcast.operators.joins import join_salted, profile_keys
+from haulcast.operators.joins import find_hot_keys, join_salted
 from haulcast.reports.deliveries import CADENCE
 from haulcast.settings import LOOKBACK
 
@@ -115,11 +115,11 @@ def estimate_ingest_lag(pings: DataFrame, routes: DataFrame) -> DataFrame:
     lags = filled(live(pings), "source_created_at_utc", "updated_at_utc").select(
         "route_id", "tracking_update_id", seconds_between(sent, stored).alias("lag")
     )
-    profile = profile_keys(pings, "route_id")
+    hot = find_hot_keys(pings, "route_id")
     percents = (50, 95, 99)
     quantiles = F.percentile_approx("lag", [p / 100 for p in percents], _QUANTILE_ACCURACY)
     return (
-        join_salted(lags, routes, "route_id", profile, "tracking_update_id", "left")
+        join_salted(lags, routes, "route_id", hot, "tracking_update_id", "left")
         .groupBy("carrier_id")
         .agg(
             F.count("*").alias("ping_rows"),

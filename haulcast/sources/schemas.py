@@ -1,8 +1,12 @@
 """The declared schema of every input table. All times are zoneless and mean UTC."""
 
+import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from haulcast.functions.times import to_utc
 
 Columns = Mapping[str, str]
 
@@ -113,6 +117,15 @@ DELIVERY_TABLES: dict[str, Columns] = {
 
 TABLES = SOURCE_TABLES | DELIVERY_TABLES
 
+_WHOLE_NUMBERS = r"tinyint|smallint|int|bigint|decimal\(\d+,0\)"
+# The types that can be converted to each declared one.
+_CONVERTIBLE = {
+    "timestamp_ntz": "timestamp",
+    "int": _WHOLE_NUMBERS,
+    "bigint": _WHOLE_NUMBERS,
+    "double": rf"{_WHOLE_NUMBERS}|float|decimal\(\d+,\d+\)",
+}
+
 
 class SchemaMismatch(ValueError):
     """A table lacks a declared column or holds it with another type."""
@@ -128,14 +141,27 @@ def ddl(columns: Columns) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())
 
 
-def conform(table: DataFrame, name: str) -> DataFrame:
-    """The declared columns of a table, after checking that each is there with its type."""
+def conform(table: DataFrame, name: str, convert: bool = False) -> DataFrame:
+    """The declared columns of a table, after checking that each is there with its type.
+
+    With `convert`, zoned times become UTC, whole decimals become integers, and any number becomes
+    the nearest double where one is declared. Other types and missing columns are still refused.
+    """
     found = {column.lower(): kind for column, kind in table.dtypes}
+    differing = {column: kind for column, kind in TABLES[name].items() if found.get(column) != kind}
     faults = [
         f"{column} should be {kind} but is {found.get(column, 'missing')}"
-        for column, kind in TABLES[name].items()
-        if found.get(column) != kind
+        for column, kind in differing.items()
+        if not (convert and re.fullmatch(_CONVERTIBLE.get(kind, kind), found.get(column, "")))
     ]
     if faults:
         raise SchemaMismatch(f"{name}: {'; '.join(faults)}")
-    return table.select(*TABLES[name])
+
+    # A filter on a cast time still reaches the source, but the cast follows the session's zone.
+    can_cast = table.sparkSession.conf.get("spark.sql.session.timeZone") == "UTC"
+
+    def converted(column: Column, kind: str) -> Column:
+        return column.cast(kind) if can_cast or kind != "timestamp_ntz" else to_utc(column)
+
+    changes = {column: converted(F.col(column), kind) for column, kind in differing.items()}
+    return table.select(*TABLES[name]).withColumns(changes)

@@ -6,28 +6,36 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from haulcast.sources.schemas import TABLES, conform, ddl
+from haulcast.sources.scratch import Scratch
 
 
 class Warehouse:
     """Gives each table with its declared columns: `warehouse["routes"]`.
 
-    Every access reads the table anew, so a long-running job sees it as it is then.
+    Every access reads the table anew, so a long-running job sees it as it is then. `is_live`
+    says that even one DataFrame may give other rows each time, as that of a database does.
     """
 
-    def __init__(self, read: Callable[[str], DataFrame]) -> None:
+    def __init__(self, read: Callable[[str], DataFrame], is_live: bool = False) -> None:
         self._read = read
+        self._is_live = is_live
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, root: str, check: bool = False) -> Self:
+    def from_folder(
+        cls, spark: SparkSession, root: str, check: bool = False, convert: bool = False
+    ) -> Self:
         """Parquet files or folders named `<root>/<table>.parquet`.
 
         With `check`, a table's first use reads a file footer and refuses a missing or mistyped
-        column, which would otherwise be read as null or fail in the middle of a job.
+        column, which would otherwise be read as null or fail in the middle of a job. `convert`
+        checks too, but accepts zoned times and other numeric types, as `conform` describes.
         """
         unchecked = set(TABLES if check else ())
 
         def read(name: str) -> DataFrame:
             path = f"{root}/{name}.parquet"
+            if convert:
+                return conform(spark.read.parquet(path), name, convert)
             if name in unchecked:
                 conform(spark.read.parquet(path), name)
                 unchecked.discard(name)
@@ -36,13 +44,21 @@ class Warehouse:
         return cls(read)
 
     @classmethod
-    def from_catalog(cls, spark: SparkSession, namespace: str) -> Self:
+    def from_catalog(cls, spark: SparkSession, namespace: str, convert: bool = False) -> Self:
         """Tables of any Spark catalog, such as a metastore or a JDBC catalog."""
-        return cls(lambda name: conform(spark.table(f"{namespace}.{name}"), name))
+
+        def read(name: str) -> DataFrame:
+            return conform(spark.table(f"{namespace}.{name}"), name, convert)
+
+        return cls(read, is_live=True)
 
     def with_table(self, name: str, rows: DataFrame) -> Self:
         """The same warehouse with `rows`, a micro-batch for example, in place of one table."""
-        return type(self)(lambda wanted: rows if wanted == name else self[wanted])
+        return type(self)(lambda wanted: rows if wanted == name else self[wanted], self._is_live)
+
+    def pinned(self, rows: DataFrame, scratch: Scratch) -> DataFrame:
+        """Rows of this warehouse in a form that is the same however often it is read."""
+        return scratch.keep(rows) if self._is_live else rows
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._read(name)

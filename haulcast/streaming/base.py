@@ -59,7 +59,7 @@ def extract_batch(
 ) -> DataFrame:
     """The feed's extract of one micro-batch, against the lookup tables as they are now."""
     warehouse = warehouse.with_table(feed.source_table, batch)
-    return feed.extract(feed.narrow(warehouse, None, scratch), customers, None, scratch)
+    return feed.enrich(feed.narrow(warehouse, customers, None, scratch), customers)
 
 
 def interleave(**streams: DataFrame) -> DataFrame:

@@ -7,17 +7,16 @@ from pyspark.sql import functions as F
 
 from haulcast.feeds import MILESTONE, TRACE
 from haulcast.functions.json_text import json_text
-from haulcast.operators import extracts, narrowing
 from haulcast.operators.candidates import count_candidates
 from haulcast.operators.documents import documents, invalid_entries, preview
 from haulcast.operators.extracts import resources_by_ping
-from haulcast.operators.filters import TimeWindow
+from haulcast.operators.filters import TimeWindow, in_window
 from haulcast.operators.references import latest_ship_ids, ship_id_periods
 from haulcast.queries import scenario
 from haulcast.sources.scratch import Scratch
 from haulcast.sources.warehouse import Warehouse
 from tests.builders import CUSTOMERS, NOW, at, key_of, table, trace_key, warehouse
-from tests.support import assert_same_table, plan_of, rows_of
+from tests.support import assert_same_table, rows_of
 
 NOON = {"dateTime": "2026-04-02T12:00:00Z", "timeZoneCode": "CDT", "timeZoneOffset": "UTC-5"}
 
@@ -180,27 +179,12 @@ def test_invalid_rows_get_the_first_reason_that_applies(spark):
 
 
 @pytest.mark.parametrize("feed", [TRACE, MILESTONE], ids=lambda feed: feed.name)
-def test_narrowed_lookups_give_the_same_extract(spark, data_root, feed, monkeypatch):
+def test_narrowed_lookups_give_the_same_extract(spark, data_root, feed):
     tables = Warehouse.from_folder(spark, f"{data_root}/sf0.01")
     window = scenario.next_cursor(tables, feed).window
-    whole = feed.extract(tables, scenario.CUSTOMERS, window).toArrow()
+    whole = in_window(feed.enrich(tables, scenario.CUSTOMERS), window).toArrow()
     with Scratch(spark) as scratch:
-        assert feed.narrow(tables, window, scratch) is tables
-
-        monkeypatch.setattr(narrowing, "MIN_ROUTES", 0)
-        narrowed = feed.narrow(tables, window, scratch)
-        assert whole.num_rows > 0 and narrowed["routes"].count() < tables["routes"].count()
-        assert_same_table(feed.extract(narrowed, scenario.CUSTOMERS, window), whole)
-
-        monkeypatch.setattr(narrowing, "MAX_ROWS", 10)
-        assert feed.narrow(tables, window, scratch) is tables
-
-
-@pytest.mark.parametrize("feed", [TRACE, MILESTONE], ids=lambda feed: feed.name)
-def test_a_small_lookup_needs_no_shuffle_by_key(spark, data_root, feed, monkeypatch):
-    tables = Warehouse.from_folder(spark, f"{data_root}/sf0.01")
-    expected = feed.extract(tables, scenario.CUSTOMERS).toArrow()
-    monkeypatch.setattr(extracts, "MANY_ROWS", 10)
-    rows = feed.extract(tables, scenario.CUSTOMERS)
-    assert "hashpartitioning" not in plan_of(rows)
-    assert_same_table(rows, expected)
+        narrowed = feed.narrow(tables, scenario.CUSTOMERS, window, scratch)
+        for name in ("routes", "route_stops", "freight_orders", "order_references"):
+            assert 0 < narrowed[name].count() < tables[name].count() / 2
+        assert_same_table(feed.enrich(narrowed, scenario.CUSTOMERS), whole)

@@ -77,11 +77,10 @@ def test_scan_spreads_a_hot_key_over_the_tasks(spark, skewed, monkeypatch):
 
 def test_salt_spreads_a_hot_key_over_the_tasks(spark, skewed):
     lookup = spark.range(2000).selectExpr("id AS key", "-id AS value")
-    profile = joins.profile_keys(skewed, "key")
-    assert (profile.rows, profile.hot) == (90_000, {"key": [0]})
-    assert joins.profile_keys(skewed.coalesce(1), "key").largest_task == 90_000
+    hot = joins.find_hot_keys(skewed, "key")
+    assert hot == {"key": [0]}
     with configured(spark, ALWAYS_SHUFFLE):
-        joined = joins.join_salted(skewed, lookup, "key", profile, "id", "left")
+        joined = joins.join_salted(skewed, lookup, "key", hot, "id", "left")
         assert largest_task_share(joined, "value") < 0.22
         plain = skewed.join(lookup, "key", "left").select(*joined.columns)
         assert joined.count() == plain.count() and joined.exceptAll(plain).isEmpty()
@@ -100,6 +99,11 @@ def test_adaptive_execution_can_split_a_join_with_an_aggregate(spark, skewed):
         assert "skew=true" in plan_of(regrouped)
 
 
+def test_keys_of_different_types_are_refused_instead_of_matching_nothing(spark):
+    with pytest.raises(TypeError, match="id is bigint on the left and int on the right"):
+        joins.join_skewed(spark.range(5), spark.range(5).selectExpr("int(id) AS id"), "id")
+
+
 def test_as_of_finds_the_last_row_up_to_each_time(spark, slicing):
     rng = random.Random(4)
     history = {(rng.choice([1, 1, 2]), rng.randrange(20, 300)): n for n in range(200)}

@@ -32,6 +32,24 @@ def test_the_window_and_the_customers_reach_the_scans(plan):
     assert "In(customer_code," in pushed and "EqualTo(reference_type,Ship ID)" in pushed
 
 
+def subtrees(plan_node):
+    yield plan_node
+    for index in range(plan_node.children().size()):
+        yield from subtrees(plan_node.children().apply(index))
+
+
+@pytest.mark.parametrize(
+    ("name", "aggregates"),
+    [("trace_window", 2), ("trace_enriched", 2), ("milestone_window", 1), ("milestone_enriched", 1)],
+)
+def test_lookups_are_semi_joined_before_they_are_aggregated(spark, data_root, name, aggregates):
+    rows = QUERIES[name](spark, f"{data_root}/sf0.01")
+    nodes = subtrees(rows._jdf.queryExecution().optimizedPlan())
+    inputs = [node.child().toString() for node in nodes if node.nodeName() == "Aggregate"]
+    assert len(inputs) == aggregates and all("Join LeftSemi" in below for below in inputs)
+    assert "RoundRobin" not in plan_of(rows) and "SortMergeJoin LeftSemi" not in plan_of(rows)
+
+
 @pytest.mark.parametrize(
     ("name", "unused"),
     [

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pyarrow.parquet as pq
 import pytest
 
-from haulcast.operators import joins, narrowing, ordered
+from haulcast.operators import joins, ordered
 from haulcast.queries.sql import has_statement
 from haulcast.sources.schemas import SOURCE_TABLES, TABLES
 from tests.support import QUERIES, assert_same_table, run_sql, stated
@@ -36,7 +36,7 @@ def tables(data_root, tmp_path_factory) -> str:
 
 @pytest.fixture(scope="module")
 def comparisons(spark, tables, request):
-    """The selected comparisons, several at a time, taking the paths meant for large tables."""
+    """The selected comparisons, several at a time, with hot keys split as in large tables."""
 
     def compare(name: str) -> None:
         expected = stated(tables, name)
@@ -46,7 +46,6 @@ def comparisons(spark, tables, request):
     selected = [i.callspec.params["name"] for i in request.session.items if i.path == request.path]
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
         patch.setattr(joins, "HOT_ROWS", 10)
-        patch.setattr(narrowing, "MIN_ROUTES", 0)
         patch.setattr(ordered, "MIN_SLICE_ROWS", 2)
         yield {name: pool.submit(compare, name) for name in selected}
         pool.shutdown(cancel_futures=True)

@@ -1,12 +1,16 @@
 """Stored tables, the outbox, scratch folders and the warehouse readers."""
 
 import json
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from haulcast.feeds import TRACE
+from haulcast.operators.documents import valid_rows
+from haulcast.operators.filters import TimeWindow, in_window
 from haulcast.plans.source_load import load_sources, stored_sources
 from haulcast.sources.files import Location
 from haulcast.sources.outbox import GrowingOutbox, ReplacingOutbox
@@ -14,8 +18,8 @@ from haulcast.sources.schemas import SchemaMismatch
 from haulcast.sources.scratch import Scratch
 from haulcast.sources.stored_table import StoredTable
 from haulcast.sources.warehouse import Warehouse
-from tests.builders import frame, table, warehouse
-from tests.support import rows_of
+from tests.builders import CUSTOMERS, NOW, frame, table, trace_key, warehouse
+from tests.support import configured, plan_of, rows_of
 
 
 @pytest.fixture
@@ -182,3 +186,33 @@ def test_catalog_tables_may_have_upper_case_and_further_columns(spark):
     shared.createOrReplaceGlobalTempView("routes")
     found = Warehouse.from_catalog(spark, "global_temp")["routes"]
     assert found.dtypes == routes.dtypes and rows_of(found) == rows_of(routes)
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/Chicago"])
+def test_zoned_times_and_decimals_give_the_same_keys_when_asked_for(spark, location, zone):
+    foreign = {
+        "source_created_at_utc": F.expr("TIMESTAMP '2026-03-08 03:30:00.000001+01:00'"),
+        "updated_at_utc": F.expr("TIMESTAMP '2026-04-02 07:00:00-05:00'"),
+        "route_id": F.lit(1).cast("decimal(38,0)"),
+        "current_location_latitude": F.lit("39.8").cast("decimal(9,6)"),
+    }
+    pings = table(spark, "tracking_updates", [{"trailer_number": None}]).withColumns(foreign)
+    pings.write.parquet((location / "tracking_updates.parquet").uri)
+    with pytest.raises(SchemaMismatch, match=r"route_id should be bigint but is decimal\(38,0\)"):
+        Warehouse.from_folder(spark, location.uri, check=True)["tracking_updates"]
+
+    with configured(spark, {"spark.sql.session.timeZone": zone}):
+        converted = Warehouse.from_folder(spark, location.uri, convert=True)["tracking_updates"]
+        tables = warehouse(spark).with_table("tracking_updates", converted)
+        keyed = valid_rows(TRACE, TRACE.extract(tables, CUSTOMERS))
+        key = trace_key("39.8,-89.65", datetime(2026, 3, 8, 2, 30, 0, 1))
+        assert rows_of(keyed, "natural_key", "updated_at_utc") == [(key, NOW)]
+        pushed = "GreaterThan(updated_at_utc" in plan_of(in_window(converted, TimeWindow(NOW, NOW)))
+        assert pushed == (zone == "UTC")
+
+
+def test_converting_still_refuses_missing_columns_and_fractional_ids(spark):
+    routes = table(spark, "routes", [{}]).drop("carrier_id").withColumn("route_id", F.lit(1.5))
+    routes.createOrReplaceGlobalTempView("routes")
+    with pytest.raises(SchemaMismatch, match="route_id .* is double; carrier_id .* is missing"):
+        Warehouse.from_catalog(spark, "global_temp", convert=True)["routes"]
