@@ -11,7 +11,7 @@ from haulcast.functions.codes import event_code, reason_code, stop_number
 from haulcast.functions.text import optional_text
 from haulcast.functions.times import iso_text
 from haulcast.operators.extracts import events_at_stops, milestone_extract
-from haulcast.operators.filters import TimeWindow, in_window
+from haulcast.operators.filters import TimeWindow
 from haulcast.operators.narrowing import narrow_to_events
 from haulcast.operators.zones import time_member, with_local_clock
 from haulcast.sources.scratch import Scratch
@@ -42,7 +42,7 @@ class MilestoneFeed(Feed):
         return milestone_extract(warehouse, customers)
 
     def candidates(self, warehouse: Warehouse, window: TimeWindow | None = None) -> DataFrame:
-        events = in_window(warehouse[self.source_table], window)
+        events = warehouse.updated_in(self.source_table, window)
         return events_at_stops(events, warehouse["route_stops"])
 
     def narrow(

@@ -12,7 +12,7 @@ from haulcast.functions.keys import number_text
 from haulcast.functions.text import optional_text
 from haulcast.functions.times import iso_text
 from haulcast.operators.extracts import trace_extract
-from haulcast.operators.filters import TimeWindow, in_window, positioned
+from haulcast.operators.filters import TimeWindow, positioned
 from haulcast.operators.narrowing import narrow_to_pings
 from haulcast.operators.zones import time_member, with_local_clock
 from haulcast.sources.scratch import Scratch
@@ -45,7 +45,7 @@ class TraceFeed(Feed):
         return trace_extract(warehouse, customers)
 
     def candidates(self, warehouse: Warehouse, window: TimeWindow | None = None) -> DataFrame:
-        return positioned(in_window(warehouse[self.source_table], window))
+        return positioned(warehouse.updated_in(self.source_table, window))
 
     def narrow(
         self,

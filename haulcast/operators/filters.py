@@ -4,10 +4,10 @@ from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulcast.functions.times import instant
+from haulcast.functions.times import instant, to_zoned, utc_day
 
 
 class TimeWindow(NamedTuple):
@@ -21,8 +21,20 @@ def in_window(rows: DataFrame, window: TimeWindow | None) -> DataFrame:
     """The rows updated in the window. Without a window all rows pass, timed or not."""
     if window is None:
         return rows
-    updated = F.col("updated_at_utc")
-    return rows.where((updated > instant(window.opens)) & (updated <= instant(window.closes)))
+    opens, closes = map(instant, window)
+    if ("updated_at_utc", "timestamp") in ((name.lower(), kind) for name, kind in rows.dtypes):
+        opens, closes = to_zoned(opens), to_zoned(closes)
+    return rows.where((F.col("updated_at_utc") > opens) & (F.col("updated_at_utc") <= closes))
+
+
+def on_days_of(rows: DataFrame, time: str, day: Column, reach: int = 0) -> Column:
+    """Whether `day` is within `reach` days of a `time` in `rows`.
+
+    The days are looked up at once and become literals, so a table divided by day reads no others.
+    """
+    found = rows.agg(F.collect_set(F.unix_date(utc_day(F.col(time))))).first()[0]
+    days = sorted({number + shift for number in found for shift in range(-reach, reach + 1)})
+    return day.isin([F.date_from_unix_date(F.lit(number)) for number in days])
 
 
 def for_customers(orders: DataFrame, customers: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from haulcast.concurrency import side_by_side
 from haulcast.operators.extracts import route_orders
-from haulcast.operators.filters import TimeWindow, for_customers, happened, in_window, positioned
+from haulcast.operators.filters import TimeWindow, for_customers, happened, positioned
 from haulcast.operators.joins import join_skewed
 from haulcast.sources.scratch import Scratch
 from haulcast.sources.warehouse import Warehouse
@@ -22,7 +22,7 @@ def narrow_to_pings(
     warehouse: Warehouse, customers: Sequence[str], window: TimeWindow | None, scratch: Scratch
 ) -> Warehouse:
     """The warehouse with only the positioned pings in the window and their lookup rows."""
-    pings = warehouse.pinned(positioned(in_window(warehouse["tracking_updates"], window)), scratch)
+    pings = warehouse.pinned(positioned(warehouse.updated_in("tracking_updates", window)), scratch)
     orders, stops = side_by_side(
         pings.sparkSession,
         lambda: scratch.keep(_reached_orders(pings, warehouse, customers)),
@@ -37,7 +37,7 @@ def narrow_to_events(
     warehouse: Warehouse, customers: Sequence[str], window: TimeWindow | None, scratch: Scratch
 ) -> Warehouse:
     """The warehouse with only the window's events that have happened, and their lookup rows."""
-    events = warehouse.pinned(happened(in_window(warehouse["stop_events"], window)), scratch)
+    events = warehouse.pinned(happened(warehouse.updated_in("stop_events", window)), scratch)
     stops = scratch.keep(events.select("route_stop_id").distinct())
     warehouse = _matching(warehouse, stops, "route_stop_id", "route_stops")
     orders = scratch.keep(_reached_orders(warehouse["route_stops"], warehouse, customers))

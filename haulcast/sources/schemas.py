@@ -156,12 +156,8 @@ def conform(table: DataFrame, name: str, convert: bool = False) -> DataFrame:
     ]
     if faults:
         raise SchemaMismatch(f"{name}: {'; '.join(faults)}")
-
-    # A filter on a cast time still reaches the source, but the cast follows the session's zone.
-    can_cast = table.sparkSession.conf.get("spark.sql.session.timeZone") == "UTC"
-
-    def converted(column: Column, kind: str) -> Column:
-        return column.cast(kind) if can_cast or kind != "timestamp_ntz" else to_utc(column)
-
-    changes = {column: converted(F.col(column), kind) for column, kind in differing.items()}
+    changes = {
+        column: to_utc(F.col(column)) if kind == "timestamp_ntz" else F.col(column).cast(kind)
+        for column, kind in differing.items()
+    }
     return table.select(*TABLES[name]).withColumns(changes)

@@ -5,6 +5,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from haulcast.operators.filters import TimeWindow, in_window
 from haulcast.sources.schemas import TABLES, conform, ddl
 from haulcast.sources.scratch import Scratch
 
@@ -14,11 +15,13 @@ class Warehouse:
 
     Every access reads the table anew, so a long-running job sees it as it is then. `is_live`
     says that even one DataFrame may give other rows each time, as that of a database does.
+    With `convert`, the tables may have zoned times and other numeric types; see `conform`.
     """
 
-    def __init__(self, read: Callable[[str], DataFrame], is_live: bool = False) -> None:
-        self._read = read
-        self._is_live = is_live
+    def __init__(
+        self, read: Callable[[str], DataFrame], is_live: bool = False, convert: bool = False
+    ) -> None:
+        self._read, self._is_live, self._convert = read, is_live, convert
 
     @classmethod
     def from_folder(
@@ -27,38 +30,47 @@ class Warehouse:
         """Parquet files or folders named `<root>/<table>.parquet`.
 
         With `check`, a table's first use reads a file footer and refuses a missing or mistyped
-        column, which would otherwise be read as null or fail in the middle of a job. `convert`
-        checks too, but accepts zoned times and other numeric types, as `conform` describes.
+        column, which would otherwise be read as null or fail in the middle of a job.
         """
         unchecked = set(TABLES if check else ())
 
         def read(name: str) -> DataFrame:
             path = f"{root}/{name}.parquet"
             if convert:
-                return conform(spark.read.parquet(path), name, convert)
+                return spark.read.parquet(path)
             if name in unchecked:
                 conform(spark.read.parquet(path), name)
                 unchecked.discard(name)
             return spark.read.schema(ddl(TABLES[name])).parquet(path)
 
-        return cls(read)
+        return cls(read, convert=convert)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, namespace: str, convert: bool = False) -> Self:
         """Tables of any Spark catalog, such as a metastore or a JDBC catalog."""
 
         def read(name: str) -> DataFrame:
-            return conform(spark.table(f"{namespace}.{name}"), name, convert)
+            table = spark.table(f"{namespace}.{name}")
+            return table if convert else conform(table, name)
 
-        return cls(read, is_live=True)
+        return cls(read, is_live=True, convert=convert)
 
     def with_table(self, name: str, rows: DataFrame) -> Self:
         """The same warehouse with `rows`, a micro-batch for example, in place of one table."""
-        return type(self)(lambda wanted: rows if wanted == name else self[wanted], self._is_live)
+
+        def read(wanted: str) -> DataFrame:
+            return rows if wanted == name else self._read(wanted)
+
+        return type(self)(read, self._is_live, self._convert)
+
+    def updated_in(self, name: str, window: TimeWindow | None) -> DataFrame:
+        """A table's rows in a window. The filter precedes any conversion, to reach the source."""
+        rows = in_window(self._read(name), window)
+        return conform(rows, name, convert=True) if self._convert else rows
 
     def pinned(self, rows: DataFrame, scratch: Scratch) -> DataFrame:
         """Rows of this warehouse in a form that is the same however often it is read."""
         return scratch.keep(rows) if self._is_live else rows
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._read(name)
+        return self.updated_in(name, None)

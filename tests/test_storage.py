@@ -18,7 +18,7 @@ from haulcast.sources.schemas import SchemaMismatch
 from haulcast.sources.scratch import Scratch
 from haulcast.sources.stored_table import StoredTable
 from haulcast.sources.warehouse import Warehouse
-from tests.builders import CUSTOMERS, NOW, frame, table, trace_key, warehouse
+from tests.builders import CUSTOMERS, NOW, at, frame, table, trace_key, warehouse
 from tests.support import configured, plan_of, rows_of
 
 
@@ -202,13 +202,13 @@ def test_zoned_times_and_decimals_give_the_same_keys_when_asked_for(spark, locat
         Warehouse.from_folder(spark, location.uri, check=True)["tracking_updates"]
 
     with configured(spark, {"spark.sql.session.timeZone": zone}):
-        converted = Warehouse.from_folder(spark, location.uri, convert=True)["tracking_updates"]
-        tables = warehouse(spark).with_table("tracking_updates", converted)
+        source = Warehouse.from_folder(spark, location.uri, convert=True)
+        tables = warehouse(spark).with_table("tracking_updates", source["tracking_updates"])
         keyed = valid_rows(TRACE, TRACE.extract(tables, CUSTOMERS))
         key = trace_key("39.8,-89.65", datetime(2026, 3, 8, 2, 30, 0, 1))
         assert rows_of(keyed, "natural_key", "updated_at_utc") == [(key, NOW)]
-        pushed = "GreaterThan(updated_at_utc" in plan_of(in_window(converted, TimeWindow(NOW, NOW)))
-        assert pushed == (zone == "UTC")
+        pulled = source.updated_in("tracking_updates", TimeWindow(at(-1), NOW))
+        assert pulled.count() == 1 and "GreaterThan(updated_at_utc" in plan_of(pulled)
 
 
 def test_converting_still_refuses_missing_columns_and_fractional_ids(spark):
