@@ -6,5 +6,4 @@ from haulcast.events import LOGGER
 
 if __name__ == "__main__":
     LOGGER.addHandler(logging.StreamHandler(sys.stdout))
-    LOGGER.setLevel(logging.INFO)
     sys.exit(main())

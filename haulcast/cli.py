@@ -1,7 +1,8 @@
-"""The command that a scheduler calls: `python -m haulcast trace|milestone|cleanup`.
+"""The command that a scheduler calls: `python -m haulcast trace|milestone|cleanup|compact`.
 
 A feed normally pulls the window after its watermark. With `--arrivals` it reads new files as a
 stream instead, and with `--catch-up` it delivers what its scheduled runs no longer reach.
+`take-over` starts the state from the ledger and watermarks of an earlier deployment.
 """
 
 import argparse
@@ -16,14 +17,17 @@ from pyspark.sql import SparkSession
 
 from haulcast.delivery.posting import HttpTransport, PostingPolicy
 from haulcast.delivery.receivers import LiveReceiver, Receiver, RecordedAnswers
-from haulcast.events import log_event
+from haulcast.events import LOGGER, log_event
 from haulcast.feeds import FEEDS
 from haulcast.functions.times import as_utc
 from haulcast.plans.catch_up import CATCH_UPS, run_catch_up
-from haulcast.plans.cleanup import clean_ledger
-from haulcast.plans.feed_run import Deployment, run_feed
+from haulcast.plans.cleanup import clean_ledger, vacuum_ledger
+from haulcast.plans.dispatch import Deployment
+from haulcast.plans.feed_run import run_feed
+from haulcast.plans.ledger_merge import with_event_days
 from haulcast.session import build_session
 from haulcast.settings import (
+    GRACE,
     LOOKBACK,
     MAX_ATTEMPTS,
     OVERLAP,
@@ -34,7 +38,7 @@ from haulcast.settings import (
 from haulcast.sources.files import Location
 from haulcast.sources.state import FeedState
 from haulcast.sources.warehouse import Warehouse
-from haulcast.streaming.base import run_available, table_stream
+from haulcast.streaming.base import table_stream
 from haulcast.streaming.feed import FeedStream
 
 HEADERS_VARIABLE = "HAULCAST_RECEIVER_HEADERS"
@@ -46,6 +50,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     An unknown job or option ends the process with status 2 before Spark is started.
     """
     options = _parser().parse_args(argv)
+    LOGGER.setLevel(options.log_level)
     log_event("job_start", job=options.job)
     try:
         _run(options, spark or build_session(f"haulcast {options.job}"))
@@ -65,20 +70,39 @@ def _run(options: argparse.Namespace, spark: SparkSession) -> None:
         retention=timedelta(days=options.retention_days),
         max_attempts=options.max_attempts,
         diagnostics=options.diagnostics,
+        row_outcomes=options.row_outcomes,
+        grace=timedelta(hours=options.grace_hours),
     )
     now = as_utc(options.now or datetime.now(UTC))
     state = FeedState(Location(spark, options.state))
     if options.job == "cleanup":
         clean_ledger(state, now, settings.retention)
-        return
-    warehouse = _warehouse(options, spark)
-    deployment = Deployment(warehouse, state, _receiver(options, warehouse, state), settings)
+        vacuum_ledger(state, settings.grace)
+    elif options.job == "compact":
+        state.compact()
+        vacuum_ledger(state, settings.grace)
+    elif options.job == "take-over":
+        _take_over(_warehouse(options, spark), state, settings)
+    else:
+        warehouse = _warehouse(options, spark)
+        receiver = _receiver(options, warehouse, state)
+        _run_feed(options, Deployment(warehouse, state, receiver, settings), now)
+
+
+def _take_over(warehouse: Warehouse, state: FeedState, settings: Settings) -> None:
+    if not state.ledger.read().isEmpty():
+        raise ValueError("the state already has a ledger, which taking over would replace")
+    ledger = with_event_days(warehouse["delivery_ledger"], warehouse, settings.customers)
+    state.take_over(ledger, warehouse["feed_watermarks"])
+
+
+def _run_feed(options: argparse.Namespace, deployment: Deployment, now: datetime) -> None:
     feed = FEEDS[options.job]
     if options.catch_up:
         run_catch_up(options.catch_up, feed, deployment, now)
     elif options.arrivals:
-        rows = table_stream(Location(spark, options.arrivals), feed.source_table)
-        run_available(FeedStream(feed, deployment).writer(rows))
+        arrivals = Location(deployment.state.spark, options.arrivals)
+        FeedStream(feed, deployment).run_once(table_stream(arrivals, feed.source_table))
     else:
         run_feed(feed, deployment, now)
 
@@ -87,8 +111,8 @@ def _warehouse(options: argparse.Namespace, spark: SparkSession) -> Warehouse:
     if bool(options.tables) == bool(options.catalog):
         raise ValueError("give either --tables or --catalog")
     if options.catalog:
-        return Warehouse.from_catalog(spark, options.catalog)
-    return Warehouse.from_folder(spark, options.tables, check=True)
+        return Warehouse.from_catalog(spark, options.catalog, options.convert_types)
+    return Warehouse.from_folder(spark, options.tables, check=True, convert=options.convert_types)
 
 
 def _receiver(options: argparse.Namespace, warehouse: Warehouse, state: FeedState) -> Receiver:
@@ -100,7 +124,7 @@ def _receiver(options: argparse.Namespace, warehouse: Warehouse, state: FeedStat
     return LiveReceiver(
         HttpTransport(options.receiver, headers, options.timeout_seconds),
         state.location / "attempts",
-        PostingPolicy(options.in_flight, options.max_attempts),
+        PostingPolicy(options.in_flight, options.max_attempts, portion=options.portion),
     )
 
 
@@ -110,6 +134,12 @@ def _switch(text: str) -> bool:
     return text == "on"
 
 
+def _log_level(text: str) -> int:
+    if text.upper() not in logging.getLevelNamesMapping():
+        raise argparse.ArgumentTypeError(f"{text!r} is not a log level")
+    return logging.getLevelNamesMapping()[text.upper()]
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="haulcast",
@@ -120,7 +150,7 @@ def _parser() -> argparse.ArgumentParser:
             f"from {HEADERS_VARIABLE}, as a JSON object."
         ),
     )
-    parser.add_argument("job", choices=[*FEEDS, "cleanup"])
+    parser.add_argument("job", choices=[*FEEDS, "cleanup", "compact", "take-over"])
 
     def option(name: str, text: str, default: object = None, required: bool = False, **more):
         value = os.environ.get(f"HAULCAST_{name.upper().replace('-', '_')}", default)
@@ -149,4 +179,9 @@ def _parser() -> argparse.ArgumentParser:
     option("in-flight", "requests open at once", PostingPolicy.in_flight, type=int)
     option("timeout-seconds", "how long to wait for an answer", 30, type=float)
     option("diagnostics", "on or off: count rows lost for lack of a Ship ID", "on", type=_switch)
+    option("row-outcomes", "on or off: store what became of every pulled row", "off", type=_switch)
+    option("convert-types", "on or off: accept zoned times and decimals", "off", type=_switch)
+    option("portion", "documents posted between two ledger writes", PostingPolicy.portion, type=int)
+    option("grace-hours", "how long superseded files stay", GRACE / timedelta(hours=1), type=float)
+    option("log-level", "the least level that is logged", "INFO", type=_log_level)
     return parser

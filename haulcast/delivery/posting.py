@@ -25,6 +25,9 @@ from haulcast.settings import MAX_ATTEMPTS
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The code of an attempt that ended in an error of our own. Like any unknown code it is final.
+UNEXPECTED_ERROR = 0
+
 _ATTEMPT = pa.schema(
     {
         "natural_key": pa.string(),
@@ -56,12 +59,14 @@ class PostingPolicy:
         first_wait: the seconds before the second attempt. They double with each further one,
             and up to as much again is added at random so that tasks do not retry in step.
         longest_wait: the seconds that no wait exceeds.
+        portion: the documents posted before their answers are recorded. A stop repeats no more.
     """
 
     in_flight: int = 5
     max_attempts: int = MAX_ATTEMPTS
     first_wait: float = 1.0
     longest_wait: float = 16.0
+    portion: int = 2_000
 
     def waits(self) -> Iterator[float]:
         """The pause before each attempt; there is none before the first."""
@@ -136,7 +141,10 @@ def post_document(
     policy: PostingPolicy,
     sleep: Callable[[float], None] = time.sleep,
 ) -> Iterator[dict]:
-    """Post until the answer is final or the attempts are used up, and yield every attempt."""
+    """Post until the answer is final or the attempts are used up, and yield every attempt.
+
+    An unexpected error counts as a rejection of this document, so it holds up no other.
+    """
     key = document["natural_key"]
     for number, wait in enumerate(policy.waits(), start=1):
         if wait:
@@ -145,6 +153,9 @@ def post_document(
             code, body = transport.post(document["endpoint"], key, document["payload_json"])
         except OSError as error:
             code, body = None, str(error)
+        except Exception as error:
+            transport.close()
+            code, body = UNEXPECTED_ERROR, f"{type(error).__name__}: {error}"
         now = datetime.now(UTC).replace(tzinfo=None)
         yield dict(zip(_ATTEMPT.names, (key, number, now, code, body), strict=True))
         if code is not None and not any(low <= code <= high for low, high in TRANSIENT_CODES):

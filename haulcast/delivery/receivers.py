@@ -15,6 +15,10 @@ from haulcast.sources.schemas import TABLES, ddl
 
 
 class Receiver(Protocol):
+    @property
+    def portion(self) -> int | None:
+        """The most documents to pass to `answer` at once, or None if a repeat costs nothing."""
+
     def answer(self, documents: DataFrame, feed: str, run_started: datetime) -> DataFrame:
         """Deliver outbox documents and return attempts, in the columns of `delivery_attempts`.
 
@@ -31,6 +35,10 @@ class LiveReceiver:
     attempt_log: Location
     policy: PostingPolicy = PostingPolicy()
 
+    @property
+    def portion(self) -> int:
+        return self.policy.portion
+
     def answer(self, documents: DataFrame, feed: str, run_started: datetime) -> DataFrame:
         folder = self.attempt_log / f"{run_started:%Y%m%dT%H%M%S}-{feed}-{uuid4().hex[:12]}"
         attempts = post_documents(documents, self.transport, self.policy).withColumns(
@@ -53,6 +61,7 @@ class RecordedAnswers:
 
     attempts: DataFrame
     any_run: bool = False
+    portion: int | None = None
 
     def answer(self, documents: DataFrame, feed: str, run_started: datetime) -> DataFrame:
         attempts = self.attempts.where(F.col("feed") == feed)

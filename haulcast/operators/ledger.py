@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulcast.functions.responses import delivery_status, is_accepted
+from haulcast.functions.responses import TRANSIENT, delivery_status, is_accepted, is_transient
 from haulcast.functions.times import instant
 from haulcast.operators.attempts import final_answers
 from haulcast.settings import MAX_ATTEMPTS
@@ -19,16 +19,25 @@ from haulcast.sources.state import LEDGER_KEY
 BODY_LIMIT = 8_000
 
 
-def first_outcomes(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """Ledger entries from each document's first final answer, in the earliest run that has one."""
-    first = F.min_by(_answer(), F.struct("run_started_utc", "attempt_no"))
-    return _entries(final_answers(attempts, max_attempts), first)
+def delivery_results(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """Per document, in the ledger's columns, its first final answer in the earliest run with one.
+
+    A document without any is transient, and has only the number of its last attempt.
+    """
+    order = F.when(~is_transient(F.col("response_code")), F.struct("run_started_utc", "attempt_no"))
+    allowed = attempts.where(F.col("attempt_no") <= max_attempts)
+    return _results(allowed, F.min_by(_answer(), order))
+
+
+def as_entries(results: DataFrame) -> DataFrame:
+    """The final ones of delivery results as ledger entries, whose body is never null."""
+    return results.where(F.col("delivery_status") != TRANSIENT).fillna({"response_body": ""})
 
 
 def latest_outcomes(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """Ledger entries from each document's first final answer, in the latest run that has one."""
     latest = F.max_by(_answer(), precedence("attempt_no"))
-    return _entries(final_answers(attempts, max_attempts), latest)
+    return as_entries(_results(final_answers(attempts, max_attempts), latest))
 
 
 def precedence(attempt_no: str) -> Column:
@@ -57,28 +66,28 @@ def is_expired(feeds: Sequence[str], cutoff: datetime) -> Column:
 
 
 def _answer() -> Column:
-    body = F.coalesce(F.substring("response_body", 1, BODY_LIMIT), F.lit(""))
     return F.struct(
         "run_started_utc",
         F.col("attempt_no").alias("attempts"),
         "attempted_at_utc",
         "response_code",
-        body.alias("response_body"),
+        F.substring("response_body", 1, BODY_LIMIT).alias("response_body"),
     )
 
 
-def _entries(answers: DataFrame, deciding: Column) -> DataFrame:
+def _results(answers: DataFrame, deciding: Column) -> DataFrame:
     code, ended = F.col("response_code"), F.col("attempted_at_utc")
     return (
         answers.groupBy(*LEDGER_KEY)
-        .agg(deciding.alias("answer"))
-        .select(*LEDGER_KEY, "answer.*")
+        .agg(deciding.alias("answer"), F.max("attempt_no").alias("last_attempt"))
+        .select(*LEDGER_KEY, "answer.*", "last_attempt")
         .withColumns(
             {
                 "delivery_status": delivery_status(code),
+                "attempts": F.coalesce("attempts", "last_attempt"),
                 "sent_at_utc": F.when(is_accepted(code), ended),
                 "failed_at_utc": F.when(~is_accepted(code), ended),
             }
         )
-        .drop("attempted_at_utc")
+        .drop("attempted_at_utc", "last_attempt")
     )

@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulcast.feeds.base import Feed
 from haulcast.functions.responses import REJECTED, SENT, TRANSIENT
+from haulcast.operators.documents import document_index, keyed_rows
+from haulcast.operators.joins import join_skewed
+
+# How many characters of an answer's body the outcome of a row keeps.
+ROW_BODY_LIMIT = 2_000
 
 # Each outcome with the column of a run summary that counts it.
 COUNTERS = {
@@ -49,6 +55,36 @@ def outcomes_per_key(bookings: DataFrame) -> DataFrame:
     )
 
 
+def outcomes_per_row(feed: Feed, rows: DataFrame, results: DataFrame) -> DataFrame:
+    """Every extract row with its `outcome`, the `reason` for a skip, and a delivery's answer.
+
+    The first row of a key is the one that was delivered. Equal rows are counted and listed again
+    at the end, which singles out one of them without sorting the rows of a key.
+    """
+    identity = ["source_id", "order_id", *feed.tie_breakers]
+    counted = keyed_rows(feed, rows).groupBy(*identity, "ship_id", "natural_key", "skip_reason")
+    first_rows = document_index(feed, rows, carry=feed.tie_breakers).select(
+        "natural_key", F.struct(*identity).alias("first_row")
+    )
+    deliveries = first_rows.join(results, "natural_key")
+    listed = join_skewed(counted.count(), deliveries, "natural_key", "left").withColumn(
+        "copy", F.explode(F.sequence(F.lit(1), "count"))
+    )
+    is_invalid = F.col("skip_reason").isNotNull()
+    delivered = F.struct(*identity).eqNullSafe(F.col("first_row")) & (F.col("copy") == 1)
+    repeats = F.when(F.col("first_row").isNull(), "in_ledger").otherwise("same_run")
+    values = {
+        "outcome": F.when(is_invalid, "invalid")
+        .when(delivered, outcome_of(F.col("delivery_status")))
+        .otherwise("dedup"),
+        "reason": F.coalesce("skip_reason", F.when(~delivered, repeats)),
+        "response_code": F.when(delivered, F.col("response_code")),
+        "attempts": F.when(delivered, F.col("attempts")),
+        "response_body": F.when(delivered, F.substring("response_body", 1, ROW_BODY_LIMIT)),
+    }
+    return listed.withColumns(values).select(*identity, "ship_id", "natural_key", *values)
+
+
 def summarize(bookings: DataFrame, *by: str) -> DataFrame:
     """`run_status`, `rows_seen` and the five counters; without `by`, always exactly one row."""
     counters = {

@@ -10,9 +10,9 @@ from haulcast.functions.keys import natural_key
 from haulcast.operators.documents import drafts, render
 from haulcast.operators.ledger import unrecorded
 from haulcast.operators.ordered import scan_in_order
-from haulcast.plans.dispatch import run_label
 from haulcast.sources.files import Location
 from haulcast.sources.outbox import ReplacingOutbox
+from haulcast.sources.state import run_label
 
 BATCH_SIZE = 100
 

@@ -18,11 +18,11 @@ from haulcast.operators.documents import deliverable, drafts, quarantine_entries
 from haulcast.operators.joins import join_skewed
 from haulcast.operators.ledger import unrecorded, with_entries
 from haulcast.operators.references import latest_ship_ids
-from haulcast.plans.dispatch import deliver, not_in_ledger, record, run_label
-from haulcast.plans.feed_run import Deployment
+from haulcast.plans.dispatch import Deployment, deliver, not_in_ledger
+from haulcast.sources.literals import one_row
 from haulcast.sources.outbox import ENVELOPE, Outbox, ReplacingOutbox
 from haulcast.sources.scratch import Scratch, materialize
-from haulcast.sources.state import LEDGER, LEDGER_KEY, FeedState
+from haulcast.sources.state import LEDGER_KEY, FeedState, run_label
 
 CATCH_UPS = ("backfill", "late-ship-ids", "rejected")
 
@@ -52,13 +52,11 @@ def deliver_queued(
     feed: Feed, outbox: Outbox, deployment: Deployment, started: datetime
 ) -> dict[str, int]:
     """Deliver and record an outbox's unrecorded documents, and count them by their status."""
-    _, state, receiver, settings = deployment
+    state = deployment.state
     with Scratch(state.spark) as scratch:
         queued = scratch.keep(outbox.newest(feed.name).select(*ENVELOPE, "payload_json"))
         due = not_in_ledger(queued, feed, state)
-        delivered = deliver(feed, due, receiver, started, settings.max_attempts)
-        results = scratch.keep(delivered.select(*LEDGER))
-        record(results, state)
+        results = deliver(feed, due, deployment, started, scratch.folder / "results")
         return dict(results.groupBy("delivery_status").count().collect())
 
 
@@ -130,10 +128,13 @@ def redrive(feed: Feed, rows: DataFrame, state: FeedState, started: datetime) ->
     """Rebuild the feed's rejected documents, queue them, and then take them out of the ledger.
 
     Returns each rejected entry with its `disposition`: 'requeued', or 'no_source' if the sources
-    no longer yield its key. The outbox, not the sources, says which entries are taken out, so a
-    rerun with the same `started` completes a stopped one.
+    no longer yield its key. The outbox, not the sources, says which entries are taken out, and a
+    redrive that was stopped is completed under its own name, whenever the next one starts.
     """
-    outbox, label = state.redriven, run_label(started)
+    stopped = state.open_redrives.lookup(where=F.col("feed") == feed.name).first()
+    outbox, label = state.redriven, stopped.run if stopped else run_label(started)
+    note = one_row(state.spark, state.open_redrives.columns, {"feed": feed.name, "run": label})
+    state.open_redrives.upsert(note)
     is_rejected = (F.col("feed") == feed.name) & (F.col("delivery_status") == REJECTED)
     entries = state.ledger.read().where(is_rejected)
     rejected = materialize(entries.select(*LEDGER_KEY, "response_code"))
@@ -142,6 +143,7 @@ def redrive(feed: Feed, rows: DataFrame, state: FeedState, started: datetime) ->
     outbox.add(render(feed, rebuilt), feed.name, label, feed.file_order)
     requeued = outbox.read(feed.name, label)
     state.ledger.remove(rejected.join(requeued, "natural_key", "left_semi"))
+    state.open_redrives.remove(note)
 
     sourceless = rejected.join(requeued, "natural_key", "left_anti")
     disposition = F.when(F.col("payload_json").isNull(), "no_source").otherwise("requeued")

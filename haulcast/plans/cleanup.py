@@ -47,3 +47,15 @@ def clean_ledger(
     deleted = dict(report.where("rows_deleted > 0").select("feed", "rows_deleted").collect())
     log_event("cleanup_complete", cutoff=cutoff, deleted=deleted)
     return report.drop("cleaned_at_utc")
+
+
+def vacuum_ledger(state: FeedState, grace: timedelta) -> list[str]:
+    """Free what purged and replaced entries take, once they have been superseded for `grace`.
+
+    Only folders that this job wrote itself are removed. Those of earlier jobs are logged and
+    returned, and nothing reads them any more, so the owner of the storage can expire them.
+    """
+    state.ledger.compact()
+    expirable = state.ledger.vacuum(grace)
+    log_event("vacuum_complete", expirable=expirable)
+    return expirable

@@ -1,7 +1,9 @@
 """The steps between an extract and the ledger that scheduled runs and streams share."""
 
+from collections.abc import Iterator
 from datetime import datetime
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,31 +14,40 @@ from haulcast.feeds import Feed
 from haulcast.functions.responses import TRANSIENT
 from haulcast.functions.times import utc_day
 from haulcast.operators.documents import deliverable, quarantine_entries, render, triage
-from haulcast.operators.ledger import first_outcomes
+from haulcast.operators.filters import on_days_of
+from haulcast.operators.ledger import as_entries, delivery_results
+from haulcast.settings import Settings
+from haulcast.sources.files import Location
 from haulcast.sources.scratch import Scratch
-from haulcast.sources.state import FeedState
+from haulcast.sources.state import LEDGER, LEDGER_KEY, FeedState
+from haulcast.sources.stored_table import StoredTable
+from haulcast.sources.warehouse import Warehouse
+
+
+class Deployment(NamedTuple):
+    """Where the jobs read, what they remember, whom they deliver to, and by which settings."""
+
+    warehouse: Warehouse
+    state: FeedState
+    receiver: Receiver
+    settings: Settings
 
 
 class Queued(NamedTuple):
-    """All pulled rows, reduced by `triage`, and the outbox documents that are due."""
+    """All pulled rows, the same reduced by `triage`, and the outbox documents that are due."""
 
+    rows: DataFrame
     triaged: DataFrame
     documents: DataFrame
 
 
-def run_label(started: datetime) -> str:
-    """The name of a run's outbox folder."""
-    return f"{started:%Y%m%dT%H%M%S}"
-
-
 def not_in_ledger(rows: DataFrame, feed: Feed, state: FeedState) -> DataFrame:
     """The rows whose key the stored ledger does not hold for the feed.
 
     Only the rows' own event days are read, a few out of the months that the ledger keeps.
     """
-    days = rows.agg(F.collect_set(utc_day(F.col("event_time")).cast("string"))).first()[0]
     day = F.col("event_day")
-    relevant = (F.col("feed") == feed.name) & (day.isNull() | day.cast("string").isin(days))
+    relevant = (F.col("feed") == feed.name) & (day.isNull() | on_days_of(rows, "event_time", day))
     recorded = state.ledger.lookup(rows.select("natural_key"), relevant)
     return rows.join(recorded, "natural_key", "left_anti")
 
@@ -66,24 +77,47 @@ def queue(
     documents, _ = side_by_side(
         state.spark, write_outbox, lambda: state.quarantine.upsert(quarantine_entries(triaged))
     )
-    return Queued(triaged, documents)
+    return Queued(rows, triaged, documents)
 
 
 def deliver(
-    feed: Feed, documents: DataFrame, receiver: Receiver, started: datetime, max_attempts: int
+    feed: Feed, documents: DataFrame, deployment: Deployment, started: datetime, journal: Location
 ) -> DataFrame:
-    """The documents with their result in the ledger's columns; transient without a final one."""
-    entries = first_outcomes(receiver.answer(documents, feed.name, started), max_attempts)
-    results = documents.drop("feed").join(entries, "natural_key", "left")
-    return results.withColumns(
-        {
+    """Deliver all documents, a portion at a time, and record each portion before the next.
+
+    A stop therefore repeats one portion at most. The results are kept at `journal`, and a call
+    with the same journal delivers only the documents that have none there yet.
+
+    Returns:
+        The journal: every document's result in the ledger's columns, transient ones included.
+    """
+    _, state, receiver, settings = deployment
+    results = StoredTable(journal, LEDGER, LEDGER_KEY, compact_after=None)
+    if results.exists():
+        state.ledger.upsert(as_entries(results.read()))
+        documents = documents.join(results.read(), "natural_key", "left_anti")
+
+    for portion in _portions(documents, receiver.portion):
+        attempts = receiver.answer(portion, feed.name, started)
+        answered = portion.select("natural_key", "event_time").join(
+            delivery_results(attempts, settings.max_attempts), "natural_key", "left"
+        )
+        completed = {
             "feed": F.lit(feed.name),
             "delivery_status": F.coalesce("delivery_status", F.lit(TRANSIENT)),
             "event_day": utc_day(F.col("event_time")),
         }
-    )
-
-
-def record(results: DataFrame, state: FeedState) -> None:
-    """Enter the final results in the ledger."""
-    state.ledger.upsert(results.where(F.col("delivery_status") != TRANSIENT))
+        state.ledger.upsert(as_entries(results.upsert(answered.withColumns(completed))))
+    return results.read()
+
+
+def _portions(documents: DataFrame, size: int | None) -> Iterator[DataFrame]:
+    """The documents from the oldest event on, `size` at most at a time; all at once without one."""
+    if size is None:
+        yield documents
+        return
+    reader = documents.sparkSession.read.schema(documents.schema)
+    with Scratch(documents.sparkSession) as scratch:
+        ordered = documents.orderBy("event_time", "natural_key")
+        for file in sorted(scratch.keep(ordered, {"maxRecordsPerFile": str(size)}).inputFiles()):
+            yield reader.parquet(unquote(file))

@@ -2,37 +2,29 @@
 
 import logging
 from datetime import datetime
-from typing import Any, NamedTuple
+from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from haulcast.concurrency import side_by_side
-from haulcast.delivery.receivers import Receiver
 from haulcast.events import log_event
 from haulcast.feeds import Feed
 from haulcast.functions.responses import TRANSIENT
-from haulcast.functions.times import as_utc
+from haulcast.functions.times import as_utc, instant
 from haulcast.operators.candidates import count_candidates
 from haulcast.operators.filters import TimeWindow
-from haulcast.operators.outcomes import summarize, tally
+from haulcast.operators.outcomes import outcomes_per_row, summarize, tally
 from haulcast.operators.watermarks import read_cursor
 from haulcast.plans import dispatch
-from haulcast.settings import Settings
+from haulcast.plans.dispatch import Deployment
 from haulcast.sources.literals import one_row
 from haulcast.sources.scratch import Scratch
-from haulcast.sources.state import CANDIDATE_COUNTS, LEDGER, RUN_SUMMARY, FeedState
+from haulcast.sources.state import CANDIDATE_COUNTS, RUN_SUMMARY, run_label
 from haulcast.sources.warehouse import Warehouse
 
 
-class Deployment(NamedTuple):
-    """Where the jobs read, what they remember, whom they deliver to, and by which settings."""
-
-    warehouse: Warehouse
-    state: FeedState
-    receiver: Receiver
-    settings: Settings
-
-
 class FeedRun:
     """A run in its three steps: `queue`, `deliver` and `finish`.
 
@@ -45,7 +37,8 @@ class FeedRun:
         self, feed: Feed, deployment: Deployment, started: datetime, scratch: Scratch
     ) -> None:
         self._feed = feed
-        self._warehouse, self._state, self._receiver, self._settings = deployment
+        self._deployment = deployment
+        self._warehouse, self._state, _, self._settings = deployment
         self._started = as_utc(started)
         self._scratch = scratch
         self._summary: dict[str, Any] = {"feed": feed.name, "run_started_utc": self._started}
@@ -62,8 +55,9 @@ class FeedRun:
 
         def pull() -> dispatch.Queued:
             rows = feed.enrich(warehouse, settings.customers)
-            label = dispatch.run_label(self._started)
-            return dispatch.queue(feed, rows, state, label, self._scratch)
+            if settings.row_outcomes:
+                rows = self._scratch.keep(rows)
+            return dispatch.queue(feed, rows, state, run_label(self._started), self._scratch)
 
         queued, candidates = side_by_side(
             state.spark, pull, lambda: self._diagnose(warehouse, window)
@@ -73,17 +67,14 @@ class FeedRun:
 
     def deliver(self, queued: dispatch.Queued) -> DataFrame:
         """Deliver the due documents, write the ledger, and return the `tally` of all rows."""
-        delivered = dispatch.deliver(
-            self._feed, queued.documents, self._receiver, self._started, self._settings.max_attempts
+        journal = self._scratch.folder / uuid4().hex
+        results = dispatch.deliver(
+            self._feed, queued.documents, self._deployment, self._started, journal
         )
-        results = self._scratch.keep(delivered.select(*LEDGER))
+        if self._settings.row_outcomes:
+            self._store_outcomes(outcomes_per_row(self._feed, queued.rows, results))
         bookings = tally(queued.triaged, results)
-        _, counts = side_by_side(
-            self._state.spark,
-            lambda: dispatch.record(results, self._state),
-            lambda: summarize(bookings).first(),
-        )
-        self._summary.update(counts.asDict())
+        self._summary.update(summarize(bookings).first().asDict())
         return bookings
 
     def finish(self) -> dict[str, Any]:
@@ -97,6 +88,13 @@ class FeedRun:
         self._log("run_complete", logging.INFO if complete else logging.WARNING, **summary)
         return dict(summary)
 
+    def _store_outcomes(self, outcomes: DataFrame) -> None:
+        """A repeated run replaces its outcomes, as it does its summary."""
+        table = self._state.row_outcomes(self._feed.name, self._started)
+        absent = dict.fromkeys(table.columns.keys() - outcomes.columns, F.lit(None))
+        run = {"feed": F.lit(self._feed.name), "run_started_utc": instant(self._started)}
+        table.replace(outcomes.withColumns(absent | run))
+
     def _diagnose(self, warehouse: Warehouse, window: TimeWindow) -> dict[str, int | None]:
         """The candidate counts. They only inform, so a failure is logged and the run goes on."""
         try:

@@ -1,23 +1,52 @@
 """Bringing the ledger up to date from a log of attempts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulcast.feeds import FEEDS
+from haulcast.functions.times import utc_day
+from haulcast.operators.documents import valid_rows
+from haulcast.operators.filters import on_days_of
+from haulcast.operators.joins import join_skewed, union_all
 from haulcast.operators.ledger import latest_outcomes, precedence
 from haulcast.plans.merging import merge_newer
 from haulcast.settings import MAX_ATTEMPTS
 from haulcast.sources.schemas import TABLES
 from haulcast.sources.state import LEDGER_KEY, LEDGER_ORIGIN, FeedState
+from haulcast.sources.warehouse import Warehouse
+
+
+def with_event_days(rows: DataFrame, warehouse: Warehouse, customers: Sequence[str]) -> DataFrame:
+    """Ledger entries or attempts with the `event_day` of their key; null if it has no source row.
+
+    This keys the whole history, so it is for taking over a ledger, not for every run.
+    """
+    day = utc_day(F.col("event_time")).alias("event_day")
+    days = union_all(
+        valid_rows(feed, feed.extract(warehouse, customers)).select(*LEDGER_KEY, day)
+        for feed in FEEDS.values()
+    )
+    return join_skewed(rows, days.distinct(), LEDGER_KEY, "left")
 
 
 def merge_attempts(state: FeedState, attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> None:
     """Let each document's latest final result replace or create its entry.
 
     An entry remembers the run and attempt that decided it, so the attempts may be merged in any
-    order, in parts, and more than once.
+    order, in parts, and more than once. A replaced entry keeps its day. If the attempts have an
+    `event_day`, new entries get it, and if all have one, no other days of the ledger are read.
     """
-    entries = latest_outcomes(attempts, max_attempts).selectExpr("*", "date(NULL) AS event_day")
-    merge_newer(state.ledger, entries, precedence("attempts"))
+    entries, day, relevant = latest_outcomes(attempts, max_attempts), F.col("event_day"), None
+    if "event_day" in attempts.columns:
+        days = attempts.groupBy(*LEDGER_KEY).agg(F.max(day).alias("event_day"))
+        entries = entries.join(days, LEDGER_KEY)
+        if attempts.where(day.isNull()).isEmpty():
+            relevant = day.isNull() | on_days_of(attempts, "event_day", day)
+    else:
+        entries = entries.withColumn("event_day", F.lit(None).cast("date"))
+    merge_newer(state.ledger, entries, precedence("attempts"), ["event_day"], relevant)
 
 
 def ledger_changes(before: DataFrame, after: DataFrame) -> DataFrame:

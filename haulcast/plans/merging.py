@@ -1,5 +1,7 @@
 """Merging rows into a stored table so that order and repetition do not matter."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,13 +9,28 @@ from haulcast.sources.scratch import Scratch
 from haulcast.sources.stored_table import StoredTable
 
 
-def merge_newer(table: StoredTable, rows: DataFrame, recency: Column) -> None:
-    """Upsert those of `rows`, one per key, that are new or exceed the stored row in `recency`."""
+def merge_newer(
+    table: StoredTable,
+    rows: DataFrame,
+    recency: Column,
+    inherit: Sequence[str] = (),
+    where: Column | None = None,
+) -> None:
+    """Upsert those of `rows`, one per key, that are new or exceed the stored row in `recency`.
+
+    Args:
+        inherit: columns in which a stored value that is not null outlasts its row.
+        where: a condition that all stored rows with these keys are known to meet.
+    """
     if not table.exists():
         table.upsert(rows)
         return
     with Scratch(table.spark) as scratch:
         rows = scratch.keep(rows)
-        stored = table.lookup(rows.select(*table.key)).select(*table.key, recency.alias("_stored"))
-        compared = rows.join(stored, table.key, "left")
-        table.upsert(compared.where(F.col("_stored").isNull() | (recency > F.col("_stored"))))
+        values = F.struct(recency.alias("recency"), *inherit).alias("_stored")
+        known = table.lookup(rows.select(*table.key), where).select(*table.key, values)
+        stored = F.col("_stored")
+        newer = rows.join(known, table.key, "left").where(
+            stored.isNull() | (recency > stored["recency"])
+        )
+        table.upsert(newer.withColumns({name: F.coalesce(stored[name], name) for name in inherit}))

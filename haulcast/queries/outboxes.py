@@ -17,7 +17,7 @@ from haulcast.queries.scenario import (
 )
 from haulcast.sources.outbox import ReplacingOutbox
 from haulcast.sources.scratch import Scratch
-from haulcast.sources.state import FeedState
+from haulcast.sources.state import FeedState, run_label
 from haulcast.sources.warehouse import Warehouse
 
 _TIME = "time STRUCT<dateTime STRING>"
@@ -92,7 +92,7 @@ def custom_feed_plugin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue a third feed, crew assignments, through the shared steps, and show each row's fate."""
     feed, warehouse = AssignmentFeed(), Warehouse.from_folder(spark, data_dir)
     rows, state = feed.extract(warehouse, CUSTOMERS), ledger_copy(spark, warehouse)
-    queued = dispatch.queue(feed, rows, state, dispatch.run_label(RESUME_AT), Scratch(spark))
+    queued = dispatch.queue(feed, rows, state, run_label(RESUME_AT), Scratch(spark))
     outcome = (
         F.when(F.col("natural_key").isNull(), "invalid")
         .when(F.col("payload_json").isNull(), "dedup")

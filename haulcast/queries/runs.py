@@ -1,5 +1,6 @@
 """Whole scheduled jobs, with their stored state."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,9 +11,12 @@ from haulcast.delivery.receivers import RecordedAnswers
 from haulcast.feeds import MILESTONE, TRACE, Feed
 from haulcast.functions.times import instant
 from haulcast.operators.joins import join_skewed, union_all
+from haulcast.operators.ledger import terminal_time
 from haulcast.operators.outcomes import outcomes_per_key
-from haulcast.plans.cleanup import clean_ledger
-from haulcast.plans.feed_run import Deployment, FeedRun, run_feed
+from haulcast.plans.cleanup import clean_ledger, vacuum_ledger
+from haulcast.plans.dispatch import Deployment
+from haulcast.plans.feed_run import FeedRun, run_feed
+from haulcast.plans.ledger_merge import merge_attempts
 from haulcast.queries.scenario import (
     CUSTOMER_SETTING,
     RESUME_AT,
@@ -40,6 +44,18 @@ def milestone_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return _single_run(spark, data_dir, MILESTONE)
 
 
+def row_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run both feeds once, and list what became of every row that they pulled."""
+    settings = replace(SETTINGS, row_outcomes=True)
+    deployment = resumed_deployment(spark, data_dir)._replace(settings=settings)
+
+    def run(feed: Feed) -> DataFrame:
+        run_feed(feed, deployment, RESUME_AT)
+        return deployment.state.row_outcomes(feed.name, RESUME_AT).read()
+
+    return both_feeds(spark, run)
+
+
 def first_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start both feeds where there is no ledger and no watermark yet."""
     warehouse, state = Warehouse.from_folder(spark, data_dir), FeedState(new_location(spark))
@@ -60,7 +76,7 @@ def first_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trace_replay_after_stall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three trace runs in a row: a transient failure holds the watermark until a replay works."""
-    deployment = resumed_deployment(spark, data_dir)
+    deployment = resumed_deployment(spark, data_dir, dated=True)
     for minutes in (0, 15, 30):
         run_feed(TRACE, deployment, RESUME_AT + timedelta(minutes=minutes))
     summaries = deployment.state.runs.read()
@@ -69,7 +85,7 @@ def trace_replay_after_stall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def milestone_hourly_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five hourly runs with overlapping windows, and which of them recorded each new key."""
-    deployment = resumed_deployment(spark, data_dir)
+    deployment = resumed_deployment(spark, data_dir, dated=True)
     for hours in range(5):
         run_feed(MILESTONE, deployment, RESUME_AT + timedelta(hours=hours))
     state = deployment.state
@@ -108,6 +124,25 @@ def ledger_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_ledger(state, CLEANUP_AT, SETTINGS.retention)
 
 
+def ledger_vacuum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge results into the ledger, purge it, free its old files, and list what any file holds."""
+    warehouse = Warehouse.from_folder(spark, data_dir)
+    state = ledger_copy(spark, warehouse)
+    merge_attempts(state, warehouse["delivery_attempts"])
+    clean_ledger(state, CLEANUP_AT, SETTINGS.retention)
+    vacuum_ledger(state, grace=timedelta(0))
+    return (
+        state.ledger.stored_rows()
+        .groupBy("feed", "natural_key")
+        .agg(
+            F.max("delivery_status").alias("delivery_status"),
+            F.max("response_code").alias("response_code"),
+            F.max(terminal_time()).alias("terminal_at_utc"),
+            F.count("*").alias("stored_copies"),
+        )
+    )
+
+
 def job_entry_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """Call the command for each of the three jobs on one state, and report what they stored."""
     state = resumed_deployment(spark, data_dir).state

@@ -11,7 +11,8 @@ from haulcast.delivery.receivers import RecordedAnswers
 from haulcast.feeds import FEEDS, Feed
 from haulcast.operators.joins import union_all
 from haulcast.operators.watermarks import Cursor, read_cursor
-from haulcast.plans.feed_run import Deployment
+from haulcast.plans.dispatch import Deployment
+from haulcast.plans.ledger_merge import with_event_days
 from haulcast.settings import Settings, parse_customer_codes
 from haulcast.sources.files import Location
 from haulcast.sources.scratch import Scratch
@@ -41,11 +42,18 @@ def ledger_copy(spark: SparkSession, warehouse: Warehouse) -> FeedState:
     return state
 
 
-def resumed_deployment(spark: SparkSession, data_dir: str) -> Deployment:
-    """A deployment on a copy of the given ledger and watermarks, with the recorded answers."""
+def resumed_deployment(spark: SparkSession, data_dir: str, dated: bool = False) -> Deployment:
+    """A deployment on a copy of the given ledger and watermarks, with the recorded answers.
+
+    A `dated` copy is divided by event day. That takes one pass over the history and saves every
+    later run most of the ledger, so it is for more than one run.
+    """
     warehouse = Warehouse.from_folder(spark, data_dir)
     state = FeedState(new_location(spark))
-    state.take_over(warehouse["delivery_ledger"], warehouse["feed_watermarks"])
+    ledger = warehouse["delivery_ledger"]
+    if dated:
+        ledger = with_event_days(ledger, warehouse, CUSTOMERS)
+    state.take_over(ledger, warehouse["feed_watermarks"])
     return Deployment(warehouse, state, RecordedAnswers(warehouse["delivery_attempts"]), SETTINGS)
 
 

@@ -7,6 +7,7 @@ MAX_ATTEMPTS = 5
 OVERLAP = timedelta(minutes=5)
 LOOKBACK = timedelta(hours=72)
 RETENTION = timedelta(days=180)
+GRACE = timedelta(days=1)
 
 
 def parse_customer_codes(text: str) -> tuple[str, ...]:
@@ -28,6 +29,8 @@ class Settings:
         retention: how long the ledger remembers a document.
         max_attempts: how often one run tries a document before giving up on it.
         diagnostics: whether a run also counts the rows lost for lack of a Ship ID.
+        row_outcomes: whether a run also stores what became of each row it pulled.
+        grace: how long superseded ledger files stay for the jobs that may still be reading them.
     """
 
     customers: tuple[str, ...]
@@ -36,12 +39,16 @@ class Settings:
     retention: timedelta = RETENTION
     max_attempts: int = MAX_ATTEMPTS
     diagnostics: bool = True
+    row_outcomes: bool = False
+    grace: timedelta = GRACE
 
     def __post_init__(self) -> None:
         if isinstance(self.customers, str) or not self.customers:
             raise ValueError("customers must be a non-empty sequence of codes")
         if self.overlap < timedelta(0) or self.lookback <= timedelta(0):
             raise ValueError("overlap must not be negative and lookback must be positive")
+        if self.grace < timedelta(0):
+            raise ValueError("grace must not be negative")
         if self.max_attempts < 1:
             raise ValueError("max_attempts must be at least 1")
         if self.retention <= self.lookback + self.overlap:

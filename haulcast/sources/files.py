@@ -1,6 +1,7 @@
 """Folders on whatever file system the cluster uses: HDFS, an object store or a local disk."""
 
 from collections.abc import Iterator
+from datetime import UTC, datetime
 from typing import Self
 
 from pyspark.sql import SparkSession
@@ -20,6 +21,11 @@ class Location:
         file_system, path = self.hadoop_handle()
         return file_system.exists(path)
 
+    def modified_at(self) -> datetime:
+        file_system, path = self.hadoop_handle()
+        milliseconds = file_system.getFileStatus(path).getModificationTime()
+        return datetime.fromtimestamp(milliseconds / 1000, UTC)
+
     def names_descending(self) -> Iterator[str]:
         """The names in this folder from last to first; none if it does not exist."""
         file_system, pattern = (self / "*").hadoop_handle()

@@ -53,6 +53,21 @@ RUN_SUMMARY = {
     **CANDIDATE_COUNTS,
 }
 
+ROW_OUTCOME = {
+    "feed": "string",
+    "run_started_utc": "timestamp_ntz",
+    "source_id": "bigint",
+    "order_id": "bigint",
+    "driver_assignment_id": "bigint",
+    "ship_id": "string",
+    "natural_key": "string",
+    "outcome": "string",
+    "reason": "string",
+    "response_code": "int",
+    "attempts": "int",
+    "response_body": "string",
+}
+
 CLEANUP_SUMMARY = {
     "cleaned_at_utc": "timestamp_ntz",
     "feed": "string",
@@ -71,25 +86,30 @@ LATE_SHIP_ID = {
 }
 
 
+def run_label(started: datetime) -> str:
+    """The name of a run's folders."""
+    return f"{started:%Y%m%dT%H%M%S}"
+
+
 class FeedState:
     """The stored tables of one deployment, all under one location."""
 
     def __init__(self, location: Location) -> None:
         self.spark = location.spark
         self.location = location
-        # The large tables are compacted about weekly; the cleanup job also rewrites the ledger.
+        # No run rewrites the two large tables; the compaction and cleanup jobs do.
         self.ledger = StoredTable(
             location / "ledger",
             LEDGER,
             LEDGER_KEY,
             divide_by=["feed", "event_day"],
-            compact_after=1000,
+            compact_after=None,
         )
         self.quarantine = StoredTable(
             location / "quarantine",
             QUARANTINE,
             ["source_id", "order_id", "feed"],
-            compact_after=1000,
+            compact_after=None,
         )
         self.watermarks = StoredTable(location / "watermarks", TABLES["feed_watermarks"], ["feed"])
         self.runs = StoredTable(location / "runs", RUN_SUMMARY, RUN_KEY)
@@ -100,13 +120,28 @@ class FeedState:
         self.backfilled = GrowingOutbox(location / "backfilled", division="event_day")
         self.recovered = GrowingOutbox(location / "recovered", envelope=ENVELOPE | LATE_SHIP_ID)
         self.redriven = GrowingOutbox(location / "redriven", envelope=ENVELOPE | REJECTION)
+        self.open_redrives = StoredTable(
+            location / "open_redrives", {"feed": "string", "run": "string"}, ["feed"]
+        )
+
+    def row_outcomes(self, feed: str, run_started: datetime) -> StoredTable:
+        """What became of each row that one run pulled."""
+        folder = self.location / "row_outcomes" / f"feed={feed}" / f"run={run_label(run_started)}"
+        return StoredTable(folder, ROW_OUTCOME)
+
+    def compact(self) -> None:
+        """Fold the folders that runs added to the large tables, which keeps lookups quick."""
+        side_by_side(self.spark, self.ledger.compact, self.quarantine.compact)
 
     def create(self) -> None:
         """Create the ledger and the watermark table where they are missing."""
         side_by_side(self.spark, self.ledger.create, self.watermarks.create)
 
     def take_over(self, ledger: DataFrame, watermarks: DataFrame | None = None) -> None:
-        """Start from the ledger, and if given the watermarks, of an earlier deployment."""
+        """Start from the ledger, and if given the watermarks, of an earlier deployment.
+
+        Every later run reads the entries that lack an `event_day`; `with_event_days` adds it.
+        """
         entries = ledger.withColumns(dict.fromkeys(LEDGER.keys() - ledger.columns, F.lit(None)))
         writes = [lambda: self.ledger.replace(entries)]
         if watermarks is not None:

@@ -1,6 +1,7 @@
 """A keyed Parquet table that a stopped job cannot leave half changed."""
 
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -36,15 +37,16 @@ class _Commit(NamedTuple):
 class StoredTable:
     """A snapshot and the changes made since, each in a folder of its own.
 
-    A write counts once its empty marker file exists in `_commits`, and nothing is overwritten
-    or deleted. So a stop at any point leaves the previous contents, and an upsert costs as much
-    as the rows it changes. Jobs may write at the same time if they change different keys.
+    A write counts once its empty marker file exists in `_commits`, and nothing is overwritten.
+    So a stop at any point leaves the previous contents, and an upsert costs as much as the rows
+    it changes. Jobs may write at the same time if they change different keys.
 
     Args:
         key: the columns that identify a row; a table without any can only be replaced.
         divide_by: the columns by which each write is divided into folders. Spark gives null and
             empty text the same folder, so null text in these columns is read back as empty.
-        compact_after: the number of changes after which they are folded into a new snapshot.
+        compact_after: the number of changes after which an upsert folds them into a new snapshot.
+            A large table has none, and leaves that to a job that calls `compact`.
     """
 
     def __init__(
@@ -53,7 +55,7 @@ class StoredTable:
         columns: Columns,
         key: Sequence[str] = (),
         divide_by: Sequence[str] = (),
-        compact_after: int = 30,
+        compact_after: int | None = 30,
     ) -> None:
         self.spark = location.spark
         self.location = location
@@ -62,6 +64,7 @@ class StoredTable:
         self._divide_by = list(divide_by)
         self._compact_after = compact_after
         self._markers = location / "_commits"
+        self._own_folders: set[str] = set()
 
     def exists(self) -> bool:
         return bool(self._live())
@@ -89,15 +92,19 @@ class StoredTable:
             found = found.join(keys, keys.columns, "left_semi")
         return self._present(self._latest(found) if len(live) > 1 else found)
 
-    def upsert(self, rows: DataFrame, remove: DataFrame | None = None) -> None:
-        """Insert or replace `rows` and drop the keys in `remove`; no key may come twice."""
+    def upsert(self, rows: DataFrame, remove: DataFrame | None = None) -> DataFrame:
+        """Insert or replace `rows` and drop the keys in `remove`; no key may come twice.
+
+        Returns `rows` as they were stored.
+        """
         changes = self._rows(rows)
         if remove is not None:
             removals = remove.select(*self.key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._publish(self._write(changes), covers=None)
-        if len(self._live()) > self._compact_after:
-            self.rewrite(lambda current: current)
+        commit = self._publish(self._write(changes), covers=None)
+        if self._compact_after and len(self._live()) > self._compact_after:
+            self.compact()
+        return self._present(self._scan([commit]))
 
     def remove(self, keys: DataFrame) -> None:
         self.upsert(self._scan([]), remove=keys)
@@ -118,11 +125,52 @@ class StoredTable:
                 break
         self._publish(folder, covers)
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that new readers no longer use and that housekeeping may expire."""
+    def compact(self) -> None:
+        """Fold the changes into a new snapshot, if there are any."""
+        if not all(commit.is_snapshot for commit in self._live()):
+            self.rewrite(lambda current: current)
+
+    def superseded_folders(self, grace: timedelta = timedelta(0)) -> list[str]:
+        """The folders that readers who began less than `grace` ago do not use."""
+        return [self._uri(commit.folder) for commit in self._superseded(grace)]
+
+    def vacuum(self, grace: timedelta) -> list[str]:
+        """Remove those `superseded_folders` that this very object wrote, with their markers.
+
+        A job never deletes what it did not make itself. The folders of earlier jobs are returned
+        instead, for the owner of the storage to expire.
+        """
+        for commit in self._superseded(grace):
+            if commit.folder in self._own_folders:
+                for own in (self.location / f"commit={commit.folder}", self._markers / commit.marker):
+                    file_system, path = own.hadoop_handle()
+                    file_system.delete(path, True)
+        return self.superseded_folders(grace)
+
+    def stored_rows(self) -> DataFrame:
+        """The rows of every data file under the location, superseded or not."""
+        names = (name for name in self.location.names_descending() if name.startswith("commit="))
+        folders = [_Commit(0, None, name.removeprefix("commit=")) for name in names]
+        return self._scan(folders).select(*self.columns)
+
+    def _superseded(self, grace: timedelta) -> list[_Commit]:
         commits = [_Commit.parse(marker) for marker in self._markers.names_descending()]
-        live = set(self._live())
-        return [self._uri(commit.folder) for commit in commits if commit not in live]
+        now = datetime.now(UTC)
+        settled = (
+            commit.covers
+            for commit in commits
+            if commit.is_snapshot
+            and (not grace or now - (self._markers / commit.marker).modified_at() >= grace)
+        )
+        covered, live = next(settled, 0), self._live()
+        present = set(self.location.names_descending())
+        return [
+            commit
+            for commit in commits
+            if commit.number <= covered
+            and commit not in live
+            and f"commit={commit.folder}" in present
+        ]
 
     def _live(self) -> list[_Commit]:
         """The newest snapshot and the changes that it does not cover."""
@@ -143,10 +191,13 @@ class StoredTable:
     def _write(self, rows: DataFrame) -> str:
         folder = f"{self._last_number() + 1:010d}-{uuid4().hex[:12]}"
         rows.write.partitionBy(*self._divide_by).parquet(self._uri(folder))
+        self._own_folders.add(folder)
         return folder
 
-    def _publish(self, folder: str, covers: int | None) -> None:
-        (self._markers / _Commit(self._last_number() + 1, covers, folder).marker).make_empty_file()
+    def _publish(self, folder: str, covers: int | None) -> _Commit:
+        commit = _Commit(self._last_number() + 1, covers, folder)
+        (self._markers / commit.marker).make_empty_file()
+        return commit
 
     def _uri(self, folder: str) -> str:
         return (self.location / f"commit={folder}").uri

@@ -1,6 +1,7 @@
 """A feed as a continuous job."""
 
 from datetime import UTC, datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +13,17 @@ from haulcast.operators.joins import union_all
 from haulcast.operators.ledger import with_entries
 from haulcast.operators.outcomes import outcome_of, summarize, tally
 from haulcast.plans import dispatch
-from haulcast.plans.feed_run import Deployment
+from haulcast.plans.dispatch import Deployment
+from haulcast.sources.literals import no_rows
 from haulcast.sources.outbox import ENVELOPE
+from haulcast.sources.schemas import TABLES
 from haulcast.sources.scratch import Scratch
 from haulcast.sources.state import RUN_COUNTS
 from haulcast.sources.stored_table import StoredTable
-from haulcast.streaming.base import StreamJob, extract_batch
+from haulcast.streaming.base import StreamJob, extract_batch, run_available
+
+# Batch numbers start anew with every new checkpoint, and so does the query's id.
+_BATCH_KEY = {"query_id": "string", "batch_id": "bigint"}
 
 
 class FeedStream(StreamJob):
@@ -25,42 +31,35 @@ class FeedStream(StreamJob):
 
     Saved progress takes the place of the watermark, so no row is too late. A stream cannot
     replay a window, so documents that failed transiently wait in `pending` and are delivered
-    again with every later batch. `summaries` gets one row per batch, as its last write.
+    again with every later batch. A batch stores its delivery results first and derives the
+    ledger, `pending` and its row in `summaries` from them, so a repeat changes none of these.
     """
 
     def __init__(self, feed: Feed, deployment: Deployment) -> None:
         super().__init__(deployment.state.location / "streams" / feed.name)
         self._feed = feed
         self._deployment = deployment
+        self._batches_applied = 0
         self.pending = StoredTable(self.location / "pending", ENVELOPE | {"payload_json": "string"})
         self.summaries = StoredTable(
-            self.location / "summaries", {"batch_id": "bigint", **RUN_COUNTS}, ["batch_id"]
+            self.location / "summaries", _BATCH_KEY | RUN_COUNTS, list(_BATCH_KEY)
         )
 
     def prepare(self, source_rows: DataFrame) -> DataFrame:
         return source_rows
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self._is_done(batch_id):
-            return
-        feed = self._feed
-        warehouse, state, receiver, settings = self._deployment
-        waiting, now = self.pending.read(), as_utc(datetime.now(UTC))
-        with Scratch(self.spark) as scratch:
-            rows = extract_batch(feed, batch, warehouse, settings.customers, scratch)
-            queued = dispatch.queue(feed, rows, state, f"batch-{batch_id:08d}", scratch, waiting)
-            retried = dispatch.not_in_ledger(waiting, feed, state)
-            due = union_all([queued.documents, retried.withColumn("retried", F.lit(True))])
-            delivered = dispatch.deliver(feed, due, receiver, now, settings.max_attempts)
-            results = scratch.keep(delivered)
-
-            dispatch.record(results, state)
-            self.pending.replace(results.where(F.col("delivery_status") == TRANSIENT))
+        query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        self._process(batch, query_id or "direct", batch_id)
+        self._batches_applied += 1
 
-            retries = results.where("retried").selectExpr("natural_key", "1 AS copies")
-            seen = union_all([queued.triaged, retries])
-            summary = summarize(tally(seen, results))
-            self.summaries.upsert(summary.withColumn("batch_id", F.lit(batch_id)))
+    def run_once(self, source_rows: DataFrame) -> None:
+        """Process what has arrived and stop. If nothing has, retry the pending documents."""
+        before = self._batches_applied
+        run_available(self.writer(source_rows))
+        if self._batches_applied == before and not self.pending.read().isEmpty():
+            nothing = no_rows(self.spark, TABLES[self._feed.source_table])
+            self._process(nothing, f"idle-{uuid4()}", 0)
 
     def queued_documents(self) -> DataFrame:
         """The feed's outbox, each document with its `outcome`: sent, dlq or pending."""
@@ -70,6 +69,24 @@ class FeedStream(StreamJob):
             "natural_key", "ship_id", "event_time", outcome.alias("outcome"), "payload_json"
         )
 
-    def _is_done(self, batch_id: int) -> bool:
-        summary = self.summaries.read().where(F.col("batch_id") == batch_id)
-        return self.summaries.exists() and not summary.isEmpty()
+    def _process(self, batch: DataFrame, query_id: str, batch_id: int) -> None:
+        feed, deployment, label = self._feed, self._deployment, f"{query_id}-{batch_id:08d}"
+        warehouse, state, _, settings = deployment
+        waiting, now = self.pending.read(), as_utc(datetime.now(UTC))
+        with Scratch(self.spark) as scratch:
+            rows = extract_batch(feed, batch, warehouse, settings.customers, scratch)
+            triaged = dispatch.queue(feed, rows, state, label, scratch, waiting).triaged
+            own = state.outbox.read(feed.name, label).select(*waiting.columns)
+            documents = own.unionByName(waiting.join(own, "natural_key", "left_anti"))
+            due = dispatch.not_in_ledger(documents, feed, state)
+            results = dispatch.deliver(feed, due, deployment, now, self.location / "results" / label)
+
+            failed = results.where(F.col("delivery_status") == TRANSIENT)
+            self.pending.replace(documents.join(failed, "natural_key", "left_semi"))
+
+            # A document that none of this batch's rows queued counts as one more row seen.
+            pulled = own.join(triaged, "natural_key", "left_semi")
+            retries = results.join(pulled, "natural_key", "left_anti")
+            seen = union_all([triaged, retries.selectExpr("natural_key", "1 AS copies")])
+            key = {"query_id": F.lit(query_id), "batch_id": F.lit(batch_id)}
+            self.summaries.upsert(summarize(tally(seen, results)).withColumns(key))

@@ -109,6 +109,8 @@ def warehouse(spark: SparkSession, **tables: Sequence[Mapping]) -> Warehouse:
 class ScriptedReceiver:
     """Answers each key with its entry in `codes`, else with 200, and notes what it was sent."""
 
+    portion: int | None = None
+
     def __init__(self, codes: Mapping[str, int | None] | None = None) -> None:
         self.codes = dict(codes or {})
         self.received: list[str] = []

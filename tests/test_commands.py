@@ -40,6 +40,29 @@ def test_settings_come_from_the_environment_unless_given(spark, location, monkey
     assert rows_of(state.ledger.read(), "natural_key") == [("9",)]
 
 
+def test_taking_over_dates_the_ledger_and_only_compacting_rewrites_it(
+    spark, location, monkeypatch, caplog
+):
+    tables = warehouse(
+        spark,
+        tracking_updates=[{}, {"trailer_number": "T2"}],
+        delivery_ledger=[{"natural_key": trace_key()}],
+    )
+    monkeypatch.setattr(cli, "_warehouse", lambda *_: tables)
+    monkeypatch.setattr(cli, "_receiver", lambda *_: ScriptedReceiver())
+    ledger = FeedState(location).ledger
+
+    def call(job, *more):
+        options = [f"--state={location.uri}", "--customers=ACME", f"--now={at(0)}", *more]
+        return cli.main([job, *options], spark)
+
+    assert call("take-over", "--log-level=warning") == 0 and not caplog.messages
+    assert call("take-over") == 1 and "already has a ledger" in caplog.text
+    assert call("trace") == 0 and "run_complete" in caplog.text and not ledger.superseded_folders()
+    assert call("compact") == 0 and len(ledger.superseded_folders()) == 2
+    assert rows_of(ledger.read(), "event_day") == [(at(0).date(),)] * 2
+
+
 def test_catching_up_delivers_what_scheduled_runs_cannot_reach(spark, location, monkeypatch):
     def ping(trailer, days_ago):
         return {"trailer_number": trailer, "updated_at_utc": at(-1440 * days_ago)}

@@ -2,16 +2,19 @@
 
 import http.client
 import time
+from collections import Counter
 from unittest.mock import Mock
 
 import pytest
 
-from haulcast.delivery.posting import HttpTransport, PostingPolicy, post_document
+from haulcast.delivery.posting import UNEXPECTED_ERROR, HttpTransport, PostingPolicy, post_document
 from haulcast.delivery.receivers import LiveReceiver
 from haulcast.feeds import TRACE
-from haulcast.plans.feed_run import Deployment, run_feed
+from haulcast.plans.dispatch import Deployment
+from haulcast.plans.feed_run import run_feed
 from haulcast.sources.state import FeedState
-from tests.builders import NOW, SETTINGS, trace_key, warehouse
+from tests.builders import NOW, SETTINGS, at, trace_key, warehouse
+from tests.support import rows_of
 
 DOCUMENT = {"natural_key": "k", "endpoint": "/loads/trace-requests", "payload_json": '{"a":"é"}'}
 
@@ -41,8 +44,7 @@ def test_waits_grow_up_to_their_limit_and_attempts_end():
 
 
 def test_a_programming_error_is_not_taken_for_an_outage():
-    with pytest.raises(KeyError):
-        attempts_for(KeyError("bug"))
+    assert attempts_for(KeyError("bug"), 200) == ([UNEXPECTED_ERROR], [])
 
 
 def test_http_requests_share_a_connection_until_it_breaks(monkeypatch):
@@ -91,3 +93,42 @@ def test_a_run_posts_from_the_executors_within_the_limit_in_flight(spark, locati
     assert len(posts) == receiver.attempts().count() == 39 + 5
     assert max(sum(a <= began < b for a, b in posts) for began, _ in posts) <= 3
     assert state.ledger.read().first().response_body == "/loads/trace-requests"
+
+
+def test_a_stop_while_posting_repeats_one_portion_and_an_error_blocks_nothing(
+    spark, location, tmp_path, monkeypatch
+):
+    keys, journal = [trace_key(time=at(n - 10)) for n in range(10)], tmp_path / "journal"
+
+    class Transport:
+        def post(self, endpoint, natural_key, body):
+            with journal.open("a") as lines:
+                lines.write(f"{natural_key}\n")
+            if natural_key == keys[1]:
+                raise ValueError("cannot encode")
+            return 200, ""
+
+        def close(self):
+            pass
+
+    def die_in_the_second_portion(*args):
+        attempts = answer(*args)
+        if len(journal.read_text().split()) > 4:
+            raise InterruptedError
+        return attempts
+
+    pings = [{"source_created_at_utc": at(n - 10)} for n in range(10)]
+    receiver = LiveReceiver(Transport(), location / "attempts", PostingPolicy(portion=4))
+    state, answer = FeedState(location), LiveReceiver.answer
+    deployment = Deployment(warehouse(spark, tracking_updates=pings), state, receiver, SETTINGS)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(LiveReceiver, "answer", die_in_the_second_portion)
+        run_feed(TRACE, deployment, NOW)
+    assert rows_of(state.ledger.read(), "natural_key") == [(key,) for key in sorted(keys[:4])]
+
+    assert run_feed(TRACE, deployment, at(1))["run_status"] == "success"
+    assert Counter(journal.read_text().split()) == Counter(keys + keys[4:8])
+    rejected = state.ledger.read().where("delivery_status <> 'sent'")
+    assert rows_of(rejected, "natural_key", "response_body") == [
+        (keys[1], "ValueError: cannot encode")
+    ]

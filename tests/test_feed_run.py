@@ -11,9 +11,11 @@ import pytest
 from haulcast.feeds import MILESTONE, TRACE
 from haulcast.feeds.assignment import AssignmentFeed
 from haulcast.operators.logs import parse_logs
+from haulcast.operators.outcomes import summarize
 from haulcast.operators.watermarks import read_cursor
 from haulcast.plans import feed_run
-from haulcast.plans.feed_run import Deployment, FeedRun, run_feed
+from haulcast.plans.dispatch import Deployment
+from haulcast.plans.feed_run import FeedRun, run_feed
 from haulcast.settings import Settings, parse_customer_codes
 from haulcast.sources.scratch import Scratch
 from haulcast.sources.state import CANDIDATE_COUNTS, RUN_COUNTS, FeedState
@@ -104,6 +106,30 @@ def test_a_run_stopped_between_its_writes_delivers_nothing_twice(spark, state):
         assert times == sorted(times)
 
 
+def test_row_outcomes_add_up_to_the_summary_and_are_replaced_by_a_rerun(spark, state):
+    repeated = {"tracking_update_id": 1}
+    pings = [repeated, repeated, *trailers("known", "busy"), {"source_created_at_timezone": "?"}]
+    state.take_over(table(spark, "delivery_ledger", [{"natural_key": trace_key("known")}]))
+    receiver = ScriptedReceiver({trace_key("busy"): 503})
+    settings = replace(SETTINGS, row_outcomes=True)
+    deployment = Deployment(warehouse(spark, tracking_updates=pings), state, receiver, settings)
+
+    def run():
+        summary = run_feed(TRACE, deployment, NOW)
+        stored = state.row_outcomes("trace", NOW).read()
+        assert counts(summarize(stored.selectExpr("*", "1 AS row_count")).first()) == counts(summary)
+        return rows_of(stored, "source_id", "outcome", "reason", "response_code", "attempts")
+
+    assert run() == [
+        (1, "dedup", "same_run", None, None),
+        (1, "sent", None, 200, 1),
+        (3, "dedup", "in_ledger", None, None),
+        (4, "transient", None, None, 1),
+        (5, "invalid", "bad_zone", None, None),
+    ]
+    assert len(run()) == 5
+
+
 def test_failing_diagnostics_do_not_stop_the_run(spark, state, monkeypatch, caplog):
     def fail(*_):
         raise RuntimeError("warehouse busy")
