@@ -5,8 +5,13 @@ from pyspark.sql import functions as F
 
 from haulcast.delivery.receivers import RecordedAnswers
 from haulcast.feeds import MILESTONE, TRACE, Feed
-from haulcast.plans.feed_run import Deployment
-from haulcast.queries.scenario import CUSTOMERS, SETTINGS, ledger_copy, new_location
+from haulcast.queries.scenario import (
+    CUSTOMERS,
+    SETTINGS,
+    ledger_copy,
+    new_location,
+    resumed_deployment,
+)
 from haulcast.sources.schemas import TABLES
 from haulcast.sources.scratch import Scratch
 from haulcast.sources.warehouse import Warehouse
@@ -52,7 +57,7 @@ def stream_held_events(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.from_folder(spark, data_dir)
     job = HeldEvents(warehouse, CUSTOMERS, new_location(spark))
     _replay(job, warehouse, "stop_events", "order_references")
-    return job.pairs.read().drop("released_in_batch")
+    return job.pairs().drop("released_in_batch")
 
 
 def stream_ledger_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,10 +97,10 @@ def stream_unconfirmed_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    warehouse = Warehouse.from_folder(spark, data_dir)
-    receiver = RecordedAnswers(warehouse["delivery_attempts"], any_run=True)
-    job = FeedStream(feed, Deployment(warehouse, ledger_copy(spark, warehouse), receiver, SETTINGS))
-    _replay(job, warehouse, feed.source_table)
+    deployment = resumed_deployment(spark, data_dir, dated=True)
+    receiver = RecordedAnswers(deployment.warehouse["delivery_attempts"], any_run=True)
+    job = FeedStream(feed, deployment._replace(receiver=receiver))
+    _replay(job, deployment.warehouse, feed.source_table)
     return job.queued_documents()
 
 

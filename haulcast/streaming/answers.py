@@ -8,9 +8,9 @@ from haulcast.operators.attempts import ATTEMPT_KEY, final_answers
 from haulcast.plans.ledger_merge import merge_attempts
 from haulcast.settings import MAX_ATTEMPTS
 from haulcast.sources.files import Location
+from haulcast.sources.schemas import columns_of
 from haulcast.sources.state import FeedState
-from haulcast.sources.stored_table import StoredTable
-from haulcast.streaming.base import StreamJob
+from haulcast.streaming.base import DailyTable, StreamJob
 
 ALERT_BELOW_PERCENT = 80
 
@@ -34,7 +34,7 @@ class DeliveryHealth(StreamJob):
     """Counts answers in one-hour windows that start every quarter hour, and flags the bad ones.
 
     There is no watermark, because an answer counts however late it comes and a repeat never
-    does. The price is one entry in Spark's state store per attempt.
+    does. The attempts are stored by day, and a batch counts the windows it touches anew.
     """
 
     def __init__(self, location: Location) -> None:
@@ -42,25 +42,32 @@ class DeliveryHealth(StreamJob):
         counts = ("attempt_count", "accepted_count", "transient_count", "rejected_count")
         key = {"feed": "string", "window_start": "timestamp_ntz"}
         columns = {**key, **dict.fromkeys(counts, "bigint"), "is_alert": "boolean"}
-        self.windows = StoredTable(location / "windows", columns, list(key))
+        self.windows = DailyTable(location / "windows", columns, list(key), "window_start")
+        seen = columns_of("delivery_attempts", *ATTEMPT_KEY, "attempted_at_utc", "response_code")
+        self._seen = DailyTable(location / "seen", seen, ATTEMPT_KEY, "attempted_at_utc")
 
     def prepare(self, attempts: DataFrame) -> DataFrame:
-        code = F.col("response_code")
-        total, accepted = F.count("*"), F.count_if(is_accepted(code))
-        transient = F.count_if(is_transient(code))
-        return (
-            attempts.drop("response_body")
-            .dropDuplicates(ATTEMPT_KEY)
-            .groupBy("feed", F.window("attempted_at_utc", "1 hour", "15 minutes"))
-            .agg(
-                total.alias("attempt_count"),
-                accepted.alias("accepted_count"),
-                transient.alias("transient_count"),
-                (total - accepted - transient).alias("rejected_count"),
-                (100 * accepted < ALERT_BELOW_PERCENT * total).alias("is_alert"),
-            )
-            .withColumn("window_start", F.col("window.start"))
-        )
+        return attempts.select(*self._seen.columns)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.windows.upsert(batch)
+        arrived = self._seen.upsert(batch.distinct())
+        nearby = self._seen.around(arrived, "attempted_at_utc", reach=1)
+        touched = _window_counts(arrived).select("feed", "window_start")
+        self.windows.upsert(_window_counts(nearby).join(touched, touched.columns, "left_semi"))
+
+
+def _window_counts(attempts: DataFrame) -> DataFrame:
+    code = F.col("response_code")
+    total, accepted = F.count("*"), F.count_if(is_accepted(code))
+    transient = F.count_if(is_transient(code))
+    return (
+        attempts.groupBy("feed", F.window("attempted_at_utc", "1 hour", "15 minutes"))
+        .agg(
+            total.alias("attempt_count"),
+            accepted.alias("accepted_count"),
+            transient.alias("transient_count"),
+            (total - accepted - transient).alias("rejected_count"),
+            (100 * accepted < ALERT_BELOW_PERCENT * total).alias("is_alert"),
+        )
+        .withColumn("window_start", F.col("window.start"))
+    )

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from haulcast.feeds import Feed
+from haulcast.functions.times import utc_day
+from haulcast.operators.filters import on_days_of
 from haulcast.operators.joins import union_all
 from haulcast.sources.files import Location
-from haulcast.sources.schemas import TABLES, ddl
+from haulcast.sources.schemas import TABLES, Columns, ddl
 from haulcast.sources.scratch import Scratch
+from haulcast.sources.stored_table import StoredTable
 from haulcast.sources.warehouse import Warehouse
 
 
@@ -43,6 +46,32 @@ class StreamJob(ABC):
         )
 
 
+class DailyTable:
+    """What a stream remembers, divided by the day of a `time` that every version of a row shares.
+
+    Rows may come however late, so nothing expires and Spark's state store would grow for ever.
+    Here a batch reads only the days that it touches, however long the history is.
+    """
+
+    def __init__(self, location: Location, columns: Columns, key: Sequence[str], time: str) -> None:
+        self.columns, self._time = columns, time
+        self._table = StoredTable(
+            location, {**columns, "day": "date"}, [*key, "day"], ["day"], compact_after=1000
+        )
+
+    def read(self) -> DataFrame:
+        return self._table.read().drop("day")
+
+    def around(self, rows: DataFrame, time: str, reach: int = 0) -> DataFrame:
+        """The stored rows within `reach` days of a `time` in `rows`."""
+        return self._table.lookup(where=on_days_of(rows, time, F.col("day"), reach)).drop("day")
+
+    def upsert(self, rows: DataFrame, remove: DataFrame | None = None) -> DataFrame:
+        day = {"day": utc_day(F.col(self._time))}
+        removed = None if remove is None else remove.withColumns(day)
+        return self._table.upsert(rows.withColumns(day), removed).drop("day")
+
+
 def run_available(writer: DataStreamWriter) -> None:
     """Start from saved progress, process what has arrived since, and stop."""
     writer.trigger(availableNow=True).start().awaitTermination()

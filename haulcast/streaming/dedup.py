@@ -1,5 +1,7 @@
 """Dropping repeated documents from a stream before they reach the ledger."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -79,7 +81,11 @@ class RepeatFilter(StreamJob):
         return self.spark.read.schema(ddl(_KEYED)).parquet(self._passed.uri)
 
     def _advance_clock(self, batch: DataFrame) -> None:
-        """The clock starts after 1970, where Spark's watermark does."""
-        times = batch.selectExpr("updated_at_utc AS stream_time").union(self._clock.read())
+        """The clock starts after 1970, where Spark's watermark does, and ignores the future.
+
+        One wrongly dated row would otherwise expire every key and then stop the clock for years.
+        """
+        past = batch.where(F.col("updated_at_utc") <= instant(datetime.now(UTC)))
+        times = past.selectExpr("updated_at_utc AS stream_time").union(self._clock.read())
         latest = F.greatest(F.max("stream_time"), instant(EPOCH + self._settings.lookback))
         self._clock.replace(times.agg(latest.alias("stream_time")))

@@ -9,15 +9,17 @@ from haulcast.concurrency import side_by_side
 from haulcast.operators.extracts import events_at_stops, route_orders
 from haulcast.operators.filters import for_customers
 from haulcast.operators.joins import join_skewed, union_all
-from haulcast.operators.references import SHIP_ID
+from haulcast.operators.references import SHIP_ID, timed_ship_ids
 from haulcast.plans.ship_id_table import merge_references, ship_id_table
 from haulcast.sources.files import Location
 from haulcast.sources.scratch import Scratch
 from haulcast.sources.stored_table import StoredTable
 from haulcast.sources.warehouse import Warehouse
-from haulcast.streaming.base import StreamJob, interleave, strand
+from haulcast.streaming.base import DailyTable, StreamJob, interleave, strand
 
 _PAIR = ["stop_event_id", "order_id"]
+_EVENT_TIME = "actual_event_at_utc"
+_HELD = {**dict.fromkeys(_PAIR, "bigint"), _EVENT_TIME: "timestamp_ntz"}
 
 
 class HeldEvents(StreamJob):
@@ -25,47 +27,48 @@ class HeldEvents(StreamJob):
 
     Nothing expires, so both sides wait in stored tables rather than in a stream-stream join. A
     pair is released once, with the Ship ID known then; `released_in_batch` tells a consumer which
-    pairs are new to it.
+    pairs are new to it. Only the batch's own references can wake a pair that is already held.
     """
 
     def __init__(self, warehouse: Warehouse, customers: Sequence[str], location: Location) -> None:
         super().__init__(location)
         self._warehouse, self._customers = warehouse, customers
         self._ship_ids = ship_id_table(location / "ship_ids")
-        columns = {
-            **dict.fromkeys(_PAIR, "bigint"),
-            "hold_state": "string",
-            "ship_id": "string",
-            "released_in_batch": "bigint",
-        }
-        self.pairs = StoredTable(location / "pairs", columns, _PAIR, divide_by=["hold_state"])
+        self._held = StoredTable(location / "held", _HELD, _PAIR)
+        columns = {**_HELD, "ship_id": "string", "released_in_batch": "bigint"}
+        self._released = DailyTable(location / "released", columns, _PAIR, _EVENT_TIME)
 
     def prepare(self, stop_events: DataFrame, references: DataFrame) -> DataFrame:
         return interleave(
-            event=stop_events.select("stop_event_id", "route_stop_id", "actual_event_at_utc"),
+            event=stop_events.select("stop_event_id", "route_stop_id", _EVENT_TIME),
             reference=references.where(F.col("reference_type") == SHIP_ID),
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        references = strand(batch, "reference")
         with Scratch(self.spark) as scratch:
             arrived, _ = side_by_side(
                 self.spark,
                 lambda: scratch.keep(self._match_orders(strand(batch, "event"))),
-                lambda: merge_references(self._ship_ids, strand(batch, "reference")),
+                lambda: merge_references(self._ship_ids, references),
             )
-            new = arrived.join(self.pairs.lookup(arrived), _PAIR, "left_anti")
-            held = self.pairs.read().where("hold_state = 'held'").select(*_PAIR, "hold_state")
-            pairs = join_skewed(union_all([new, held]), self._ship_ids.read(), "order_id", "left")
-            released = F.col("ship_id").isNotNull()
-            changes = {
-                "hold_state": F.when(released, "released").otherwise("held"),
-                "released_in_batch": F.when(released, batch_id),
-            }
-            changed = pairs.where(released | F.col("hold_state").isNull())
-            self.pairs.upsert(changed.withColumns(changes))
+            new = arrived.join(self._released.around(arrived, _EVENT_TIME), _PAIR, "left_anti")
+            woken = self._held.lookup(timed_ship_ids(references).select("order_id").distinct())
+            pairs = scratch.keep(new.unionByName(woken).distinct())
+            ship_ids = self._ship_ids.lookup(pairs.select("order_id").distinct())
+            named = join_skewed(pairs, ship_ids, "order_id")
+            released = self._released.upsert(named.withColumn("released_in_batch", F.lit(batch_id)))
+            self._held.upsert(pairs.join(released, _PAIR, "left_anti"), remove=woken)
+
+    def pairs(self) -> DataFrame:
+        """Every pair with its `hold_state`, and if released its `ship_id` and batch."""
+        states = {"held": self._held, "released": self._released}
+        return union_all(
+            table.read().withColumn("hold_state", F.lit(state)) for state, table in states.items()
+        ).select(*_PAIR, "hold_state", "ship_id", "released_in_batch")
 
     def _match_orders(self, stop_events: DataFrame) -> DataFrame:
         orders = for_customers(self._warehouse["freight_orders"], self._customers)
         events = events_at_stops(stop_events, self._warehouse["route_stops"])
         pairs = join_skewed(events, route_orders(self._warehouse["routes"], orders), "route_id")
-        return pairs.select(*_PAIR).distinct()
+        return pairs.select(*_HELD).distinct()

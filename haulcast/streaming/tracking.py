@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulcast.functions.times import time_slot
+from haulcast.functions.times import time_slot, utc_day
 from haulcast.operators.filters import filled, happened, tracked
 from haulcast.operators.joins import join_skewed, union_all
 from haulcast.reports.tracks import ping_spans
@@ -13,12 +13,14 @@ from haulcast.sources.files import Location
 from haulcast.sources.schemas import columns_of
 from haulcast.sources.scratch import Scratch
 from haulcast.sources.stored_table import StoredTable
-from haulcast.streaming.base import StreamJob, interleave, strand
+from haulcast.streaming.base import DailyTable, StreamJob, interleave, strand
 
 SESSION_GAP = timedelta(minutes=90)
 CONFIRMATION_REACH = timedelta(minutes=30)
 
 _SPAN = {"route_id": "bigint", "first_at": "timestamp_ntz", "last_at": "timestamp_ntz"}
+_SPAN_KEY = ["route_id", "first_at"]
+_PING_TIME, _EVENT_TIME = "source_created_at_utc", "actual_event_at_utc"
 
 
 class LatestPositions(StreamJob):
@@ -50,31 +52,34 @@ class TrackingSessions(StreamJob):
     """Keeps each route's stretches of unbroken tracking.
 
     A late ping can join two stored sessions, which means withdrawing one. Spark's session
-    windows cannot emit that, so each batch is merged with the stored sessions of its routes.
-    Spark's state store holds the ids already counted.
+    windows cannot emit that, so the pings are stored by day and a batch works out the sessions
+    of the days and routes it touches anew. Sessions are stored cut at midnight.
     """
 
     def __init__(self, location: Location) -> None:
         super().__init__(location)
-        columns = {**_SPAN, "ping_count": "bigint", "batch_id": "bigint"}
-        self._table = StoredTable(location / "sessions", columns, ["route_id", "first_at"])
+        seen = columns_of("tracking_updates", "tracking_update_id", "route_id", _PING_TIME)
+        self._seen = DailyTable(location / "seen", seen, ["tracking_update_id"], _PING_TIME)
+        self._sessions = DailyTable(
+            location / "sessions", {**_SPAN, "ping_count": "bigint"}, _SPAN_KEY, "first_at"
+        )
 
     def prepare(self, pings: DataFrame) -> DataFrame:
-        counted = tracked(pings).select("tracking_update_id", "route_id", "source_created_at_utc")
-        return counted.dropDuplicates(["tracking_update_id"])
+        return tracked(pings).select(*self._seen.columns)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with Scratch(self.spark) as scratch:
-            spans = scratch.keep(ping_spans(batch, SESSION_GAP))
-            stored = scratch.keep(self._table.lookup(spans.select("route_id")))
-            if stored.where(F.col("batch_id") == batch_id).isEmpty():
-                merged = _merge_spans(union_all([stored, spans]))
-                changed = merged.where("has_new_pings").withColumn("batch_id", F.lit(batch_id))
-                absorbed = stored.join(merged, self._table.key, "left_anti")
-                self._table.upsert(changed, remove=absorbed)
+        arrived = self._seen.upsert(batch.distinct())
+        routes = arrived.select("route_id").distinct()
+        pings, stored = (
+            join_skewed(table.around(arrived, _PING_TIME), routes, "route_id", "left_semi")
+            for table in (self._seen, self._sessions)
+        )
+        spans = ping_spans(pings, SESSION_GAP).withColumn("day", utc_day(F.col("first_at")))
+        sessions = _merge_spans(spans, "route_id", "day").drop("day")
+        self._sessions.upsert(sessions, remove=stored.join(sessions, _SPAN_KEY, "left_anti"))
 
     def sessions(self) -> DataFrame:
-        return self._table.read().selectExpr(
+        return _merge_spans(self._sessions.read(), "route_id").selectExpr(
             "route_id", "first_at AS session_start", "last_at AS session_end", "ping_count"
         )
 
@@ -89,15 +94,10 @@ class UnconfirmedEvents(StreamJob):
 
     def __init__(self, location: Location) -> None:
         super().__init__(location)
-        columns = columns_of(
-            "stop_events", "stop_event_id", "route_id", "event_type", "actual_event_at_utc"
-        )
-        self.events = StoredTable(location / "events", columns, ["stop_event_id"])
-        self._spans = StoredTable(
-            location / "ping_spans",
-            {**_SPAN, "slot": "bigint", "batch_id": "bigint"},
-            ["route_id", "slot", "batch_id"],
-            compact_after=1000,
+        columns = columns_of("stop_events", "stop_event_id", "route_id", "event_type", _EVENT_TIME)
+        self.events = DailyTable(location / "events", columns, ["stop_event_id"], _EVENT_TIME)
+        self._spans = DailyTable(
+            location / "ping_spans", {**_SPAN, "slot": "bigint"}, list(_SPAN), "first_at"
         )
 
     def prepare(self, stop_events: DataFrame, pings: DataFrame) -> DataFrame:
@@ -107,30 +107,29 @@ class UnconfirmedEvents(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        spans = ping_spans(strand(batch, "ping"), CONFIRMATION_REACH)
-        self._spans.upsert(spans.withColumn("batch_id", F.lit(batch_id)))
+        spans = self._spans.upsert(ping_spans(strand(batch, "ping"), CONFIRMATION_REACH))
         with Scratch(self.spark) as scratch:
             arrived = scratch.keep(strand(batch, "event").distinct())
-            all_spans = self._spans.lookup(arrived.select("route_id").distinct())
+            known_spans = self._spans.around(arrived, _EVENT_TIME, reach=1)
+            waiting = self.events.around(spans, "first_at", reach=1)
             self.events.upsert(
-                _near_pings(arrived, all_spans, "left_anti"),
-                remove=_near_pings(self.events.read(), spans, "left_semi"),
+                _near_pings(arrived, known_spans, "left_anti"),
+                remove=_near_pings(waiting, spans, "left_semi"),
             )
 
 
-def _merge_spans(spans: DataFrame) -> DataFrame:
-    """Join spans no more than the gap apart. A route has at most two per gap of elapsed time."""
-    in_order = Window.partitionBy("route_id").orderBy("first_at", "slot")
+def _merge_spans(spans: DataFrame, *within: str) -> DataFrame:
+    """Join spans no more than the gap apart. A route has at most one per gap of elapsed time."""
+    in_order = Window.partitionBy(*within).orderBy("first_at")
     reach = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         spans.withColumn("breaks", F.col("first_at") > reach + SESSION_GAP)
         .withColumn("session", F.count_if("breaks").over(in_order))
-        .groupBy("route_id", "session")
+        .groupBy(*within, "session")
         .agg(
             F.min("first_at").alias("first_at"),
             F.max("last_at").alias("last_at"),
             F.sum("ping_count").alias("ping_count"),
-            F.bool_or(F.col("slot").isNotNull()).alias("has_new_pings"),
         )
     )
 

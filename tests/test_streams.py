@@ -1,11 +1,14 @@
 """The streaming jobs with late rows, repeated rows, restarts and repeated batches."""
 
+from datetime import datetime, timedelta
+from pathlib import Path
+
 import pytest
 
 from haulcast.feeds import TRACE
-from haulcast.plans.feed_run import Deployment
+from haulcast.plans.dispatch import Deployment
 from haulcast.queries import streams
-from haulcast.sources.state import FeedState
+from haulcast.sources.state import RUN_COUNTS, FeedState
 from haulcast.streaming.answers import DeliveryHealth
 from haulcast.streaming.base import run_available, table_stream
 from haulcast.streaming.dedup import RepeatFilter
@@ -88,10 +91,10 @@ def test_a_held_event_is_released_once(spark, location):
     job = HeldEvents(warehouse(spark, freight_orders=[{}, {}]), CUSTOMERS, location)
     arrive = Arrivals(job, "stop_events", "order_references")
     arrive(stop_events=[{}], order_references=[{"order_id": 2, "reference_value": " "}])
-    assert rows_of(job.pairs.read(), "hold_state") == [("held",), ("held",)]
+    assert rows_of(job.pairs(), "hold_state") == [("held",), ("held",)]
     arrive.stopping_after(job, "apply", order_references=[{}])
     arrive(stop_events=[{}, {}], order_references=[{"reference_value": "S2"}])
-    assert rows_of(job.pairs.read()) == [
+    assert rows_of(job.pairs()) == [
         (1, 1, "released", "S1", 1),
         (1, 2, "held", None, None),
         (2, 1, "released", "S2", 2),
@@ -125,6 +128,84 @@ def test_keys_are_remembered_then_forgotten_and_none_is_too_late(spark, location
     assert rows_of(job.passed(), "source_id") == [(-600_000,), (0,), (1,), (200,), (201,)]
 
 
+def test_a_ping_from_the_future_neither_expires_keys_nor_stops_the_clock(spark, location):
+    job = RepeatFilter(TRACE, warehouse(spark), SETTINGS, location)
+    arrive, start = Arrivals(job, "tracking_updates"), datetime(2020, 1, 1)
+    for batch in ({0: "T1"}, {9_000_000: "T2"}, {1: "T1"}, {200: "T3"}, {201: "T1"}):
+        pings = [
+            ping(hour, 0, trailer_number=trailer, updated_at_utc=start + timedelta(hours=hour))
+            for hour, trailer in batch.items()
+        ]
+        arrive(tracking_updates=pings)
+        run_available(job.filter_writer())
+    assert rows_of(job.passed(), "source_id") == [(0,), (200,), (201,), (9_000_000,)]
+
+
+@pytest.mark.parametrize("kind", [TrackingSessions, UnconfirmedEvents, DeliveryHealth, HeldEvents])
+def test_a_batch_does_not_read_distant_days(spark, location, kind):
+    def rows_of_day(day):
+        return {
+            "tracking_updates": [ping(day, 1440 * day)],
+            "stop_events": [{"stop_event_id": day, "actual_event_at_utc": at(1440 * day + 99)}],
+            "delivery_attempts": [{"natural_key": str(day), "attempted_at_utc": at(1440 * day)}],
+            "order_references": [{}],
+        }
+
+    tables = {
+        TrackingSessions: ["tracking_updates"],
+        UnconfirmedEvents: ["stop_events", "tracking_updates"],
+        DeliveryHealth: ["delivery_attempts"],
+        HeldEvents: ["stop_events", "order_references"],
+    }[kind]
+    job = kind(warehouse(spark), CUSTOMERS, location) if kind is HeldEvents else kind(location)
+    arrive = Arrivals(job, *tables)
+    arrive(**{name: rows_of_day(0)[name] for name in tables})
+    # The first day's files are corrupted on purpose, so that reading any of them would fail.
+    stored = list(Path(location.uri).rglob("day=2026-04-02/*.parquet"))
+    for file in stored:
+        file.write_bytes(b"x" * file.stat().st_size)
+    arrive(**{name: rows_of_day(2)[name] for name in tables})
+    assert stored and list(Path(location.uri).rglob("day=2026-04-04/*.parquet"))
+
+
+@pytest.fixture
+def busy_stream(spark, location):
+    receiver = ScriptedReceiver({trace_key("busy"): 503})
+    state = FeedState(location)
+    return FeedStream(TRACE, Deployment(warehouse(spark), state, receiver, SETTINGS)), state, receiver
+
+
+@pytest.mark.parametrize("write", ["outbox", "ledger", "pending", "summaries"])
+def test_a_stop_after_any_write_leaves_the_counters_of_an_undisturbed_batch(busy_stream, write):
+    job, state, receiver = busy_stream
+    owner, method = {
+        "outbox": (state.outbox, "add"),
+        "ledger": (state.ledger, "upsert"),
+        "pending": (job.pending, "replace"),
+        "summaries": (job.summaries, "upsert"),
+    }[write]
+    pings = [{}, {}, {"trailer_number": "busy"}, {"source_created_at_utc": None}]
+    Arrivals(job, "tracking_updates").stopping_after(owner, method, tracking_updates=pings)
+    assert rows_of(job.summaries.read(), *RUN_COUNTS) == [("failed_transient", 4, 1, 1, 0, 1, 1)]
+    assert sorted(receiver.received) == sorted([trace_key(), trace_key("busy")])
+    assert rows_of(job.pending.read(), "natural_key") == [(trace_key("busy"),)]
+
+
+def test_a_new_checkpoint_skips_no_row_and_an_idle_start_retries(busy_stream):
+    job, _, receiver = busy_stream
+    arrive = Arrivals(job, "tracking_updates")
+    arrive(tracking_updates=[{}])
+    (job.location / "progress").move_to(job.location / "earlier_progress")
+    arrive(tracking_updates=[ping(2, 0, trailer_number="busy")])
+    assert rows_of(job.queued_documents(), "outcome") == [("pending",), ("sent",)]
+    assert rows_of(job.summaries.read(), "batch_id", "rows_seen") == [(0, 1), (0, 2)]
+
+    receiver.codes.clear()
+    job.run_once(table_stream(arrive.folders["tracking_updates"], "tracking_updates"))
+    assert rows_of(job.queued_documents(), "outcome") == [("sent",), ("sent",)]
+    assert receiver.received.count(trace_key()) == 1 and job.pending.read().isEmpty()
+
+
 def test_the_feed_stream_queues_once_retries_and_sees_new_lookups(spark, location):
     references = [{}]
     tables = warehouse(spark, order_references=references)
