@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1)
 
-_ISO_WITH_OFFSET = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
+_ISO_WITH_OFFSET = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -36,7 +36,9 @@ def to_zoned(time: Column) -> Column:
 
 def parse_iso(text: Column) -> Column:
     """ISO 8601 text with Z or an offset, as UTC. Any other text gives null."""
-    return to_utc(F.when(text.rlike(_ISO_WITH_OFFSET), text.try_cast("timestamp")))
+    # Spark reads an offset only after seconds.
+    with_seconds = F.regexp_replace(text, r"(?<=\A.{16})(?=[Z+-])", ":00")
+    return to_utc(F.when(text.rlike(_ISO_WITH_OFFSET), with_seconds.try_cast("timestamp")))
 
 
 def utc_day(time: Column) -> Column:

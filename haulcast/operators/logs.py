@@ -1,6 +1,6 @@
 """The jobs' JSON log lines as typed rows, and what they say about runs and documents."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.functions.json_text import parse_object
@@ -30,15 +30,16 @@ RESPONSE_EVENT = "receiver_response"
 def parse_logs(logs: DataFrame) -> DataFrame:
     """Each line once, with `is_malformed` and the PARSED_COLUMNS.
 
-    Only malformed lines keep their `log_line`. Members are read as text and converted one by
-    one, so an unreadable member makes its own column null and no other.
+    Only malformed lines keep their `log_line`. Members are converted one by one, so an unreadable
+    one makes its own column null and no other. Text is read as a variant, because Spark would
+    otherwise pass off an object or an array as its JSON.
     """
-    members = ", ".join(f"{member} STRING" for member, _ in _MEMBERS.values())
+    members = ", ".join(
+        f"{member} {'VARIANT' if kind == 'string' else 'STRING'}"
+        for member, kind in _MEMBERS.values()
+    )
     line = F.col("line")
-    typed = {
-        column: parse_iso(line[member]) if kind == "timestamp_ntz" else line[member].try_cast(kind)
-        for column, (member, kind) in _MEMBERS.items()
-    }
+    typed = {column: _typed(line[member], kind) for column, (member, kind) in _MEMBERS.items()}
     # Exploding one element keeps later filters from being pushed down as further parses.
     parsed = F.explode(F.array(parse_object(F.col("log_line"), members)))
     return (
@@ -54,6 +55,14 @@ def parse_logs(logs: DataFrame) -> DataFrame:
     )
 
 
+def _typed(member: Column, kind: str) -> Column:
+    if kind == "timestamp_ntz":
+        return parse_iso(member)
+    if kind == "string":
+        member = F.when(~F.schema_of_variant(member).rlike("^(OBJECT|ARRAY)"), member)
+    return member.try_cast(kind)
+
+
 def summarize_logged_runs(lines: DataFrame) -> DataFrame:
     """The status and counters of each run, from the one line that every pulled row logs."""
     event = F.col("event_name")

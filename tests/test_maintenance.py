@@ -4,15 +4,17 @@ import json
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from haulcast.feeds import MILESTONE, TRACE
 from haulcast.operators.attempts import roll_up
+from haulcast.operators.logs import parse_logs
 from haulcast.plans import catch_up
 from haulcast.plans.bundling import queue_trace_batches
-from haulcast.plans.cleanup import clean_ledger
-from haulcast.plans.feed_run import Deployment
-from haulcast.plans.ledger_merge import merge_attempts
+from haulcast.plans.cleanup import clean_ledger, vacuum_ledger
+from haulcast.plans.dispatch import Deployment
+from haulcast.plans.ledger_merge import merge_attempts, with_event_days
 from haulcast.plans.log_load import LogStore
 from haulcast.plans.ship_id_table import merge_references, ship_id_table
 from haulcast.sources.outbox import ReplacingOutbox
@@ -59,6 +61,43 @@ def test_cleanup_drops_only_entries_that_ended_before_the_cutoff(spark, state):
     assert state.ledger.read().where("natural_key LIKE 'old%'").isEmpty()
 
 
+def test_a_vacuum_frees_purged_entries_after_the_grace_period_and_only_its_own(spark, state):
+    def stored():
+        files = list(Path(state.ledger.location.uri).rglob("*.parquet"))
+        keys = [key for file in files for key in pq.ParquetFile(file).read()["natural_key"]]
+        return sorted(map(str, keys)), sum(file.stat().st_size for file in files)
+
+    old = [{"natural_key": trace_key(str(n)), "sent_at_utc": at(-61)} for n in range(200)]
+    state.take_over(table(spark, "delivery_ledger", [*old, {"natural_key": "k"}]))
+    _, first_size = stored()
+    merge_attempts(state, table(spark, "delivery_attempts", [{"response_code": 202}]))
+    clean_ledger(state, NOW, timedelta(hours=1))
+    before = stored()
+    assert vacuum_ledger(state, timedelta(hours=1)) == [] and stored() == before
+    assert len(vacuum_ledger(FeedState(state.location), timedelta(0))) == 2 and stored() == before
+
+    for _ in range(2):
+        assert vacuum_ledger(state, timedelta(0)) == []
+        assert stored()[0] == ["k"] and stored()[1] < first_size
+        assert rows_of(state.ledger.read(), "natural_key", "response_code") == [("k", 202)]
+
+
+def test_entries_with_a_source_row_carry_their_day_through_take_over_and_merge(spark, state):
+    days = {name: at(-1440 * n) for n, name in enumerate(["kept", "replaced", "inserted"])}
+    pings = [{"trailer_number": name, "source_created_at_utc": time} for name, time in days.items()]
+    tables = warehouse(spark, tracking_updates=pings)
+    kept, replaced, inserted = ({"natural_key": trace_key(*item)} for item in days.items())
+    ledger = table(spark, "delivery_ledger", [kept, replaced, {"natural_key": "sourceless"}])
+    state.take_over(with_event_days(ledger, tables, CUSTOMERS))
+    merge_attempts(state, table(spark, "delivery_attempts", [replaced]))
+    attempts = with_event_days(table(spark, "delivery_attempts", [inserted]), tables, CUSTOMERS)
+    merge_attempts(state, attempts)
+    assert dict(rows_of(state.ledger.read(), "natural_key", "event_day")) == {
+        "sourceless": None,
+        **{trace_key(name, time): time.date() for name, time in days.items()},
+    }
+
+
 def test_the_first_final_answer_within_the_limit_decides(spark):
     answers = {"late": {5: 503, 6: 200}, "retried": {1: None, 3: 400, 4: 200}, "beyond": {6: 200}}
     attempts = [
@@ -137,9 +176,11 @@ def test_a_stopped_redrive_is_completed_by_its_rerun(spark, state, monkeypatch):
         catch_up.redrive(TRACE, rows, state, NOW)
     assert state.ledger.read().count() == 3
 
-    for _ in range(2):
-        report = rows_of(catch_up.redrive(TRACE, rows, state, NOW), "disposition", "natural_key")
-        assert report == [("no_source", "gone"), ("requeued", trace_key())]
+    for started in (at(1), NOW):
+        report = catch_up.redrive(TRACE, rows, state, started)
+        dispositions = rows_of(report, "disposition", "natural_key")
+        assert dispositions == [("no_source", "gone"), ("requeued", trace_key())]
+    assert rows_of(state.redriven.read("trace"), "natural_key") == [(trace_key(),)]
     assert rows_of(state.ledger.read(), "natural_key") == [(trace_key("T2"),), ("gone",)]
 
 
@@ -171,3 +212,13 @@ def test_loading_logs_twice_adds_nothing(spark, location):
     ]
     assert rows_of(store.quarantine.read(), "log_line") == [('{"feed',)]
     assert rows_of(store.run_metrics.read()) == [("trace", NOW, "success", 2, 1, 1, 0, 0, 0)]
+
+
+def test_log_members_of_the_wrong_shape_are_null_and_seconds_are_optional(spark):
+    members = {"feed": {"a": 1}, "event": ["x"], "level": "[x]", "status": None, "attempts": [1]}
+    times = {"timestamp": "2026-04-02T12:00Z", "run_started": "2026-04-02T07:01-05:00"}
+    logs = table(spark, "job_logs", [{"log_line": json.dumps(members | times)}])
+    columns = ("is_malformed", "feed", "event_name", "log_level", "delivery_status", "attempts")
+    assert rows_of(parse_logs(logs), *columns, "logged_at_utc", "run_started_utc") == [
+        (False, None, None, "[x]", None, None, NOW, at(1))
+    ]
