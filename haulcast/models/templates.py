@@ -1,13 +1,14 @@
 """The recurring shapes of the receiver's error bodies.
 
-Numbers, identifiers and long prose are masked by rule. What else varies is learned: a word is a
-parameter if many different words appear between the same two neighbours. Being rare does not
-make a word a parameter, so a failure seen only once still keeps its own wording.
+Nothing is masked by its looks or its length. A place between two neighbours is a parameter if its
+values hardly ever recur, as request ids do not. Codes recur, so however many there are they stay
+apart, and a failure seen only once keeps its own wording. Words are judged first, and then whole
+quoted strings, which catches free text that differs every time.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.functions.responses import REJECTED, is_accepted
@@ -15,17 +16,14 @@ from haulcast.operators.joins import join_skewed
 from haulcast.operators.ledger import terminal_time
 from haulcast.sources.scratch import materialize
 
-# More different words than this in one place are values rather than a fixed set of codes.
-MOST_ALTERNATIVES = 12
+# A parameter has had this many values that occurred once, in more than this share of its uses.
+# The share is Good and Turing's estimate of the chance that its next value is new as well.
+LEAST_ONE_OFFS = 5
+ONE_OFF_SHARE = 0.5
 
-# In order: long unpunctuated prose, UUIDs, words with a digit or of hex letters only, white space.
-_MASKS = (
-    (r"(?<![\p{L}\p{M}' -])[\p{L}\p{M}' -]{100,}+", "<text>"),
-    (r"(?U)\b\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}\b", "<id>"),
-    (r"(?U)\b(?:[\w&&\D]*+\d\w*+|[a-f]{6,}+\b)", "<id>"),
-    (r"\s++", " "),
-)
-_CONTEXT = ["word_before", "word_after"]
+_WORD = r"(?U)\w++(?:[-.:]\w++)*+"
+_QUOTED = r'"(?:[^"\\]++|\\.)*+"'
+_PLACE = ["before", "after"]
 
 
 def failures(ledger: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -41,60 +39,71 @@ def failures(ledger: DataFrame, attempts: DataFrame) -> DataFrame:
 def learn_templates(failure_rows: DataFrame, recent: timedelta = timedelta(days=1)) -> DataFrame:
     """One row per response code and template; `is_new` if only the `recent` failures have it."""
     body = F.col("response_body")
-    shapes = materialize(
-        failure_rows.groupBy("response_code", _masked(F.coalesce(body, F.lit(""))).alias("shape"))
-        .agg(
-            F.count("*").alias("occurrences"),
-            F.min("seen_at").alias("first_seen_utc"),
-            F.max("seen_at").alias("last_seen_utc"),
-            F.min(F.when(body.isNotNull(), F.struct(F.length(body), body))).alias("example"),
+    templates = _merged(
+        failure_rows.select(
+            "response_code",
+            F.regexp_replace(F.coalesce(body, F.lit("")), r"\s++", " ").alias("template"),
+            F.lit(1).alias("occurrences"),
+            F.col("seen_at").alias("first_seen_utc"),
+            F.col("seen_at").alias("last_seen_utc"),
+            body.alias("example"),
         )
-        .withColumn("shape_id", F.sha2("shape", 256))
     )
-    new_since = shapes.agg(F.max("last_seen_utc") - recent).scalar()
-    return (
-        shapes.join(_generalized(shapes.select("shape_id", "shape").distinct()), "shape_id", "left")
-        .groupBy("response_code", F.coalesce("template", "shape").alias("template"))
-        .agg(
+    for token in (_WORD, _QUOTED):
+        templates = _merged(_generalized(templates, token))
+    new_since = templates.agg(F.max("last_seen_utc") - recent).scalar()
+    return templates.withColumn("is_new", (F.col("first_seen_utc") > new_since).eqNullSafe(True))
+
+
+def _merged(templates: DataFrame) -> DataFrame:
+    brevity = F.when(F.col("example").isNotNull(), F.struct(F.length("example"), "example"))
+    return materialize(
+        templates.groupBy("response_code", "template").agg(
             F.sum("occurrences").alias("occurrences"),
             F.min("first_seen_utc").alias("first_seen_utc"),
             F.max("last_seen_utc").alias("last_seen_utc"),
-            F.min("example")["response_body"].alias("example"),
+            F.min_by("example", brevity).alias("example"),
         )
-        .withColumn("is_new", (F.col("first_seen_utc") > new_since).eqNullSafe(True))
     )
 
 
-def _masked(body: Column) -> Column:
-    for pattern, mask in _MASKS:
-        body = F.regexp_replace(body, pattern, mask)
-    return body
-
-
-def _generalized(shapes: DataFrame) -> DataFrame:
-    """The `template` of each shape in which some word is a parameter."""
-    words = shapes.withColumn("words", F.regexp_extract_all("shape", F.lit(r"(?U)\w++"), 0))
-    slots = words.selectExpr(
-        "shape_id",
-        """inline(transform(words, (word, position) -> struct(
+def _generalized(templates: DataFrame, token: str) -> DataFrame:
+    """The templates with `<*>` for each match of `token` that stands in a parameter's place."""
+    # The text before token n is gap n, and there is one gap more than there are tokens.
+    split = templates.withColumns(
+        {
+            "template_id": F.unhex(F.md5("template")),
+            "tokens": F.regexp_extract_all("template", F.lit(token), 0),
+            "gaps": F.split("template", token),
+        }
+    )
+    # A neighbour with a digit may be a parameter itself, so all such neighbours count as alike.
+    neighbours = F.expr("transform(tokens, token -> if(token RLIKE '[0-9]', '#', token))")
+    uses = split.withColumn("neighbours", neighbours).selectExpr(
+        "template_id",
+        "occurrences",
+        """inline(transform(tokens, (value, position) -> struct(
                position,
-               word,
-               coalesce(get(words, position - 1), '') AS word_before,
-               coalesce(get(words, position + 1), '') AS word_after)))""",
+               value,
+               concat_ws('', get(neighbours, position - 1), gaps[position]) AS before,
+               concat_ws('', gaps[position + 1], get(neighbours, position + 1)) AS after)))""",
     )
-    varied = (
-        slots.groupBy(*_CONTEXT)
-        .agg(F.count_distinct("word").alias("alternatives"))
-        .where(F.col("alternatives") > MOST_ALTERNATIVES)
+    one_offs = F.count_if(F.col("uses") == 1)
+    is_parameter = (one_offs >= LEAST_ONE_OFFS) & (one_offs > ONE_OFF_SHARE * F.sum("uses"))
+    places = (
+        uses.groupBy(*_PLACE, "value")
+        .agg(F.sum("occurrences").alias("uses"))
+        .groupBy(*_PLACE)
+        .agg(is_parameter.alias("is_parameter"))
+        .where("is_parameter")
     )
     parameters = (
-        join_skewed(slots, varied, _CONTEXT, "left_semi")
-        .groupBy("shape_id")
-        .agg(F.collect_list("position").alias("parameters"))
+        join_skewed(uses, places, _PLACE, "left_semi")
+        .groupBy("template_id")
+        .agg(F.collect_set("position").alias("parameters"))
     )
-    # The text before word n is piece n, and there is one piece more than there are words.
     rebuilt = F.expr(
-        r"""array_join(transform(split(shape, r'(?U)\w++'), (piece, n) -> concat_ws('',
-                piece, if(array_contains(parameters, n), '<*>', get(words, n)))), '')"""
+        """array_join(transform(gaps, (gap, n) -> concat_ws('',
+               gap, if(array_contains(parameters, n), '<*>', get(tokens, n)))), '')"""
     )
-    return words.join(parameters, "shape_id").select("shape_id", rebuilt.alias("template"))
+    return split.join(parameters, "template_id", "left").withColumn("template", rebuilt)

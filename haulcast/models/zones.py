@@ -2,9 +2,10 @@
 
 Every cell of a grid takes the zone reported most in it, and a position takes that of the finest
 cell around it that has enough reports. The globe bounds the size of the model, not the data.
+Zones run north to south, so tall cells may do better; the last day of training decides how tall.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,17 +16,19 @@ from haulcast.operators.filters import filled, live
 from haulcast.operators.joins import join_skewed
 from haulcast.operators.zones import is_zone_name
 from haulcast.reports.tracks import plausible
+from haulcast.sources.scratch import materialize
 
-# Zones run north to south, so cells are tall and narrow.
-_ROWS_PER_DEGREE = 0.5
-_COLUMNS_PER_DEGREE = 2
+_CELLS_PER_DEGREE = 2
+# Cells up to 2 to this power times as tall as wide are tried.
+_MAX_STRETCH = 4
+_VALIDATION = timedelta(days=1)
 # Each level doubles the side of a cell; a cell of the last level covers the globe.
 _LAST_LEVEL = 10
 # Fewer reports than this may come from one device set to a wrong zone.
 _ENOUGH_REPORTS = 5
 
 _CELL = ["cell_y", "cell_x"]
-_AREA = ["level", "area_y", "area_x"]
+_AREA = ["stretch", "level", "area_y", "area_x"]
 
 
 def propose_zones(pings: DataFrame, split: datetime) -> DataFrame:
@@ -34,35 +37,55 @@ def propose_zones(pings: DataFrame, split: datetime) -> DataFrame:
     points = plausible(live(pings)).select(
         "tracking_update_id",
         (F.col("updated_at_utc") < instant(split)).alias("is_past"),
+        (F.col("updated_at_utc") >= instant(split - _VALIDATION)).alias("is_recent"),
         F.when(is_zone_name(zone), F.col(zone)).alias("reported_zone"),
-        grid_cell(F.col("current_location_latitude") + 90, _ROWS_PER_DEGREE).alias("cell_y"),
-        grid_cell(F.col("current_location_longitude") + 180, _COLUMNS_PER_DEGREE).alias("cell_x"),
+        grid_cell(F.col("current_location_latitude") + 90, _CELLS_PER_DEGREE).alias("cell_y"),
+        grid_cell(F.col("current_location_longitude") + 180, _CELLS_PER_DEGREE).alias("cell_x"),
     )
-    votes = (
+    votes = materialize(
         filled(points.where("is_past"), "reported_zone")
-        .groupBy(*_CELL, "reported_zone")
+        .groupBy(*_CELL, "reported_zone", "is_recent")
         .agg(F.approx_count_distinct("tracking_update_id", 0.1).alias("votes"))
     )
+    wanted = points.where("NOT is_past").select("tracking_update_id", "reported_zone", *_CELL)
+    proposals = _proposals(votes, wanted, [_best_stretch(votes)])
+    return join_skewed(wanted.distinct(), proposals, _CELL, "left").drop("stretch", *_CELL)
+
+
+def _best_stretch(votes: DataFrame) -> int:
+    """The shape of cell with which the earlier votes predict the recent ones best."""
+    recent = votes.where("is_recent")
+    proposals = _proposals(votes.where("NOT is_recent"), recent, list(range(_MAX_STRETCH + 1)))
+    hits = recent.join(proposals, _CELL).where("predicted_zone = reported_zone")
+    scores = dict(hits.groupBy("stretch").agg(F.sum("votes")).collect())
+    return max(sorted(scores), key=scores.get, default=0)
+
+
+def _proposals(votes: DataFrame, wanted: DataFrame, stretches: list[int]) -> DataFrame:
+    """The `predicted_zone` of each wanted cell under each `stretch`."""
     winners = (
-        _areas(votes)
+        _areas(votes, stretches)
         .groupBy(*_AREA, "reported_zone")
         .agg(F.sum("votes").alias("votes"))
         .groupBy(*_AREA)
         .agg(F.max(F.struct("votes", "reported_zone")).alias("winner"))
     )
-
-    wanted = points.where("NOT is_past").select("tracking_update_id", "reported_zone", *_CELL)
     preference = F.struct(F.col("winner.votes") < _ENOUGH_REPORTS, "level")
-    proposals = (
-        join_skewed(_areas(wanted.select(*_CELL).distinct()), winners, _AREA)
-        .groupBy(*_CELL)
+    return (
+        join_skewed(_areas(wanted.select(*_CELL).distinct(), stretches), winners, _AREA)
+        .groupBy("stretch", *_CELL)
         .agg(F.min_by("winner.reported_zone", preference).alias("predicted_zone"))
     )
-    return join_skewed(wanted.distinct(), proposals, _CELL, "left").drop(*_CELL)
 
 
-def _areas(cells: DataFrame) -> DataFrame:
-    """Each cell once for every level, with the area that holds it there."""
-    return cells.selectExpr("*", f"explode(sequence(0, {_LAST_LEVEL})) AS level").selectExpr(
-        "*", "shiftright(cell_y, level) AS area_y", "shiftright(cell_x, level) AS area_x"
+def _areas(cells: DataFrame, stretches: list[int]) -> DataFrame:
+    """Each cell once for every stretch and level, with the area that holds it there."""
+    return (
+        cells.withColumn("stretch", F.explode(F.lit(stretches)))
+        .selectExpr("*", f"explode(sequence(0, {_LAST_LEVEL})) AS level")
+        .selectExpr(
+            "*",
+            "shiftright(cell_y, level + stretch) AS area_y",
+            "shiftright(cell_x, level) AS area_x",
+        )
     )

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from haulcast.feeds import Feed
-from haulcast.models import risk, templates, transit, zones
+from haulcast.models import risk, stop_times, templates, transit, zones
 from haulcast.operators.documents import documents
 from haulcast.operators.key_filter import FILTER_COLUMNS, build_filter, screen
 from haulcast.queries.scenario import CUSTOMERS, RESUME_AT, both_feeds, new_location
@@ -76,6 +76,20 @@ def zone_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.propose_zones(pings, RESUME_AT)
 
 
+def inferred_stop_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stop's arrival and departure as its pings suggest them, beside the reported ones."""
+    warehouse = Warehouse.from_folder(spark, data_dir)
+    reported = stops.visits(warehouse["route_stops"], warehouse["stop_events"])
+    return stop_times.estimate_stop_times(reported, warehouse["tracking_updates"]).select(
+        "route_stop_id",
+        "ping_count",
+        "estimated_arrival_utc",
+        "estimated_departure_utc",
+        "arrived_at",
+        "departed_at",
+    )
+
+
 def error_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The templates of the receiver's error bodies, flagged if new in the last day."""
     warehouse = Warehouse.from_folder(spark, data_dir)

@@ -7,10 +7,12 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from haulcast.feeds import TRACE
 from haulcast.functions.times import instant
-from haulcast.models import risk, templates, transit, zones
+from haulcast.models import risk, stop_times, templates, transit, zones
+from haulcast.operators.documents import documents
 from haulcast.queries import estimates
-from haulcast.queries.scenario import RESUME_AT
+from haulcast.queries.scenario import CUSTOMERS, RESUME_AT
 from haulcast.reports import fleet, stops
 from haulcast.sources.warehouse import Warehouse
 from tests.builders import NOW, at, frame, table, warehouse
@@ -96,6 +98,20 @@ def test_rejections_are_predicted(spark, tables):
     assert area_under_curve(result, "was_rejected", "rejection_risk") > 0.8
 
 
+def test_rejection_risks_do_not_depend_on_the_held_out_outcomes(spark, tables):
+    source, split = Warehouse.from_folder(spark, tables), estimates.REJECTIONS_HELD_OUT_FROM
+    rendered = documents(TRACE, TRACE.extract(source, CUSTOMERS))
+    later = rendered.where(F.col("event_time") >= instant(split))
+
+    def risks(ledger):
+        rated = risk.rejection_risks(risk.document_evidence(TRACE, rendered, ledger), split)
+        return dict(rows_of(rated, "natural_key", "rejection_risk"))
+
+    blind = source["delivery_ledger"].join(later, "natural_key", "left_anti")
+    assert blind.count() < source["delivery_ledger"].count()
+    assert risks(blind) == pytest.approx(risks(source["delivery_ledger"]))
+
+
 def test_late_arrivals_are_predicted_without_their_own_labels(spark, tables):
     result = estimates.late_arrival_model(spark, tables)
     assert area_under_curve(result, "was_late", "late_risk") > 0.7
@@ -126,6 +142,22 @@ def test_transit_times_beat_the_median(spark, tables):
     assert error < 0.7 * sum(abs(row[2] - past[0][0].as_py()) for row in result)
 
 
+def test_transit_times_do_not_depend_on_the_held_out_durations(spark, tables):
+    source = Warehouse.from_folder(spark, tables)
+    legs = stops.legs(source["route_stops"], source["stop_events"])
+    delay = F.when(F.col("departed_at") >= instant(RESUME_AT), 86_400).otherwise(0)
+    changes = {
+        "seconds": F.col("seconds") + delay,
+        "arrived_at": F.col("arrived_at") + F.make_dt_interval(secs=delay),
+    }
+
+    def predicted(rows):
+        others = source["routes"], source["tracking_updates"], RESUME_AT
+        return rows_of(transit.predict_transit_times(rows, *others), "from_stop_id", "predicted_seconds")
+
+    assert predicted(legs.withColumns(changes)) == predicted(legs)
+
+
 def test_a_transit_time_is_predicted_without_any_history(spark):
     arrival = {"route_stop_id": 2, "actual_event_at_utc": at(60)}
     events = [{"event_type": "Driver Departure"}, arrival]
@@ -136,12 +168,18 @@ def test_a_transit_time_is_predicted_without_any_history(spark):
     assert actual == 3600 and 0 < predicted < math.inf
 
 
-def test_zones_are_predicted(spark, tables):
+def test_zones_are_predicted_without_their_own_labels(spark, tables):
     rows = estimates.zone_model(spark, tables).collect()
     assert all(row.predicted_zone for row in rows)
     hits = [row.predicted_zone == row.reported_zone for row in rows if row.reported_zone]
     assert sum(hits) / len(hits) > 0.8
 
+    zone = "source_created_at_timezone"
+    known = F.when(F.col("updated_at_utc") < instant(RESUME_AT), F.col(zone)).otherwise("Asia/Tokyo")
+    pings = Warehouse.from_folder(spark, tables)["tracking_updates"].withColumn(zone, known)
+    blind = rows_of(zones.propose_zones(pings, RESUME_AT), "tracking_update_id", "predicted_zone")
+    assert blind == sorted((row.tracking_update_id, row.predicted_zone) for row in rows)
+
 
 def test_a_far_position_gets_a_zone_seen_in_training(spark):
     far = {"current_location_latitude": 90.0, "current_location_longitude": 180.0}
@@ -151,21 +189,65 @@ def test_a_far_position_gets_a_zone_seen_in_training(spark):
     assert rows_of(zones.propose_zones(pings, at(0)), "predicted_zone") == [(None,), (None,)]
 
 
+def test_a_stop_is_timed_from_its_last_approach_and_its_standing_pings(spark):
+    def ping(minute, north, **more):
+        time = {"source_created_at_utc": at(minute), "updated_at_utc": at(minute)}
+        return time | {"current_location_latitude": 40 + north / 111.195} | more
+
+    wrong_clock = {"source_created_at_utc": at(-9_000_000)}
+    pings = [ping(0, 42), ping(30, 7), ping(60, 0.1), ping(90, 0, **wrong_clock)]
+    pings += [ping(999, 0, is_deleted=None), ping(5, 9999, stop_id=2)]
+    source = warehouse(spark, route_stops=[{}, {}, {}], tracking_updates=pings)
+    repeated = source["tracking_updates"].union(source["tracking_updates"])
+    assert rows_of(stop_times.estimate_stop_times(source["route_stops"].select("route_stop_id"), repeated)) == [
+        (1, 4, at(36), at(105)),
+        (2, 1, at(5), at(5)),
+        (3, 0, None, None),
+    ]
+
+
+def test_most_estimated_stop_times_are_close_to_the_reported_ones(spark, tables):
+    complete = estimates.inferred_stop_times(spark, tables).where("departed_at >= arrived_at")
+    close = [
+        max(abs(arrival - arrived), abs(departure - departed)) <= timedelta(minutes=30)
+        for _, pings, arrival, departure, arrived, departed in rows_of(complete)
+        if pings
+    ]
+    assert len(close) >= 500 and sum(close) / len(close) > 0.75
+
+
+def learnt(spark, old_bodies, new_bodies):
+    """Templates of bodies from last week and from now. All bodies are made up for the tests."""
+    rows = [(400, body, NOW - timedelta(days=7)) for body in old_bodies]
+    rows += [(400, body, NOW) for body in new_bodies]
+    failures = frame(spark, "response_code int, response_body string, seen_at timestamp_ntz", rows)
+    return rows_of(templates.learn_templates(failures), "template", "occurrences", "is_new")
+
+
 def test_templates_recover_the_patterns_that_bodies_were_made_from(spark):
-    # All bodies are made up for the test.
-    rng, last_week = random.Random(8), NOW - timedelta(days=7)
+    rng = random.Random(8)
     towns = ["".join(rng.choices("ghijklmnopé", k=7)) for _ in range(30)]
-    bodies = [f"town {town} is not served (request {rng.getrandbits(32):08x}1)" for town in towns]
-    bodies += [f'{{"code": "{code}", "stop": {n}}}' for n in range(5) for code in ("LATE", "LOST")]
-    bodies += [f'{{"detail": "{" ".join(rng.choices(towns, k=9000))}"}} end' for _ in range(2)]
-    rows = [(400, body, last_week) for body in bodies]
-    rows += [(None, None, None), (400, "certificate expired", NOW)]
-    failures = frame(spark, "response_code int, response_body string, seen_at timestamp_ntz", rows)
-    assert rows_of(templates.learn_templates(failures), "template", "occurrences", "is_new") == [
+    bodies = [f"town {town} is not served (request {rng.getrandbits(32):x}-1)" for town in towns]
+    bodies += [f'{{"code": "{code}", "stop": {n}}}' for n, code in enumerate(["LATE", "LOST"] * 5)]
+    bodies += [f'{{"detail": "{" ".join(rng.choices(towns, k=999 + n))}"}} end' for n in range(5)]
+    assert learnt(spark, [None, *bodies[1:]], [bodies[0], "certificate expired"]) == [
         ("", 1, False),
         ("certificate expired", 1, True),
-        ("town <*> is not served (request <id>)", 30, False),
-        ('{"code": "LATE", "stop": <id>}', 5, False),
-        ('{"code": "LOST", "stop": <id>}', 5, False),
-        ('{"detail": "<text>"} end', 2, False),
+        ("town <*> is not served (request <*>)", 30, False),
+        ('{"code": "LATE", "stop": <*>}', 5, False),
+        ('{"code": "LOST", "stop": <*>}', 5, False),
+        ('{"detail": <*>} end', 5, False),
     ]
+
+
+def test_a_new_sentence_or_code_stands_out_however_many_there_are(spark):
+    old = [f'{{"code": "E10{n:02d}"}}' for n in range(13)] * 2 + ["the shipment is not known " * 9]
+    new = ["the client certificate has expired " * 9, '{"code": "OAUTH2_EXPIRED"}']
+    found = learnt(spark, old, new)
+    assert len(found) == 16 and [template for template, _, is_new in found if is_new] == new
+
+
+def test_request_ids_merge_and_codes_stay_in_the_receivers_answers(spark, tables):
+    found = dict(rows_of(estimates.error_templates(spark, tables), "template", "occurrences"))
+    errors = '"errors": [{"code": "FIELD_REQUIRED", "field": "eventCity"}]'
+    assert found[f'{{"request": "<*>", {errors}}}'] > 10 and len(found) < 30
