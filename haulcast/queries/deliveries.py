@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulcast.feeds import Feed
 from haulcast.operators.attempts import roll_up
-from haulcast.operators.documents import document_index
+from haulcast.operators.documents import document_index, valid_rows
 from haulcast.operators.logs import parse_logs
 from haulcast.plans.ledger_merge import ledger_changes, merge_attempts
 from haulcast.plans.log_load import LogStore
 from haulcast.queries.scenario import CUSTOMERS, SETTINGS, both_feeds, ledger_copy, new_location
-from haulcast.reports import deliveries, run_history
+from haulcast.reports import backlog, deliveries, run_history
 from haulcast.sources.warehouse import Warehouse
 
 
@@ -35,6 +35,19 @@ def watermark_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_history.replay_watermarks(runs, watermarks, warehouse["delivery_attempts"], SETTINGS)
 
 
+def backlog_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many documents were waiting at each scheduled run, and how old they were."""
+    warehouse = Warehouse.from_folder(spark, data_dir)
+
+    def keyed(feed: Feed) -> DataFrame:
+        rows = valid_rows(feed, feed.extract(warehouse, CUSTOMERS))
+        return rows.select("feed", "natural_key", "ship_id", "updated_at_utc")
+
+    ledger, attempts = warehouse["delivery_ledger"], warehouse["delivery_attempts"]
+    waits = backlog.waiting_times(both_feeds(spark, keyed), ledger, attempts)
+    return backlog.backlog_by_run(warehouse["feed_runs"], waits, SETTINGS.lookback)
+
+
 def double_sends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that the receiver accepted more than once."""
     warehouse = Warehouse.from_folder(spark, data_dir)

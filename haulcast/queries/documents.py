@@ -16,7 +16,7 @@ from haulcast.operators.documents import (
     valid_rows,
 )
 from haulcast.operators.filters import TimeWindow
-from haulcast.operators.ledger import unrecorded
+from haulcast.operators.ledger import unrecorded, with_entries
 from haulcast.queries.scenario import (
     CUSTOMERS,
     RESUME_AT,
@@ -42,15 +42,16 @@ def milestone_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both feeds in one table, with a single JSON document per key."""
-    warehouse = Warehouse.from_folder(spark, data_dir)
+    return _json_documents(spark, Warehouse.from_folder(spark, data_dir))
 
-    def as_json(feed: Feed) -> DataFrame:
-        payload = json_text(F.col("payload")).alias("payload_json")
-        return documents(feed, feed.extract(warehouse, CUSTOMERS)).select(
-            "feed", "natural_key", *IDENTITY, "copies", "last_updated_utc", payload
-        )
 
-    return both_feeds(spark, as_json)
+def documents_against_ledger(warehouse: Warehouse, ledger: DataFrame) -> DataFrame:
+    """The documents of any warehouse with `in_ledger`, to check its keys before switching to it."""
+    found = _json_documents(ledger.sparkSession, warehouse)
+    in_ledger = F.col("delivery_status").isNotNull().alias("in_ledger")
+    return with_entries(found, ledger, "left").select(
+        "feed", "natural_key", *IDENTITY, "copies", in_ledger, "payload_json"
+    )
 
 
 def sample_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,6 +131,16 @@ def ship_id_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return document_audit.drifted_keys(rows, warehouse["order_references"])
 
 
+def _json_documents(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    def as_json(feed: Feed) -> DataFrame:
+        payload = json_text(F.col("payload")).alias("payload_json")
+        return documents(feed, feed.extract(warehouse, CUSTOMERS)).select(
+            "feed", "natural_key", *IDENTITY, "copies", "last_updated_utc", payload
+        )
+
+    return both_feeds(spark, as_json)
+
+
 def _payloads(warehouse: Warehouse, feed: Feed) -> DataFrame:
     rows = feed.with_payload(valid_rows(feed, feed.extract(warehouse, CUSTOMERS)))
     return rows.select(

@@ -8,6 +8,7 @@ import math
 import pkgutil
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, redirect_stdout
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -15,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 import haulcast.queries
 from haulcast.queries.sql import statement
-from haulcast.sources.schemas import TABLES
 
 
 def _find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -36,8 +36,8 @@ QUERIES = _find_queries()
 def run_sql(folder: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as connection:
-        for table in TABLES:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+        for file in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {file.stem} AS FROM '{file}'")
         return connection.sql(sql).to_arrow_table()
 
 
