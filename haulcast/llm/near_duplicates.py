@@ -4,20 +4,20 @@
 2. The forest's candidates, taken transitively, form *neighbourhoods* of representatives.
 3. Within each neighbourhood the components are worked out exactly, in cells of bounded size.
 
-So a set travels once or twice instead of once per candidate pair, and no link within a
-neighbourhood is lost because its two ends were not side by side in a crowded region. The price
-is that n documents that resemble each other without being linked meet in (n / cell)² cells.
+So a set travels a few times instead of once per candidate pair, and no link within a
+neighbourhood is lost because its two ends were not side by side in a crowded region.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from haulcast.llm.arrays import binary_rows, bytes_of
+from haulcast.llm.arrays import list_rows
+from haulcast.llm.exact_links import exact_components, with_components
 from haulcast.llm.lsh_forest import Forest
 from haulcast.llm.selection import boxed, identity, split_suspects
 from haulcast.llm.shingles import min_hash_labels, shingle_sets, spanning_links
@@ -26,11 +26,6 @@ from haulcast.operators.components import component_roots
 from haulcast.operators.joins import join_skewed
 from haulcast.sources.scratch import Scratch, materialize
 
-# A cell aims at a task's share of the load within these limits. A document's load is its shingles
-# plus a fixed amount, which bounds the documents per cell too. None of this changes results.
-CELL_LOAD = (2**15, 2**19)
-DOCUMENT_LOAD = 512
-
 _SIGNATURE = pa.schema(
     {
         "n_shingles": pa.int64(),
@@ -39,11 +34,12 @@ _SIGNATURE = pa.schema(
         "sketch": pa.binary(),
     }
 )
+_SET = pa.schema({"size": pa.int64(), "shingles": pa.list_(pa.int64())})
 
 
 @dataclass(frozen=True)
 class Similarity:
-    """Documents are linked if their sets of `words`-word shingles share `percent` of their union."""
+    """Documents are linked if their sets of `words`-word shingles share `percent` of the union."""
 
     words: int = 5
     percent: int = 80
@@ -73,9 +69,9 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
         members = _members(component_roots(forest.candidates(sets)), sets)
         full_sets = scratch.keep(_with_full_sets(scratch.keep(members), docs, similarity))
-        roots = _exact_components(full_sets, similarity.percent, scratch)
+        roots = exact_components(full_sets, similarity.percent, scratch)
 
-        components = _labelled(sets.select("doc_id", "set_key"), roots).drop("doc_id")
+        components = with_components(sets.select("doc_id", "set_key"), roots).drop("doc_id")
         unnamed = rows.where(F.col("doc_id").isNull()).withColumn("n_rows", F.lit(1))
         component = F.coalesce("component_id", "doc_id")
         return materialize(
@@ -98,12 +94,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     affected = groups.where("NOT kept OR n_rows > 1").select(
         "doc_id", "kept", F.col("text_hash").alias("kept_hash")
     )
-    suspects, others = split_suspects(boxed(docs), affected, ["doc_id"])
+    is_named = F.col("doc_id").isNotNull()
+    suspects, others = split_suspects(boxed(docs.where(is_named)), affected, ["doc_id"])
     stays = F.expr("kept IS NULL OR kept AND text_hash = kept_hash")
-    # Rows without an id are documents of their own, so each gets a number that is not shared.
-    own = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    survivors = suspects.join(affected, "doc_id", "left").where(stays).withColumn("own", own)
-    return others.select("row.*").union(survivors.dropDuplicates(["doc_id", "own"]).select("row.*"))
+    survivors = suspects.join(affected, "doc_id", "left").where(stays).dropDuplicates(["doc_id"])
+    return others.select("row.*").union(survivors.select("row.*")).union(docs.where(~is_named))
 
 
 def _signed(docs: DataFrame, similarity: Similarity, forest: Forest) -> DataFrame:
@@ -120,7 +115,7 @@ def _signed(docs: DataFrame, similarity: Similarity, forest: Forest) -> DataFram
 
 
 def _first_of_each(rows: DataFrame, key: str, order: str) -> DataFrame:
-    """Per `key` the row that is first in `order`, and `n_rows`. Copies combine before the shuffle."""
+    """Per `key` its first row in `order`, and `n_rows`. Copies combine before the shuffle."""
     others = [name for name in rows.columns if name not in (key, "n_rows")]
     first = F.min_by(F.struct(*others), order).alias("first")
     counted = rows.groupBy(key).agg(first, F.count("*").alias("n_rows"))
@@ -137,84 +132,11 @@ def _members(roots: DataFrame, sets: DataFrame) -> DataFrame:
 def _with_full_sets(members: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
     key = ["doc_id", "text_hash"]
     suspects, _ = split_suspects(docs.select(*identity(), "text"), members, key)
-    shingles = text_function(
-        lambda texts: {"shingles": binary_rows(*shingle_sets(texts, similarity.words))},
-        pa.schema({"shingles": pa.binary()}),
-        "text",
-    )["shingles"]
-    load = F.length(shingles) / 8 + DOCUMENT_LOAD
-    texts = suspects.dropDuplicates(key).join(members, key)
-    return texts.select("doc_id", "neighbourhood", load.alias("load"), shingles.alias("shingles"))
-
-
-def _exact_components(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """Every set that is not the least of its component, with the least.
-
-    A neighbourhood that fits one cell is settled there. A larger one is dealt over its cells
-    twice, which connects most of a group of near copies. Whatever is then outside the largest
-    component is compared with the whole neighbourhood, cell against cell.
-    """
-    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    total = sets.agg(F.sum("load")).first()[0] or 0
-    cell_load = min(max(total / tasks, CELL_LOAD[0]), CELL_LOAD[1])
-    # However long the documents, a cell has room for several.
-    cells = F.ceil(F.sum(F.least("load", F.lit(cell_load / 8))) / cell_load).cast("int")
-    sizes = scratch.keep(sets.groupBy("neighbourhood").agg(cells.alias("cells")))
-
-    dealt = F.explode(F.array_distinct(F.array(_dealt("cells", 0), _dealt("cells", 1))))
-    sized = join_skewed(sets, sizes, "neighbourhood")
-    roots = component_roots(_confirmed(sized.withColumn("cell", dealt), percent))
-
-    large = join_skewed(sets.drop("shingles"), sizes.where("cells > 1"), "neighbourhood")
-    placed = scratch.keep(_outsider_cells(scratch.keep(_labelled(large, roots)), cells))
-    if placed.isEmpty():
-        return roots
-    rest = sets.join(placed, "doc_id").withColumn("cell", F.explode("cells"))
-    return component_roots(roots.union(_confirmed(rest, percent)))
-
-
-def _outsider_cells(labelled: DataFrame, cells: Column) -> DataFrame:
-    """Per `doc_id` its `cells` in a grid whose rows hold outsiders and whose columns hold all."""
-    largest = (
-        labelled.groupBy("neighbourhood", "component_id")
-        .count()
-        .groupBy("neighbourhood")
-        .agg(F.max_by("component_id", F.struct("count", "component_id")).alias("largest"))
-    )
-    marked = join_skewed(labelled, largest, "neighbourhood")
-    is_outsider = F.col("component_id") != F.col("largest")
-    rows = marked.where(is_outsider).groupBy("neighbourhood").agg(cells.alias("rows"))
-
-    def cell(row: Column, column: Column) -> Column:
-        return row.cast("long") * F.col("cells") + column
-
-    def each(count: str) -> Column:
-        return F.sequence(F.lit(0), F.col(count) - 1)
-
-    down = F.transform(each("rows"), lambda row: cell(row, _dealt("cells", 0)))
-    across = F.transform(each("cells"), lambda column: cell(_dealt("rows", 1), column))
-    placed = F.when(is_outsider, F.array_union(down, across)).otherwise(down)
-    return join_skewed(marked, rows, "neighbourhood").select("doc_id", placed.alias("cells"))
-
-
-def _dealt(count: str, deal: int) -> Column:
-    return F.pmod(F.xxhash64(F.lit(deal), "doc_id"), F.col(count))
-
-
-def _confirmed(sets: DataFrame, percent: int) -> DataFrame:
-    """Edges that span the exact components of each cell."""
-
-    def link(cell: pa.Table) -> pa.Table:
-        cell = cell.sort_by("doc_id")
-        data, offsets = bytes_of(cell["shingles"].combine_chunks())
-        links = list(spanning_links(data.view(np.uint64), offsets // 8, percent))
-        ends = cell["doc_id"].to_numpy()[np.array(links, np.int64).reshape(-1, 2).T]
-        return pa.table({"high": ends[0], "low": ends[1]})
-
-    cells = sets.select("neighbourhood", "cell", "doc_id", "shingles")
-    return cells.groupBy("neighbourhood", "cell").applyInArrow(link, "high long, low long")
 
+    def shingle(texts: pa.Array) -> Columns:
+        hashes, offsets = shingle_sets(texts, similarity.words)
+        return {"size": np.diff(offsets), "shingles": list_rows(hashes.view(np.int64), offsets)}
 
-def _labelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    linked = rows.join(roots.toDF("doc_id", "component_id"), "doc_id", "left")
-    return linked.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    texts = suspects.dropDuplicates(key).join(members, key)
+    sets = texts.withColumn("set", text_function(shingle, _SET, "text"))
+    return sets.select("doc_id", "neighbourhood", "set.*")

@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 from pathlib import Path
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -116,7 +117,8 @@ def ship_library(context: SparkContext) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    file_system, path = (Scratch(SparkSession.active()).folder / "haulcast.zip").hadoop_handle()
+    target = Scratch(SparkSession.active()).folder / f"haulcast-{uuid4().hex}.zip"
+    file_system, path = target.hadoop_handle()
     stream = file_system.create(path)
     stream.write(content.getvalue())
     stream.close()

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from haulcast.llm import exact_links
 from haulcast.llm.lsh_forest import Forest
 from haulcast.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
 from haulcast.llm.queries import duplicate_groups
@@ -110,6 +111,20 @@ def test_crowded_regions_lose_no_link(spark):
         assert groups_found(spark, texts, 4) == groups_by_all_pairs(texts, 4)
 
 
+def test_pages_of_one_template_are_not_compared_in_pairs(spark, monkeypatch):
+    dealt, confirm = [], exact_links._confirmed
+
+    def counting(sets, percent):
+        dealt.append(sets.count())
+        return confirm(sets, percent)
+
+    monkeypatch.setattr(exact_links, "_confirmed", counting)
+    pages = [f"{prose(0, 100)} {prose(seed, 16)}" for seed in range(1, 8001)]
+    found = groups_found(spark, pages + [f"{page} again" for page in pages[:100]], 5)
+    assert [row[2] for row in found] == [*range(8000), *range(100)]
+    assert 8000 < sum(dealt) < 4 * 8000
+
+
 def test_one_unchanged_row_stays_of_each_group(spark):
     staying = [(None, prose(1)), (None, prose(1)), (1, prose(1)), (3, None), (4, None), (5, "x")]
     rows = [*staying, (2, prose(1) + " more"), (2, prose(1) + " more"), (1, prose(1)), (3, None)]
