@@ -21,7 +21,7 @@ LAYOUTS: Mapping[str | None, tuple[str, ...]] = {
     "ip": ("N.N.N.N", "N[.]N[.]N[.]N", "X:X:X:X:X:X:X:X"),
     "card": ("################", "#### #### #### ####", "####-####-####-####", "#### ###### #####"),
     "phone": ("+# (###) ###-####", "+## ## #### ####", "(###) ###-####", "###-###-####"),
-    None: ("N", "####", "######", "#.#", "#.##.#", "####-##-##", "##:##:##", "$#,###.##", "XXXXXXXXXX"),
+    None: ("N", "####", "######", "#.#", "#.##.#", "####-##-##", "##:##:##", "$#,###.##", "X" * 10),
 }
 
 
@@ -54,7 +54,7 @@ def bootstrap_examples(docs: DataFrame, max_examples: int = 8000, seed: int = 0)
 
     Excerpts of a hash sample of the texts, taken around a digit or `@` where there is one, are
     labelled by the patterns. A mistyped card number is still sensitive, so it is labelled too.
-    Most excerpts without any match get a random value in one of the `LAYOUTS`, which teaches the
+    Most excerpts without any match get random values in some of the `LAYOUTS`, which teaches the
     tagger spellings that no pattern covers, in the corpus's own prose.
     """
     telltale = F.regexp_instr("text", F.lit("[0-9@]"))
@@ -70,7 +70,7 @@ def bootstrap_examples(docs: DataFrame, max_examples: int = 8000, seed: int = 0)
             if rule.is_valid(match[0]) or rule.is_plausible(match[0])
         ]
         is_plain = bool(spans) or generator.random() < 0.1
-        examples.append(Example(text, spans) if is_plain else _with_value(text, generator))
+        examples.append(Example(text, spans) if is_plain else _with_values(text, generator))
     return examples
 
 
@@ -85,14 +85,19 @@ def spell(layout: str, generator: random.Random) -> str:
     return re.sub("[#NXW]", lambda mark: fillers[mark[0]](), layout)
 
 
-def _with_value(text: str, generator: random.Random) -> Example:
-    kind = generator.choice(list(LAYOUTS))
-    value = spell(generator.choice(LAYOUTS[kind]), generator)
-    start = text.rfind(" ", 0, generator.randint(0, EXCERPT - len(value) - 2)) + 1
-    joined = text[:start] + value + generator.choice((" ", " ", ", ", ". ", "\n")) + text[start:]
+def _with_values(text: str, generator: random.Random) -> Example:
+    """One value between two words of the text, or now and then two side by side."""
+    kinds = generator.choices(list(LAYOUTS), k=generator.choice((1, 1, 2)))
+    values = [spell(generator.choice(LAYOUTS[kind]), generator) for kind in kinds]
+    room = EXCERPT - sum(len(value) + 2 for value in values)
+    cut = text.rfind(" ", 0, generator.randint(0, room)) + 1
+    joined, spans, end = text[:cut], [], 0
+    for kind, value in zip(kinds, values, strict=True):
+        end = len(joined) + len(value)
+        spans += [Span(kind, len(joined), end)] if kind else []
+        joined += value + generator.choice((" ", " ", " ", ", ", ". ", "\n"))
     # Some examples end with their value, as some documents do.
-    end = start + len(value) if generator.random() < 0.1 else EXCERPT
-    return Example(joined[:end], [Span(kind, start, start + len(value))] if kind else [])
+    return Example((joined + text[cut:])[: end if generator.random() < 0.1 else EXCERPT], spans)
 
 
 def _anywhere() -> Column:

@@ -55,7 +55,10 @@ RULES: Mapping[str, Rule] = {
             r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
         ),
         lambda text: True,
-        _resembles(r"[\w.%+-]++ ?(?:@|[\[(]at[\])]|\bat\b) ?[\w-]++(?:(?:\.| ?[\[(]dot[\])] ?| dot )[\w-]++)++"),
+        _resembles(
+            r"[\w.%+-]++ ?(?:@|[\[(]at[\])]|\bat\b) ?"
+            r"[\w-]++(?:(?:\.| ?[\[(]dot[\])] ?| dot )[\w-]++)++"
+        ),
     ),
     "ip": Rule(
         regex.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"),
@@ -65,12 +68,12 @@ RULES: Mapping[str, Rule] = {
     "card": Rule(
         regex.compile(r"[0-9](?:[ -]?[0-9])++"),
         lambda text: 16 <= len(digits(text)) <= 19 and passes_luhn(digits(text)),
-        lambda text: 15 <= len(digits(text)) <= 19,
+        _resembles(r"[0-9](?:[ .-]?[0-9]){14,18}"),
     ),
     "phone": Rule(
         regex.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
         lambda text: 8 <= len(digits(text)) <= 15,
-        lambda text: 9 <= len(digits(text)) <= 15,
+        _resembles(r"\+?(?:[ ()./-]{0,2}[0-9]){9,15}"),
     ),
 }
 KINDS = tuple(RULES)
