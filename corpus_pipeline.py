@@ -44,7 +44,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind and recount `n_chars`. Every row stays, and null stays null."""
+    """Replace personal data by its kind and recount `n_chars`. All rows stay; null stays null."""
     masked = redact_pii(docs, train_pii_tagger(bootstrap_examples(docs)))
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 

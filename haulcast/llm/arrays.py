@@ -57,7 +57,8 @@ def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def binary_rows(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Each row's values as one binary value."""
     bounds = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(values)])
+    buffers = [None, bounds, pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
 def list_rows(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:

@@ -112,7 +112,8 @@ class Items:
 
     @classmethod
     def of(cls, items: list[tuple[str, str]]) -> Self:
-        ids, texts = (pa.array([item[part] for item in sorted(items)], pa.string()) for part in (0, 1))
+        items = sorted(items)
+        ids, texts = (pa.array([item[part] for item in items], pa.string()) for part in (0, 1))
         return cls(ids, split_words(texts, LOWER_ALPHANUMERIC))
 
     def search(self, texts: pa.Array, window: int) -> Columns:
@@ -136,10 +137,10 @@ class Items:
             sources[starts] - self.words.offsets[item],
         ]
         hits = _items_by_text(windows, order, text)
-        bounds = np.arange(len(texts) + 1)
+        hit_ids, bounds = self.ids.take(hits["item"].to_numpy()), np.arange(len(texts) + 1)
         return {
             "n_words": shard.counts,
-            "item_ids": list_rows(self.ids.take(hits["item"].to_numpy()), hits["text"].searchsorted(bounds)),
+            "item_ids": list_rows(hit_ids, hits["text"].searchsorted(bounds)),
             "matches": list_rows(
                 pa.StructArray.from_arrays(matches, type=_MATCH), text[starts].searchsorted(bounds)
             ),
@@ -166,7 +167,8 @@ class Items:
             low, high = narrow(sequence, order, low, high, depth, pattern[suffix + depth])
             depth += 1
             long_enough = np.flatnonzero((low < high) & (needed[suffix] <= depth))
-            windows.append(np.column_stack([low, high, item[suffix]])[(low < high) & (needed[suffix] == depth)])
+            just_enough = long_enough[needed[suffix[long_enough]] == depth]
+            windows.append(np.column_stack([low, high, item[suffix]])[just_enough])
             # Ranges of one depth are equal or apart, so each position is written once.
             distinct = long_enough[np.unique(low[long_enough], return_index=True)[1]]
             sizes = (high - low)[distinct]
@@ -174,7 +176,8 @@ class Items:
             lengths[places], sources[places] = depth, np.repeat(suffix[distinct], sizes)
             goes_on = (low < high) & (suffix + depth < end[suffix])
             suffix, low, high = suffix[goes_on], low[goes_on], high[goes_on]
-        return lengths, sources, pd.DataFrame(np.concatenate(windows), columns=["low", "high", "item"])
+        found = pd.DataFrame(np.concatenate(windows), columns=["low", "high", "item"])
+        return lengths, sources, found
 
 
 def _items_by_text(windows: pd.DataFrame, order: np.ndarray, text: np.ndarray) -> pd.DataFrame:

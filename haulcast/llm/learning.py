@@ -14,7 +14,7 @@ class Weights:
         self.shapes = dict(shapes)
         ends = np.cumsum([math.prod(shape) for shape in shapes.values()]).tolist()
         self._places = dict(zip(shapes, map(slice, [0, *ends], ends), strict=True))
-        self.vector = np.zeros(ends[-1], np.float32) if vector is None else vector.astype(np.float32)
+        self.vector = (np.zeros(ends[-1]) if vector is None else vector).astype(np.float32)
 
     def __getitem__(self, name: str) -> np.ndarray:
         return self.vector[self._places[name]].reshape(self.shapes[name])

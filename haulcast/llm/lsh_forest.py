@@ -91,7 +91,9 @@ class Forest:
         )
         return map_batches(trees, self._walk, _CANDIDATE)
 
-    def neighbour_pairs(self, tree: np.ndarray, path: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+    def neighbour_pairs(
+        self, tree: np.ndarray, path: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, int]]:
         """For each distance, the places in sorted entries that have a candidate that far on."""
         depth = self.region_depths(tree, path)
         for gap in range(1, self.neighbours + 1):

@@ -184,7 +184,8 @@ def _ranked(pieces: DataFrame) -> DataFrame:
         .select("length", "bucket", (F.sum("count").over(earlier) - F.col("count")).alias("base"))
     )
     in_bucket = F.row_number().over(Window.partitionBy("length", "bucket").orderBy("serial"))
-    return pieces.join(bases, ["length", "bucket"]).withColumn("rank", F.col("base") + in_bucket - 1)
+    rank = F.col("base") + in_bucket - 1
+    return pieces.join(bases, ["length", "bucket"]).withColumn("rank", rank)
 
 
 def _gathered(ranked: DataFrame, plan: list[Pattern]) -> DataFrame:

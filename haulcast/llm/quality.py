@@ -49,7 +49,8 @@ LABELLERS: Mapping[str, Labeller] = {
 # Before it has seen any votes, the model credits each labeller with these right and wrong ones.
 _PRIOR_RIGHT, _PRIOR_WRONG = 2.0, 1.0
 
-_CHARACTER_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, ".,;:?'\"()-", "!")
+_MARKS = ".,;:?'\"()-"
+_CHARACTER_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, _MARKS, "!")
 # A bit for each of those kinds and one for other ASCII. Bytes beyond ASCII count as lower case.
 _KIND_BITS = np.array(
     [

@@ -126,7 +126,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data in each document: what the rules find, and what the tagger adds."""
 
     def listed(spans: str) -> Column:
-        return F.expr(f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(texts, ",")
 
     docs = read_table(spark, data_dir, "documents")
     counts = (

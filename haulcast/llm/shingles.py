@@ -48,7 +48,9 @@ def min_hash_labels(hashes: np.ndarray, offsets: np.ndarray, count: int) -> np.n
     return np.ascontiguousarray(mix(least).astype(np.uint8).T)
 
 
-def spanning_links(hashes: np.ndarray, offsets: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
+def spanning_links(
+    hashes: np.ndarray, offsets: np.ndarray, percent: int
+) -> Iterator[tuple[int, int]]:
     """Pair every set with the first set that it reaches by links of Jaccard similarity `percent`.
 
     A search compares each set it reaches with those not yet reached, so a group of near copies

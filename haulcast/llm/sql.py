@@ -9,8 +9,8 @@ WITH digests AS (
 SELECT page_id, payload_bytes,
        array_to_string([
            substr('ABCDEFGHIJKLMNOPQRSTUVWXYZ234567',
-                  ((('0x' || substr(hex, 10 * (n // 8) + 1, 10))::BIGINT >> (35 - 5 * (n % 8))) & 31)
-                  + 1, 1)
+                  ((('0x' || substr(hex, 10 * (n // 8) + 1, 10))::BIGINT
+                    >> (35 - 5 * (n % 8))) & 31) + 1, 1)
            FOR n IN range(32)], '') AS payload_digest,
        if(page_id = first_id, 'response', 'revisit') AS record_type,
        nullif(first_id, page_id) AS refers_to

@@ -95,7 +95,8 @@ class Encoder:
     def _tokenize(self, chunks: pa.Array) -> pa.Array:
         ids, sizes = [np.zeros(0, np.int32)], []
         for part in slices(np.diff(bytes_of(chunks)[1]), _LIBRARY_CALL_BYTES):
-            found = self._tokenizer.encode_batch_fast(strings(chunks[part]), add_special_tokens=False)
+            texts = strings(chunks[part])
+            found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
             rows = [encoding.ids for encoding in found]
             ids.append(pa.array(rows, pa.list_(pa.int32())).values.to_numpy())
             sizes += map(len, rows)

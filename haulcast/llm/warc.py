@@ -148,8 +148,8 @@ def read_pages(path: str, selected: DataFrame, policy: RangePolicy = RangePolicy
         .agg(F.min(F.struct(*_PLACE)).alias("response"))
     )
     revisits = join_skewed(_fetch(revisited, folder, policy), places, "payload_digest")
-    revisits = materialize(revisits.select("url", "page_id", "record_type", "refers_to", "response.*"))
-    return responses.unionByName(_fetch(revisits, folder, policy))
+    redirected = revisits.select("url", "page_id", "record_type", "refers_to", "response.*")
+    return responses.unionByName(_fetch(materialize(redirected), folder, policy))
 
 
 def payload_digest(payload: Column | str) -> Column:

@@ -28,8 +28,9 @@ class _Activations(NamedTuple):
 
 @dataclass(frozen=True)
 class WindowNetwork:
-    """The sizes of the network. Its methods take runs of token ids, one per row, and predict all
-    but the `reach` ids at either end of a run.
+    """The sizes of the network.
+
+    Its methods take runs of token ids, one per row, and predict all but `reach` at either end.
     """
 
     reach: int = 2
@@ -86,7 +87,8 @@ class WindowNetwork:
 
         gradient["hidden"] = state.context.T @ d_sum
         d_embedded = np.zeros((self.embedding, *runs.shape), np.float32)
-        d_context = (weights["hidden"] @ d_sum.T).reshape(2 * self.reach, self.embedding, len(runs), -1)
+        by_neighbour = (2 * self.reach, self.embedding, len(runs), -1)
+        d_context = (weights["hidden"] @ d_sum.T).reshape(by_neighbour)
         for neighbours, part in zip(self._neighbours(runs), d_context, strict=True):
             d_embedded[:, :, neighbours] += part
         for column, part in zip(gradient["embedding"].T, d_embedded, strict=True):

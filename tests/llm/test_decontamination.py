@@ -39,7 +39,9 @@ def shared_runs(text, items, window):
     for item_id, item in ((item_id, words_of(item)) for item_id, item in items):
         for size in range(max(min(window, len(item)), 1), len(item) + 1):
             runs = [item[n : n + size] for n in range(len(item) - size + 1)]
-            yield from ((n, size, item_id) for n in range(len(words)) if words[n : n + size] in runs)
+            yield from (
+                (n, size, item_id) for n in range(len(words)) if words[n : n + size] in runs
+            )
 
 
 def benchmark(spark, rows):
@@ -47,7 +49,10 @@ def benchmark(spark, rows):
 
 
 @PROPERTY
-@given(st.lists(st.lists(st.sampled_from([0, 1, 2**20]), min_size=1, max_size=4), max_size=4), st.integers(1, 40))
+@given(
+    st.lists(st.lists(st.sampled_from([0, 1, 2**20]), min_size=1, max_size=4), max_size=4),
+    st.integers(1, 40),
+)
 def test_suffixes_are_sorted_however_repetitive_the_text(phrases, repeats):
     sequence = [*(value for phrase in phrases for value in phrase * repeats), 7]
     expected = sorted(range(len(sequence)), key=lambda start: sequence[start:])
@@ -62,7 +67,9 @@ def test_a_shard_yields_what_trying_every_run_does(texts, item_texts):
     for text, row in zip(texts, found, strict=True):
         runs = list(shared_runs(text, items, 3))
         spans = {(start, start + size) for start, size, _ in runs}
-        longest = {a for a in spans if not any(b != a and b[0] <= a[0] < a[1] <= b[1] for b in spans)}
+        longest = {
+            a for a in spans if not any(b != a and b[0] <= a[0] < a[1] <= b[1] for b in spans)
+        }
         assert row["n_words"] == len(words_of(text))
         assert row["item_ids"] == sorted({item_id for *_, item_id in runs})
         assert {(m["start"], m["start"] + m["length"]) for m in row["matches"]} == longest
@@ -73,10 +80,23 @@ def test_a_shard_yields_what_trying_every_run_does(texts, item_texts):
 
 @pytest.mark.parametrize("block_bytes", [2**20, 50])
 def test_matches_are_merged_over_shards_and_blocks(spark, block_bytes):
-    items = [(10, " ".join(QUESTION[:12])), (9, " ".join(QUESTION[4:])), (None, "Short one!"), (3, None), (4, "?")]
-    texts = [" ".join(QUESTION[:9]), " ".join(QUESTION[9:]), "x " + ", ".join(QUESTION).upper(), "short-one"]
+    items = [
+        (10, " ".join(QUESTION[:12])),
+        (9, " ".join(QUESTION[4:])),
+        (None, "Short one!"),
+        (3, None),
+        (4, "?"),
+    ]
+    texts = [
+        " ".join(QUESTION[:9]),
+        " ".join(QUESTION[9:]),
+        "x " + ", ".join(QUESTION).upper(),
+        "short-one",
+    ]
     docs = documents(spark, [*texts, f"{LONG_TEXT} {' '.join(QUESTION[1:11])}"])
-    found = find_contamination(docs, benchmark(spark, items), shard_bytes=80, block_bytes=block_bytes)
+    found = find_contamination(
+        docs, benchmark(spark, items), shard_bytes=80, block_bytes=block_bytes
+    )
     assert rows_of(found, "doc_id", "n_hit", "item_ids", "longest_match", "matches") == [
         (0, 0, [], 0, []),
         (1, 0, [], 0, []),
@@ -91,7 +111,8 @@ def test_removal_leaves_all_other_rows_as_they_are(spark):
     clean = [*enumerate(ODD_TEXTS), (None, "clean"), (3, "x")]
     docs = with_clashes(identified(spark, [*clean, (None, leak), (3, leak), (9, leak), (9, leak)]))
     items = with_clashes(benchmark(spark, [(1, leak), (1, leak)]), "size", "doc_id")
-    assert rows_of(remove_contaminated(docs, items)) == rows_of(with_clashes(identified(spark, clean)))
+    expected = with_clashes(identified(spark, clean))
+    assert rows_of(remove_contaminated(docs, items)) == rows_of(expected)
     report = find_contamination(docs, items).where("contaminated")
     assert rows_of(report, "doc_id", "item_ids") == [(None, ["1"]), (3, ["1"]), (9, ["1"])]
 

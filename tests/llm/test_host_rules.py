@@ -54,7 +54,9 @@ def test_a_host_is_blocked_on_many_failures_but_not_on_a_few(spark):
         for host, (failed, passed) in hosts.items()
         for text in ["too short"] * failed + [prose(0)] * passed
     ]
-    verdicts = apply_rules(frame(spark, "doc_id long, text string, site string", rows), F.col("site"))
+    verdicts = apply_rules(
+        frame(spark, "doc_id long, text string, site string", rows), F.col("site")
+    )
     assert rows_of(verdicts.hosts.where("host_blocked"), "host", "n_too_short") == [("farm", 45)]
     kept = Counter(host for (host,) in rows_of(verdicts.documents.where("kept"), "host"))
     assert (kept["farm"], kept["unlucky"], kept["site 2"]) == (0, 1, 20)
@@ -67,7 +69,9 @@ def test_the_prior_that_made_the_hosts_is_recovered(spark):
     generator = np.random.default_rng(0)
     sizes = generator.integers(1, 60, 20_000)
     failed = generator.binomial(sizes, generator.beta(2, 8, len(sizes)))
-    hosts = frame(spark, "n_documents long, n_failed long", np.column_stack([sizes, failed]).tolist())
+    hosts = frame(
+        spark, "n_documents long, n_failed long", np.column_stack([sizes, failed]).tolist()
+    )
     assert fit_prior(hosts) == pytest.approx((2, 8), rel=0.1)
 
 

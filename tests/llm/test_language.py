@@ -90,6 +90,6 @@ def test_held_out_documents_are_recognised_without_their_labels(spark, tables, t
     held_out = predictions.where("held_out").join(docs, "doc_id")
     assert np.mean([a == b for a, b in rows_of(held_out, "lang", "lang_pred")]) > 0.98
 
-    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, "xx").otherwise(F.col("lang"))
+    changed = F.expr("if(crc32(string(doc_id)) % 3 = 1, 'xx', lang)")
     docs.withColumn("lang", changed).repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     assert rows_of(language_predictions(spark, str(tmp_path))) == rows_of(predictions)

@@ -16,12 +16,17 @@ from tests.support import configured, rows_of
 
 def cut_by_hand(ids, capacity):
     ends = range(len(ids) % capacity or capacity, len(ids) + 1, capacity)
-    return [(n, max(end - capacity, 0), ids[max(end - capacity, 0) : end]) for n, end in enumerate(ends)]
+    return [
+        (n, max(end - capacity, 0), ids[max(end - capacity, 0) : end]) for n, end in enumerate(ends)
+    ]
 
 
 def test_the_shortest_piece_gives_way_to_two_that_fit_better():
     # Greedy filling alone takes 5 + 4 and 4 + 3 + 2, and needs a third sequence for the last 2.
-    assert best_two_fit({5: 1, 4: 2, 3: 1, 2: 2}, 10) == [Pattern((5, 3, 2), 1), Pattern((4, 4, 2), 1)]
+    assert best_two_fit({5: 1, 4: 2, 3: 1, 2: 2}, 10) == [
+        Pattern((5, 3, 2), 1),
+        Pattern((4, 4, 2), 1),
+    ]
 
 
 def test_a_pair_that_fits_no_better_replaces_nothing():

@@ -19,7 +19,15 @@ from haulcast.llm.pii_examples import LAYOUTS, annotated_examples, bootstrap_exa
 from haulcast.llm.pii_rules import KINDS, Span, rule_spans
 from haulcast.llm.queries import personal_data_spans, read_table
 from tests.builders import frame
-from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, PROPERTY, documents, identified, prose, with_clashes
+from tests.llm.corpus import (
+    LONG_TEXT,
+    ODD_TEXTS,
+    PROPERTY,
+    documents,
+    identified,
+    prose,
+    with_clashes,
+)
 from tests.support import rows_of
 
 CARD = "4111 1111 1111 1111"
@@ -51,7 +59,9 @@ def plain_spans(text):
 
 
 def small_weights():
-    shapes = sequence_tagger.initial_weights(symbols=4, tags=3, embedding=2, hidden=3, seed=0).shapes
+    shapes = sequence_tagger.initial_weights(
+        symbols=4, tags=3, embedding=2, hidden=3, seed=0
+    ).shapes
     return Weights.random(shapes, dict.fromkeys(shapes, 0.8), seed=1)
 
 
@@ -97,7 +107,8 @@ def test_the_gradient_equals_finite_differences():
 def test_held_out_values_are_found_anywhere_and_harmless_ones_are_not(tagger, kind):
     generator, texts, wanted = random.Random(1), [], []
     for seed in range(1000, 1300):
-        before, value = prose(seed, seed % 90) + " ", spell(generator.choice(LAYOUTS[kind]), generator)
+        before = prose(seed, seed % 90) + " "
+        value = spell(generator.choice(LAYOUTS[kind]), generator)
         texts.append(f"{before}{value} {prose(-seed, 20)}")
         wanted.append([(kind, len(before), len(before) + len(value))] if kind else [])
     certain, found = zip(*tagger.find(texts), strict=True)
@@ -114,7 +125,11 @@ def test_a_span_is_the_same_wherever_the_windows_cut_it(tagger):
 
 
 def test_odd_rows_are_read_to_their_end_in_code_points(spark, tagger):
-    rows = [*enumerate(ODD_TEXTS), (7, f"{LONG_TEXT} 555-010-9999"), *[(None, "🚚é a@b.example")] * 2]
+    rows = [
+        *enumerate(ODD_TEXTS),
+        (7, f"{LONG_TEXT} 555-010-9999"),
+        *[(None, "🚚é a@b.example")] * 2,
+    ]
     found = find_pii(with_clashes(identified(spark, rows), "spans"), tagger)
     start = len(LONG_TEXT) + 1
     assert rows_of(found, "doc_id", "rule_spans", "spans") == [
@@ -132,7 +147,8 @@ def test_redaction_changes_nothing_but_the_spans(spark, tagger):
 
 
 def test_overlapping_spans_are_masked_as_one():
-    assert mask("0123456789", [Span("ip", 3, 8), Span("phone", 1, 5), Span("card", 4, 6)]) == "0[PHONE]89"
+    spans = [Span("ip", 3, 8), Span("phone", 1, 5), Span("card", 4, 6)]
+    assert mask("0123456789", spans) == "0[PHONE]89"
 
 
 def test_an_empty_corpus_still_gives_examples(spark, tagger):
@@ -145,7 +161,9 @@ def test_annotations_keep_their_place_in_excerpts(spark):
     text = f"{prose(1)} SECRET {prose(2)}"
     span = {"kind": "card", "start": text.index("SECRET"), "end": text.index("SECRET") + 6}
     schema = "text string, spans array<struct<kind string, start long, end long>>"
-    examples = annotated_examples(frame(spark, schema, [(text, [span]), ("plain", None), (None, None)]))
+    examples = annotated_examples(
+        frame(spark, schema, [(text, [span]), ("plain", None), (None, None)])
+    )
     assert {each.text[start:end] for each in examples for _, start, end in each.spans} == {"SECRET"}
     assert ("plain", []) in examples
 

@@ -31,13 +31,19 @@ MASKED = f"{prose(8)} [EMAIL] {prose(9)}"
 
 @pytest.fixture
 def folder(spark, tmp_path):
-    frame(spark, "item_id long, text string", [(1, QUESTION)]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    frame(spark, "item_id long, text string", [(1, QUESTION)]).write.parquet(
+        f"{tmp_path}/benchmark.parquet"
+    )
     return str(tmp_path)
 
 
 def test_every_stage_takes_effect_and_keeps_clean_rows(spark, folder, encode_whole):
-    rows = [(doc_id, text, "fi" if doc_id == 1 else None, None, None) for doc_id, text in TEXTS.items()]
-    docs = given = with_clashes(frame(spark, SCHEMA, [*rows, rows[0]]).coalesce(2), "score", "spans")
+    rows = [
+        (doc_id, text, "fi" if doc_id == 1 else None, None, None) for doc_id, text in TEXTS.items()
+    ]
+    docs = given = with_clashes(
+        frame(spark, SCHEMA, [*rows, rows[0]]).coalesce(2), "score", "spans"
+    )
     *filters, (_, pack) = corpus_pipeline.STAGES
     remaining = []
     for _, stage in filters:

@@ -47,7 +47,8 @@ def test_the_gradient_equals_finite_differences():
     counted = runs[:, 2:-2].ravel() != 3
 
     def loss(step):
-        return -TINY.log_probabilities(Weights(weights.shapes, weights.vector + step), runs)[counted].sum()
+        moved = Weights(weights.shapes, weights.vector + step)
+        return -TINY.log_probabilities(moved, runs)[counted].sum()
 
     numeric = [(loss(step) - loss(-step)) / 0.02 for step in 0.01 * np.eye(len(weights.vector))]
     assert not counted.all()
@@ -56,7 +57,8 @@ def test_the_gradient_equals_finite_differences():
 
 def test_a_score_is_the_sum_over_words_masked_one_at_a_time(model):
     texts = [" ".join(chain(1, 70)), "", "W3", "unseen w1 words"]
-    for text, score in zip(texts, model.score(pa.array(texts))["log_pseudo_likelihood"], strict=True):
+    scores = model.score(pa.array(texts))["log_pseudo_likelihood"]
+    for text, score in zip(texts, scores, strict=True):
         tokens = model.lexicon.encode(pa.array([text]))[0].tolist()
         padded = [EDGE, EDGE, *tokens, EDGE, EDGE]
         expected = sum(
@@ -70,7 +72,9 @@ def test_a_score_is_the_sum_over_words_masked_one_at_a_time(model):
 def test_both_sides_are_used_on_held_out_text(spark, model):
     held_out = chain(5000)
     shuffled = random.Random(0).sample(held_out, len(held_out))
-    scored = score_pseudo_likelihood(documents(spark, [" ".join(held_out), " ".join(shuffled)]), model)
+    scored = score_pseudo_likelihood(
+        documents(spark, [" ".join(held_out), " ".join(shuffled)]), model
+    )
     (_, natural), (_, disordered) = rows_of(scored, "doc_id", "pseudo_perplexity")
     # From one side alone no model could do better than 2.
     assert natural < 1.6 and disordered > 40

@@ -37,7 +37,8 @@ def test_the_accuracies_that_made_the_votes_are_recovered():
 
 
 def test_held_out_documents_are_judged_as_their_labels_say(spark, tables, model):
-    labelled = read_table(spark, tables, "documents").join(read_table(spark, tables, "labels"), "doc_id")
+    labels = read_table(spark, tables, "labels")
+    labelled = read_table(spark, tables, "documents").join(labels, "doc_id")
     verdicts = np.array(rows_of(score_quality(labelled, model), "quality", "kept"))
     assert verdicts[verdicts[:, 0] == 1, 1].mean() > 0.98
     assert verdicts[verdicts[:, 0] == 0, 1].mean() < 0.1
@@ -71,4 +72,5 @@ def test_a_model_of_no_documents_is_undecided_and_keeps(spark):
 
 def test_the_query_scores_every_document(spark, tables):
     ids = rows_of(read_table(spark, tables, "documents"), "doc_id")
-    assert rows_of(quality_scores(spark, tables).where("quality_score BETWEEN 0 AND 1"), "doc_id") == ids
+    scored = quality_scores(spark, tables).where("quality_score BETWEEN 0 AND 1")
+    assert rows_of(scored, "doc_id") == ids

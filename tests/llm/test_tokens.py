@@ -52,7 +52,9 @@ def test_odd_rows_come_back_in_order_of_id(spark, location, encode_whole):
         write_tokens(docs, location.uri, byte_bpe())
     ids = [encode_whole(text) for _, text in rows]
     starts = accumulate(map(len, ids), initial=0)
-    expected = [(row[0], start, len(own), own) for row, start, own in zip(rows, starts, ids, strict=False)]
+    expected = [
+        (row[0], start, len(own), own) for row, start, own in zip(rows, starts, ids, strict=False)
+    ]
     assert rows_of(read_tokens(spark, location.uri)) == expected
 
     files = sorted(Path(location.uri, "tokens").glob("*.orc"))

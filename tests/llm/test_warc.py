@@ -37,7 +37,13 @@ def test_odd_pages_come_back_whole(spark, tmp_path):
     ]
     path = f"{tmp_path}/an archive"
     index = warc.write_archive(with_clashes(pages(spark, rows), "payload", "original"), path)
-    kinds = [("revisit", 3), ("response", None), ("revisit", 1), *[("response", None)] * 3, ("revisit", 4)]
+    kinds = [
+        ("revisit", 3),
+        ("response", None),
+        ("revisit", 1),
+        *[("response", None)] * 3,
+        ("revisit", 4),
+    ]
     assert rows_of(warc.read_pages(path, index), *RESULT) == [
         (page_id, url, *kind, (html or "").encode())
         for (page_id, url, html), kind in zip(rows, kinds, strict=True)
@@ -87,7 +93,12 @@ def test_only_the_selected_records_are_read(spark, location):
 def test_near_ranges_share_a_request_up_to_its_limit():
     spans = [Span("a", offset, 10) for offset in (0, 0, 15, 31, 41, 51, 61)] + [Span("b", 71, 99)]
     groups = warc.coalesce_ranges(spans, RangePolicy(max_gap=5, max_request=30))
-    assert [[span.offset for span in group] for group in groups] == [[0, 0, 15], [31, 41, 51], [61], [71]]
+    assert [[span.offset for span in group] for group in groups] == [
+        [0, 0, 15],
+        [31, 41, 51],
+        [61],
+        [71],
+    ]
 
 
 def test_a_record_cut_short_is_refused():
@@ -99,12 +110,15 @@ def test_a_frequent_payload_is_stored_once_unless_it_is_small(spark, location):
     rows = [(n, "u", "abc" if n % 2 else "ab") for n in range(400)]
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         index = warc.write_archive(pages(spark, rows), location.uri, min_revisit_bytes=3)
-        found = rows_of(warc.read_pages(location.uri, index).groupBy("payload", "refers_to").count())
+        found = rows_of(
+            warc.read_pages(location.uri, index).groupBy("payload", "refers_to").count()
+        )
     assert found == [(b"ab", None, 200), (b"abc", None, 1), (b"abc", 1, 199)]
 
 
 def test_no_pages_make_an_empty_archive(spark, location):
-    assert warc.read_pages(location.uri, warc.write_archive(pages(spark, []), location.uri)).isEmpty()
+    index = warc.write_archive(pages(spark, []), location.uri)
+    assert warc.read_pages(location.uri, index).isEmpty()
 
 
 def test_the_query_matches_its_statement(spark, tables, tmp_path):
