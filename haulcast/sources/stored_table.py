@@ -142,7 +142,8 @@ class StoredTable:
         """
         for commit in self._superseded(grace):
             if commit.folder in self._own_folders:
-                for own in (self.location / f"commit={commit.folder}", self._markers / commit.marker):
+                folder = self.location / f"commit={commit.folder}"
+                for own in (folder, self._markers / commit.marker):
                     file_system, path = own.hadoop_handle()
                     file_system.delete(path, True)
         return self.superseded_folders(grace)

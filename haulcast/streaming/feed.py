@@ -79,7 +79,8 @@ class FeedStream(StreamJob):
             own = state.outbox.read(feed.name, label).select(*waiting.columns)
             documents = own.unionByName(waiting.join(own, "natural_key", "left_anti"))
             due = dispatch.not_in_ledger(documents, feed, state)
-            results = dispatch.deliver(feed, due, deployment, now, self.location / "results" / label)
+            journal = self.location / "results" / label
+            results = dispatch.deliver(feed, due, deployment, now, journal)
 
             failed = results.where(F.col("delivery_status") == TRANSIENT)
             self.pending.replace(documents.join(failed, "natural_key", "left_semi"))

@@ -153,7 +153,9 @@ def test_transit_times_do_not_depend_on_the_held_out_durations(spark, tables):
 
     def predicted(rows):
         others = source["routes"], source["tracking_updates"], RESUME_AT
-        return rows_of(transit.predict_transit_times(rows, *others), "from_stop_id", "predicted_seconds")
+        return rows_of(
+            transit.predict_transit_times(rows, *others), "from_stop_id", "predicted_seconds"
+        )
 
     assert predicted(legs.withColumns(changes)) == predicted(legs)
 
@@ -175,7 +177,7 @@ def test_zones_are_predicted_without_their_own_labels(spark, tables):
     assert sum(hits) / len(hits) > 0.8
 
     zone = "source_created_at_timezone"
-    known = F.when(F.col("updated_at_utc") < instant(RESUME_AT), F.col(zone)).otherwise("Asia/Tokyo")
+    known = F.when(F.col("updated_at_utc") < instant(RESUME_AT), F.col(zone)).otherwise("UTC")
     pings = Warehouse.from_folder(spark, tables)["tracking_updates"].withColumn(zone, known)
     blind = rows_of(zones.propose_zones(pings, RESUME_AT), "tracking_update_id", "predicted_zone")
     assert blind == sorted((row.tracking_update_id, row.predicted_zone) for row in rows)
@@ -199,7 +201,8 @@ def test_a_stop_is_timed_from_its_last_approach_and_its_standing_pings(spark):
     pings += [ping(999, 0, is_deleted=None), ping(5, 9999, stop_id=2)]
     source = warehouse(spark, route_stops=[{}, {}, {}], tracking_updates=pings)
     repeated = source["tracking_updates"].union(source["tracking_updates"])
-    assert rows_of(stop_times.estimate_stop_times(source["route_stops"].select("route_stop_id"), repeated)) == [
+    stop_ids = source["route_stops"].select("route_stop_id")
+    assert rows_of(stop_times.estimate_stop_times(stop_ids, repeated)) == [
         (1, 4, at(36), at(105)),
         (2, 1, at(5), at(5)),
         (3, 0, None, None),

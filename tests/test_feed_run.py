@@ -117,7 +117,8 @@ def test_row_outcomes_add_up_to_the_summary_and_are_replaced_by_a_rerun(spark, s
     def run():
         summary = run_feed(TRACE, deployment, NOW)
         stored = state.row_outcomes("trace", NOW).read()
-        assert counts(summarize(stored.selectExpr("*", "1 AS row_count")).first()) == counts(summary)
+        recounted = summarize(stored.selectExpr("*", "1 AS row_count")).first()
+        assert counts(recounted) == counts(summary)
         return rows_of(stored, "source_id", "outcome", "reason", "response_code", "attempts")
 
     assert run() == [

@@ -40,7 +40,12 @@ def subtrees(plan_node):
 
 @pytest.mark.parametrize(
     ("name", "aggregates"),
-    [("trace_window", 2), ("trace_enriched", 2), ("milestone_window", 1), ("milestone_enriched", 1)],
+    [
+        ("trace_window", 2),
+        ("trace_enriched", 2),
+        ("milestone_window", 1),
+        ("milestone_enriched", 1),
+    ],
 )
 def test_lookups_are_semi_joined_before_they_are_aggregated(spark, data_root, name, aggregates):
     rows = QUERIES[name](spark, f"{data_root}/sf0.01")

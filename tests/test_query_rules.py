@@ -112,7 +112,11 @@ def test_milestone_candidates(run):
     opens = RESUMED - timedelta(hours=72)
     events = each("updated_at_utc", opens, opens + TICK, RESUMED, RESUMED + TICK, route_id=9)
     events += [{"updated_at_utc": RESUMED, "actual_event_at_utc": None}]
-    references = [{}, {"order_id": 2, "updated_at_utc": None}, {"order_id": 3, "reference_value": " "}]
+    references = [
+        {},
+        {"order_id": 2, "updated_at_utc": None},
+        {"order_id": 3, "reference_value": " "},
+    ]
     tables = {"freight_orders": [OURS, OURS, OURS, {}], "order_references": references}
     assert run("milestone_candidates", stop_events=events, **tables) == [(6, 2, 4)]
     assert run("milestone_candidates") == [(0, 0, 0)]
@@ -172,7 +176,10 @@ def test_trace_drop_funnel(run):
 
 def test_ledger_duplicates(run):
     failed = {"delivery_status": "failed_permanently", "sent_at_utc": None, "failed_at_utc": at(5)}
-    ledger = [failed | {"natural_key": trace_key()}, {"natural_key": trace_key("T2"), "feed": "old"}]
+    ledger = [
+        failed | {"natural_key": trace_key()},
+        {"natural_key": trace_key("T2"), "feed": "old"},
+    ]
     pings = each("trailer_number", "T1", "T1", "T2")
     assert run("ledger_duplicates", tracking_updates=pings, delivery_ledger=ledger) == [
         ("trace", trace_key(), "S1", NOW, 2, "failed_permanently", None, at(5))
@@ -187,7 +194,9 @@ def test_missed_documents(run):
         "missed_documents",
         "last_updated_utc",
         "miss_reason",
-        tracking_updates=[{"trailer_number": f"T{n}", "updated_at_utc": t} for n, t in enumerate(times)],
+        tracking_updates=[
+            {"trailer_number": f"T{n}", "updated_at_utc": t} for n, t in enumerate(times)
+        ],
         feed_watermarks=[{"last_synced_at_utc": synced}],
         delivery_ledger=[{"natural_key": trace_key("T5")}],
     ) == [
@@ -206,7 +215,10 @@ def test_key_collisions(run):
 
 def test_payload_conformance(run):
     bare = {"current_location_city": "", "current_location_state": None, "trailer_number": None}
-    pings = [{"current_location_city": " ", "current_location_state": "il"}, bare | {"stop_id": None}]
+    pings = [
+        {"current_location_city": " ", "current_location_state": "il"},
+        bare | {"stop_id": None},
+    ]
     pings += [{"trailer_number": s, "current_location_state": s} for s in ("IL\n", "ÍL")]
     assert run("payload_conformance", "violations", tracking_updates=pings, stop_events=[{}]) == [
         (["bad_state"],),
@@ -265,7 +277,8 @@ def test_ledger_log_reconcile(run):
     lines += [line("tied", 5), line("tied", 5, "failed_permanently")]
     ended = {"agreed": at(0), "tied": at(5), "unlogged": at(10), "later": at(10) + TICK}
     ledger = [{"natural_key": key, "sent_at_utc": time} for key, time in ended.items()]
-    assert run("ledger_log_reconcile", job_logs=each("log_line", *lines), delivery_ledger=ledger) == [
+    logs = each("log_line", *lines)
+    assert run("ledger_log_reconcile", job_logs=logs, delivery_ledger=ledger) == [
         ("trace", "lost", "not_in_ledger", "sent", None),
         ("trace", "tied", "status_differs", "failed_permanently", "sent"),
         ("trace", "unlogged", "not_in_logs", None, "sent"),
@@ -281,7 +294,9 @@ def test_shipment_status(run):
         ("S1", 3, 0, None, None, winner, -89.65, NOW)
     ]
     events = [{"event_type": "Drop Empty", "actual_event_at_utc": at(1)}, {}]
-    assert run("shipment_status", stop_events=events) == [("S1", 0, 2, "CP", at(1), None, None, None)]
+    assert run("shipment_status", stop_events=events) == [
+        ("S1", 0, 2, "CP", at(1), None, None, None)
+    ]
 
 
 def test_shipment_timeline(run):
@@ -301,7 +316,11 @@ def test_stop_dwell(run):
     arrivals = {1: (5, 0), 2: (0,), 3: (1,), 4: (0,), 6: (None,)}
     departures = {1: (10, 20.01), 2: (0,), 3: (0,), 5: (0,)}
     events = [
-        {"route_stop_id": stop, "event_type": kind, "actual_event_at_utc": m if m is None else at(m)}
+        {
+            "route_stop_id": stop,
+            "event_type": kind,
+            "actual_event_at_utc": m if m is None else at(m),
+        }
         for kind, times in (("Bobtail In", arrivals), ("Out-Gate Loaded", departures))
         for stop, minutes in times.items()
         for m in minutes
@@ -319,7 +338,10 @@ def test_stop_dwell(run):
 
 def test_carrier_scorecard(run):
     pings = [*each("updated_at_utc", at(15), at(15) + TICK, None), {"route_id": 9}]
-    pings += [{"route_id": 2, "is_deleted": None}, {"tracking_update_id": 3, "updated_at_utc": None}]
+    pings += [
+        {"route_id": 2, "is_deleted": None},
+        {"tracking_update_id": 3, "updated_at_utc": None},
+    ]
     events = each("late_arrival_reason_code", None, "", "NS", "ns") + [{"event_type": "Bobtail In"}]
     routes = each("carrier_id", 1, 1, None)
     assert run("carrier_scorecard", routes=routes, tracking_updates=pings, stop_events=events) == [
@@ -329,7 +351,13 @@ def test_carrier_scorecard(run):
 
 
 def test_backlog_history(run):
-    landings = {"old": at(-72 * 60), "new": at(0), "later": at(0) + TICK, "recorded": at(0), "none": None}
+    landings = {
+        "old": at(-72 * 60),
+        "new": at(0),
+        "later": at(0) + TICK,
+        "recorded": at(0),
+        "none": None,
+    }
     assert run(
         "backlog_history",
         "run_id",
@@ -344,4 +372,9 @@ def test_backlog_history(run):
             {"natural_key": trace_key("old"), "response_code": 503},
         ],
         feed_runs=each("run_started_utc", at(-9999), at(0) - TICK, at(0), at(15)),
-    ) == [(1, 0, 0, 0, None), (2, 1, 1, 0, at(-72 * 60)), (3, 2, 1, 1, at(0)), (4, 2, 1, 1, at(0) + TICK)]
+    ) == [
+        (1, 0, 0, 0, None),
+        (2, 1, 1, 0, at(-72 * 60)),
+        (3, 2, 1, 1, at(0)),
+        (4, 2, 1, 1, at(0) + TICK),
+    ]

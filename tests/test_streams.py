@@ -172,7 +172,8 @@ def test_a_batch_does_not_read_distant_days(spark, location, kind):
 def busy_stream(spark, location):
     receiver = ScriptedReceiver({trace_key("busy"): 503})
     state = FeedState(location)
-    return FeedStream(TRACE, Deployment(warehouse(spark), state, receiver, SETTINGS)), state, receiver
+    job = FeedStream(TRACE, Deployment(warehouse(spark), state, receiver, SETTINGS))
+    return job, state, receiver
 
 
 @pytest.mark.parametrize("write", ["outbox", "ledger", "pending", "summaries"])
