@@ -1,11 +1,13 @@
 """Encoding whole texts to token ids with the `tokenizers` library.
 
-A byte-level BPE never merges across the space before a word, and a corpus repeats its words. So
-texts are cut at such spaces and the library encodes each different chunk only once per worker,
-which gives the ids of encoding each text whole at a fraction of the cost.
+A byte-level BPE never merges across the edge of a word, and a corpus repeats its words. So texts
+are cut at such edges and the library encodes each different chunk only once per worker, which
+gives the ids of encoding each text whole at a fraction of the cost.
 """
 
 import os
+import string
+from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
@@ -18,7 +20,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from haulcast.llm.arrays import binary_rows, bytes_of, list_rows, offsets_of
+from haulcast.llm.arrays import binary_rows, bytes_of, list_rows
 from haulcast.llm.tasks import slices
 from haulcast.llm.words import strings
 
@@ -27,7 +29,21 @@ BATCH_BYTES = 4 * 2**20
 # The memory that a worker spends on remembered chunks and their ids.
 CACHE_BYTES = 32 * 2**20
 
-_LIBRARY_CALL_BYTES = 2**16
+_LIBRARY_CALL_BYTES = 2**13
+
+_SPACE, _LINE_BREAK, _MAYBE_SPACE, _OTHER, _ALPHANUMERIC, _PUNCTUATION = range(6)
+_KIND_MEMBERS = {
+    _SPACE: b" ",
+    _LINE_BREAK: b"\n",
+    # Control characters, and the bytes with which white space beyond ASCII begins in UTF-8.
+    _MAYBE_SPACE: bytes(range(0x20)) + b"\xc2\xe1\xe2\xe3",
+    _ALPHANUMERIC: (string.ascii_letters + string.digits).encode(),
+    _PUNCTUATION: string.punctuation.encode(),
+}
+_BYTE_KINDS = bytes(
+    next((kind for kind, members in _KIND_MEMBERS.items() if byte in members), _OTHER)
+    for byte in range(256)
+)
 
 
 @dataclass(frozen=True)
@@ -54,7 +70,7 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts_at_spaces = _never_merges_across_spaces(self._tokenizer)
+        self._splits_words = _never_merges_words(self._tokenizer)
         self._end_id = end_id
         self._cache_bytes = cache_bytes
         self._chunks = pa.array([], pa.binary())
@@ -64,11 +80,9 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and the offsets of the texts."""
         data, offsets = bytes_of(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._cuts_at_spaces:
-            is_cut[:-2] = _spaces_before_words(data)
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        is_edge = np.zeros(len(data) + 1, bool)
+        is_edge[offsets] = True
+        cuts = np.flatnonzero(_word_edges(data, is_edge) if self._splits_words else is_edge)
         chunks = binary_rows(data, cuts).dictionary_encode()
         ids = self._look_up(chunks.dictionary).take(chunks.indices)
         ends = ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)].astype(np.int64)
@@ -93,14 +107,13 @@ class Encoder:
         return ids
 
     def _tokenize(self, chunks: pa.Array) -> pa.Array:
-        ids, sizes = [np.zeros(0, np.int32)], []
+        ids, offsets = array("i"), [0]
         for part in slices(np.diff(bytes_of(chunks)[1]), _LIBRARY_CALL_BYTES):
             texts = strings(chunks[part])
-            found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            rows = [encoding.ids for encoding in found]
-            ids.append(pa.array(rows, pa.list_(pa.int32())).values.to_numpy())
-            sizes += map(len, rows)
-        return list_rows(np.concatenate(ids), offsets_of(np.array(sizes, np.int64)))
+            for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                offsets.append(len(ids))
+        return list_rows(np.frombuffer(ids, np.int32), np.array(offsets))
 
     def _forget_rarer_half(self) -> None:
         kept = np.sort(np.argsort(-self._uses, kind="stable")[: len(self._uses) // 2])
@@ -108,7 +121,7 @@ class Encoder:
         self._uses = self._uses[kept] // 2
 
 
-def _never_merges_across_spaces(tokenizer: Tokenizer) -> bool:
+def _never_merges_words(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
     return (
         tokenizer.normalizer is None
@@ -119,14 +132,20 @@ def _never_merges_across_spaces(tokenizer: Tokenizer) -> bool:
     )
 
 
-def _spaces_before_words(data: np.ndarray) -> np.ndarray:
-    """For all bytes but the last, whether it is a space that is surely not followed by another.
+def _word_edges(data: np.ndarray, is_text_edge: np.ndarray) -> np.ndarray:
+    """For every place between and around the bytes, whether the tokenizer is sure to split there.
 
-    Beyond ASCII, the UTF-8 form of every white space character begins with C2, E1, E2 or E3.
+    It does before the last white space ahead of a word of the same text, after it too unless it
+    is a space, and where punctuation follows a letter or digit.
     """
-    following = data[1:]
-    is_word = (following > 0x20) & (following != 0xC2) & ((following < 0xE1) | (following > 0xE3))
-    return (data[:-1] == 0x20) & is_word
+    kind = np.frombuffer(data.tobytes().translate(_BYTE_KINDS), np.uint8)
+    before, after = kind[:-1], kind[1:]
+    leads_word = (before <= _LINE_BREAK) & (after >= _OTHER) & ~is_text_edge[1:-1]
+    is_edge = is_text_edge.copy()
+    is_edge[:-2] |= leads_word
+    is_edge[1:-1] |= leads_word & (before == _LINE_BREAK)
+    is_edge[1:-1] |= (before == _ALPHANUMERIC) & (after == _PUNCTUATION)
+    return is_edge
 
 
 @lru_cache(maxsize=1)

@@ -7,7 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import strategies as st
 from pyarrow.orc import ORCFile
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from haulcast.llm.tokens import Encoder
 from tests.llm.corpus import ODD_TEXTS, PROPERTY, documents, identified, prose, with_clashes
 from tests.support import configured, plan_of, rows_of
 
-FRAGMENTS = [*"  \n\t\x1c\x85\xa0  　'sé中—1.🚚", "the", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\t\x1c\x85\xa0  　'sé中—1.🚚", "the", "'ll", "\r\n", "!?", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +34,7 @@ def encoded(encoder, texts):
 
 @PROPERTY
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1))
+@example(["white space at the end\n\n", "is not ahead of the next text"])
 def test_encoding_by_chunks_gives_the_ids_of_the_whole_text(forgetful_encoder, encode_whole, texts):
     assert encoded(forgetful_encoder, texts) == [encode_whole(text) for text in texts]
 
