@@ -23,6 +23,8 @@ Columns = dict[str, np.ndarray | pa.Array | list]
 
 # Work arrays take some tens of bytes per byte of text, and are fastest while they fit the cache.
 SLICE_BYTES = 2**20
+# A task holds several copies of a batch outside the JVM's heap, so Spark's 64 MiB are too many.
+BATCH_SETTING = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
 _ENTRY = pa.schema({"index": pa.int64(), "value": pa.float64()})
 
@@ -31,7 +33,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: pa.Schema
 ) -> DataFrame:
     """Apply `function` to each task's batches; it yields the columns of `schema` by name."""
-    ship_library(rows.sparkSession.sparkContext)
+    _prepare(rows.sparkSession)
 
     def mapped(batches: Batches) -> Batches:
         for columns in function(batches):
@@ -47,7 +49,7 @@ def text_function(
     slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """A struct column that `function` computes for slices of whole texts; null counts as empty."""
-    ship_library(SparkSession.active().sparkContext)
+    _prepare(SparkSession.active())
 
     def for_each_text(texts: pa.Array) -> pa.Array:
         parts = [
@@ -65,12 +67,12 @@ def whole_text(text: Column | str = "text") -> Column:
 
 
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Consecutive ranges of rows whose sizes sum to at most `limit`, or of one larger row."""
+    """Consecutive ranges of rows that each end with the row at which their sizes reach `limit`."""
     ends = np.cumsum(sizes, dtype=np.int64)
     start = 0
     while start < len(sizes):
-        stop = int(np.searchsorted(ends, ends[start] - sizes[start] + limit, side="right"))
-        yield slice(start, stop := max(stop, start + 1))
+        stop = int(np.searchsorted(ends, ends[start] - sizes[start] + limit)) + 1
+        yield slice(start, stop)
         start = stop
 
 
@@ -107,8 +109,15 @@ def sum_over_tasks(
     return total
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Bound the batches, unless the session has chosen their size, and ship the library."""
+    if spark.conf.get(BATCH_SETTING[0], None) is None:
+        spark.conf.set(*BATCH_SETTING)
+    _ship_library(spark.sparkContext)
+
+
 @cache
-def ship_library(context: SparkContext) -> None:
+def _ship_library(context: SparkContext) -> None:
     """Send the package to the executors, unless it came as an archive through `--py-files`."""
     package = Path(haulcast.__file__).parent
     if not package.is_dir():
