@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.llm.pii_rules import RULES, Span
+from haulcast.llm.selection import shortlist
 
 EXCERPT = 96
 
@@ -33,13 +34,14 @@ class Example(NamedTuple):
 def annotated_examples(annotated: DataFrame, max_examples: int = 8000) -> list[Example]:
     """Excerpts of rows with `text` and `spans`, a list of `kind`, `start` and `end`.
 
-    Every span offers the excerpt around it, and every text one from anywhere. The `max_examples`
-    with the least hashes are taken. Null spans mean none.
+    In a hash sample of the rows, every span offers the excerpt around it and every text one from
+    anywhere. The `max_examples` with the least hashes are taken. Null spans mean none.
     """
     spans = F.coalesce("spans", F.array())
     around = F.transform(spans, lambda span: (span["start"] + span["end"] - EXCERPT) / 2)
     starts = F.concat(around.cast("array<int>"), F.array(_anywhere()))
-    cut = annotated.select("text", spans.alias("spans"), F.explode(starts).alias("at"))
+    drawn = shortlist(annotated, F.xxhash64("text"), max_examples)
+    cut = drawn.select("text", spans.alias("spans"), F.explode(starts).alias("at"))
     cut = cut.withColumn("at", F.greatest("at", F.lit(0)))
     inside = F.expr(f"filter(spans, span -> span.end > at AND span.start < at + {EXCERPT})")
     rows = _least(cut.select(_excerpt(F.col("at")), "at", inside), max_examples)
@@ -59,7 +61,8 @@ def bootstrap_examples(docs: DataFrame, max_examples: int = 8000, seed: int = 0)
     """
     telltale = F.regexp_instr("text", F.lit("[0-9@]"))
     at = F.greatest(F.coalesce(F.nullifzero(telltale) - EXCERPT // 3, _anywhere()), F.lit(0))
-    excerpts = [text for (text,) in _least(docs.select(_excerpt(at)), max_examples)]
+    drawn = shortlist(docs, F.xxhash64("text"), max_examples)
+    excerpts = [text for (text,) in _least(drawn.select(_excerpt(at)), max_examples)]
     generator = random.Random(seed)
     examples = []
     for text in islice(cycle(excerpts or [""]), max_examples):

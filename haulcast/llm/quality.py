@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from haulcast.llm import signals
 from haulcast.llm.arrays import SparseRows, bytes_of, list_rows, mix, offsets_of, owners, row_sums
 from haulcast.llm.learning import Adam
+from haulcast.llm.selection import shortlist
 from haulcast.llm.tasks import Columns, text_function
 from haulcast.llm.words import Words, split_words
 
@@ -128,11 +129,10 @@ def train_quality_model(
             "values": list_rows(features.values, features.offsets),
         }
 
-    # Features are made only for rows whose lot can be among the least.
-    lot = F.xxhash64("doc_id", "text") / 2.0**64 + 0.5
-    drawn = docs.where(lot <= 2 * max_training_documents / max(float(counts.sum()), 1.0))
+    lot = F.xxhash64("doc_id", "text")
     sample = (
-        drawn.select(lot.alias("lot"), text_function(examples, _EXAMPLE, "text").alias("example"))
+        shortlist(docs, lot, max_training_documents)
+        .select(lot.alias("lot"), text_function(examples, _EXAMPLE, "text").alias("example"))
         .orderBy("lot")
         .limit(max_training_documents)
         .select("example.*")

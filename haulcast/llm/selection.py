@@ -23,6 +23,14 @@ def boxed(docs: DataFrame) -> DataFrame:
     return docs.select(*identity(), F.struct("*").alias("row"))
 
 
+def shortlist(rows: DataFrame, lot: Column, count: int) -> DataFrame:
+    """About twice `count` rows, those whose 64-bit hash `lot` is least; all if they are few.
+
+    Taking the least lots directly would have every task offer `count` rows of its own.
+    """
+    return rows.where(lot / 2.0**64 + 0.5 <= 2 * count / max(rows.count(), 1))
+
+
 def split_suspects(
     rows: DataFrame, listed: DataFrame, key: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
