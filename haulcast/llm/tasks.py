@@ -38,6 +38,7 @@ def map_batches(
     def mapped(batches: Batches) -> Batches:
         for columns in function(batches):
             yield pa.RecordBatch.from_pydict(columns, schema)
+        _release_memory()
 
     return rows.mapInArrow(mapped, from_arrow_schema(schema))
 
@@ -51,12 +52,11 @@ def text_function(
     """A struct column that `function` computes for slices of whole texts; null counts as empty."""
     _prepare(SparkSession.active())
 
-    def for_each_text(texts: pa.Array) -> pa.Array:
-        parts = [
-            pa.RecordBatch.from_pydict(function(texts[part]), schema)
-            for part in text_slices(texts, slice_bytes)
-        ]
-        return pa.Table.from_batches(parts, schema).to_struct_array().combine_chunks()
+    def for_each_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for part in text_slices(texts, slice_bytes):
+                yield pa.RecordBatch.from_pydict(function(texts[part]), schema).to_struct_array()
+        _release_memory()
 
     return F.arrow_udf(for_each_text, from_arrow_schema(schema))(whole_text(text))
 
@@ -109,6 +109,12 @@ def sum_over_tasks(
     return total
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, and each allocator would keep the most it ever needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _prepare(spark: SparkSession) -> None:
     """Bound the batches, unless the session has chosen their size, and ship the library."""
     if spark.conf.get(BATCH_SETTING[0], None) is None:
