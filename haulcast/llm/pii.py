@@ -32,7 +32,8 @@ _SYMBOLS = bytes.maketrans(
 )
 # Tag 0 is outside any span. Kind k begins with tag 2k + 1 and continues with 2k + 2.
 _TAGS = 2 * len(KINDS) + 1
-_BATCH_WINDOWS = 768
+# The arrays of one step over this many windows fit a core's cache.
+_BATCH_WINDOWS = 496
 _TEXT_BYTES = 4 * 2**20
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
@@ -62,7 +63,7 @@ class PiiTagger:
         """The tag of every character of each text, whatever other texts are in the batch."""
         parts = [self._windows(text) for text in texts]
         windows = np.concatenate(parts)
-        batches = np.array_split(windows, -(-len(windows) // _BATCH_WINDOWS))
+        batches = np.split(windows, range(_BATCH_WINDOWS, len(windows), _BATCH_WINDOWS))
         decided = slice(self.margin, self.margin + self.stride)
         tags = np.concatenate(
             [sequence_tagger.decode(self.weights, batch.T)[decided].T for batch in batches]

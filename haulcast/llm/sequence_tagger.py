@@ -4,6 +4,7 @@ Arrays have time as their first axis and the window as their last, so that one s
 operations on contiguous rows. Both directions run in the same step, stacked on an axis of two.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -38,13 +39,20 @@ def decode(weights: Weights, symbols: np.ndarray) -> np.ndarray:
     """The likeliest sequence of tags for each window, by the Viterbi algorithm."""
     best = _emissions(weights, symbols, _steps(weights, symbols))
     transition = weights["transition"]
+    moves, paths = _aligned(2, *transition.shape, symbols.shape[1])
+    moves[:] = transition[:, :, None]
+    is_marked = np.zeros(symbols.shape[1], bool)
     for time in range(1, len(best)):
-        best[time] += (best[time - 1][:, None] + transition[:, :, None]).max(axis=0)
-    tags = np.empty(symbols.shape, np.uint8)
-    tags[-1] = chosen = best[-1].argmax(axis=0)
-    arriving = np.ascontiguousarray(transition.T)
+        reached = np.add(best[time - 1][:, None], moves, out=paths).max(axis=0)
+        is_marked |= reached[0] > paths[0, 0]
+        best[time] += reached
+
+    # Where tag 0 wins at the end and was always reached from itself, the whole path is tag 0.
+    marked = np.flatnonzero(is_marked | (best[-1].argmax(axis=0) > 0))
+    best, tags = best[:, :, marked], np.zeros(symbols.shape, np.uint8)
+    tags[-1, marked] = chosen = best[-1].argmax(axis=0)
     for time in reversed(range(len(best) - 1)):
-        tags[time] = chosen = (arriving.take(chosen, axis=0) + best[time].T).argmax(axis=1)
+        tags[time, marked] = chosen = (best[time] + transition[:, chosen]).argmax(axis=0)
     return tags
 
 
@@ -64,7 +72,8 @@ def loss_and_gradient(
     weights: Weights, symbols: np.ndarray, tags: np.ndarray
 ) -> tuple[float, Weights]:
     """The summed negative log-likelihood of the tags, and its gradient through time."""
-    steps, gradient = list(_steps(weights, symbols)), Weights(weights.shapes)
+    steps = [_Step(*map(np.copy, step)) for step in _steps(weights, symbols)]
+    gradient = Weights(weights.shapes)
     scores = _emissions(weights, symbols, iter(steps))
     loss, d_scores, gradient["transition"] = _crf(scores, weights["transition"], tags)
 
@@ -98,39 +107,49 @@ def loss_and_gradient(
 
 
 def _both_directions(values: np.ndarray) -> np.ndarray:
-    return np.stack([values, values[::-1]], axis=1)
+    return np.ascontiguousarray(np.stack([values, values[::-1]], axis=1))
 
 
 def _steps(weights: Weights, symbols: np.ndarray) -> Iterator[_Step]:
+    """The states one after another, in arrays that the next step overwrites."""
     embedding, matrix = weights["embedding"], weights["gates"]
     width, size, windows = embedding.shape[1], matrix.shape[1] // 4, symbols.shape[1]
-    hidden = cell = np.zeros((2, size, windows), np.float32)
+    inputs, next_inputs = _aligned(2, 2, width + size + 1, windows)
+    inputs[:, -1] = next_inputs[:, -1] = 1
+    sums, (cell, work) = _aligned(2, 4 * size, windows), _aligned(2, 2, size, windows)
+    gates = sums.reshape(2, 4, size, windows)
+    sigmoids, (entry, forget, output, candidate) = gates[:, :3], gates.swapaxes(0, 1)
     for read in _both_directions(symbols):
-        inputs = np.empty((2, width + size + 1, windows), np.float32)
-        inputs[:, :width], inputs[:, width:-1] = embedding.take(read, axis=0).mT, hidden
-        inputs[:, -1] = 1
-        gates = (matrix @ inputs).reshape(2, 4, size, windows)
+        inputs[:, :width] = embedding.take(read, axis=0).mT
         # A sigmoid is a rescaled tanh, so one call serves all four gates.
-        sigmoids = np.tanh(gates, out=gates)[:, :3]
+        np.tanh(np.matmul(matrix, inputs, out=sums), out=sums)
         sigmoids *= 0.5
         sigmoids += 0.5
-        cell = gates[:, 1] * cell
-        cell += gates[:, 0] * gates[:, 3]
-        hidden = np.tanh(cell)
-        hidden *= gates[:, 2]
+        cell *= forget
+        cell += np.multiply(entry, candidate, out=work)
+        hidden = np.multiply(np.tanh(cell, out=work), output, out=next_inputs[:, width:-1])
         yield _Step(inputs, gates, cell, hidden)
+        inputs, next_inputs = next_inputs, inputs
 
 
 def _emissions(weights: Weights, symbols: np.ndarray, steps: Iterator[_Step]) -> np.ndarray:
     emission = weights["emission"]
-    scores = np.zeros((len(symbols), emission.shape[1], symbols.shape[1]), np.float32)
+    scores = _aligned(len(symbols), emission.shape[1], symbols.shape[1])
+    forward, backward = emitted = _aligned(2, *scores.shape[1:])
     for time, step in enumerate(steps):
-        forward, backward = emission @ step.hidden
+        np.matmul(emission, step.hidden, out=emitted)
         scores[time] += forward
         scores[-1 - time] += backward
     return scores
 
 
+def _aligned(*shape: int) -> np.ndarray:
+    """Zeros that begin on a 64-byte cache line, where wide vector instructions are fastest."""
+    count = math.prod(shape)
+    padded = np.zeros(count + 16, np.float32)
+    return padded[-padded.ctypes.data % 64 // 4 :][:count].reshape(shape)
+
+
 def _crf(
     scores: np.ndarray, transition: np.ndarray, tags: np.ndarray
 ) -> tuple[float, np.ndarray, np.ndarray]:

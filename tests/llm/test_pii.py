@@ -58,11 +58,11 @@ def plain_spans(text):
     ]
 
 
-def small_weights():
+def small_weights(seed=1):
     shapes = sequence_tagger.initial_weights(
         symbols=4, tags=3, embedding=2, hidden=3, seed=0
     ).shapes
-    return Weights.random(shapes, dict.fromkeys(shapes, 0.8), seed=1)
+    return Weights.random(shapes, dict.fromkeys(shapes, 0.8), seed)
 
 
 @pytest.fixture(scope="module")
@@ -82,8 +82,10 @@ def test_very_long_words_and_numbers_take_linear_time():
     assert time.process_time() - began < 5
 
 
-def test_the_crf_is_normalised_and_viterbi_finds_its_best_path():
-    weights, symbols = small_weights(), np.array([[0], [3], [1], [2]])
+@pytest.mark.parametrize("seed", range(8))
+def test_the_crf_is_normalised_and_viterbi_finds_its_best_path(seed):
+    weights, symbols = small_weights(seed), np.array([[0], [3], [1], [2]])
+    weights["transition"][0, 0] += seed / 4
     paths = [np.array(path)[:, None] for path in itertools.product(range(3), repeat=4)]
     losses = np.array([sequence_tagger.loss_and_gradient(weights, symbols, p)[0] for p in paths])
     assert np.exp(-losses).sum() == pytest.approx(1, abs=1e-5)
