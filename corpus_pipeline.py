@@ -22,9 +22,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop texts that are null, have no letter, or are more likely not in their best language.
 
     The languages are learnt from the rows that have a `lang`; rows without one are judged too.
-    Repeated rows stay or go together.
+    If no row has one, every text with a letter stays. Repeated rows stay or go together.
     """
-    return keep_languages(docs, train_language_model(docs))
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return keep_languages(docs, model)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

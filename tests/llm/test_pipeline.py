@@ -9,7 +9,7 @@ import corpus_pipeline
 from haulcast.llm.packing import unpack
 from haulcast.sources.scratch import materialize
 from tests.builders import frame
-from tests.llm.corpus import LONG_TEXT, prose, with_clashes
+from tests.llm.corpus import LONG_TEXT, documents, prose, with_clashes
 from tests.support import rows_of
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -59,6 +59,11 @@ def test_every_stage_takes_effect_and_keeps_clean_rows(spark, folder, encode_who
     assert packed == {n: encode_whole(MASKED if n == 8 else TEXTS[n]) for n in remaining[-1]}
 
 
+def test_a_corpus_without_any_language_label_is_not_emptied(spark, folder):
+    kept = corpus_pipeline.keep_known_languages(spark, documents(spark, [None, "1", "中"]), folder)
+    assert rows_of(kept, "text") == [("中",)]
+
+
 def test_no_documents_give_no_sequences(spark, folder):
     frame(spark, SCHEMA, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).isEmpty()
