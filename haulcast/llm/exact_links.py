@@ -1,17 +1,20 @@
 """The exact components of similar sets within neighbourhoods of any size.
 
 Sets are compared in *cells* of bounded size. A neighbourhood that fits one cell is settled there.
-A larger one is dealt over its cells twice, which connects most of a group of near copies. The
-links that this misses are then looked for wherever two exact arguments leave room for them:
+A larger one is dealt over its cells twice, which connects most of a group of near copies. Next its
+most typical set meets all others, since copies may be linked to their original alone. Links that
+are still missing are looked for wherever these exact arguments leave room for them:
 
-* One end of a missing link lies outside the neighbourhood's largest component.
-* Call a shingle *private* if only one component holds it. Both ends of a missing link must reach
-  the similarity without their private shingles. The end with fewer of them must reach it even if
-  they are counted twice, since the other end adds at least as many to the union.
+* Their ends lie in different components, so the largest one need not meet itself.
+* They cannot rest on shingles that only one component holds. What remains of a set limits the size
+  of its partners, its *capacity*. Each end is within the other's capacity, and so the smaller end
+  is within its own.
 
-So pages that share a template but differ in their own text are never compared in pairs.
+Pages that only share a template, and copies with too many edits, are thus never compared in pairs.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 
 from haulcast.llm.arrays import offsets_of
 from haulcast.llm.shingles import spanning_links
+from haulcast.llm.tasks import prepare_workers
 from haulcast.operators.components import component_roots
 from haulcast.operators.joins import join_skewed
 from haulcast.sources.scratch import Scratch
@@ -40,18 +44,19 @@ def exact_components(sets: DataFrame, percent: int, scratch: Scratch) -> DataFra
     cell_load = min(max(total / tasks, CELL_LOAD[0]), CELL_LOAD[1])
     # However large the sets, a cell has room for several.
     sets = sets.withColumn("cell_share", F.least(load / cell_load, F.lit(1 / 8)))
-    sizes = scratch.keep(sets.groupBy("neighbourhood").agg(_cells_for(F.lit(True)).alias("cells")))
-
-    sized = join_skewed(sets, sizes, "neighbourhood")
+    sizes = sets.groupBy("neighbourhood").agg(_cells().alias("cells"), F.count("*").alias("n_sets"))
+    sized = join_skewed(sets, scratch.keep(sizes), "neighbourhood")
     dealt = F.explode(F.array_distinct(F.array(_dealt("cells", 0), _dealt("cells", 1))))
     roots = component_roots(_confirmed(sized.withColumn("cell", dealt), percent))
 
-    large = with_components(sized.where("cells > 1"), roots)
-    placed = scratch.keep(_grid(scratch.keep(_open_ends(large, percent))))
-    if placed.isEmpty():
-        return roots
-    rest = sets.join(placed, "doc_id").withColumn("cell", F.explode("cells"))
-    return component_roots(roots.union(_confirmed(rest, percent)))
+    ends = scratch.keep(_open_ends(with_components(sized.where("cells > 1"), roots), percent))
+    for choose_hosts in () if ends.isEmpty() else (_most_typical, _smaller_ends):
+        labelled = scratch.keep(with_components(ends, roots))
+        meetings = scratch.keep(_meetings(scratch.keep(choose_hosts(labelled)), labelled))
+        if not meetings.isEmpty():
+            placed = sets.join(meetings, "doc_id").withColumn("cell", F.explode("cells"))
+            roots = component_roots(roots.union(_confirmed(placed, percent)))
+    return roots
 
 
 def with_components(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -61,58 +66,84 @@ def with_components(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _open_ends(sets: DataFrame, percent: int) -> DataFrame:
-    """The sets that may be linked with another component, and whether as the `central` end."""
+    """The sets that may be linked with another component, with `capacity` and `typicality`."""
     key = ["neighbourhood", "shingle"]
     uses = sets.select("doc_id", "component_id", key[0], F.explode("shingles").alias(key[1]))
-    private = (
+    shared = (
         uses.groupBy(*key)
-        .agg((F.min("component_id") == F.max("component_id")).alias("is_private"))
-        .where("is_private")
+        .agg(F.count("*").alias("holders"), _sole_component())
+        .where("sole_component IS NULL")
+    )
+    profiles = (
+        join_skewed(uses, shared, key)
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("n_shared"), F.sum("holders").alias("holders"))
     )
-    counts = join_skewed(uses, private, key, "left_semi").groupBy("doc_id").count()
-    size, own = F.col("size"), F.zeroifnull("count")
-    central = (100 * (size - own) >= percent * (size + own)).alias("central")
+    capacity = F.expr(f"n_shared * {100 + percent:d} div {percent:d} - size AS capacity")
+    # A shingle counts for a set if most sets hold it, and against it if not.
+    typicality = F.expr("2 * holders - size * n_sets AS typicality")
     return (
-        sets.join(counts, "doc_id", "left")
-        .where(100 * (size - own) >= percent * size)
-        .select("doc_id", "neighbourhood", "component_id", "cell_share", central)
+        sets.join(profiles, "doc_id")
+        .where(100 * F.col("n_shared") >= percent * F.col("size"))
+        .select("doc_id", "neighbourhood", "size", "cell_share", capacity, typicality)
     )
 
 
-def _grid(ends: DataFrame) -> DataFrame:
-    """Per `doc_id` its `cells` in a grid whose columns hold all ends.
+def _most_typical(ends: DataFrame) -> DataFrame:
+    best = F.max_by(F.struct("*"), F.struct("typicality", "doc_id")).alias("best")
+    return ends.groupBy("neighbourhood").agg(best).selectExpr("best.*", "0 AS party")
 
-    The rows hold the outsiders or the central ends, whichever are fewer.
-    """
+
+def _smaller_ends(ends: DataFrame) -> DataFrame:
+    """Those of the largest component in parties of about one size, and all others in one party."""
     largest = (
         ends.groupBy("neighbourhood", "component_id")
         .count()
         .groupBy("neighbourhood")
         .agg(F.max_by("component_id", F.struct("count", "component_id")).alias("largest"))
     )
-    ends = join_skewed(ends, largest, "neighbourhood")
-    outside, central = F.col("component_id") != F.col("largest"), F.col("central")
-    shapes = ends.groupBy("neighbourhood").agg(
-        _cells_for(F.lit(True)).alias("columns"),
-        F.least(_cells_for(outside), _cells_for(central)).alias("rows"),
-        (F.count_if(outside) <= F.count_if(central)).alias("by_outsiders"),
+    party = F.expr("if(component_id = largest, floor(100 * ln(size)), -1)")
+    hosts = ends.where("size <= capacity")
+    return join_skewed(hosts, largest, "neighbourhood").withColumn("party", party)
+
+
+def _meetings(hosts: DataFrame, ends: DataFrame) -> DataFrame:
+    """The `cells` in which each party of hosts meets the ends that one of them may be linked with.
+
+    A party has a grid with the hosts dealt over its columns and the guests over its rows.
+    """
+    key = ["neighbourhood", "party"]
+    parties = hosts.groupBy(*key).agg(
+        _cells().alias("columns"),
+        F.min("size").alias("least_size"),
+        F.max("capacity").alias("most_capacity"),
+        _sole_component(),
     )
+    may_link = F.expr(
+        """capacity >= least_size AND size <= most_capacity
+           AND component_id IS DISTINCT FROM sole_component"""
+    )
+    guests = join_skewed(ends, parties, "neighbourhood", condition=may_link)
+    grids = guests.groupBy(*key, "columns").agg(_cells().alias("rows"))
+
+    def placed(sets: DataFrame, along: str, number: Callable[[Column], Column]) -> DataFrame:
+        steps = F.sequence(F.lit(0), F.col(along) - 1)
+        cells = F.transform(steps, lambda step: F.struct("party", number(step).alias("number")))
+        gridded = join_skewed(sets.select("doc_id", *key), grids, key)
+        return gridded.select("doc_id", cells.alias("cells"))
 
-    def cell(row: Column, column: Column) -> Column:
-        return row * F.col("columns") + column
+    down = placed(hosts, "rows", lambda row: row * F.col("columns") + _dealt("columns", 0))
+    across = placed(guests, "columns", lambda column: _dealt("rows", 1) * F.col("columns") + column)
+    return down.union(across)
 
-    def each(count: str) -> Column:
-        return F.sequence(F.lit(0), F.col(count) - 1)
 
-    down = F.transform(each("rows"), lambda row: cell(row, _dealt("columns", 0)))
-    across = F.transform(each("columns"), lambda column: cell(_dealt("rows", 1), column))
-    has_row = F.when(F.col("by_outsiders"), outside).otherwise(central)
-    cells = F.when(has_row, F.array_union(down, across)).otherwise(down).alias("cells")
-    return join_skewed(ends, shapes.where("rows > 0"), "neighbourhood").select("doc_id", cells)
+def _sole_component() -> Column:
+    least = F.min("component_id")
+    return F.when(least == F.max("component_id"), least).alias("sole_component")
 
 
-def _cells_for(chosen: Column) -> Column:
-    return F.ceil(F.sum(F.when(chosen, F.col("cell_share")).otherwise(0)))
+def _cells() -> Column:
+    return F.ceil(F.sum("cell_share"))
 
 
 def _dealt(count: str, deal: int) -> Column:
@@ -129,5 +160,6 @@ def _confirmed(sets: DataFrame, percent: int) -> DataFrame:
         ends = cell["doc_id"].to_numpy()[np.array(links, np.int64).reshape(-1, 2).T]
         return pa.table({"high": ends[0], "low": ends[1]})
 
+    prepare_workers(sets.sparkSession)
     cells = sets.select("neighbourhood", "cell", "doc_id", "size", "shingles")
     return cells.groupBy("neighbourhood", "cell").applyInArrow(link, "high long, low long")

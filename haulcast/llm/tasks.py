@@ -33,7 +33,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: pa.Schema
 ) -> DataFrame:
     """Apply `function` to each task's batches; it yields the columns of `schema` by name."""
-    _prepare(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def mapped(batches: Batches) -> Batches:
         for columns in function(batches):
@@ -50,7 +50,7 @@ def text_function(
     slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """A struct column that `function` computes for slices of whole texts; null counts as empty."""
-    _prepare(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     def for_each_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
@@ -109,19 +109,19 @@ def sum_over_tasks(
     return total
 
 
-def _release_memory() -> None:
-    """Workers outlive their tasks, and each allocator would keep the most it ever needed."""
-    pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
-
-
-def _prepare(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
     """Bound the batches, unless the session has chosen their size, and ship the library."""
     if spark.conf.get(BATCH_SETTING[0], None) is None:
         spark.conf.set(*BATCH_SETTING)
     _ship_library(spark.sparkContext)
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, and each allocator would keep the most it ever needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 @cache
 def _ship_library(context: SparkContext) -> None:
     """Send the package to the executors, unless it came as an archive through `--py-files`."""

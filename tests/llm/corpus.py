@@ -4,8 +4,6 @@ import random
 import re
 from collections.abc import Sequence
 
-import duckdb
-import pyarrow as pa
 from hypothesis import settings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,10 +50,3 @@ def ascii_lower(text: str | None) -> str:
 
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
-
-
-def run_sql(folder: str, sql: str) -> pa.Table:
-    with duckdb.connect() as connection:
-        for table in ("documents", "pages", "benchmark"):
-            connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
-        return connection.sql(sql).to_arrow_table()

@@ -20,10 +20,9 @@ from tests.llm.corpus import (
     ascii_lower,
     documents,
     identified,
-    run_sql,
     with_clashes,
 )
-from tests.support import assert_same_table, rows_of
+from tests.support import assert_same_table, rows_of, run_sql
 
 TEXTS = st.lists(st.sampled_from(["a ", "A,", "b ", "é_", "É "]), max_size=14).map("".join)
 QUESTION = [f"q{n}" for n in range(15)]

@@ -14,8 +14,8 @@ from haulcast.llm.host_rules import MEASURES, apply_rules, domain_of, fit_prior,
 from haulcast.llm.queries import rule_verdicts
 from haulcast.llm.sql import TEXT_MEASURES
 from tests.builders import frame
-from tests.llm.corpus import ODD_TEXTS, PROPERTY, documents, prose, run_sql, with_clashes, words_of
-from tests.support import assert_same_table, rows_of
+from tests.llm.corpus import ODD_TEXTS, PROPERTY, documents, prose, with_clashes, words_of
+from tests.support import assert_same_table, rows_of, run_sql
 
 
 def measured_by_hand(text):

@@ -14,6 +14,8 @@ from haulcast.llm.near_duplicates import Similarity, drop_near_duplicates, find_
 from haulcast.llm.queries import duplicate_groups
 from haulcast.llm.shingles import min_hash_labels, shingle_sets
 from haulcast.llm.sql import DUPLICATE_GROUPS
+from haulcast.sources.scratch import Scratch
+from tests.builders import frame
 from tests.llm.corpus import (
     LONG_TEXT,
     ODD_TEXTS,
@@ -22,11 +24,10 @@ from tests.llm.corpus import (
     documents,
     identified,
     prose,
-    run_sql,
     with_clashes,
     words_of,
 )
-from tests.support import assert_same_table, configured, rows_of
+from tests.support import assert_same_table, configured, rows_of, run_sql
 
 
 def shingles_of(text, size):
@@ -111,18 +112,39 @@ def test_crowded_regions_lose_no_link(spark):
         assert groups_found(spark, texts, 4) == groups_by_all_pairs(texts, 4)
 
 
-def test_pages_of_one_template_are_not_compared_in_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("seed", range(2))
+def test_a_neighbourhood_of_many_cells_loses_no_rare_link(spark, seed):
+    generator = random.Random(seed)
+    sets = [generator.sample(range(20), generator.randint(10, 16)) for _ in range(700)]
+    sets = [own + [100 + n] * (n % 3 == 0) for n, own in enumerate(sets)]
+    schema = "doc_id long, neighbourhood long, size long, shingles array<long>"
+    rows = frame(spark, schema, [(n, 0, len(own), own) for n, own in enumerate(sets)])
+    expected = groups_by_all_pairs([" ".join(map(str, own)) for own in sets], 1)
+    with Scratch(spark) as scratch:
+        roots = rows_of(exact_links.exact_components(rows, 80, scratch))
+    assert 100 < len(roots) < 600
+    assert roots == [(n, group) for n, _, group, kept in expected if not kept]
+
+
+def test_templates_and_distant_copies_are_not_compared_in_pairs(spark, monkeypatch):
     dealt, confirm = [], exact_links._confirmed
 
     def counting(sets, percent):
         dealt.append(sets.count())
         return confirm(sets, percent)
 
+    def copy(number, edits):
+        words = prose(0, 150).split()
+        for place in random.Random(number).sample(range(4, 146, 4), edits):
+            words[place] = f"x{number}"
+        return " ".join(words)
+
     monkeypatch.setattr(exact_links, "_confirmed", counting)
-    pages = [f"{prose(0, 100)} {prose(seed, 16)}" for seed in range(1, 8001)]
-    found = groups_found(spark, pages + [f"{page} again" for page in pages[:100]], 5)
-    assert [row[2] for row in found] == [*range(8000), *range(100)]
-    assert 8000 < sum(dealt) < 4 * 8000
+    pages = [f"{prose(1, 100)} {prose(seed, 16)}" for seed in range(2, 4002)]
+    copies = [copy(0, 0), *(copy(n, 4 + n % 2) for n in range(1, 8000))]
+    found = groups_found(spark, pages + copies, 4)
+    assert [row[2] for row in found] == [n if n < 4000 or n % 2 else 4000 for n in range(12_000)]
+    assert sum(dealt) < 3 * 12_000
 
 
 def test_one_unchanged_row_stays_of_each_group(spark):

@@ -14,8 +14,8 @@ from haulcast.llm.sql import ARCHIVED_PAGES
 from haulcast.llm.warc import RangePolicy, Span
 from haulcast.llm.warc_records import decode_record
 from tests.builders import frame
-from tests.llm.corpus import LONG_TEXT, prose, run_sql, with_clashes
-from tests.support import assert_same_table, configured, rows_of
+from tests.llm.corpus import LONG_TEXT, prose, with_clashes
+from tests.support import assert_same_table, configured, rows_of, run_sql
 
 RESULT = ("page_id", "url", "record_type", "refers_to", "payload")
 
@@ -125,6 +125,4 @@ def test_the_query_matches_its_statement(spark, tables, tmp_path):
     given = read_table(spark, tables, "pages")
     copies = given.where("page_id % 7 = 0").selectExpr("-page_id - 1", "url", "html")
     given.union(copies).toPandas().to_parquet(tmp_path / "pages.parquet")
-    for name in ("documents", "benchmark"):
-        (tmp_path / f"{name}.parquet").symlink_to(f"{tables}/{name}.parquet")
     assert_same_table(archived_pages(spark, str(tmp_path)), run_sql(str(tmp_path), ARCHIVED_PAGES))
