@@ -38,9 +38,14 @@ def narrow_to_events(
 ) -> Warehouse:
     """The warehouse with only the window's events that have happened, and their lookup rows."""
     events = warehouse.pinned(happened(warehouse.updated_in("stop_events", window)), scratch)
-    stops = scratch.keep(events.select("route_stop_id").distinct())
+    stop_ids = events.select("route_stop_id").distinct()
+    visited = warehouse["route_stops"].join(stop_ids, "route_stop_id", "left_semi")
+    orders, stops = side_by_side(
+        events.sparkSession,
+        lambda: scratch.keep(_reached_orders(visited, warehouse, customers)),
+        lambda: scratch.keep(stop_ids),
+    )
     warehouse = _matching(warehouse, stops, "route_stop_id", "route_stops")
-    orders = scratch.keep(_reached_orders(warehouse["route_stops"], warehouse, customers))
     return _routes_and_orders(warehouse, orders).with_table("stop_events", events)
 
 
