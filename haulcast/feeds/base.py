@@ -44,9 +44,13 @@ class Feed(ABC):
     def extract(
         self, warehouse: Warehouse, customers: Sequence[str], window: TimeWindow | None = None
     ) -> DataFrame:
-        """The rows to report for the source rows in the window, or for all of them."""
-        scratch = Scratch(SparkSession.active())
-        return self.enrich(self.narrow(warehouse, customers, window, scratch), customers)
+        """The rows to report for the source rows in the window.
+
+        Without one, they are those of the whole history, which needs the whole lookup tables.
+        """
+        if window is not None:
+            warehouse = self.narrow(warehouse, customers, window, Scratch(SparkSession.active()))
+        return self.enrich(warehouse, customers)
 
     @abstractmethod
     def enrich(self, warehouse: Warehouse, customers: Sequence[str]) -> DataFrame:

@@ -3,7 +3,8 @@
 Spark does not push a join below an aggregate, so for a quarter of an hour of pings it would
 aggregate years of references and stop events. Every lookup is therefore semi-joined to the keys
 that matter first. The keys are written out, which gives them a true size: Spark broadcasts them
-if they are few, and the lookup tables are then scanned but never shuffled.
+if they are few, and the lookup tables are then scanned but never shuffled. The source rows are
+written out before that, so that their table is read once and no later row finds its lookups gone.
 """
 
 from collections.abc import Sequence
@@ -22,7 +23,7 @@ def narrow_to_pings(
     warehouse: Warehouse, customers: Sequence[str], window: TimeWindow | None, scratch: Scratch
 ) -> Warehouse:
     """The warehouse with only the positioned pings in the window and their lookup rows."""
-    pings = warehouse.pinned(positioned(warehouse.updated_in("tracking_updates", window)), scratch)
+    pings = scratch.keep(positioned(warehouse.updated_in("tracking_updates", window)))
     orders, stops = side_by_side(
         pings.sparkSession,
         lambda: scratch.keep(_reached_orders(pings, warehouse, customers)),
@@ -37,7 +38,7 @@ def narrow_to_events(
     warehouse: Warehouse, customers: Sequence[str], window: TimeWindow | None, scratch: Scratch
 ) -> Warehouse:
     """The warehouse with only the window's events that have happened, and their lookup rows."""
-    events = warehouse.pinned(happened(warehouse.updated_in("stop_events", window)), scratch)
+    events = scratch.keep(happened(warehouse.updated_in("stop_events", window)))
     stop_ids = events.select("route_stop_id").distinct()
     visited = warehouse["route_stops"].join(stop_ids, "route_stop_id", "left_semi")
     orders, stops = side_by_side(

@@ -7,21 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulcast.operators.filters import TimeWindow, in_window
 from haulcast.sources.schemas import TABLES, conform, ddl
-from haulcast.sources.scratch import Scratch
 
 
 class Warehouse:
     """Gives each table with its declared columns: `warehouse["routes"]`.
 
-    Every access reads the table anew, so a long-running job sees it as it is then. `is_live`
-    says that even one DataFrame may give other rows each time, as that of a database does.
+    Every access reads the table anew, so a long-running job sees it as it is then.
     With `convert`, the tables may have zoned times and other numeric types; see `conform`.
     """
 
-    def __init__(
-        self, read: Callable[[str], DataFrame], is_live: bool = False, convert: bool = False
-    ) -> None:
-        self._read, self._is_live, self._convert = read, is_live, convert
+    def __init__(self, read: Callable[[str], DataFrame], convert: bool = False) -> None:
+        self._read, self._convert = read, convert
 
     @classmethod
     def from_folder(
@@ -43,7 +39,7 @@ class Warehouse:
                 unchecked.discard(name)
             return spark.read.schema(ddl(TABLES[name])).parquet(path)
 
-        return cls(read, convert=convert)
+        return cls(read, convert)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, namespace: str, convert: bool = False) -> Self:
@@ -53,7 +49,7 @@ class Warehouse:
             table = spark.table(f"{namespace}.{name}")
             return table if convert else conform(table, name)
 
-        return cls(read, is_live=True, convert=convert)
+        return cls(read, convert)
 
     def with_table(self, name: str, rows: DataFrame) -> Self:
         """The same warehouse with `rows`, a micro-batch for example, in place of one table."""
@@ -61,16 +57,12 @@ class Warehouse:
         def read(wanted: str) -> DataFrame:
             return rows if wanted == name else self._read(wanted)
 
-        return type(self)(read, self._is_live, self._convert)
+        return type(self)(read, self._convert)
 
     def updated_in(self, name: str, window: TimeWindow | None) -> DataFrame:
         """A table's rows in a window. The filter precedes any conversion, to reach the source."""
         rows = in_window(self._read(name), window)
         return conform(rows, name, convert=True) if self._convert else rows
 
-    def pinned(self, rows: DataFrame, scratch: Scratch) -> DataFrame:
-        """Rows of this warehouse in a form that is the same however often it is read."""
-        return scratch.keep(rows) if self._is_live else rows
-
     def __getitem__(self, name: str) -> DataFrame:
         return self.updated_in(name, None)
