@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from haulcast.llm.arrays import offsets_of
 from haulcast.llm.shingles import spanning_links
+from haulcast.llm.stars import least_reachable
 from haulcast.llm.tasks import prepare_workers
-from haulcast.operators.components import component_roots
 from haulcast.operators.joins import join_skewed
 from haulcast.sources.scratch import Scratch
 
@@ -47,7 +47,7 @@ def exact_components(sets: DataFrame, percent: int, scratch: Scratch) -> DataFra
     sizes = sets.groupBy("neighbourhood").agg(_cells().alias("cells"), F.count("*").alias("n_sets"))
     sized = join_skewed(sets, scratch.keep(sizes), "neighbourhood")
     dealt = F.explode(F.array_distinct(F.array(_dealt("cells", 0), _dealt("cells", 1))))
-    roots = component_roots(_confirmed(sized.withColumn("cell", dealt), percent))
+    roots = least_reachable(_confirmed(sized.withColumn("cell", dealt), percent))
 
     ends = scratch.keep(_open_ends(with_components(sized.where("cells > 1"), roots), percent))
     for choose_hosts in () if ends.isEmpty() else (_most_typical, _smaller_ends):
@@ -55,7 +55,7 @@ def exact_components(sets: DataFrame, percent: int, scratch: Scratch) -> DataFra
         meetings = scratch.keep(_meetings(scratch.keep(choose_hosts(labelled)), labelled))
         if not meetings.isEmpty():
             placed = sets.join(meetings, "doc_id").withColumn("cell", F.explode("cells"))
-            roots = component_roots(roots.union(_confirmed(placed, percent)))
+            roots = least_reachable(roots.union(_confirmed(placed, percent)))
     return roots
 
 

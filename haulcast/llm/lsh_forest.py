@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.llm.arrays import binary_rows, bytes_of, list_rows
+from haulcast.llm.stars import EDGE, as_stars
 from haulcast.llm.tasks import Batches, Columns, map_batches
 from haulcast.operators.joins import join_skewed
 
@@ -25,8 +26,6 @@ LEVELS = 8
 # Regions with more documents than this may be cut between tasks.
 MAX_WHOLE_REGION = 256
 
-_CANDIDATE = pa.schema({"doc_id": pa.int64(), "other_id": pa.int64()})
-
 
 @dataclass(frozen=True)
 class Forest:
@@ -89,7 +88,7 @@ class Forest:
             .sortWithinPartitions("tree", "path", "lot")
             .select("doc_id", "tree", "path", "sketch")
         )
-        return map_batches(trees, self._walk, _CANDIDATE)
+        return map_batches(trees, self._walk, EDGE)
 
     def neighbour_pairs(
         self, tree: np.ndarray, path: np.ndarray
@@ -120,7 +119,7 @@ class Forest:
                 distance = np.bitwise_count(differing[:, 0] | differing[:, 1]).sum(axis=1)
                 close = first[distance <= self.max_sketch_distance]
                 pairs.append(np.stack([doc_id[close], doc_id[close + gap]]))
-            yield dict(zip(_CANDIDATE.names, _as_stars(np.hstack(pairs)), strict=True))
+            yield as_stars(np.hstack(pairs))
 
 
 def _common_prefix(tree: np.ndarray, path: np.ndarray, gap: int) -> np.ndarray:
@@ -128,16 +127,3 @@ def _common_prefix(tree: np.ndarray, path: np.ndarray, gap: int) -> np.ndarray:
     differing = (path[:-gap] ^ path[gap:]).view(np.uint64)
     limits = np.uint64(256) ** np.arange(LEVELS, dtype=np.uint64)
     return (LEVELS - np.searchsorted(limits, differing, side="right")) * (tree[:-gap] == tree[gap:])
-
-
-def _as_stars(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Replace edges, given as two rows, by one from each node to the least node it reaches."""
-    nodes, ends = np.unique(edges, return_inverse=True)
-    root = np.arange(len(nodes))
-    while (ends := ends[:, ends[0] != ends[1]]).size:
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(jumped := root[root], root):
-            root = jumped
-        ends = root[ends]
-    is_leaf = root != np.arange(len(nodes))
-    return nodes[is_leaf], nodes[root[is_leaf]]

@@ -21,8 +21,8 @@ from haulcast.llm.exact_links import exact_components, with_components
 from haulcast.llm.lsh_forest import Forest
 from haulcast.llm.selection import boxed, identity, split_suspects
 from haulcast.llm.shingles import min_hash_labels, shingle_sets
+from haulcast.llm.stars import least_reachable
 from haulcast.llm.tasks import Columns, text_function
-from haulcast.operators.components import component_roots
 from haulcast.operators.joins import join_skewed
 from haulcast.sources.scratch import Scratch, materialize
 
@@ -67,7 +67,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         documents = scratch.keep(_first_of_each(named, "doc_id", "text_hash"))
         sets = scratch.keep(_first_of_each(documents.where("n_shingles > 0"), "set_key", "doc_id"))
 
-        members = _members(component_roots(forest.candidates(sets)), sets)
+        members = _members(least_reachable(forest.candidates(sets)), sets)
         full_sets = scratch.keep(_with_full_sets(scratch.keep(members), docs, similarity))
         roots = exact_components(full_sets, similarity.percent, scratch)
 
