@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 from uuid import uuid4
@@ -36,9 +37,9 @@ def map_batches(
     prepare_workers(rows.sparkSession)
 
     def mapped(batches: Batches) -> Batches:
-        for columns in function(batches):
-            yield pa.RecordBatch.from_pydict(columns, schema)
-        _release_memory()
+        with _shared_allocator():
+            for columns in function(batches):
+                yield pa.RecordBatch.from_pydict(columns, schema)
 
     return rows.mapInArrow(mapped, from_arrow_schema(schema))
 
@@ -53,10 +54,10 @@ def text_function(
     prepare_workers(SparkSession.active())
 
     def for_each_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for part in text_slices(texts, slice_bytes):
-                yield pa.RecordBatch.from_pydict(function(texts[part]), schema).to_struct_array()
-        _release_memory()
+        parts = (texts[part] for texts in batches for part in text_slices(texts, slice_bytes))
+        with _shared_allocator():
+            for texts in parts:
+                yield pa.RecordBatch.from_pydict(function(texts), schema).to_struct_array()
 
     return F.arrow_udf(for_each_text, from_arrow_schema(schema))(whole_text(text))
 
@@ -116,10 +117,17 @@ def prepare_workers(spark: SparkSession) -> None:
     _ship_library(spark.sparkContext)
 
 
-def _release_memory() -> None:
-    """Workers outlive their tasks, and each allocator would keep the most it ever needed."""
-    pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
+@contextmanager
+def _shared_allocator() -> Iterator[None]:
+    """Let Arrow and numpy reuse each other's freed memory, and return it when the task ends."""
+    earlier, shared = pa.default_memory_pool(), pa.system_memory_pool()
+    pa.set_memory_pool(shared)
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(earlier)
+        earlier.release_unused()
+        shared.release_unused()
 
 
 @cache

@@ -27,7 +27,7 @@ from haulcast.llm.words import strings
 # The text to hand to `Encoder.encode` at once; every call looks through the remembered chunks.
 BATCH_BYTES = 4 * 2**20
 # The memory that a worker spends on remembered chunks and their ids.
-CACHE_BYTES = 32 * 2**20
+CACHE_BYTES = 16 * 2**20
 
 _LIBRARY_CALL_BYTES = 2**13
 
