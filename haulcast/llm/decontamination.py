@@ -18,9 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulcast.llm.arrays import list_rows, owners, ranges
+from haulcast.llm.arrays import list_rows, owners
 from haulcast.llm.selection import boxed, identity, split_suspects
-from haulcast.llm.suffix_array import narrow, sort_suffixes
+from haulcast.llm.suffix_array import SuffixArray
 from haulcast.llm.tasks import Columns, text_function, whole_text
 from haulcast.llm.words import LOWER_ALPHANUMERIC, Words, split_words
 from haulcast.operators.joins import union_all
@@ -29,6 +29,8 @@ from haulcast.sources.scratch import materialize
 SHARD_BYTES = 2 * 2**20
 BLOCK_BYTES = 8 * 2**20
 
+# The words that all open matches together compare in one leap.
+_LEAP_WORDS = 2**12
 _MATCH = pa.struct(
     {"start": pa.int64(), "length": pa.int64(), "item_id": pa.string(), "item_start": pa.int64()}
 )
@@ -123,8 +125,8 @@ class Items:
         closers = len(shard.vocabulary) + np.arange(len(texts))
         sequence = np.insert(shard.codes, shard.offsets[1:], closers)
         offsets = shard.offsets + np.arange(len(texts) + 1)
-        order, text = sort_suffixes(sequence), owners(offsets)
-        lengths, sources, windows = self._match(sequence, order, shard.vocabulary, window)
+        index, text = SuffixArray(sequence), owners(offsets)
+        lengths, sources, windows = self._match(index, shard.vocabulary, window)
 
         starts = np.flatnonzero(lengths)
         reach = np.maximum.accumulate(starts + lengths[starts])
@@ -136,7 +138,7 @@ class Items:
             self.ids.take(item),
             sources[starts] - self.words.offsets[item],
         ]
-        hits = _items_by_text(windows, order, text)
+        hits = _items_by_text(windows, index, text)
         hit_ids, bounds = self.ids.take(hits["item"].to_numpy()), np.arange(len(texts) + 1)
         return {
             "n_words": shard.counts,
@@ -147,44 +149,56 @@ class Items:
         }
 
     def _match(
-        self, sequence: np.ndarray, order: np.ndarray, vocabulary: pa.Array, window: int
+        self, index: SuffixArray, vocabulary: pa.Array, window: int
     ) -> tuple[np.ndarray, np.ndarray, pd.DataFrame]:
         """Narrow every item suffix's range of the suffix array, word by word, until it is empty.
 
+        A suffix that only occurs after the item's previous word is given up, since the suffix
+        before it finds the same passages. So a quote is followed once, from its first word, and in
+        leaps while no range changes. Only a phrase repeated end to end, in both the item and the
+        text, still costs the square of its repeats.
+
         Returns:
             Per position of the shard the length of the longest match of at least a window that
-            starts there, and the item suffix it is from; and the range of each window found.
+            starts there, or less if that lies within another, and the item suffix it is from;
+            and the range of each window found.
         """
         in_shard = pc.index_in(self.words.vocabulary, vocabulary).fill_null(-1).to_numpy()
         pattern, item = in_shard[self.words.codes], owners(self.words.offsets)
+        previous = np.where(np.diff(item, prepend=-1) == 0, np.roll(pattern, 1), -1)
         needed, end = np.minimum(self.words.counts, window)[item], self.words.offsets[1:][item]
-        lengths, sources = np.zeros_like(sequence), np.zeros_like(sequence)
+        lengths, sources = np.zeros((2, len(index)), np.int64)
         windows = [np.zeros((0, 3), np.int64)]
 
-        suffix, depth = np.arange(len(pattern)), 0
-        low, high = np.zeros_like(suffix), np.full_like(suffix, len(sequence))
+        suffix, depth = np.flatnonzero(pattern >= 0), 0
+        low, high = np.zeros_like(suffix), np.full_like(suffix, len(index))
         while len(suffix):
-            low, high = narrow(sequence, order, low, high, depth, pattern[suffix + depth])
+            if depth >= window:
+                ahead = min(_LEAP_WORDS // len(suffix), (end[suffix] - suffix).min() - depth)
+                wanted = pattern[suffix[:, None] + depth + np.arange(ahead)]
+                depth += max(index.agreement(low, high, depth, wanted) - 1, 0)
+            low, high = index.narrow(low, high, depth, pattern[suffix + depth])
             depth += 1
-            long_enough = np.flatnonzero((low < high) & (needed[suffix] <= depth))
-            just_enough = long_enough[needed[suffix[long_enough]] == depth]
-            windows.append(np.column_stack([low, high, item[suffix]])[just_enough])
+            occurs = low < high
+            suffix, low, high = suffix[occurs], low[occurs], high[occurs]
+            windows.append(np.column_stack([low, high, item[suffix]])[needed[suffix] == depth])
             # Ranges of one depth are equal or apart, so each position is written once.
+            long_enough = np.flatnonzero(needed[suffix] <= depth)
             distinct = long_enough[np.unique(low[long_enough], return_index=True)[1]]
-            sizes = (high - low)[distinct]
-            places = order[ranges(low[distinct], sizes)]
+            places, sizes = index.starts(low[distinct], high[distinct]), (high - low)[distinct]
             lengths[places], sources[places] = depth, np.repeat(suffix[distinct], sizes)
-            goes_on = (low < high) & (suffix + depth < end[suffix])
+            is_inner = index.all_follow(low, high, previous[suffix])
+            goes_on = (suffix + depth < end[suffix]) & ~is_inner
             suffix, low, high = suffix[goes_on], low[goes_on], high[goes_on]
         found = pd.DataFrame(np.concatenate(windows), columns=["low", "high", "item"])
         return lengths, sources, found
 
 
-def _items_by_text(windows: pd.DataFrame, order: np.ndarray, text: np.ndarray) -> pd.DataFrame:
+def _items_by_text(windows: pd.DataFrame, index: SuffixArray, text: np.ndarray) -> pd.DataFrame:
     """The sorted, distinct pairs of a `text` and an `item` that has a window in it."""
     distinct = windows[["low", "high"]].drop_duplicates()
     low, high = distinct.to_numpy().T
-    places = order[ranges(low, high - low)]
+    places = index.starts(low, high)
     texts = distinct.loc[distinct.index.repeat(high - low)].assign(text=text[places])
     pairs = texts.drop_duplicates().merge(windows.drop_duplicates())[["text", "item"]]
     return pairs.drop_duplicates().sort_values(["text", "item"])

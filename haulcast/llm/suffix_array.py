@@ -2,6 +2,8 @@
 
 import numpy as np
 
+from haulcast.llm.arrays import offsets_of, ranges
+
 
 def sort_suffixes(sequence: np.ndarray) -> np.ndarray:
     """The starts of all suffixes in ascending order, by prefix doubling.
@@ -29,21 +31,41 @@ def sort_suffixes(sequence: np.ndarray) -> np.ndarray:
     return order
 
 
-def narrow(
-    sequence: np.ndarray,
-    order: np.ndarray,
-    low: np.ndarray,
-    high: np.ndarray,
-    depth: int,
-    wanted: np.ndarray,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Of ranges of suffixes that agree in `depth` values, the parts that continue as `wanted`."""
-    low, high, least = np.tile(low, 2), np.tile(high, 2), np.concatenate([wanted, wanted + 1])
-    searching = np.flatnonzero(low < high)
-    while len(searching):
-        middle = (low[searching] + high[searching]) // 2
-        is_before = sequence[order[middle] + depth] < least[searching]
-        low[searching[is_before]] = middle[is_before] + 1
-        high[searching[~is_before]] = middle[~is_before]
-        searching = searching[low[searching] < high[searching]]
-    return low[: len(wanted)], low[len(wanted) :]
+class SuffixArray:
+    """The sorted suffixes of a sequence. Methods take many ranges of them, `low` up to `high`."""
+
+    def __init__(self, sequence: np.ndarray) -> None:
+        self._sequence, self._order = sequence, sort_suffixes(sequence)
+        self._preceding = sequence[self._order - 1]
+        self._changes = offsets_of(self._preceding[1:] != self._preceding[:-1])
+
+    def __len__(self) -> int:
+        return len(self._order)
+
+    def starts(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """Where the suffixes begin in the sequence, one range after another."""
+        return self._order[ranges(low, high - low)]
+
+    def narrow(
+        self, low: np.ndarray, high: np.ndarray, depth: int, wanted: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Of ranges that agree in `depth` values, the parts that continue as `wanted`."""
+        low, high, least = np.tile(low, 2), np.tile(high, 2), np.concatenate([wanted, wanted + 1])
+        searching = np.flatnonzero(low < high)
+        while len(searching):
+            middle = (low[searching] + high[searching]) // 2
+            is_before = self._sequence[self._order[middle] + depth] < least[searching]
+            low[searching[is_before]] = middle[is_before] + 1
+            high[searching[~is_before]] = middle[~is_before]
+            searching = searching[low[searching] < high[searching]]
+        return low[: len(wanted)], low[len(wanted) :]
+
+    def all_follow(self, low: np.ndarray, high: np.ndarray, value: np.ndarray) -> np.ndarray:
+        """Per range, whether `value` stands before every one of its suffixes."""
+        return (self._preceding[low] == value) & (self._changes[low] == self._changes[high - 1])
+
+    def agreement(self, low: np.ndarray, high: np.ndarray, depth: int, wanted: np.ndarray) -> int:
+        """For how many values after `depth` all ranges continue whole as their row of `wanted`."""
+        ahead = self._order[[low, high - 1]][:, :, None] + depth + np.arange(wanted.shape[1])
+        agrees = (self._sequence.take(ahead, mode="clip") == wanted).all(axis=(0, 1))
+        return int(np.logical_and.accumulate(agrees).sum())

@@ -1,6 +1,7 @@
 """Finding benchmark text with suffix arrays."""
 
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -77,6 +78,21 @@ def test_a_shard_yields_what_trying_every_run_does(texts, item_texts):
             assert words_of(text)[match["start"] :][: match["length"]] == quoted[: match["length"]]
 
 
+def test_very_long_quotes_take_linear_time():
+    words = LONG_TEXT.split()
+    edited = [*words[:5000], "changed", *words[5001:9000]]
+    texts = pa.array([f"x {LONG_TEXT}", " ".join(words[7:100_007]), " ".join(edited)])
+    began = time.process_time()
+    found = Items.of([("b", LONG_TEXT), ("a", LONG_TEXT)]).search(texts, window=10)
+    assert time.process_time() - began < 20
+    assert found["item_ids"].to_pylist() == [["a", "b"]] * 3
+    assert [[tuple(match.values()) for match in row] for row in found["matches"].to_pylist()] == [
+        [(1, 320_000, "a", 0)],
+        [(0, 100_000, "a", 7)],
+        [(0, 5000, "a", 0), (5001, 3999, "a", 5001)],
+    ]
+
+
 @pytest.mark.parametrize("block_bytes", [2**20, 50])
 def test_matches_are_merged_over_shards_and_blocks(spark, block_bytes):
     items = [
