@@ -32,8 +32,8 @@ _SYMBOLS = bytes.maketrans(
 )
 # Tag 0 is outside any span. Kind k begins with tag 2k + 1 and continues with 2k + 2.
 _TAGS = 2 * len(KINDS) + 1
-# The arrays of one step over this many windows fit a core's cache.
-_BATCH_WINDOWS = 496
+# The scores of this many windows take some 30 MB if every one of them holds personal data.
+_BATCH_WINDOWS = 4 * sequence_tagger.STEP_WINDOWS
 _TEXT_BYTES = 4 * 2**20
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))

@@ -12,6 +12,9 @@ import numpy as np
 
 from haulcast.llm.learning import Adam, Weights
 
+# The arrays of one step over this many windows fit a core's cache.
+STEP_WINDOWS = 496
+
 
 class _Step(NamedTuple):
     """The state after one symbol; `gates` stacks the input, forget, output and candidate gates."""
@@ -36,23 +39,20 @@ def initial_weights(symbols: int, tags: int, embedding: int, hidden: int, seed:
 
 
 def decode(weights: Weights, symbols: np.ndarray) -> np.ndarray:
-    """The likeliest sequence of tags for each window, by the Viterbi algorithm."""
-    best = _emissions(weights, symbols, _steps(weights, symbols))
-    transition = weights["transition"]
-    moves, paths = _aligned(2, *transition.shape, symbols.shape[1])
-    moves[:] = transition[:, :, None]
-    is_marked = np.zeros(symbols.shape[1], bool)
-    for time in range(1, len(best)):
-        reached = np.add(best[time - 1][:, None], moves, out=paths).max(axis=0)
-        is_marked |= reached[0] > paths[0, 0]
-        best[time] += reached
-
-    # Where tag 0 wins at the end and was always reached from itself, the whole path is tag 0.
-    marked = np.flatnonzero(is_marked | (best[-1].argmax(axis=0) > 0))
-    best, tags = best[:, :, marked], np.zeros(symbols.shape, np.uint8)
-    tags[-1, marked] = chosen = best[-1].argmax(axis=0)
-    for time in reversed(range(len(best) - 1)):
-        tags[time, marked] = chosen = (best[time] + transition[:, chosen]).argmax(axis=0)
+    """The likeliest sequence of tags for each window.
+
+    The network reads all windows. The Viterbi algorithm is spared those in which a bound proves
+    that no path beats tag 0 throughout.
+    """
+    transition, marked, marked_scores = weights["transition"], [], []
+    for first in range(0, symbols.shape[1], STEP_WINDOWS):
+        part = symbols[:, first : first + STEP_WINDOWS]
+        scores = _emissions(weights, part, _steps(weights, part))
+        chosen = np.flatnonzero(_may_be_marked(scores, transition))
+        marked.append(first + chosen)
+        marked_scores.append(scores.take(chosen, axis=2))
+    tags = np.zeros(symbols.shape, np.uint8)
+    tags[:, np.concatenate(marked)] = _viterbi(np.concatenate(marked_scores, axis=2), transition)
     return tags
 
 
@@ -106,6 +106,27 @@ def loss_and_gradient(
     return loss, gradient
 
 
+def _may_be_marked(scores: np.ndarray, transition: np.ndarray) -> np.ndarray:
+    """Whether a run of other tags could gain on tag 0, were each step the best that any offers."""
+    gains = transition - transition[0, 0]
+    enter, stay, leave = gains[0, 1:].max(), gains[1:, 1:].max(), gains[1:, 0].max()
+    lead = scores[:, 1:].max(axis=1) - scores[:, 0]
+    for time in range(1, len(lead)):
+        lead[time] += np.maximum(lead[time - 1] + stay, enter)
+    return (lead[:-1] >= -leave).any(axis=0) | (lead[-1] >= 0)
+
+
+def _viterbi(scores: np.ndarray, transition: np.ndarray) -> np.ndarray:
+    """The best path of each window; `scores` are overwritten."""
+    for time in range(1, len(scores)):
+        scores[time] += (scores[time - 1][:, None] + transition[:, :, None]).max(axis=0)
+    tags = np.empty((len(scores), scores.shape[2]), np.uint8)
+    tags[-1] = chosen = scores[-1].argmax(axis=0)
+    for time in reversed(range(len(scores) - 1)):
+        tags[time] = chosen = (scores[time] + transition[:, chosen]).argmax(axis=0)
+    return tags
+
+
 def _both_directions(values: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(np.stack([values, values[::-1]], axis=1))
 

@@ -92,6 +92,24 @@ def test_the_crf_is_normalised_and_viterbi_finds_its_best_path(seed):
     assert np.array_equal(sequence_tagger.decode(weights, symbols), paths[losses.argmin()])
 
 
+@pytest.mark.parametrize("seed", range(8))
+def test_windows_spared_the_viterbi_algorithm_have_no_better_path(seed):
+    count = 2 * sequence_tagger.STEP_WINDOWS + 1
+    weights, symbols = small_weights(seed), np.random.default_rng(seed).integers(4, size=(6, count))
+    weights["emission"] *= 4
+    scores = sequence_tagger._emissions(weights, symbols, sequence_tagger._steps(weights, symbols))
+    paths = np.array(list(itertools.product(range(3), repeat=6)))
+    emitted, transition = scores[np.arange(6), paths].sum(axis=1), weights["transition"]
+    shares = []
+    for plain in np.arange(-2, 12, 0.5):
+        transition[0, 0] = plain
+        totals = emitted + transition[paths[:, :-1], paths[:, 1:]].sum(axis=1, keepdims=True)
+        decoded = np.ravel_multi_index(sequence_tagger.decode(weights, symbols), [3] * 6)
+        assert np.allclose(totals[decoded, np.arange(count)], totals.max(axis=0), atol=1e-4)
+        shares.append(sequence_tagger._may_be_marked(scores, transition).mean())
+    assert shares[-1] == 0 and any(0 < share < 1 for share in shares)
+
+
 def test_the_gradient_equals_finite_differences():
     weights, generator = small_weights(), np.random.default_rng(0)
     symbols, tags = generator.integers(4, size=(6, 2)), generator.integers(3, size=(6, 2))
