@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.events import log_event
@@ -11,8 +11,11 @@ from haulcast.feeds import FEEDS
 from haulcast.functions.times import instant
 from haulcast.operators.joins import union_all
 from haulcast.operators.ledger import is_expired, terminal_time
+from haulcast.sources.literals import one_row
 from haulcast.sources.state import FeedState
 
+_DROPPED = {"feed": "string", "dropped": "bigint"}
+
 
 def clean_ledger(
     state: FeedState, now: datetime, retention: timedelta, feeds: Sequence[str] = tuple(FEEDS)
@@ -20,32 +23,32 @@ def clean_ledger(
     """Drop the entries of `feeds` that ended more than `retention` ago, and report per feed.
 
     The entries that stay are written as a new snapshot, which takes effect only when complete.
+    If none has expired, only feeds and times are read and the ledger's files stay as they are.
     """
     cutoff = now - retention
     expired = is_expired(feeds, cutoff)
-    dropped = state.ledger.read().where(expired)
-    state.ledger.rewrite(lambda entries: entries.where(~expired))
-
-    kept = state.ledger.read()
-    entries = union_all(
-        [
-            dropped.select("feed", F.lit(False).alias("kept")),
-            kept.select("feed", F.lit(True).alias("kept"), terminal_time().alias("ended")),
-        ]
-    )
-    per_feed = entries.groupBy("feed").agg(
-        F.count_if(~F.col("kept")).alias("rows_deleted"),
-        F.count_if("kept").alias("rows_kept"),
-        F.min("ended").alias("oldest_kept_utc"),
+    deleted = dict(state.ledger.read().where(expired).groupBy("feed").count().collect())
+    if deleted:
+        state.ledger.rewrite(lambda entries: entries.where(~expired))
+
+    kept = state.ledger.read().withColumns({"kept": F.lit(True), "dropped": F.lit(0)})
+    dropped = (
+        one_row(state.spark, _DROPPED, {"feed": feed, "dropped": count})
+        for feed, count in deleted.items()
     )
-    # One row per feed is left, so the window needs no partitioning.
-    total = F.sum("rows_deleted").over(Window.partitionBy())
     state.cleanups.upsert(
-        per_feed.withColumns({"total_deleted": total, "cleaned_at_utc": instant(now)})
+        union_all([kept, *dropped])
+        .groupBy("feed")
+        .agg(
+            F.sum("dropped").alias("rows_deleted"),
+            F.count("kept").alias("rows_kept"),
+            F.min(terminal_time()).alias("oldest_kept_utc"),
+            F.lit(sum(deleted.values())).alias("total_deleted"),
+            instant(now).alias("cleaned_at_utc"),
+        )
     )
-    report = state.cleanups.read().where(F.col("cleaned_at_utc") == instant(now))
-    deleted = dict(report.where("rows_deleted > 0").select("feed", "rows_deleted").collect())
     log_event("cleanup_complete", cutoff=cutoff, deleted=deleted)
+    report = state.cleanups.read().where(F.col("cleaned_at_utc") == instant(now))
     return report.drop("cleaned_at_utc")
 
 

@@ -61,6 +61,15 @@ def test_cleanup_drops_only_entries_that_ended_before_the_cutoff(spark, state):
     assert state.ledger.read().where("natural_key LIKE 'old%'").isEmpty()
 
 
+def test_cleanup_rewrites_nothing_until_an_entry_expires_and_reports_an_emptied_feed(spark, state):
+    state.take_over(table(spark, "delivery_ledger", [{"sent_at_utc": at(-60)}]))
+    files = set(Path(state.ledger.location.uri).rglob("*"))
+    assert rows_of(clean_ledger(state, NOW, timedelta(hours=1))) == [("trace", 0, 1, at(-60), 0)]
+    assert set(Path(state.ledger.location.uri).rglob("*")) == files
+    assert rows_of(clean_ledger(state, at(1), timedelta(hours=1))) == [("trace", 1, 0, None, 1)]
+    assert state.ledger.read().isEmpty()
+
+
 def test_a_vacuum_frees_purged_entries_after_the_grace_period_and_only_its_own(spark, state):
     def stored():
         files = list(Path(state.ledger.location.uri).rglob("*.parquet"))
