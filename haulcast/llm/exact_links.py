@@ -1,9 +1,10 @@
 """The exact components of similar sets within neighbourhoods of any size.
 
-Sets are compared in *cells* of bounded size. A neighbourhood that fits one cell is settled there.
-A larger one is dealt over its cells twice, which connects most of a group of near copies. Next its
-most typical set meets all others, since copies may be linked to their original alone. Links that
-are still missing are looked for wherever these exact arguments leave room for them:
+Sets are compared in *cells* of bounded size, first within *clusters* of sets that are likely to be
+linked. A cluster that fits one cell is settled there. A larger one is dealt over its cells twice,
+which connects most of a group of near copies. Next its most typical set meets all others, since
+copies may be linked to their original alone. Links that are still missing are looked for in the
+whole neighbourhood, wherever these exact arguments leave room for them:
 
 * Their ends lie in different components, so the largest one need not meet itself.
 * They cannot rest on shingles that only one component holds. What remains of a set limits the size
@@ -33,10 +34,13 @@ CELL_LOAD = (2**15, 2**19)
 SET_LOAD = 512
 
 
-def exact_components(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+def exact_components(
+    sets: DataFrame, percent: int, scratch: Scratch, cluster: str = "neighbourhood"
+) -> DataFrame:
     """Every set that is not the least of its component (`high`), with the least (`low`).
 
     `sets` is a stored table of `doc_id`, `neighbourhood`, `shingles` and their number, `size`.
+    The column `cluster` may divide the neighbourhoods, which changes the work but not the result.
     """
     tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     load = F.col("size") + SET_LOAD
@@ -44,12 +48,13 @@ def exact_components(sets: DataFrame, percent: int, scratch: Scratch) -> DataFra
     cell_load = min(max(total / tasks, CELL_LOAD[0]), CELL_LOAD[1])
     # However large the sets, a cell has room for several.
     sets = sets.withColumn("cell_share", F.least(load / cell_load, F.lit(1 / 8)))
-    sizes = sets.groupBy("neighbourhood").agg(_cells().alias("cells"), F.count("*").alias("n_sets"))
-    sized = join_skewed(sets, scratch.keep(sizes), "neighbourhood")
+    sets = sets.withColumn("cluster", F.col(cluster))
+    sized = join_skewed(sets, scratch.keep(_cluster_sizes(sets)), "cluster")
     dealt = F.explode(F.array_distinct(F.array(_dealt("cells", 0), _dealt("cells", 1))))
-    roots = least_reachable(_confirmed(sized.withColumn("cell", dealt), percent))
+    clustered = sized.where("n_sets > 1").withColumn("neighbourhood", F.col("cluster"))
+    roots = least_reachable(_confirmed(clustered.withColumn("cell", dealt), percent))
 
-    ends = scratch.keep(_open_ends(with_components(sized.where("cells > 1"), roots), percent))
+    ends = scratch.keep(_open_ends(with_components(sized.where("all_cells > 1"), roots), percent))
     for choose_hosts in () if ends.isEmpty() else (_most_typical, _smaller_ends):
         labelled = scratch.keep(with_components(ends, roots))
         meetings = scratch.keep(_meetings(scratch.keep(choose_hosts(labelled)), labelled))
@@ -65,6 +70,15 @@ def with_components(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return linked.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
+def _cluster_sizes(sets: DataFrame) -> DataFrame:
+    """Per `cluster` its `cells` and `n_sets`, and `all_cells`, those of its neighbourhood."""
+    clusters = sets.groupBy("neighbourhood", "cluster").agg(
+        _cells().alias("cells"), F.count("*").alias("n_sets")
+    )
+    totals = clusters.groupBy("neighbourhood").agg(F.sum("cells").alias("all_cells"))
+    return join_skewed(clusters, totals, "neighbourhood").drop("neighbourhood")
+
+
 def _open_ends(sets: DataFrame, percent: int) -> DataFrame:
     """The sets that may be linked with another component, with `capacity` and `typicality`."""
     key = ["neighbourhood", "shingle"]
@@ -82,16 +96,17 @@ def _open_ends(sets: DataFrame, percent: int) -> DataFrame:
     capacity = F.expr(f"n_shared * {100 + percent:d} div {percent:d} - size AS capacity")
     # A shingle counts for a set if most sets hold it, and against it if not.
     typicality = F.expr("2 * holders - size * n_sets AS typicality")
+    own = ("doc_id", "neighbourhood", "cluster", "cells", "size", "cell_share")
     return (
         sets.join(profiles, "doc_id")
         .where(100 * F.col("n_shared") >= percent * F.col("size"))
-        .select("doc_id", "neighbourhood", "size", "cell_share", capacity, typicality)
+        .select(*own, capacity, typicality)
     )
 
 
 def _most_typical(ends: DataFrame) -> DataFrame:
     best = F.max_by(F.struct("*"), F.struct("typicality", "doc_id")).alias("best")
-    return ends.groupBy("neighbourhood").agg(best).selectExpr("best.*", "0 AS party")
+    return ends.where("cells > 1").groupBy("cluster").agg(best).selectExpr("best.*", "0 AS party")
 
 
 def _smaller_ends(ends: DataFrame) -> DataFrame:

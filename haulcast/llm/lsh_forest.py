@@ -4,6 +4,9 @@ Each tree sorts the documents by a path of eight MinHash labels, so that those w
 prefix lie side by side. A document's candidates are its neighbours in the deepest region around
 it that is still well filled. Where boilerplate crowds a prefix, the region is deep and the
 neighbours are those that agree further; where a prefix is rare, it is shallow.
+
+Neighbours cover all pairs of a small region only. A larger one is a *crowd*, whose members are all
+candidates of each other whatever their sketches, since a similar pair may lie anywhere in it.
 """
 
 import math
@@ -26,6 +29,8 @@ LEVELS = 8
 # Regions with more documents than this may be cut between tasks.
 MAX_WHOLE_REGION = 256
 
+_CANDIDATE = EDGE.append(pa.field("close", pa.bool_()))
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -69,26 +74,33 @@ class Forest:
         }
 
     def candidates(self, signed: DataFrame) -> DataFrame:
-        """Edges that connect the same documents as all candidate pairs with close sketches do.
+        """Edges that connect each crowd, and in other regions all pairs with close sketches.
 
+        Those marked `close` connect just the neighbours with close sketches, in crowds too.
         `signed` has `doc_id`, `paths` and `sketch`. Documents that are alone in their region
         leave a tree before the sketches join it and before it is sorted.
         """
         entries = signed.select("doc_id", F.posexplode("paths").alias("tree", "path")).withColumn(
             "prefix", F.shiftright("path", 8 * (LEVELS - self.least_depth))
         )
-        regions = entries.groupBy("tree", "prefix").count().where("count > 1")
+        regions = (
+            entries.groupBy("tree", "prefix")
+            .agg(F.count("*").alias("count"), F.min("doc_id").alias("least"))
+            .where("count > 1")
+        )
         shared = join_skewed(entries, regions, ["tree", "prefix"])
         place = F.when(F.col("count") > MAX_WHOLE_REGION, F.struct("path", "lot"))
+        is_crowd = F.col("count") > self.neighbours + 1
+        anchor = F.when(is_crowd, F.col("least")).otherwise(F.col("doc_id"))
         trees = (
             shared.join(signed.select("doc_id", "sketch"), "doc_id")
             # Documents with equal paths get other neighbours in every tree.
             .withColumn("lot", F.hash("tree", "doc_id"))
             .repartitionByRange("tree", "prefix", place)
             .sortWithinPartitions("tree", "path", "lot")
-            .select("doc_id", "tree", "path", "sketch")
+            .select("doc_id", "tree", "path", "sketch", anchor.alias("anchor"))
         )
-        return map_batches(trees, self._walk, EDGE)
+        return map_batches(trees, self._walk, _CANDIDATE)
 
     def neighbour_pairs(
         self, tree: np.ndarray, path: np.ndarray
@@ -119,7 +131,10 @@ class Forest:
                 distance = np.bitwise_count(differing[:, 0] | differing[:, 1]).sum(axis=1)
                 close = first[distance <= self.max_sketch_distance]
                 pairs.append(np.stack([doc_id[close], doc_id[close + gap]]))
-            yield as_stars(np.hstack(pairs))
+            crowds = np.stack([doc_id, batch["anchor"].to_numpy()])
+            for edges, are_close in ((np.hstack(pairs), True), (crowds, False)):
+                stars = as_stars(edges)
+                yield stars | {"close": np.full(len(stars["low"]), are_close)}
 
 
 def _common_prefix(tree: np.ndarray, path: np.ndarray, gap: int) -> np.ndarray:

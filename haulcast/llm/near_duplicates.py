@@ -1,11 +1,12 @@
 """Groups of near-duplicate documents, found by an LSH forest and confirmed on full shingle sets.
 
 1. Documents with equal sets collapse to one representative, however many they are.
-2. The forest's candidates, taken transitively, form *neighbourhoods* of representatives.
+2. The forest's candidates, taken transitively, form *neighbourhoods* of representatives. A
+   crowded region lies in one as a whole. Neighbours with close sketches form *clusters* in them.
 3. Within each neighbourhood the components are worked out exactly, in cells of bounded size.
 
-So a set travels a few times instead of once per candidate pair, and no link within a
-neighbourhood is lost because its two ends were not side by side in a crowded region.
+So a set travels a few times instead of once per candidate pair, and no link is lost because its
+two ends were not side by side in a crowded region.
 """
 
 from dataclasses import dataclass
@@ -67,9 +68,9 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         documents = scratch.keep(_first_of_each(named, "doc_id", "text_hash"))
         sets = scratch.keep(_first_of_each(documents.where("n_shingles > 0"), "set_key", "doc_id"))
 
-        members = _members(least_reachable(forest.candidates(sets)), sets)
+        members = _members(scratch.keep(forest.candidates(sets)), sets)
         full_sets = scratch.keep(_with_full_sets(scratch.keep(members), docs, similarity))
-        roots = exact_components(full_sets, similarity.percent, scratch)
+        roots = exact_components(full_sets, similarity.percent, scratch, cluster="cluster")
 
         components = with_components(sets.select("doc_id", "set_key"), roots).drop("doc_id")
         unnamed = rows.where(F.col("doc_id").isNull()).withColumn("n_rows", F.lit(1))
@@ -122,11 +123,14 @@ def _first_of_each(rows: DataFrame, key: str, order: str) -> DataFrame:
     return counted.select(key, "first.*", "n_rows")
 
 
-def _members(roots: DataFrame, sets: DataFrame) -> DataFrame:
-    """The `doc_id`, `text_hash` and `neighbourhood` of every set that has a candidate."""
+def _members(candidates: DataFrame, sets: DataFrame) -> DataFrame:
+    """The `doc_id`, `text_hash`, `neighbourhood` and `cluster` of every set with a candidate."""
+    clusters = least_reachable(candidates.where("close").drop("close"))
+    roots = least_reachable(clusters.union(candidates.where("NOT close").drop("close")))
     leaves = roots.toDF("doc_id", "neighbourhood")
     centres = roots.select("low").distinct().selectExpr("low AS doc_id", "low AS neighbourhood")
-    return leaves.union(centres).join(sets.select("doc_id", "text_hash"), "doc_id")
+    members = leaves.union(centres).join(sets.select("doc_id", "text_hash"), "doc_id")
+    return with_components(members, clusters).withColumnRenamed("component_id", "cluster")
 
 
 def _with_full_sets(members: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -139,4 +143,4 @@ def _with_full_sets(members: DataFrame, docs: DataFrame, similarity: Similarity)
 
     texts = suspects.dropDuplicates(key).join(members, key)
     sets = texts.withColumn("set", text_function(shingle, _SET, "text"))
-    return sets.select("doc_id", "neighbourhood", "set.*")
+    return sets.select("doc_id", "neighbourhood", "cluster", "set.*")

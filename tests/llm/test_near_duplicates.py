@@ -112,6 +112,19 @@ def test_crowded_regions_lose_no_link(spark):
         assert groups_found(spark, texts, 4) == groups_by_all_pairs(texts, 4)
 
 
+# Both pairs meet only in crowds: the first once in a full leaf, the second never that deep.
+@pytest.mark.parametrize("pair", [("x147", "x177"), ("x115", "x213")])
+def test_a_pair_is_found_in_a_large_dissimilar_crowd_that_shares_its_passage(spark, pair):
+    def page(name, own_words):
+        return " ".join([*(f"p{k}" for k in range(8)), *(f"{name}w{k}" for k in range(own_words))])
+
+    # The first two share 8 of 10 words, and any other two at most 8 of 18.
+    texts = [page(name, 1) for name in pair] + [page(n, 9) for n in range(20_000)]
+    found = groups_found(spark, texts, 1)
+    assert len(found) == len(texts)
+    assert [(n, group) for n, _, group, kept in found if not kept] == [(1, 0)]
+
+
 @pytest.mark.parametrize("seed", range(2))
 def test_a_neighbourhood_of_many_cells_loses_no_rare_link(spark, seed):
     generator = random.Random(seed)
