@@ -3,8 +3,9 @@
 Every word is masked in turn and predicted from both sides; a document's score is the sum of these
 log-probabilities. The model learns from the whole corpus. Its words are counted exactly; the most
 frequent get tokens of their own, and the others share a token with all rare words that end alike
-and divide its probability evenly. Training is parallel: each task runs Adam over its own
-documents, and Spark averages the weights several times per pass.
+and divide its probability by their own counts. Those grow with the corpus, so they stay in a table
+that scoring joins. Training is parallel: each task runs Adam over its own documents, and Spark
+averages the weights several times per pass.
 """
 
 from collections.abc import Iterator
@@ -17,7 +18,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulcast.llm.arrays import binary_rows, bytes_of, mix, owners, row_sums
+from haulcast.llm.arrays import binary_rows, bytes_of, list_rows, mix, owners, row_sums
 from haulcast.llm.learning import Adam, Weights
 from haulcast.llm.tasks import (
     Batches,
@@ -30,7 +31,8 @@ from haulcast.llm.tasks import (
 )
 from haulcast.llm.window_network import WindowNetwork
 from haulcast.llm.words import LOWER_CASE, Words, split_words
-from haulcast.sources.scratch import Scratch
+from haulcast.operators.joins import join_skewed
+from haulcast.sources.scratch import Scratch, materialize
 
 # Token ids: first the classes of rare words, then the edge of a document, then frequent words.
 RARE_CLASSES = 512
@@ -40,7 +42,10 @@ _RUN_TOKENS, _BATCH_RUNS = 32, 128
 _TEXT_BYTES = 4 * 2**20
 _COUNTS = pa.schema({"word": pa.int64(), "uses": pa.int64()})
 _TOKENS = pa.schema({"ids": pa.binary()})
-_SCORES = pa.schema({"n_tokens": pa.int64(), "log_pseudo_likelihood": pa.float64()})
+_RARE_WORDS = pa.schema({"words": pa.list_(pa.int64())})
+_SCORES = pa.schema(
+    {"n_tokens": pa.int64(), "n_rare": pa.int32(), "log_pseudo_likelihood": pa.float64()}
+)
 
 
 @dataclass(frozen=True)
@@ -59,25 +64,45 @@ class Lexicon:
         tokens = np.where(rank >= 0, EDGE + 1 + rank, keys % RARE_CLASSES)
         return tokens.astype("<u2")[words.codes], words.offsets
 
+    def rare_words(self, texts: pa.Array) -> Columns:
+        """Per text, the key of every word in it that has no token of its own."""
+        words = split_words(texts, LOWER_CASE)
+        keys = word_keys(words)
+        places = np.flatnonzero((pd.Index(self.frequent).get_indexer(keys) < 0)[words.codes])
+        offsets = np.searchsorted(places, words.offsets)
+        return {"words": list_rows(keys[words.codes[places]], offsets)}
+
     def log_shares(self) -> np.ndarray:
-        """Per token, the log of the share of its probability that one of its words gets."""
+        """Per token, the log of the share of its probability that an unseen word of it gets.
+
+        Counts are smoothed by adding one, so a rare word gets `uses + 1` such shares. A frequent
+        word has its token's whole probability.
+        """
         shares = np.zeros(len(self.uses))
-        shares[:RARE_CLASSES] = -np.log1p(self.class_sizes)
+        shares[:RARE_CLASSES] = -np.log1p(self.uses[:RARE_CLASSES] + self.class_sizes)
         return shares
 
 
 @dataclass(frozen=True)
 class MaskedModel:
+    """The network, and `word_counts`, the table of all words; the executors' copies lack that."""
+
     lexicon: Lexicon
     network: WindowNetwork
     weights: Weights
+    word_counts: DataFrame | None
 
     def score(self, texts: pa.Array) -> Columns:
+        """The part of the scores that needs no table: all `n_rare` rare words count as unseen."""
         tokens, offsets = self.lexicon.encode(texts)
         runs, places = _runs(tokens, offsets, self.network.reach)
         logs = [self.network.log_probabilities(self.weights, batch) for batch in _batches(runs)]
         per_word = np.concatenate(logs)[places] + self.lexicon.log_shares()[tokens]
-        return {"n_tokens": np.diff(offsets), "log_pseudo_likelihood": row_sums(per_word, offsets)}
+        return {
+            "n_tokens": np.diff(offsets),
+            "n_rare": row_sums(tokens < RARE_CLASSES, offsets),
+            "log_pseudo_likelihood": row_sums(per_word, offsets),
+        }
 
 
 def train_masked_model(
@@ -93,20 +118,23 @@ def train_masked_model(
 
     Null and empty texts add nothing, and repeated rows count each time. Equally frequent words
     are ranked by their hashes. No words give a model under which all tokens are alike. The
-    weights depend slightly on how the rows are partitioned.
+    weights depend slightly on how the rows are partitioned. The table of word counts is stored
+    under `spark.checkpoint.dir` until the application ends.
     """
     if not EDGE < network.tokens <= 2**16:
         raise ValueError(f"the network must have more than {EDGE} tokens and at most 65,536")
     texts = docs.select(whole_text().alias("text"))
+    counts = materialize(count_words(texts))
     with Scratch(docs.sparkSession) as scratch:
-        lexicon = _lexicon(scratch.keep(count_words(texts)), network.tokens)
+        lexicon = _lexicon(counts, network.tokens)
         encoded = text_function(
             lambda batch: {"ids": binary_rows(*lexicon.encode(batch))}, _TOKENS, "text", _TEXT_BYTES
         )
         share = F.pmod(F.xxhash64("text"), F.lit(averages_per_pass))
         tokens = scratch.keep(texts.select(share.alias("share"), encoded["ids"].alias("ids")))
 
-        model = MaskedModel(lexicon, network, network.initial_weights(lexicon.uses + 0.5, seed))
+        weights = network.initial_weights(lexicon.uses + 0.5, seed)
+        model = MaskedModel(lexicon, network, weights, counts)
         steps = passes * averages_per_pass
         for step in range(steps):
             part = tokens.where(F.col("share") == step % averages_per_pass).select("ids")
@@ -121,11 +149,19 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     without words has 0 tokens, a log-likelihood of 0 and a null perplexity. Every row is returned,
     repeated ones too, whatever else in it is null.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(replace(model, word_counts=None))
     scores = text_function(lambda texts: shared.value.score(texts), _SCORES, "text", _TEXT_BYTES)
-    perplexity = F.exp(F.try_divide(-scores["log_pseudo_likelihood"], scores["n_tokens"]))
-    columns = {name: scores[name] for name in _SCORES.names}
-    return docs.withColumns(columns | {"pseudo_perplexity": perplexity})
+    # Texts are scored before the join, so they are shuffled only if the caller keeps them.
+    key = {"_text_hash": F.xxhash64(whole_text()), "_n_rare": F.col("_scores.n_rare")}
+    scored = docs.withColumn("_scores", scores).withColumns(key)
+    joined = join_skewed(scored, _rare_word_gains(docs, model), list(key), "left")
+    total = F.expr("_scores.log_pseudo_likelihood + coalesce(_gain, 0)")
+    columns = {
+        "n_tokens": F.col("_scores.n_tokens"),
+        "log_pseudo_likelihood": total,
+        "pseudo_perplexity": F.exp(F.try_divide(-total, "_scores.n_tokens")),
+    }
+    return joined.withColumns(columns).drop("_scores", "_gain", *key)
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -149,6 +185,19 @@ def word_keys(words: Words) -> np.ndarray:
     return (words.vocabulary_hashes() // RARE_CLASSES * RARE_CLASSES + ending).view(np.int64)
 
 
+def _rare_word_gains(docs: DataFrame, model: MaskedModel) -> DataFrame:
+    """Per different text, the log-probability that its rare words have over unseen ones."""
+    rare = text_function(model.lexicon.rare_words, _RARE_WORDS, "text", _TEXT_BYTES)
+    texts = docs.select(F.xxhash64(whole_text()).alias("_text_hash"), rare["words"].alias("words"))
+    words = texts.selectExpr("*", "size(words) AS _n_rare").selectExpr(
+        "_text_hash", "_n_rare", "explode(words) AS word"
+    )
+    counted = join_skewed(words, model.word_counts.hint("shuffle_hash"), "word", "left")
+    # Unlike the sum, the mean is the same however many rows have this text.
+    gain = F.expr("_n_rare * avg(ln(coalesce(uses, 0) + 1)) AS _gain")
+    return counted.groupBy("_text_hash", "_n_rare").agg(gain)
+
+
 def _lexicon(counts: DataFrame, tokens: int) -> Lexicon:
     top = counts.orderBy(F.desc("uses"), "word").limit(tokens - EDGE - 1).toArrow()
     frequent, frequent_uses = top["word"].to_numpy(), top["uses"].to_numpy()

@@ -86,6 +86,23 @@ def test_every_word_of_the_corpus_is_counted(model):
     assert uses[uses > 0].tolist() == sorted(counts.values(), reverse=True)
 
 
+def test_rare_words_divide_their_class_by_their_own_counts(spark):
+    uses = {"oftenzz": 9, "seldomzz": 3, "oncezz": 1, "neverzz": 0}
+    frequent = " ".join(f"w{n}" for n in range(WindowNetwork().tokens))
+    model = train_masked_model(documents(spark, [*[frequent] * 10, *Counter(uses).elements()]))
+    texts = [*uses, "oftenzz", "oftenzz w1 Oftenzz oncezz", "neverzz w1 neverzz neverzz"]
+    docs = documents(spark, texts)
+    scored = score_pseudo_likelihood(docs, model)
+    scores = [score for _, score in rows_of(scored, "doc_id", "log_pseudo_likelihood")]
+
+    (token,) = set(model.lexicon.encode(pa.array(list(uses)))[0])
+    alone = np.array([[EDGE, EDGE, token, EDGE, EDGE]])
+    shares = np.exp(scores[:5] - model.network.log_probabilities(model.weights, alone))
+    assert shares == pytest.approx(np.array([10, 4, 2, 1, 10]) / 17, rel=1e-4)
+    assert scores[5] - scores[6] == pytest.approx(math.log(10 * 10 * 2), abs=1e-4)
+    assert scored.columns[:-3] == docs.columns
+
+
 def test_odd_rows_can_be_learnt_from_and_scored(spark):
     rows = [(None, "x"), *enumerate(ODD_TEXTS), (6, ODD_TEXTS[6])]
     docs = with_clashes(identified(spark, rows), "share", "n_tokens")
