@@ -21,6 +21,7 @@ from haulcast.sources.scratch import Scratch
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are more likely not in their best language.
 
+    Texts that do not resemble even their best language, such as gibberish, are dropped as well.
     The languages are learnt from the rows that have a `lang`; rows without one are judged too.
     If no row has one, every text with a letter stays. Repeated rows stay or go together.
     """

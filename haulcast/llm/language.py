@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulcast.llm.arrays import SparseRows, owners
+from haulcast.llm.arrays import SparseRows, owners, row_sums
 from haulcast.llm.tasks import Batches, Columns, sliced, sum_over_tasks, text_function
 from haulcast.llm.words import code_points, strings
 
@@ -25,30 +25,46 @@ MAX_MODEL_CELLS = 2**25
 _SLICE_BYTES = 2**17
 # 2**32 divided by the golden ratio, the usual factor of multiplicative hashing.
 _HASH_FACTOR = np.uint32(0x9E3779B1)
-_PREDICTION = pa.schema({"lang_pred": pa.string(), "score": pa.float64()})
+_PREDICTION = pa.schema({"lang_pred": pa.string(), "score": pa.float64(), "misfit": pa.float64()})
+# The mean of few n-grams may be this many standard errors too low by chance.
+_CHANCE_ERRORS = 3
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Per language, a log-prior and the log-probability of every bucket of n-grams."""
+    """Per language, a log-prior and the log-probability of every bucket of n-grams.
+
+    `means` and `deviations` describe the log-probabilities of each language's own n-grams.
+    """
 
     languages: list[str]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
+    means: np.ndarray
+    deviations: np.ndarray
     longest: int
     bits: int
 
     def predict(self, texts: pa.Array) -> Columns:
-        """Each text's likeliest language and its posterior probability."""
+        """Each text's likeliest language, its posterior probability, and the `misfit` to it.
+
+        That is how many standard deviations the mean log-probability of the text's n-grams lies
+        below that of the language's own, beyond what chance explains.
+        """
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        misfits = np.zeros(len(texts))
         if self.languages:
             grams = ngram_counts(texts, self.longest, self.bits)
             joint = np.column_stack([grams.dot(row) for row in self.log_probabilities])
             has_letter = np.diff(grams.offsets) > 0
             joint = joint[has_letter] + self.log_priors
-            names[has_letter] = np.array(self.languages, object)[joint.argmax(axis=1)]
+            best = joint.argmax(axis=1)
+            names[has_letter] = np.array(self.languages, object)[best]
             scores[has_letter] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-        return {"lang_pred": names, "score": scores}
+            sizes = row_sums(grams.values, grams.offsets)[has_letter]
+            gaps = self.means[best] - (joint.max(axis=1) - self.log_priors[best]) / sizes
+            misfits[has_letter] = gaps / self.deviations[best] - _CHANCE_ERRORS / np.sqrt(sizes)
+        return {"lang_pred": names, "score": scores, "misfit": misfits}
 
 
 def train_language_model(
@@ -88,6 +104,7 @@ def train_language_model(
         [languages[index] for index in seen],
         np.log(documents / documents.sum()),
         np.log(grams / grams.sum(axis=1, keepdims=True)).astype(np.float32),
+        *_own_fit(totals[seen, :-1], smoothing),
         longest,
         bits,
     )
@@ -101,7 +118,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     returned, repeated ones too, whatever else in it is null.
     """
     prediction = _prediction(docs, model)
-    return docs.withColumns({name: prediction[name] for name in _PREDICTION.names})
+    return docs.withColumns({name: prediction[name] for name in ("lang_pred", "score")})
 
 
 def keep_languages(
@@ -109,15 +126,20 @@ def keep_languages(
     model: LanguageModel,
     languages: list[str] | None = None,
     min_score: float = 0.5,
+    max_misfit: float = 1.0,
 ) -> DataFrame:
     """The rows, unchanged, that `identify_language` gives one of `languages` with `min_score`.
 
     By default every language of the model is accepted. Undetermined texts are always rejected.
+    The score only compares the model's languages with each other, so a text must also resemble
+    its best one, within `max_misfit` (see `LanguageModel.predict`). That rejects gibberish, other
+    scripts and languages unlike the learnt ones.
     """
     prediction = _prediction(docs, model)
     accepted = set(model.languages if languages is None else languages) - {UNDETERMINED}
     is_accepted = prediction["lang_pred"].isin(sorted(accepted))
-    return docs.where(is_accepted & (prediction["score"] >= min_score))
+    fits = (prediction["score"] >= min_score) & (prediction["misfit"] <= max_misfit)
+    return docs.where(is_accepted & fits)
 
 
 def ngram_counts(texts: pa.Array, longest: int, bits: int) -> SparseRows:
@@ -144,6 +166,20 @@ def ngram_counts(texts: pa.Array, longest: int, bits: int) -> SparseRows:
     return SparseRows.count(np.concatenate(rows), np.concatenate(buckets), len(texts), bits)
 
 
+def _own_fit(counts: np.ndarray, smoothing: float) -> tuple[np.ndarray, np.ndarray]:
+    """Per language, the mean and standard deviation of the log-probabilities of its n-grams.
+
+    Each n-gram is left out of its own count, so that the figures hold for new texts too.
+    """
+    means, variances = np.zeros((2, len(counts)))
+    for language, row in enumerate(counts):
+        uses = row[row > 0]
+        logs = np.log((uses - 1 + smoothing) / (uses.sum() - 1 + smoothing * len(row)))
+        means[language] = np.average(logs, weights=uses)
+        variances[language] = np.average((logs - means[language]) ** 2, weights=uses)
+    return means, np.sqrt(np.maximum(variances, np.finfo(float).eps))
+
+
 @cache
 def _lower_case_letters() -> np.ndarray:
     """For every code point its lower case if it is a letter, and otherwise 0."""

@@ -1,6 +1,7 @@
 """The corpus pipeline from end to end. The personal data here is made up."""
 
 from collections import defaultdict
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ import corpus_pipeline
 from haulcast.llm.packing import unpack
 from haulcast.sources.scratch import materialize
 from tests.builders import frame
-from tests.llm.corpus import LONG_TEXT, documents, prose, with_clashes
+from tests.llm.corpus import CZECH_LIKE, LONG_TEXT, documents, prose, with_clashes
 from tests.support import rows_of
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -59,6 +60,19 @@ def test_every_stage_takes_effect_and_keeps_clean_rows(spark, folder, encode_who
     assert packed == {n: encode_whole(MASKED if n == 8 else TEXTS[n]) for n in remaining[-1]}
 
 
+def test_texts_of_no_learnt_language_are_dropped(spark, folder):
+    labelled = [(prose(n), "fi") for n in range(5)]
+    labelled += [(prose(n, syllables=CZECH_LIKE), "cs") for n in range(5)]
+    known = [prose(20), prose(21, 1), prose(22, 3, CZECH_LIKE), f"{prose(23)} {prose(0, 5, 'xqf')}"]
+    # Made up for the test: gibberish, another script, and another language of known letters.
+    alphabets = (ascii_lowercase, "абвгдежзик", ("the", "ing", "ou", "ed", "al", "ch", "ers"))
+    unknown = [prose(24, syllables=alphabet) for alphabet in alphabets]
+    rows = labelled + [(text, None) for text in known + unknown]
+    docs = frame(spark, "text string, lang string", rows)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, folder)
+    assert {row.text for row in kept.collect()} == {text for text, _ in rows} - set(unknown)
+
+
 def test_a_corpus_without_any_language_label_is_not_emptied(spark, folder):
     kept = corpus_pipeline.keep_known_languages(spark, documents(spark, [None, "1", "中"]), folder)
     assert rows_of(kept, "text") == [("中",)]
