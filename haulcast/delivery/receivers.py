@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from haulcast.delivery.posting import PostingPolicy, Transport, post_documents
 from haulcast.functions.times import instant
+from haulcast.operators.joins import sieve
 from haulcast.sources.files import Location
 from haulcast.sources.schemas import TABLES, ddl
 
@@ -66,7 +67,7 @@ class RecordedAnswers:
     def answer(self, documents: DataFrame, feed: str, run_started: datetime) -> DataFrame:
         attempts = self.attempts.where(F.col("feed") == feed)
         if self.any_run:
-            return attempts
+            return sieve(attempts, documents, "natural_key")
         return attempts.where(F.col("run_started_utc") == instant(run_started))
 
 

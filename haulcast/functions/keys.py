@@ -1,6 +1,6 @@
 """The natural key, by which the ledger recognises a document in a later run."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # From Spark's text of a very small, very large or non-finite double to Python's.
@@ -15,9 +15,40 @@ _NOTATION = (
 
 def natural_key(*parts: Column) -> Column:
     """Hex SHA-256 of the parts joined by '|'. A null part is empty and keeps its separator."""
-    joined = F.concat_ws("|", *(F.coalesce(part, F.lit("")) for part in parts))
     # Declared never null, or a join on the key would push down a null test that hashes again.
-    return F.coalesce(F.sha2(joined, 256), F.lit(""))
+    return F.coalesce(key_of_text(key_text(*parts)), F.lit(""))
+
+
+def key_text(*parts: Column) -> Column:
+    """The text that `natural_key` hashes."""
+    return F.concat_ws("|", *(F.coalesce(part, F.lit("")) for part in parts))
+
+
+def key_of_text(text: Column) -> Column:
+    """The natural key of a `key_text`; null for null."""
+    return F.sha2(text, 256)
+
+
+def pack_keys(rows: DataFrame) -> DataFrame:
+    """The rows with their `natural_key` in half the bytes, as a shuffle does not compress hex.
+
+    Nothing is lost: a first byte tells lower-case hex from any other text, which stays whole.
+    """
+    key = F.col("natural_key")
+    packed = F.when(F.lower(F.hex(F.unhex(key))) == key, packed_hex(key))
+    return rows.withColumn("natural_key", packed.otherwise(F.expr("X'01' || binary(natural_key)")))
+
+
+def packed_hex(key: Column) -> Column:
+    """What `pack_keys` makes of a key that is known to be lower-case hex."""
+    return F.concat(F.expr("X'00'"), F.unhex(key))
+
+
+def unpack_keys(rows: DataFrame) -> DataFrame:
+    """The reverse of `pack_keys`."""
+    rest = "substring(natural_key, 2)"
+    text = f"if(substring(natural_key, 1, 1) = X'00', lower(hex({rest})), string({rest}))"
+    return rows.withColumn("natural_key", F.expr(text))
 
 
 def number_text(number: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from haulcast.feeds.base import Feed
 from haulcast.functions.json_text import json_text
-from haulcast.functions.keys import natural_key
+from haulcast.functions.keys import key_of_text, key_text, natural_key
 from haulcast.operators.joins import join_skewed
 
 IDENTITY = ("source_id", "order_id", "ship_id", "event_time")
@@ -67,7 +67,12 @@ def render(feed: Feed, rows: DataFrame) -> DataFrame:
 
 
 def triage(feed: Feed, rows: DataFrame) -> DataFrame:
-    """Valid rows reduced per key and invalid ones per source row and order, in a single pass."""
+    """Valid rows reduced per key and invalid ones per source row and order, in a single pass.
+
+    Keys are hashed after the shuffle. Their texts sort a shipment's rows together, which then
+    compress far better than in the order of their hashes.
+    """
+    text = F.when(F.col("skip_reason").isNull(), _document_text(feed))
     invalid = F.col("natural_key").isNull()
     groups = [
         F.col("natural_key"),
@@ -75,8 +80,11 @@ def triage(feed: Feed, rows: DataFrame) -> DataFrame:
         F.when(invalid, F.col("order_id")),
     ]
     source_values = F.when(invalid, F.expr(f"struct({', '.join(rows.columns)})"))
-    keyed = keyed_rows(feed, rows).withColumn("source_values", json_text(source_values))
-    return _first_rows(feed, keyed, groups, [*_draft_columns(feed), "skip_reason", "source_values"])
+    keyed = _checked(feed, rows).withColumn("natural_key", text)
+    keyed = keyed.withColumn("source_values", json_text(source_values))
+    carry = [*_draft_columns(feed), "skip_reason", "source_values"]
+    first_rows = _first_rows(feed, keyed, groups, carry)
+    return first_rows.withColumn("natural_key", key_of_text(F.col("natural_key")))
 
 
 def deliverable(triaged: DataFrame) -> DataFrame:
@@ -111,6 +119,11 @@ def preview(feed: Feed, rows: DataFrame, count: int = 1) -> DataFrame:
     )
 
 
+@lru_cache
+def _document_text(feed: Feed) -> Column:
+    return key_text(F.lit(feed.name), *feed.key_parts())
+
+
 def _draft_columns(feed: Feed) -> list[str]:
     return [*IDENTITY, *feed.payload_columns, *feed.file_order]
 

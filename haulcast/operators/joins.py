@@ -11,6 +11,9 @@ HOT_SHARE = 0.02
 HOT_ROWS = 10_000
 SALTS = 64
 
+# A sieve has at most this many words of 64 bits, however many keys it holds.
+SIEVE_WORDS = 2**19
+
 
 def join_skewed(
     left: DataFrame,
@@ -31,10 +34,7 @@ def join_skewed(
         TypeError: if a key has another type on each side, since equal values would hash apart.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    for key in keys:
-        ours, other = (side.schema[key].dataType.simpleString() for side in (left, right))
-        if ours != other:
-            raise TypeError(f"{key} is {ours} on the left and {other} on the right; cast one side")
+    _require_same_types(left, right, keys)
     theirs = {key: f"_right_{key}" for key in keys}
     hashes = f"hash({', '.join(keys)}) = hash({', '.join(theirs.values())})"
     matches = F.expr(" AND ".join([*(f"{key} = {theirs[key]}" for key in keys), hashes]))
@@ -74,6 +74,28 @@ def join_salted(
     return join_skewed(salted, replicated, [on, "_salt"], how).drop("_salt")
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
+    """All rows whose key is in `wanted`, and some others, found without shuffling the rows.
+
+    It goes before an exact join, to spare that the rows without a partner. The wanted keys are
+    broadcast as a Bloom filter of bounded size, so more keys only let more of the others through.
+    """
+    _require_same_types(rows, wanted, [on])
+    word = F.expr(f"pmod(xxhash64({on}), {SIEVE_WORDS})")
+    bits = (f"int(shiftright(xxhash64({on}), {shift}) & 63)" for shift in (40, 46, 52))
+    mask = F.expr(" | ".join(f"shiftleft(1L, {bit})" for bit in bits))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_set"))
+    passes = (word == F.col("_word")) & (mask.bitwiseOR(F.col("_set")) == F.col("_set"))
+    return rows.join(F.broadcast(words), passes, "left_semi")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name; a column that a part lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    for key in keys:
+        ours, other = (side.schema[key].dataType.simpleString() for side in (left, right))
+        if ours != other:
+            raise TypeError(f"{key} is {ours} on the left and {other} on the right; cast one side")

@@ -19,14 +19,17 @@ from haulcast.sources.state import LEDGER_KEY
 BODY_LIMIT = 8_000
 
 
-def delivery_results(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+def delivery_results(
+    attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS, key: Sequence[str] = LEDGER_KEY
+) -> DataFrame:
     """Per document, in the ledger's columns, its first final answer in the earliest run with one.
 
-    A document without any is transient, and has only the number of its last attempt.
+    A document without any is transient, and has only the number of its last attempt. For the
+    attempts of a single feed, `key` may leave the feed out.
     """
     order = F.when(~is_transient(F.col("response_code")), F.struct("run_started_utc", "attempt_no"))
     allowed = attempts.where(F.col("attempt_no") <= max_attempts)
-    return _results(allowed, F.min_by(_answer(), order))
+    return _results(allowed, F.min_by(_answer(), order), key)
 
 
 def as_entries(results: DataFrame) -> DataFrame:
@@ -75,12 +78,12 @@ def _answer() -> Column:
     )
 
 
-def _results(answers: DataFrame, deciding: Column) -> DataFrame:
+def _results(answers: DataFrame, deciding: Column, key: Sequence[str] = LEDGER_KEY) -> DataFrame:
     code, ended = F.col("response_code"), F.col("attempted_at_utc")
     return (
-        answers.groupBy(*LEDGER_KEY)
+        answers.groupBy(*key)
         .agg(deciding.alias("answer"), F.max("attempt_no").alias("last_attempt"))
-        .select(*LEDGER_KEY, "answer.*", "last_attempt")
+        .select(*key, "answer.*", "last_attempt")
         .withColumns(
             {
                 "delivery_status": delivery_status(code),

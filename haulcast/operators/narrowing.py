@@ -3,8 +3,9 @@
 Spark does not push a join below an aggregate, so for a quarter of an hour of pings it would
 aggregate years of references and stop events. Every lookup is therefore semi-joined to the keys
 that matter first. The keys are written out, which gives them a true size: Spark broadcasts them
-if they are few, and the lookup tables are then scanned but never shuffled. The source rows are
+if they are few, and the lookup tables are then scanned but never shuffled. A window's rows are
 written out before that, so that their table is read once and no later row finds its lookups gone.
+Rows without a window, such as a micro-batch, are read where they are: the copy would be as large.
 """
 
 from collections.abc import Sequence
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from haulcast.concurrency import side_by_side
 from haulcast.operators.extracts import route_orders
 from haulcast.operators.filters import TimeWindow, for_customers, happened, positioned
-from haulcast.operators.joins import join_skewed
+from haulcast.operators.joins import join_skewed, sieve
 from haulcast.sources.scratch import Scratch
 from haulcast.sources.warehouse import Warehouse
 
@@ -22,8 +23,11 @@ from haulcast.sources.warehouse import Warehouse
 def narrow_to_pings(
     warehouse: Warehouse, customers: Sequence[str], window: TimeWindow | None, scratch: Scratch
 ) -> Warehouse:
-    """The warehouse with only the positioned pings in the window and their lookup rows."""
-    pings = scratch.keep(positioned(warehouse.updated_in("tracking_updates", window)))
+    """The warehouse with only the positioned pings in the window and their lookup rows.
+
+    With no window to cut them down, the pings are sieved by the routes of the customers' orders.
+    """
+    pings = _pulled(positioned(warehouse.updated_in("tracking_updates", window)), window, scratch)
     orders, stops = side_by_side(
         pings.sparkSession,
         lambda: scratch.keep(_reached_orders(pings, warehouse, customers)),
@@ -31,6 +35,8 @@ def narrow_to_pings(
     )
     warehouse = _matching(warehouse, stops, "route_stop_id", "route_stops")
     warehouse = _matching(warehouse, orders, "route_id", "stop_events", "driver_assignments")
+    if window is None:
+        pings = sieve(pings, orders, "route_id")
     return _routes_and_orders(warehouse, orders).with_table("tracking_updates", pings)
 
 
@@ -38,7 +44,7 @@ def narrow_to_events(
     warehouse: Warehouse, customers: Sequence[str], window: TimeWindow | None, scratch: Scratch
 ) -> Warehouse:
     """The warehouse with only the window's events that have happened, and their lookup rows."""
-    events = scratch.keep(happened(warehouse.updated_in("stop_events", window)))
+    events = _pulled(happened(warehouse.updated_in("stop_events", window)), window, scratch)
     stop_ids = events.select("route_stop_id").distinct()
     visited = warehouse["route_stops"].join(stop_ids, "route_stop_id", "left_semi")
     orders, stops = side_by_side(
@@ -50,6 +56,10 @@ def narrow_to_events(
     return _routes_and_orders(warehouse, orders).with_table("stop_events", events)
 
 
+def _pulled(rows: DataFrame, window: TimeWindow | None, scratch: Scratch) -> DataFrame:
+    return rows if window is None else scratch.keep(rows)
+
+
 def _reached_orders(rows: DataFrame, warehouse: Warehouse, customers: Sequence[str]) -> DataFrame:
     """The `route_id` and `order_id` of the customers' orders on the routes of `rows`."""
     routes = warehouse["routes"].join(rows.select("route_id").distinct(), "route_id", "left_semi")

@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from haulcast.concurrency import side_by_side
 from haulcast.delivery.receivers import Receiver
 from haulcast.feeds import Feed
+from haulcast.functions.keys import pack_keys, unpack_keys
 from haulcast.functions.responses import TRANSIENT
 from haulcast.functions.times import utc_day
 from haulcast.operators.documents import deliverable, quarantine_entries, render, triage
 from haulcast.operators.filters import on_days_of
+from haulcast.operators.joins import sieve
 from haulcast.operators.ledger import as_entries, delivery_results
 from haulcast.settings import Settings
-from haulcast.sources.files import Location
+from haulcast.sources.files import DENSE_PARQUET, Location
 from haulcast.sources.scratch import Scratch
 from haulcast.sources.state import LEDGER, LEDGER_KEY, FeedState
 from haulcast.sources.stored_table import StoredTable
@@ -41,15 +43,22 @@ class Queued(NamedTuple):
     documents: DataFrame
 
 
-def not_in_ledger(rows: DataFrame, feed: Feed, state: FeedState) -> DataFrame:
-    """The rows whose key the stored ledger does not hold for the feed.
+def not_in_ledger(
+    rows: DataFrame, feed: Feed, state: FeedState, nor_in: DataFrame | None = None
+) -> DataFrame:
+    """The rows whose key the stored ledger does not hold for the feed, and `nor_in` lacks too.
 
     Only the rows' own event days are read, a few out of the months that the ledger keeps.
     """
     day = F.col("event_day")
     relevant = (F.col("feed") == feed.name) & (day.isNull() | on_days_of(rows, "event_time", day))
-    recorded = state.ledger.lookup(rows.select("natural_key"), relevant)
-    return rows.join(recorded, "natural_key", "left_anti")
+
+    def likely(entries: DataFrame) -> DataFrame:
+        # One shuffle by the key alone serves both the choice among versions and the join.
+        return pack_keys(sieve(entries, rows, "natural_key")).repartition("natural_key")
+
+    unknown = _without(pack_keys(rows), state.ledger.lookup(where=relevant, shrink=likely))
+    return unpack_keys(unknown if nor_in is None else _without(unknown, pack_keys(nor_in)))
 
 
 def queue(
@@ -59,20 +68,19 @@ def queue(
     label: str,
     scratch: Scratch,
     queued_earlier: DataFrame | None = None,
+    compression: str | None = None,
 ) -> Queued:
     """Quarantine the invalid extract rows and put each unrecorded document into the outbox.
 
     The extract is computed once, so every later step sees the same rows even if the sources
     change or executors are lost. Repeating the call with the same label queues nothing twice,
-    and neither are the keys in `queued_earlier` queued again.
+    and neither are the keys in `queued_earlier` queued again. `compression` is the outbox's.
     """
-    triaged = scratch.keep(triage(feed, rows))
+    triaged = scratch.keep(triage(feed, rows), DENSE_PARQUET)
 
     def write_outbox() -> DataFrame:
-        due = not_in_ledger(deliverable(triaged), feed, state)
-        if queued_earlier is not None:
-            due = due.join(queued_earlier, "natural_key", "left_anti")
-        return state.outbox.add(render(feed, due), feed.name, label, feed.file_order)
+        due = not_in_ledger(deliverable(triaged), feed, state, nor_in=queued_earlier)
+        return state.outbox.add(render(feed, due), feed.name, label, feed.file_order, compression)
 
     documents, _ = side_by_side(
         state.spark, write_outbox, lambda: state.quarantine.upsert(quarantine_entries(triaged))
@@ -98,10 +106,10 @@ def deliver(
         documents = documents.join(results.read(), "natural_key", "left_anti")
 
     for portion in _portions(documents, receiver.portion):
-        attempts = receiver.answer(portion, feed.name, started)
-        answered = portion.select("natural_key", "event_time").join(
-            delivery_results(attempts, settings.max_attempts), "natural_key", "left"
-        )
+        attempts = pack_keys(receiver.answer(portion, feed.name, started))
+        answers = delivery_results(attempts, settings.max_attempts, ["natural_key"])
+        asked = pack_keys(portion.select("natural_key", "event_time"))
+        answered = unpack_keys(asked.join(answers, "natural_key", "left"))
         completed = {
             "feed": F.lit(feed.name),
             "delivery_status": F.coalesce("delivery_status", F.lit(TRANSIENT)),
@@ -111,6 +119,14 @@ def deliver(
     return results.read()
 
 
+def _without(rows: DataFrame, known: DataFrame) -> DataFrame:
+    # Spark would move an anti-join ahead of the packing, and so shuffle the long keys.
+    marked = known.select("natural_key", F.lit(True).alias("_known"))
+    # With nothing known, the first test alone is a constant, on which Spark's JSON reader fails.
+    unmatched = "_known IS NULL OR natural_key IS NULL"
+    return rows.join(marked, "natural_key", "left").where(unmatched).drop("_known")
+
+
 def _portions(documents: DataFrame, size: int | None) -> Iterator[DataFrame]:
     """The documents from the oldest event on, `size` at most at a time; all at once without one."""
     if size is None:

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.feeds import FEEDS
+from haulcast.functions.keys import pack_keys, packed_hex, unpack_keys
 from haulcast.functions.times import utc_day
 from haulcast.operators.documents import valid_rows
 from haulcast.operators.filters import on_days_of
-from haulcast.operators.joins import join_skewed, union_all
 from haulcast.operators.ledger import latest_outcomes, precedence
 from haulcast.plans.merging import merge_newer
 from haulcast.settings import MAX_ATTEMPTS
 from haulcast.sources.schemas import TABLES
+from haulcast.sources.scratch import Scratch
 from haulcast.sources.state import LEDGER_KEY, LEDGER_ORIGIN, FeedState
 from haulcast.sources.warehouse import Warehouse
 
@@ -23,12 +24,18 @@ def with_event_days(rows: DataFrame, warehouse: Warehouse, customers: Sequence[s
 
     This keys the whole history, so it is for taking over a ledger, not for every run.
     """
-    day = utc_day(F.col("event_time")).alias("event_day")
-    days = union_all(
-        valid_rows(feed, feed.extract(warehouse, customers)).select(*LEDGER_KEY, day)
-        for feed in FEEDS.values()
-    )
-    return join_skewed(rows, days.distinct(), LEDGER_KEY, "left")
+    key = packed_hex(F.col("natural_key")).alias("natural_key")
+    day = utc_day(F.col("event_time")).alias("_day")
+    scratch = Scratch(rows.sparkSession)
+    dated = pack_keys(rows).withColumn("event_day", F.lit(None).cast("date"))
+    for feed in FEEDS.values():
+        extract = feed.extract(feed.narrow(warehouse, customers, None, scratch), customers)
+        # Grouping right above an extract lets Spark drop its outer joins that no key depends on.
+        keys = valid_rows(feed, extract).select(key, day).groupBy("natural_key")
+        dated = dated.join(keys.agg(F.max("_day").alias("_day")), "natural_key", "left")
+        own_day = F.when(F.col("feed") == feed.name, F.col("_day"))
+        dated = dated.withColumn("event_day", F.coalesce(own_day, "event_day")).drop("_day")
+    return unpack_keys(dated)
 
 
 def merge_attempts(state: FeedState, attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> None:

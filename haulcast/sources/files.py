@@ -6,6 +6,9 @@ from typing import Self
 
 from pyspark.sql import SparkSession
 
+# Options of the Parquet writer. Its default codec cannot shorten hex keys, which this one halves.
+DENSE_PARQUET = {"compression": "zstd"}
+
 
 class Location:
     """A path, with the few file operations that Spark's readers and writers do not offer."""

@@ -70,12 +70,25 @@ class Outbox(ABC):
 class GrowingOutbox(Outbox):
     """Only ever gains documents, so that a job that is started again continues where it was."""
 
-    def add(self, documents: DataFrame, feed: str, label: str, order: Sequence[str]) -> DataFrame:
-        """Queue the documents that one folder lacks, and return all given ones as stored."""
-        folder = self._folder(feed, label)
-        resumed = folder.exists()
+    def begun(self, feed: str, label: str) -> bool:
+        """Whether a job has started to write the folder, even if it had no document for it."""
+        return self._folder(feed, label).exists()
+
+    def add(
+        self,
+        documents: DataFrame,
+        feed: str,
+        label: str,
+        order: Sequence[str],
+        compression: str | None = None,
+    ) -> DataFrame:
+        """Queue the documents that one folder lacks, and return all given ones as stored.
+
+        `compression` is that of Spark's JSON writer; plain and compressed files are read alike.
+        """
+        folder, resumed = self._folder(feed, label), self.begun(feed, label)
         missing = documents.join(self.read(feed, label), "natural_key", "left_anti")
-        _appender(self._lines(missing, order)).json(folder.uri)
+        _appender(self._lines(missing, order)).json(folder.uri, compression=compression)
         stored = self.read(feed, label)
         return stored.join(documents, "natural_key", "left_semi") if resumed else stored
 

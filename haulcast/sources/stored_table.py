@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulcast.sources.files import Location
+from haulcast.sources.files import DENSE_PARQUET, Location
 from haulcast.sources.literals import no_rows
 from haulcast.sources.schemas import Columns, ddl
 
@@ -78,11 +78,17 @@ class StoredTable:
         """The current rows. Later writes do not change the returned DataFrame."""
         return self._resolve(self._live())
 
-    def lookup(self, keys: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+    def lookup(
+        self,
+        keys: DataFrame | None = None,
+        where: Column | None = None,
+        shrink: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
         """The current rows that match `keys`, a table of some key columns, and meet `where`.
 
         The table is cut down before versions are resolved, so a few keys cost a scan of it but no
-        shuffle. For the same reason, `where` must let through all versions of a wanted row.
+        shuffle. For the same reason, `where` must let through all versions of a wanted row. So
+        must `shrink`, which comes last and may also give the keys a shorter form.
         """
         live = self._live()
         found = self._scan(live)
@@ -90,6 +96,8 @@ class StoredTable:
             found = found.where(where)
         if keys is not None:
             found = found.join(keys, keys.columns, "left_semi")
+        if shrink is not None:
+            found = shrink(found)
         return self._present(self._latest(found) if len(live) > 1 else found)
 
     def upsert(self, rows: DataFrame, remove: DataFrame | None = None) -> DataFrame:
@@ -191,7 +199,7 @@ class StoredTable:
 
     def _write(self, rows: DataFrame) -> str:
         folder = f"{self._last_number() + 1:010d}-{uuid4().hex[:12]}"
-        rows.write.partitionBy(*self._divide_by).parquet(self._uri(folder))
+        rows.write.options(**DENSE_PARQUET).partitionBy(*self._divide_by).parquet(self._uri(folder))
         self._own_folders.add(folder)
         return folder
 

@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.feeds import Feed
+from haulcast.functions.keys import pack_keys, unpack_keys
 from haulcast.functions.responses import TRANSIENT
 from haulcast.functions.times import as_utc
-from haulcast.operators.joins import union_all
+from haulcast.operators.joins import sieve, union_all
 from haulcast.operators.ledger import with_entries
 from haulcast.operators.outcomes import outcome_of, summarize, tally
 from haulcast.plans import dispatch
 from haulcast.plans.dispatch import Deployment
+from haulcast.sources.files import DENSE_PARQUET
 from haulcast.sources.literals import no_rows
 from haulcast.sources.outbox import ENVELOPE
 from haulcast.sources.schemas import TABLES
@@ -33,6 +35,7 @@ class FeedStream(StreamJob):
     replay a window, so documents that failed transiently wait in `pending` and are delivered
     again with every later batch. A batch stores its delivery results first and derives the
     ledger, `pending` and its row in `summaries` from them, so a repeat changes none of these.
+    No window limits a batch, so its outbox files are gzipped.
     """
 
     def __init__(self, feed: Feed, deployment: Deployment) -> None:
@@ -63,9 +66,11 @@ class FeedStream(StreamJob):
 
     def queued_documents(self) -> DataFrame:
         """The feed's outbox, each document with its `outcome`: sent, dlq or pending."""
-        state = self._deployment.state
+        state, name = self._deployment.state, self._feed.name
+        entries = state.ledger.lookup(where=F.col("feed") == name, shrink=pack_keys)
+        documents = with_entries(pack_keys(state.outbox.read(name)), entries, "left")
         outcome = F.coalesce(outcome_of(F.col("delivery_status")), F.lit("pending"))
-        return with_entries(state.outbox.read(self._feed.name), state.ledger.read(), "left").select(
+        return unpack_keys(documents).select(
             "natural_key", "ship_id", "event_time", outcome.alias("outcome"), "payload_json"
         )
 
@@ -73,21 +78,29 @@ class FeedStream(StreamJob):
         feed, deployment, label = self._feed, self._deployment, f"{query_id}-{batch_id:08d}"
         warehouse, state, _, settings = deployment
         waiting, now = self.pending.read(), as_utc(datetime.now(UTC))
+        journal = self.location / "results" / label
+        repeated = state.outbox.begun(feed.name, label) or journal.exists()
         with Scratch(self.spark) as scratch:
             rows = extract_batch(feed, batch, warehouse, settings.customers, scratch)
-            triaged = dispatch.queue(feed, rows, state, label, scratch, waiting).triaged
+            triaged = dispatch.queue(feed, rows, state, label, scratch, waiting, "gzip").triaged
             own = state.outbox.read(feed.name, label).select(*waiting.columns)
-            documents = own.unionByName(waiting.join(own, "natural_key", "left_anti"))
-            due = dispatch.not_in_ledger(documents, feed, state)
-            journal = self.location / "results" / label
+            if repeated:
+                documents = own.unionByName(waiting.join(own, "natural_key", "left_anti"))
+                due = dispatch.not_in_ledger(documents, feed, state)
+            else:
+                # What was queued just now is from this batch's rows, unrecorded and not waiting.
+                retries = scratch.keep(dispatch.not_in_ledger(waiting, feed, state), DENSE_PARQUET)
+                documents = due = own.unionByName(retries)
             results = dispatch.deliver(feed, due, deployment, now, journal)
 
-            failed = results.where(F.col("delivery_status") == TRANSIENT)
-            self.pending.replace(documents.join(failed, "natural_key", "left_semi"))
+            failed = results.where(F.col("delivery_status") == TRANSIENT).select("natural_key")
+            suspects = pack_keys(sieve(documents, failed, "natural_key"))
+            self.pending.replace(unpack_keys(suspects.join(pack_keys(failed), "natural_key")))
 
             # A document that none of this batch's rows queued counts as one more row seen.
-            pulled = own.join(triaged, "natural_key", "left_semi")
-            retries = results.join(pulled, "natural_key", "left_anti")
+            if repeated:
+                pulled = own.join(triaged, "natural_key", "left_semi")
+                retries = results.join(pulled, "natural_key", "left_anti")
             seen = union_all([triaged, retries.selectExpr("natural_key", "1 AS copies")])
             key = {"query_id": F.lit(query_id), "batch_id": F.lit(batch_id)}
             self.summaries.upsert(summarize(tally(seen, results)).withColumns(key))

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from haulcast.concurrency import side_by_side
 from haulcast.functions.times import instant
-from haulcast.sources.files import Location
+from haulcast.sources.files import DENSE_PARQUET, Location
 from haulcast.sources.scratch import Scratch
 from haulcast.sources.warehouse import Warehouse
 from haulcast.streaming.base import run_available, table_stream
@@ -64,7 +64,8 @@ class Replay:
         ends = rows.agg(F.percentile_approx(arrived, shares, 100)).first()[0] or []
         passed = [F.when(arrived > instant(end), 1).otherwise(0) for end in ends[:-1]]
         staged = rows.withColumn("instalment", sum(passed, F.lit(0)))
-        staged.write.partitionBy("instalment").parquet(self._staging(name).uri)
+        writer = staged.write.options(**DENSE_PARQUET).partitionBy("instalment")
+        writer.parquet(self._staging(name).uri)
         self._landing(name).make_folder()
 
     def _staging(self, name: str) -> Location:
